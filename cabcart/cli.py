@@ -1,0 +1,208 @@
+"""The command line: one subcommand for each job that a scheduler would start."""
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import fields
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cabcart.entry_points import entry_points
+from cabcart.families import FAMILIES, RUN_IDS
+from cabcart.jobs.dump_load import load_dump, merge_dump
+from cabcart.jobs.incremental_load import load_new_files
+from cabcart.jobs.mart_export import export_marts
+from cabcart.jobs.retail import ReportSettings, fill_shop, store_reports
+from cabcart.jobs.trip_backfill import load_by_month
+from cabcart.jobs.trip_database import deliver_trips
+from cabcart.jobs.trip_ingest import ingest_month, reload_run
+from cabcart.schemas import SHOP_TABLES
+from cabcart.sinks.csv_export import export_csv
+from cabcart.sinks.shop import Shop
+from cabcart.sinks.trip_table import TARGET_FILE_BYTES, TripTable
+from cabcart.sinks.versioned import VersionedTable
+from cabcart.sources.database import Database
+from cabcart.sources.deliveries import open_delivery, read_trip_files
+from cabcart.sources.dumps import read_dump_files
+from cabcart.sources.tables import read_table, register_views
+from cabcart.streaming import trips as trip_streams
+from cabcart.streaming.batches import Schedule, read_arrivals
+
+Arguments = argparse.Namespace
+
+_OPTIONS = {
+    "files": {"nargs": "+", "help": "paths of the files to load"},
+    "name": {"help": "as shown by the list command"},
+    "query": {"help": "a Spark SQL query"},
+    "--pages": {"required": True, "help": "Parquet table of fetched listing pages"},
+    "--delivery": {"required": True, "help": "landing folder or Parquet table of trip files"},
+    "--source": {"required": True, "help": "a stored trip table, or Parquet files of trips"},
+    "--inbox": {"required": True, "help": "folder in which Parquet files of trips arrive"},
+    "--schema": {"required": True, "help": "the arriving files' columns, as Spark DDL"},
+    "--family": {"choices": FAMILIES, "default": "yellow"},
+    "--month": {"required": True, "help": "as in the files' names, such as 2025-01"},
+    "--run": {"required": True, "type": int, "choices": RUN_IDS, "help": "Monday 1 to Sunday 7"},
+    "--table": {"required": True, "help": "folder of the stored trip table"},
+    "--quarantine": {"required": True, "help": "folder for rows without a usable pickup"},
+    "--checkpoint": {"required": True, "help": "shared folder for the stream's progress"},
+    "--every": {"help": "keep polling at this interval, such as '1 minute'"},
+    "--file-bytes": {"type": int, "default": TARGET_FILE_BYTES},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--connection": {"required": True, "help": "JSON file with url, properties and connections"},
+    "--into": {"required": True, "help": "name of the table to fill"},
+    "--shop": {"default": "shop", "help": "name of the shop's database in the metastore"},
+    "--shop-folder": {"required": True, "help": "folder of the shop's tables"},
+    "--merge": {"action": "store_true", "help": "update known ids instead of rejecting them"},
+    "--data": {"required": True, "help": "folder of tables named NAME.parquet"},
+    "--fill-from": {"help": "first replace the shop's tables by those in this data folder"},
+    "--view": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a stored table"},
+    "--views-from": {"help": "a data folder whose tables the query may name"},
+    "--csv": {"help": "export the whole result here instead of showing its first rows"},
+}
+
+
+def _ingest(spark: SparkSession, args: Arguments) -> None:
+    """Load the files that the listing pages link for a family and month."""
+    pages, delivery = spark.read.parquet(args.pages), open_delivery(spark, args.delivery)
+    ingest_month(pages, delivery, FAMILIES[args.family], args.month, args.table)
+
+
+def _load_new(spark: SparkSession, args: Arguments) -> None:
+    """Load the delivered files that are not in the table's ledger yet."""
+    load_new_files(open_delivery(spark, args.delivery), _trip_table(spark, args))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Load trip files by path, into one table per family and month."""
+    for family, raw in read_trip_files(spark, args.files).items():
+        load_by_month(raw, family, args.output)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Load trip files as they arrive, each row exactly once."""
+    arrivals, family = read_arrivals(spark, args.inbox, args.schema), FAMILIES[args.family]
+    schedule = Schedule(args.checkpoint, args.every)
+    trip_streams.ingest(arrivals, family, args.table, args.quarantine, schedule).awaitTermination()
+
+
+def _reload_run(spark: SparkSession, args: Arguments) -> None:
+    """Replace one weekday run of a table by the source's trips of that weekday."""
+    reload_run(_read(spark, args.source), _trip_table(spark, args), args.run)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a fragmented trip table into large, ordered files."""
+    _trip_table(spark, args).compact(args.file_bytes)
+
+
+def _export_marts(spark: SparkSession, args: Arguments) -> None:
+    """Export the three trip marts as CSV."""
+    export_marts(_read(spark, args.source), args.output)
+
+
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Append cleaned trips to a table of a relational database."""
+    database = Database(**json.loads(Path(args.connection).read_text(encoding="utf-8")))
+    deliver_trips(_read(spark, args.source), FAMILIES[args.family], database, args.into)
+
+
+def _load_dump(spark: SparkSession, args: Arguments) -> None:
+    """Apply the INSERT statements of dump files to one of the shop's tables."""
+    apply = merge_dump if args.merge else load_dump
+    shop = Shop(spark, args.shop, args.shop_folder)
+    apply(read_dump_files(spark, *args.files), shop, SHOP_TABLES[args.into])
+
+
+def _retail_reports(spark: SparkSession, args: Arguments) -> None:
+    """Run and store the shop's eleven standard reports."""
+    shop = Shop(spark, args.shop, args.shop_folder)
+    if args.fill_from:
+        fill_shop(shop, {name: read_table(spark, args.fill_from, name) for name in SHOP_TABLES})
+    settings = {field.name: getattr(args, field.name) for field in fields(ReportSettings)}
+    store_reports(shop, args.output, ReportSettings(**settings))
+
+
+def _run(spark: SparkSession, args: Arguments) -> None:
+    """Run a report, job or model on a data folder."""
+    _present(entry_points()[args.name](spark, args.data), args)
+
+
+def _sql(spark: SparkSession, args: Arguments) -> None:
+    """Answer a SQL query over stored tables."""
+    if args.views_from:
+        register_views(spark, args.views_from)
+    for view in args.view:
+        name, _, path = view.partition("=")
+        _read(spark, path).createOrReplaceTempView(name)
+    _present(spark.sql(args.query), args)
+
+
+def _trip_table(spark: SparkSession, args: Arguments) -> TripTable:
+    return TripTable(spark, args.table, FAMILIES[args.family])
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    table = VersionedTable(spark, path)
+    return table.read() if table.exists else spark.read.parquet(path)
+
+
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.csv:
+        export_csv(result, args.csv)
+    else:
+        result.show(truncate=60)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cabcart", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="Name and describe everything that the run command can run.")
+
+    def command(word: str, action: Callable, options: str, **choices) -> argparse.ArgumentParser:
+        own = commands.add_parser(word, help=action.__doc__, description=action.__doc__)
+        own.set_defaults(action=action)
+        for option in options.split():
+            argument = own.add_argument(option, **_OPTIONS[option])
+            if argument.dest in choices:
+                argument.choices, argument.metavar = choices[argument.dest], argument.dest.upper()
+        return own
+
+    command("ingest", _ingest, "--pages --delivery --family --month --table")
+    command("load-new", _load_new, "--delivery --family --table")
+    command("backfill", _backfill, "files --output")
+    command(
+        "stream", _stream, "--inbox --schema --family --table --quarantine --checkpoint --every"
+    )
+    command("reload-run", _reload_run, "--source --family --table --run")
+    command("compact", _compact, "--family --table --file-bytes")
+    command("export-marts", _export_marts, "--source --output")
+    command("deliver", _deliver, "--source --family --connection --into")
+    command("load-dump", _load_dump, "files --shop --shop-folder --into --merge", into=SHOP_TABLES)
+    command("run", _run, "name --data --csv", name=entry_points())
+    command("sql", _sql, "query --view --views-from --csv")
+    reports = command(
+        "retail-reports", _retail_reports, "--shop --shop-folder --fill-from --output"
+    )
+    for field in fields(ReportSettings):
+        option = "--" + field.name.replace("_", "-")
+        reports.add_argument(option, type=field.type, default=field.default)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A failure ends the process with an error."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, function in sorted(entry_points().items()):
+            print(f"{name:28}{function.__doc__.splitlines()[0]}")
+        return
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cabcart").setLevel(logging.INFO)
+    builder = SparkSession.builder.appName(f"cabcart {args.command}")
+    if args.command in ("load-dump", "retail-reports", "sql"):
+        # The shop's tables have to be known to the next command too, which takes a metastore.
+        builder = builder.enableHiveSupport()
+    args.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)

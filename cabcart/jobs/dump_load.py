@@ -22,7 +22,7 @@ def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> None:
     with Scratch(shop.spark, "dump") as scratch:
         statements = scratch.save(keyed_statements(lines, table).drop("listed"))
         stored = shop.read(table).select("id", F.lit(True).alias("is_stored"))
-        # Verdicts return by line_id, which is unique, and not by id, of which one may be everywhere.
+        # Verdicts return by line_id, which is unique, and not by id, which may be hot.
         firsts = (
             statements.where(F.col("problem").isNull())
             .groupBy("id")

@@ -67,5 +67,5 @@ def _entries(files: DataFrame, read: DataFrame, written: DataFrame) -> DataFrame
         F.count("*").alias("rows_read"), F.count_if(F.isnull("run_id")).alias("rows_invalid")
     )
     written_counts = written.groupBy("source_url").agg(F.count("*").alias("rows_loaded"))
-    counted = files.join(read_counts, "source_url", "left").join(written_counts, "source_url", "left")
-    return counted.fillna(0)
+    counted = files.join(read_counts, "source_url", "left")
+    return counted.join(written_counts, "source_url", "left").fillna(0)

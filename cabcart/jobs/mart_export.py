@@ -34,7 +34,9 @@ def export_marts(trips: DataFrame, folder: str) -> dict[str, DataFrame]:
     )
     with Scratch(spark, "marts") as scratch:
         marts = _marts(scratch.save(summary))
-        exports = run_concurrently(spark, lambda name: export_csv(marts[name], f"{folder}/{name}"), marts)
+        exports = run_concurrently(
+            spark, lambda name: export_csv(marts[name], f"{folder}/{name}"), marts
+        )
     return dict(zip(marts, exports, strict=True))
 
 
@@ -56,7 +58,8 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """All marts in one table: ``mart`` names a row's origin and ``n`` holds its count."""
     as_n = {"tip_count": "n", "total_trips": "n", "trip_count": "n"}
     parts = (
-        mart.withColumnsRenamed(as_n).withColumn("mart", F.lit(name)) for name, mart in marts.items()
+        mart.withColumnsRenamed(as_n).withColumn("mart", F.lit(name))
+        for name, mart in marts.items()
     )
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
     keys = ["mart", "vendorid", "payment_type", "day_of_week", "pickup_hour"]

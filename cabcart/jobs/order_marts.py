@@ -14,10 +14,10 @@ _SKETCH_BITS = 14
 
 def order_facts(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """Every order once, with its product's and user's attributes where these are known."""
-    product = products.select(
-        F.col("id").alias("product_id"), "title", "category", "vendor", F.lit(True).alias("product_known")
+    product = products.selectExpr(
+        "id AS product_id", "title", "category", "vendor", "true AS product_known"
     )
-    user = users.select(F.col("id").alias("user_id"), "state", "source", F.lit(True).alias("user_known"))
+    user = users.selectExpr("id AS user_id", "state", "source", "true AS user_known")
     facts = orders.select(
         F.col("id").alias("order_id"),
         wallclock.month_start("created_at").alias("order_month"),
@@ -42,7 +42,7 @@ def store_order_facts(
 
 
 def store_buyer_sketches(orders: DataFrame, products: DataFrame, target: str) -> DataFrame:
-    """Write, per category and month, the number of orders and a HyperLogLog sketch of the buyers."""
+    """Write, per category and month, the order count and a HyperLogLog sketch of the buyers."""
     month = wallclock.month_start("created_at").alias("month")
     placed = orders.select("product_id", "user_id", month).dropna()
     categories = products.select(F.col("id").alias("product_id"), "category")

@@ -31,10 +31,12 @@ class ReportSettings:
 
 
 def fill_shop(shop: Shop, sources: Mapping[str, DataFrame]) -> None:
-    """Replace the named tables' rows. A null or repeated id in any of them leaves all as they are."""
+    """Replace the named tables' rows. After a null or repeated id in any, none has changed."""
     run_concurrently(shop.spark, lambda name: require_primary_key(sources[name], name), sources)
     run_concurrently(
-        shop.spark, lambda name: shop.insert(SHOP_TABLES[name], sources[name], overwrite=True), sources
+        shop.spark,
+        lambda name: shop.insert(SHOP_TABLES[name], sources[name], overwrite=True),
+        sources,
     )
 
 
@@ -53,7 +55,9 @@ def store_reports(
     plans = {
         "order_count": reports.count_orders(orders),
         "total_sales": reports.sum_sales(orders),
-        "top_discounted_products": reports.most_discounted(products, orders, settings.top_discounted),
+        "top_discounted_products": reports.most_discounted(
+            products, orders, settings.top_discounted
+        ),
         "category_sales": reports.sales_by_category(products, orders),
         "high_rated_product_orders": reports.orders_of_high_rated(
             products, orders, settings.min_product_rating

@@ -6,7 +6,9 @@ WITH changes AS (
 ),
 merged AS (
     SELECT coalesce(p.id, c.id) AS id,
-        if(map_contains(cell, 'created_at'), cell['created_at']::TIMESTAMP, created_at) AS created_at,
+        if(
+            map_contains(cell, 'created_at'), cell['created_at']::TIMESTAMP, created_at
+        ) AS created_at,
         if(map_contains(cell, 'category'), cell['category'], category) AS category,
         if(map_contains(cell, 'ean'), cell['ean'], ean) AS ean,
         if(map_contains(cell, 'price'), cell['price']::DOUBLE, price) AS price,

@@ -14,7 +14,7 @@ from cabcart.families import FAMILIES, RUN_IDS, Family
 from cabcart.functions.text import file_month
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
 from cabcart.session import run_concurrently
-from cabcart.sinks.trip_table import BY_TIME, TripTable, clustered_writer, storable
+from cabcart.sinks.trip_table import Layout, TripTable, clustered_writer, storable
 from cabcart.sources.tables import empty_frame, read_table
 from cabcart.workspace import Scratch, new_folder, write_and_read
 
@@ -32,10 +32,11 @@ def load_by_month(
     routed = rows.withColumn("_month", file_month("source_url"))
     tables, batches = {}, {}
     with Scratch(spark, "incoming", parent=folder) as incoming:
-        clustered_writer(routed, BY_TIME, ["_month", "run_id"]).parquet(incoming.folder)
+        clustered_writer(routed, Layout.BY_TIME, ["_month", "run_id"]).parquet(incoming.folder)
         for name in filesystem.list_names(spark, incoming.folder):
             if month := name.partition("_month=")[2]:
-                table = TripTable(spark, f"{folder}/{family.name}_{month.replace('-', '_')}", family)
+                path = f"{folder}/{family.name}_{month.replace('-', '_')}"
+                table = TripTable(spark, path, family)
                 hand_over = partial(filesystem.move, spark, f"{incoming.folder}/{name}")
                 tables[month], batches[month] = table, table.stage_with(rows.schema, hand_over)
     for month, table in tables.items():

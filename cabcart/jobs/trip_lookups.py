@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabcart.families import YELLOW
 from cabcart.operators.cleaning import clean_trips
 from cabcart.operators.joins import keep_keys, lookup_join
-from cabcart.sinks.trip_table import BY_TIME, BY_ZONE, Layout, TripTable
+from cabcart.sinks.trip_table import Layout, TripTable
 from cabcart.sources.tables import read_table
 from cabcart.workspace import new_folder
 
@@ -37,7 +37,8 @@ def _stored_trips(spark: SparkSession, data_dir: str, layout: Layout) -> TripTab
 
 def weekday_run_read(spark: SparkSession, data_dir: str, weekday_index: int = SUNDAY) -> DataFrame:
     """Store the trips, and read one weekday without touching the other runs."""
-    return _stored_trips(spark, data_dir, BY_TIME).read_weekday(weekday_index).select(*_SHOWN)
+    table = _stored_trips(spark, data_dir, Layout.BY_TIME)
+    return table.read_weekday(weekday_index).select(*_SHOWN)
 
 
 def pickup_time_lookup(
@@ -47,13 +48,14 @@ def pickup_time_lookup(
     end: datetime = datetime(2025, 3, 9, 6),
 ) -> DataFrame:
     """Store the trips by time, and find those of one night."""
-    return _stored_trips(spark, data_dir, BY_TIME).read_pickups(start, end).select(*_SHOWN)
+    return _stored_trips(spark, data_dir, Layout.BY_TIME).read_pickups(start, end).select(*_SHOWN)
 
 
 def zone_payment_lookup(
     spark: SparkSession, data_dir: str, service_zone: str = "Airport", payment_type: int = DISPUTE
 ) -> DataFrame:
     """Store the trips by payment type and zone, and find the disputes at the airports."""
-    table, zones = _stored_trips(spark, data_dir, BY_ZONE), read_table(spark, data_dir, "taxi_zones")
+    table = _stored_trips(spark, data_dir, Layout.BY_ZONE)
+    zones = read_table(spark, data_dir, "taxi_zones")
     found = trips_from_service_zone(table, zones, service_zone, payment_type)
     return found.select(*_SHOWN, "zone_name")

@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def with_pickup_status(raw: DataFrame, family: Family) -> DataFrame:
-    """Add ``pickup_time`` and a ``status`` of valid, missing or unreadable; the rest stays as is."""
+    """Add ``pickup_time`` and its ``status``: valid, missing or unreadable."""
     pickup = wallclock.coerce_timestamp(raw, family.pickup, family.time_formats)
     status = (
         F.when(F.col(family.pickup).isNull(), "missing")
@@ -33,9 +33,10 @@ def unusable_pickups(raw: DataFrame, family: Family) -> DataFrame:
 
 
 def screen_pickups(raw: DataFrame, family: Family, quarantine: str) -> DataFrame:
-    """Set unusable pickups aside in ``quarantine``, and say of every row how its pickup was read."""
+    """Set unusable pickups aside in ``quarantine``, and say how every row's pickup was read."""
     set_aside = write_and_read(unusable_pickups(raw, family), quarantine, "overwrite")
-    log.info("quarantined in %s: %s", quarantine, dict(set_aside.groupBy("status").count().collect()))
+    counts = dict(set_aside.groupBy("status").count().collect())
+    log.info("quarantined in %s: %s", quarantine, counts)
     return with_pickup_status(raw, family).select(
         "source_url",
         F.col(family.pickup).alias("pickup_text"),
@@ -119,7 +120,8 @@ def storage_type_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the yellow trips that break a rule, and count the breaches per file."""
-    return screen_by_rules(read_table(spark, data_dir, "yellow_trips"), new_folder(spark, "screened"))
+    raw = read_table(spark, data_dir, "yellow_trips")
+    return screen_by_rules(raw, new_folder(spark, "screened"))
 
 
 def trip_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,18 +46,16 @@ def complaint_topics(
     the null category, and reviews without a word of the vocabulary have no subject.
     """
     spark = reviews.sparkSession
-    low = reviews.where(F.col("rating") <= LOW_RATING).select(
-        "id", "product_id", F.array_distinct(words("body")).alias("words")
-    )
+    low = reviews.where(F.col("rating") <= LOW_RATING).select("id", "product_id", "body")
+    low = _spread(low).select("id", "product_id", F.array_distinct(words("body")).alias("words"))
+    low = materialize(low, "review-words")
     review_count = low.count()
     vocabulary = _vocabulary(low, review_count, settings)
     if not vocabulary:
         return empty_frame(spark, StructType.fromDDL(_RESULT))
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = materialize(vectorizer.transform(low).drop("words"), "review-vectors")
-    # Inference is heavy for its few bytes, so it is spread over all tasks, in a repeatable order.
-    vectors = vectors.repartition(shuffle_partitions(spark), "id").sortWithinPartitions("id")
+    vectors = vectorizer.transform(_spread(low))
     model = _fit(vectors, review_count, settings)
 
     described = sorted(model.describeTopics(settings.words_shown).collect())
@@ -67,6 +65,12 @@ def complaint_topics(
     )
 
 
+def _spread(reviews: DataFrame) -> DataFrame:
+    """Text work is heavy for its few bytes, so all tasks share it, in a repeatable order."""
+    tasks = shuffle_partitions(reviews.sparkSession)
+    return reviews.repartition(tasks, "id").sortWithinPartitions("id")
+
+
 def _vocabulary(low: DataFrame, review_count: int, settings: TopicSettings) -> list[str]:
     most = max(settings.min_reviews, settings.max_share * review_count)
     usable = (
@@ -75,7 +79,8 @@ def _vocabulary(low: DataFrame, review_count: int, settings: TopicSettings) -> l
         .count()
         .where(F.col("count").between(settings.min_reviews, most))
     )
-    return [row.word for row in usable.orderBy(F.desc("count"), "word").take(settings.vocabulary_size)]
+    commonest = usable.orderBy(F.desc("count"), "word").take(settings.vocabulary_size)
+    return [row.word for row in commonest]
 
 
 def _fit(vectors: DataFrame, review_count: int, settings: TopicSettings) -> LDAModel:
@@ -96,7 +101,7 @@ def _category_weights(mixtures: DataFrame, products: DataFrame) -> DataFrame:
     is_main = F.col("topic") == F.array_position("shares", F.array_max("shares")) - 1
     per_product = (
         mixtures.select("product_id", vector_to_array("mixture").alias("shares"))
-        .select("*", F.posexplode("shares").alias("topic", "share"))
+        .select("*", F.posexplode_outer("shares").alias("topic", "share"))
         .where(F.col("share") > 0)
         .groupBy(F.col("product_id").alias("id"), "topic")
         .agg(F.sum("share").alias("share"), F.count_if(is_main).alias("review_count"))

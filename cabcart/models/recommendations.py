@@ -29,7 +29,7 @@ _SHRINKAGE = 10
 
 
 def recommend(bought: DataFrame, count: int = 10, neighbours: int = 50) -> DataFrame:
-    """Each user's ``count`` best products that they have not bought, given distinct ``purchases``."""
+    """Each user's ``count`` best products among those not in their distinct ``purchases``."""
     bought = materialize(bought, "purchases")
     all_users = bought.agg(F.count_distinct("basket")).scalar()
     items = bought.groupBy("item").agg(F.count("*").alias("buyers"))
@@ -38,7 +38,7 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 50) -> DataF
 
     # The joins below multiply rows, so they get all tasks however small their input is.
     spread = bought.repartition(shuffle_partitions(bought.sparkSession), "basket", "item")
-    near = lookup_join(spread.toDF("basket", "anchor"), model, "anchor").drop("anchor")
+    near = lookup_join(spread.withColumnRenamed("item", "anchor"), model, "anchor").drop("anchor")
     popular = _popular_candidates(bought, items, count).withColumn("affinity", F.lit(0.0))
     # Rounded, so that the order of a floating-point sum cannot decide between equal products.
     score = F.round(F.max("popularity") + F.sum("affinity"), 12)

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from cabcart.functions import wallclock
 from cabcart.functions.text import words
 from cabcart.plans.sales import LOW_RATING
+from cabcart.session import shuffle_partitions
 from cabcart.sources.tables import read_table
-from cabcart.workspace import new_folder
+from cabcart.workspace import Scratch, new_folder
 
-_HASHED_WORDS = 2**16
+_WORD_SLOTS = 2**16
 _ITERATIONS = 25
 
 # The L2 penalty against the summed loss: the more reviews there are, the less it restrains.
@@ -32,14 +33,16 @@ def is_low() -> Column:
 
 def fit_low_rating_model(reviews: DataFrame, target: str) -> None:
     """Learn from the reviews that have a valid rating, and store the model."""
+    spark = reviews.sparkSession
     labelled = reviews.select("body", is_low().cast("double").alias("label")).dropna(subset="label")
     # One blank example of each class keeps the model defined if the reviews lack a class.
-    blanks = reviews.sparkSession.range(2, numPartitions=1).select(F.lit(""), F.col("id") * 1.0)
-    examples = labelled.union(blanks)
-    regression = LogisticRegression(
-        regParam=_PENALTY / examples.count(), standardization=False, maxIter=_ITERATIONS, tol=1e-4
-    )
-    regression.fit(_with_features(examples)).write().overwrite().save(target)
+    blanks = spark.range(2, numPartitions=1).select(F.lit(""), F.col("id").cast("double"))
+    texts = labelled.union(blanks).repartition(shuffle_partitions(spark))
+    with Scratch(spark, "review-features") as scratch:
+        examples = scratch.save(_with_features(texts).select("features", "label"))
+        regression = LogisticRegression(standardization=False, maxIter=_ITERATIONS, tol=1e-4)
+        model = regression.setRegParam(_PENALTY / examples.count()).fit(examples)
+    model.write().overwrite().save(target)
 
 
 def score_reviews(reviews: DataFrame, model: str) -> DataFrame:
@@ -49,7 +52,7 @@ def score_reviews(reviews: DataFrame, model: str) -> DataFrame:
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_HASHED_WORDS, binary=True)
+    hashing = HashingTF(inputCol="words", outputCol="hashed", numFeatures=_WORD_SLOTS, binary=True)
     scaling = Normalizer(inputCol="hashed", outputCol="features")
     return scaling.transform(hashing.transform(reviews.withColumn("words", words("body"))))
 

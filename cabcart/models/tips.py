@@ -67,7 +67,8 @@ def _with_bill(trips: DataFrame) -> DataFrame:
     def charge(name: str) -> Column:
         return F.greatest(finite(F.col(name)), F.lit(0.0))
 
-    bill = sum((charge(name) for name in _SURCHARGES if name in trips.columns), charge("fare_amount"))
+    surcharges = [charge(name) for name in _SURCHARGES if name in trips.columns]
+    bill = sum(surcharges, charge("fare_amount"))
     segment = F.struct(F.col("rate_code").cast("bigint"), F.floor(F.log2("bill")).alias("size"))
     return trips.withColumn("bill", bill).withColumn("segment", segment)
 
@@ -76,7 +77,8 @@ def tip_amount_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:
     """Learn tips from the card trips before ``cutoff``, and predict those of the later ones."""
-    trips, model = card_trips(read_table(spark, data_dir, "yellow_trips")), new_folder(spark, "tips")
+    trips = card_trips(read_table(spark, data_dir, "yellow_trips"))
+    model = new_folder(spark, "tip-model")
     is_earlier = F.col("pickup") < wallclock.literal(cutoff)
     fit_tip_model(trips.where(is_earlier), model)
     return predict_tips(trips.where(~is_earlier), model).select(

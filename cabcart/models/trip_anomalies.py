@@ -71,7 +71,7 @@ def _with_measures(trips: DataFrame) -> DataFrame:
     seconds = wallclock.seconds_between(F.col("pickup"), F.col("dropoff"))
     fare, tip, distance, duration = (
         F.asinh(finite(value))
-        for value in (F.col("fare_amount"), F.col("tip_amount"), F.col("trip_distance"), seconds / 60)
+        for value in (*map(F.col, ("fare_amount", "tip_amount", "trip_distance")), seconds / 60)
     )
     values = (fare, tip, distance, duration, fare - distance, distance - duration)
     cell = F.struct("pulocationid", "dolocationid", F.hour("pickup").alias("hour"))

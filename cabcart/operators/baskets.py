@@ -24,14 +24,16 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, slice_size: int = 256)
     entries = materialize(_pairable_entries(entries, min_baskets), "basket-entries")
     oversized = entries.where(F.col("size") > slice_size)
     if oversized.isEmpty():
-        return _count_pairs(entries, slice_size).where(F.col("baskets") >= min_baskets)
+        pairs = _within_slices(_slices(entries, slice_size))
+        return _counted(pairs).where(F.col("baskets") >= min_baskets)
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     placed = oversized.withColumn("place", F.row_number().over(largest_first))
     aside = placed.where(F.col("place") < min_baskets).select("basket", "item")
     aside = materialize(aside, "baskets-aside")
-    proposed = _count_pairs(entries.join(aside, ["basket", "item"], "anti"), slice_size)
-    proposed = materialize(proposed, "proposed-pairs")
+    slices = _slices(entries.join(aside, ["basket", "item"], "anti"), slice_size)
+    pairs = _within_slices(slices).union(_across_slices(slices))
+    proposed = materialize(_counted(pairs), "proposed-pairs")
     return (
         proposed.unionByName(_confirmations(proposed, aside, oversized))
         .groupBy("item_a", "item_b")
@@ -48,30 +50,38 @@ def _pairable_entries(entries: DataFrame, min_baskets: int) -> DataFrame:
     return lookup_join(entries, sizes, "basket")
 
 
-def _count_pairs(entries: DataFrame, slice_size: int) -> DataFrame:
-    """Count pairs in tiles of two slices of a basket, so that no task takes on a whole large one.
+def _slices(entries: DataFrame, slice_size: int) -> DataFrame:
+    """Baskets as lists of ``items``; an oversized one is cut by hash into several."""
+    sliced = entries.withColumn("slice", hash_bucket(F.ceil(F.col("size") / slice_size), "item"))
+    spread = sliced.repartition(shuffle_partitions(entries.sparkSession), "basket", "slice")
+    return spread.groupBy("basket", "slice").agg(F.collect_list("item").alias("items"))
 
-    Only the slices are shuffled; the pairs are counted in the task that unfolds them.
-    """
-    slice_no = hash_bucket(F.ceil(F.col("size") / slice_size), "item")
-    slices = entries.groupBy("basket", slice_no.alias("slice")).agg(
-        F.collect_list("item").alias("items")
-    )
+
+def _within_slices(slices: DataFrame) -> DataFrame:
+    ones = slices.select("items", F.explode("items").alias("item_a"))
+    return ones.select("item_a", F.explode("items").alias("item_b")).where("item_a < item_b")
+
+
+def _across_slices(slices: DataFrame) -> DataFrame:
+    """Two slices of a basket make a tile. Tiles are spread, so no task gets a whole basket."""
     tiles = (
-        slices.withColumn("other_slice", F.explode(F.sequence(F.lit(0), "slice")))
+        slices.where(F.col("slice") > 0)
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slice") - 1)))
         .join(slices.toDF("basket", "other_slice", "other_items"), ["basket", "other_slice"])
-        .repartition(shuffle_partitions(entries.sparkSession), "basket", "slice", "other_slice")
+        .repartition(shuffle_partitions(slices.sparkSession), "basket", "slice", "other_slice")
     )
-    across = F.col("slice") != F.col("other_slice")
     return (
-        tiles.select(across.alias("across"), "other_items", F.explode("items").alias("one"))
-        .select("across", "one", F.explode("other_items").alias("other"))
-        .where(F.col("across") | (F.col("one") < F.col("other")))
-        .groupBy(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
-        .agg(F.count("*").alias("baskets"))
+        tiles.select("other_items", F.explode("items").alias("one"))
+        .select("one", F.explode("other_items").alias("other"))
+        .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     )
 
 
+def _counted(pairs: DataFrame) -> DataFrame:
+    """Pairs are counted in the task that unfolds them; only the counts are shuffled."""
+    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+
+
 def _confirmations(proposed: DataFrame, aside: DataFrame, oversized: DataFrame) -> DataFrame:
     """One row for each basket that holds a proposed pair but was set aside for one of its items."""
     to_ask = aside.groupBy("item").agg(F.collect_list("basket"))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcart.operators.joins import fits_broadcast
 from cabcart.session import shuffle_partitions
 from cabcart.workspace import Scratch, materialize
 
-_STEPS_PER_SAVE = 6
+_STEPS_PER_SAVE = 10
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -20,7 +21,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     shrink = damping**_STEPS_PER_SAVE
 
     with Scratch(edges.sparkSession, "pagerank") as scratch:
-        shares = scratch.save(_transition_shares(edges))
+        shares = scratch.save(_transition_shares(scratch.save(edges)))
         nodes = shares.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("passed_on"))
         scores = scratch.save(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
         while True:
@@ -32,12 +33,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             if total is None or 2 * change * max(1, shrink / (1 - shrink)) <= tolerance * total:
                 normalised = (F.col("score") / F.lit(total)).alias("score")
                 return materialize(scores.select("node", normalised), "pagerank")
-            # What every node receives evenly is held fixed between saves, which has the same
-            # fixed point and spares each step a global sum.
-            advanced = scores.select("node", "score")
-            for _ in range(_STEPS_PER_SAVE):
-                advanced = _spread_scores(advanced, shares, damping, even_share)
             before = scores.select("node", "passed_on", F.col("score").alias("before"))
+            advanced = _advance(scores, shares, damping, even_share)
             scores = scratch.save(advanced.join(before, "node"))
 
 
@@ -51,16 +48,20 @@ def _transition_shares(edges: DataFrame) -> DataFrame:
     return shares.union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _spread_scores(
-    scores: DataFrame, shares: DataFrame, damping: float, even_share: float
-) -> DataFrame:
-    received = F.sum(F.col("score") * F.col("share"))
-    return (
-        scores.withColumnRenamed("node", "source")
-        .join(shares, "source")
-        .groupBy(F.col("target").alias("node"))
-        .agg((even_share + damping * received).alias("score"))
-    )
+def _advance(scores: DataFrame, shares: DataFrame, damping: float, even_share: float) -> DataFrame:
+    """Pass the scores on several times.
+
+    What every node receives evenly is held fixed meanwhile. That leads to the same fixed point, and
+    spares each step a global sum.
+    """
+    if fits_broadcast(shares):
+        # For a graph this small, a shuffle per step would cost far more than the arithmetic.
+        scores, shares = scores.coalesce(1), F.broadcast(shares)
+    score = even_share + damping * F.sum(F.col("score") * F.col("share"))
+    for _ in range(_STEPS_PER_SAVE):
+        passed = scores.withColumnRenamed("node", "source").join(shares, "source")
+        scores = passed.groupBy(F.col("target").alias("node")).agg(score.alias("score"))
+    return scores
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -77,7 +78,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             fresh = best.where("improved").repartition(tasks, "source").alias("head")
             longer = fresh.join(best.alias("tail"), F.col("head.target") == F.col("tail.source"))
             offers = longer.where(F.col("head.source") != F.col("tail.target")).select(
-                "head.source", "tail.target", (F.col("head.cost") + F.col("tail.cost")).alias("cost")
+                "head.source", "tail.target", F.expr("head.cost + tail.cost AS cost")
             )
             known = best.select("source", "target", "cost", F.col("cost").alias("known"))
             best = scratch.save(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
+from cabcart.functions.text import quote_name
 from cabcart.session import shuffle_partitions
 
 _HOT_SHARE = 0.002
@@ -33,17 +34,24 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     A lookup of checked size is broadcast. Otherwise one scan of the key column, in bounded memory,
     finds the at most 500 keys that may hold 0.2% of the facts. Their facts are salted over all
     tasks, and only their lookup rows are copied to each. ``how`` is inner, left, semi or anti.
+    The facts' columns come first, in their own order.
     """
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), key, how)
+        joined = facts.join(F.broadcast(lookup), key, how)
+    else:
+        joined = _salted_join(facts, lookup, key, how)
+    added = [name for name in joined.columns if name not in facts.columns]
+    return joined.select(*map(quote_name, [*facts.columns, *added]))
 
+
+def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     hashes = facts.select(F.xxhash64(key).alias("hash"))
     is_hot = F.xxhash64(key).isin(hashes.freqItems(["hash"], _HOT_SHARE).first()[0])
     salts = shuffle_partitions(facts.sparkSession)
-    own_salt = F.when(is_hot, hash_bucket(salts, *facts.columns).cast("int")).otherwise(0)
+    drawn = hash_bucket(salts, *map(quote_name, facts.columns)).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
-        facts.withColumn("_salt", own_salt)
+        facts.withColumn("_salt", F.when(is_hot, drawn).otherwise(0))
         .join(lookup.withColumn("_salt", every_salt), [key, "_salt"], how)
         .drop("_salt")
     )
@@ -57,4 +65,4 @@ def keep_keys(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     keys = [value for (value,) in wanted.select(key).take(_MAX_KEYS_IN_FILTER + 1)]
     if len(keys) <= _MAX_KEYS_IN_FILTER:
         return frame.where(F.col(key).isin(keys))
-    return lookup_join(frame, wanted.select(key), key, "semi").to(frame.schema)
+    return lookup_join(frame, wanted.select(key), key, "semi")

@@ -11,7 +11,7 @@ from cabcart.operators.joins import null_safe_join
 def top_with_ties(
     frame: DataFrame, keys: Sequence[str], order: Column, rank: str, places: int = 1
 ) -> DataFrame:
-    """Rows whose dense rank, added as ``rank``, is within ``places``; for groups of bounded size."""
+    """Rows whose dense ``rank`` is within ``places``, for groups of bounded size."""
     ranked = frame.withColumn(rank, F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)))
     return ranked.where(F.col(rank) <= places)
 

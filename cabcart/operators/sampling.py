@@ -10,7 +10,9 @@ from cabcart.operators.repeat import CHUNK_COPIES, expand_chunks, split_into_chu
 from cabcart.session import shuffle_partitions
 from cabcart.workspace import materialize
 
-_BAND_BITS = 14
+# Bands of tickets below the share to be drawn. Above twice that share, one band takes all the rest:
+# a quota can only run out there in a stratum of a few thousand rows.
+_BANDS = 1024
 
 
 def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
@@ -20,9 +22,8 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed
     shows the band in which a stratum's quota runs out, so only that one band is ever sorted.
     Tickets depend on the seed and the rows' content, not on their order or partitioning.
     """
-    tickets = _with_tickets(frame, seed).withColumns(
-        {"_stratum": F.struct(*strata), "_band": F.shiftright("_ticket", 64 - _BAND_BITS)}
-    )
+    band = F.least(F.floor(F.col("_ticket") * (one_in * _BANDS)), F.lit(2 * _BANDS))
+    tickets = _with_tickets(frame, seed).withColumns({"_stratum": F.struct(*strata), "_band": band})
     cutoffs = materialize(_cutoff_bands(tickets, one_in), "sample-cutoffs")
     contenders = lookup_join(tickets, cutoffs, "_stratum").where(F.col("_band") <= F.col("_cutoff"))
     in_band = Window.partitionBy("_stratum", "_band").orderBy("_ticket", *frame.columns)
@@ -36,8 +37,9 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed
 
 
 def _with_tickets(frame: DataFrame, seed: int) -> DataFrame:
-    """Equal rows are numbered first, so that each copy draws its own ticket."""
+    """Add a ``_ticket`` from 0 to 1. Equal rows are numbered first, so that each draws its own."""
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+    counted = materialize(counted, "sample-rows")
     is_common = F.col("_copies") > CHUNK_COPIES
     rare = counted.where(~is_common).withColumn("first_copy", F.lit(1).cast("bigint"))
     common = split_into_chunks(counted.where(is_common), "_copies").repartition(
@@ -45,7 +47,7 @@ def _with_tickets(frame: DataFrame, seed: int) -> DataFrame:
     )
     # A hash skips nulls, so their places are hashed as well.
     nulls = [F.isnull(name) for name in frame.columns]
-    ticket = F.xxhash64(F.lit(seed), "copy_no", *frame.columns, *nulls)
+    ticket = F.xxhash64(F.lit(seed), "copy_no", *frame.columns, *nulls) / 2.0**64 + 0.5
     return expand_chunks(rare.unionByName(common), "_copies").withColumn("_ticket", ticket)
 
 

@@ -68,24 +68,24 @@ def concurrency_peaks(trips: DataFrame) -> DataFrame:
     A sweep over +1 at each pickup and -1 at each dropoff replaces a self-join on overlap. It runs
     hour by hour in parallel, each hour starting from the number of trips carried into it.
     """
-    events = F.stack(F.lit(2), "pickup", F.lit(1), "dropoff", F.lit(-1)).alias("instant", "step")
+    events = F.stack(F.lit(2), "pickup", F.lit(True), "dropoff", F.lit(False))
     instants = (
         dated_trips(trips)
         .where(has_plausible_duration())
-        .select("vendorid", events)
+        .select("vendorid", events.alias("instant", "starts"))
         .groupBy("vendorid", "instant")
-        .agg(F.sum("step").alias("change"), (F.max("step") > 0).alias("has_pickup"))
+        .agg(F.count_if("starts").alias("pickups"), F.count_if(~F.col("starts")).alias("dropoffs"))
     )
     swept = running_totals(
         instants,
         ["vendorid"],
-        block=wallclock.hour_start("instant"),
+        block=F.floor(wallclock.epoch_minute(F.col("instant")) / 60),
         order=["instant"],
-        sums={"under_way": F.col("change")},
+        sums={"under_way": F.col("pickups") - F.col("dropoffs")},
     )
     keys = ["vendorid", "pickup_date"]
     levels = (
-        swept.where("has_pickup")
+        swept.where(F.col("pickups") > 0)
         .withColumn("pickup_date", wallclock.date_of("instant"))
         .groupBy(*keys, "under_way")
         .agg(F.min("instant").alias("first_at"))

@@ -60,7 +60,9 @@ def combine_category_sales(parts: DataFrame) -> DataFrame:
     )
 
 
-def orders_of_high_rated(products: DataFrame, orders: DataFrame, min_rating: float = 4) -> DataFrame:
+def orders_of_high_rated(
+    products: DataFrame, orders: DataFrame, min_rating: float = 4
+) -> DataFrame:
     """The number of orders of each ordered product rated ``min_rating`` or more, best first."""
     rated = products.where(F.col("rating") >= min_rating)
     return (
@@ -134,7 +136,7 @@ def born_after_view(year: int) -> str:
 
 
 def with_unreadable_birth_date(users: DataFrame) -> DataFrame:
-    """The users whom ``born_after`` cannot judge, because their birth date is no real date."""
+    """The users whom ``born_after`` has to omit, because their birth date is no real date."""
     unreadable = F.col("birth_date").isNotNull() & F.expr(BIRTH_DATE).isNull()
     return users.where(unreadable).select("id", "birth_date")
 
@@ -143,9 +145,9 @@ def publish_born_after(users: DataFrame, year: int = 1997) -> DataFrame:
     """Create or replace the session's view of ``born_after``, and warn of unreadable dates."""
     view = born_after_view(year)
     born_after(users, year).createOrReplaceTempView(view)
-    count, first_id = with_unreadable_birth_date(users).agg(F.count("*"), F.min("id")).first()
+    count, first = with_unreadable_birth_date(users).agg(F.count("*"), F.min("id")).first()
     if count:
-        log.warning("%s omits %d users with an unreadable birth date, e.g. %d", view, count, first_id)
+        log.warning("%s omits %d users with unreadable birth dates, from id %d", view, count, first)
     return users.sparkSession.table(view)
 
 

@@ -1,6 +1,6 @@
 """Where trips go. Every report first reduces the trips to one row per route between two zones."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
@@ -20,7 +20,10 @@ def top_destinations(trips: DataFrame, places: int = 3) -> DataFrame:
         dated_trips(trips)
         .dropna(subset=ROUTE)
         .groupBy(*ROUTE)
-        .agg(F.count("*").alias("trip_count"), F.avg(nan_to_null("total_amount")).alias("mean_total"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.avg(nan_to_null("total_amount")).alias("mean_total"),
+        )
     )
     best = top_with_ties(routes, ["pulocationid"], F.desc("trip_count"), "route_rank", places)
     return best.select(*ROUTE, "trip_count", "route_rank", "mean_total")
@@ -69,21 +72,18 @@ def flow_rank(trips: DataFrame, damping: float = 0.85) -> DataFrame:
 def typical_legs(trips: DataFrame, min_seconds: int = 60, max_seconds: int = 10_800) -> DataFrame:
     """The lower median ``cost`` in seconds from each ``source`` zone to each other ``target``.
 
-    A route's window holds one row per distinct duration, which the two bounds limit.
+    The aggregate keeps one counter per distinct duration, which the two bounds limit.
     """
     seconds = wallclock.seconds_between(F.col("pickup"), F.col("dropoff"))
-    durations = (
+    return (
         dated_trips(trips)
         .select(*ROUTE, seconds)
-        .toDF("source", "target", "cost")
-        .where((F.col("source") != F.col("target")) & F.col("cost").between(min_seconds, max_seconds))
-        .groupBy("source", "target", "cost")
-        .count()
+        .toDF("source", "target", "seconds")
+        .where(F.col("source") != F.col("target"))
+        .where(F.col("seconds").between(min_seconds, max_seconds))
+        .groupBy("source", "target")
+        .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY seconds)::bigint AS cost"))
     )
-    route = Window.partitionBy("source", "target")
-    reaches_half = 2 * F.sum("count").over(route.orderBy("cost")) >= F.sum("count").over(route)
-    upper_half = durations.withColumn("reaches_half", reaches_half).where("reaches_half")
-    return upper_half.groupBy("source", "target").agg(F.min("cost").alias("cost"))
 
 
 def travel_times(trips: DataFrame) -> DataFrame:

@@ -38,8 +38,9 @@ def scorecard(products: DataFrame, orders: DataFrame, reviews: DataFrame) -> Dat
 
 def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Sales per category and month, with those of the month before and of the year so far."""
+    month = wallclock.month_start("created_at").alias("order_month")
     months = (
-        _sales_per_product(orders, products, wallclock.month_start("created_at").alias("order_month"))
+        _sales_per_product(orders, products, month)
         .groupBy("category", "order_month")
         .agg(F.sum("order_count").alias("order_count"), F.sum("total_sales").alias("total_sales"))
     )

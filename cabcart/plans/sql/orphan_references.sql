@@ -5,6 +5,7 @@ FROM (
     UNION ALL
     SELECT 'order_user', user_id, id FROM shop_orders o ANTI JOIN shop_users u ON u.id = o.user_id
     UNION ALL
-    SELECT 'review_product', product_id, id FROM reviews r ANTI JOIN products p ON p.id = r.product_id
+    SELECT 'review_product', product_id, id
+    FROM reviews r ANTI JOIN products p ON p.id = r.product_id
 )
 GROUP BY ALL

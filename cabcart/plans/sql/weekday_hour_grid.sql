@@ -6,6 +6,7 @@ pickups AS (
 )
 SELECT taxi_type, (slot // 24)::INT AS day_of_week, (slot % 24)::INT AS pickup_hour,
     count(pickup) AS trip_count,
-    trip_count / nullif(sum(trip_count) OVER (PARTITION BY taxi_type, slot // 24), 0) AS share_of_day
+    trip_count / nullif(sum(trip_count) OVER (PARTITION BY taxi_type, slot // 24), 0)
+        AS share_of_day
 FROM grid LEFT JOIN pickups USING (taxi_type, slot)
 GROUP BY taxi_type, slot

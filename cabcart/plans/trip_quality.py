@@ -14,7 +14,8 @@ from cabcart.sources.tables import read_table
 def stray_months(trips: DataFrame) -> DataFrame:
     """Per file, the pickup months other than the one it is named for, with their share of it."""
     # Counting by date first leaves the text work to a few rows per file.
-    days = dated_trips(trips).groupBy("source_url", wallclock.date_of("pickup").alias("day")).count()
+    day = wallclock.date_of("pickup").alias("day")
+    days = dated_trips(trips).groupBy("source_url", day).count()
     months = days.groupBy("source_url", wallclock.month_label("day").alias("pickup_month")).agg(
         file_month("source_url").alias("file_month"), F.sum("count").alias("trip_count")
     )
@@ -28,7 +29,8 @@ def numeric_profile(frame: DataFrame) -> DataFrame:
     One scan builds a histogram of every column, from which all figures follow exactly.
     """
     fields = [field for field in frame.schema if isinstance(field.dataType, NumericType)]
-    cells = F.stack(F.lit(len(fields)), *[part for item in enumerate(fields) for part in _cell(*item)])
+    parts = [part for column_no, field in enumerate(fields) for part in _cell(column_no, field)]
+    cells = F.stack(F.lit(len(fields)), *parts)
     histogram = (
         frame.select(cells.alias("column_no", "whole", "fraction"))
         .groupBy("column_no", "whole", "fraction")
@@ -58,7 +60,8 @@ def numeric_profile(frame: DataFrame) -> DataFrame:
 def _cell(column_no: int, field: StructField) -> tuple[Column, Column, Column]:
     """Integers stay integers, because distinct large ones may be equal as doubles."""
     value, absent = F.col(quote_name(field.name)), F.lit(None)
-    whole, fraction = (value, absent) if isinstance(field.dataType, IntegralType) else (absent, value)
+    is_whole = isinstance(field.dataType, IntegralType)
+    whole, fraction = (value, absent) if is_whole else (absent, value)
     return F.lit(column_no), whole.cast("bigint"), fraction.cast("double")
 
 

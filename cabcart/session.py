@@ -13,7 +13,9 @@ Result = TypeVar("Result")
 _CONCURRENT_ACTIONS = 8
 
 
-def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine. The library itself depends on none of these settings."""
     defaults = {
         "spark.sql.shuffle.partitions": "8",

@@ -27,7 +27,8 @@ def export_csv(frame: DataFrame, folder: str) -> DataFrame:
     ]
     frame.select(*columns).write.mode("overwrite").options(**_FORMAT).csv(folder)
     reader = frame.sparkSession.read.schema(frame.schema).options(**_FORMAT)
-    return reader.csv(folder, mode="FAILFAST", enforceSchema=False, multiLine=True)
+    # A null marker that never occurs keeps quoted empty text apart from a missing value.
+    return reader.csv(folder, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue="\0")
 
 
 def _without_exponent(name: str) -> Column:

@@ -6,8 +6,8 @@ out. So rows are written in an order that keeps these ranges narrow.
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
 from datetime import datetime, timedelta
+from enum import Enum
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,27 +26,16 @@ from cabcart.sources.tables import empty_frame
 PICKUP_MINUTE = "pickup_minute"
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
-_ROW_GROUP_BYTES = 32 * 1024 * 1024
 
+# Smaller units than Parquet's defaults, so that a lookup can skip more.
+_PARQUET_OPTIONS = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.row.count.limit": 4096}
 
-@dataclass(frozen=True)
-class Layout:
-    """The SQL expressions that divide a run into files, and those that order a file's rows."""
 
-    files_by: tuple[str, ...]
-    rows_by: tuple[str, ...]
+class Layout(Enum):
+    """Which lookups skip whole files. The other kind still skips pages within each file."""
 
-
-# Each file covers a short time, and keeps each day's payment types and zones together.
-BY_TIME = Layout(
-    files_by=(PICKUP_MINUTE,),
-    rows_by=(f"{PICKUP_MINUTE} div 1440", "payment_type", "pulocationid", PICKUP_MINUTE),
-)
-# For tables mostly asked by payment type and zone: such lookups skip whole files.
-BY_ZONE = Layout(
-    files_by=("payment_type", "pulocationid", PICKUP_MINUTE),
-    rows_by=("payment_type", "pulocationid", PICKUP_MINUTE),
-)
+    BY_TIME = "time"
+    BY_ZONE = "zone"
 
 
 def storable(trips: DataFrame, family: Family) -> DataFrame:
@@ -65,29 +54,33 @@ def clustered_writer(
 ) -> DataFrameWriter:
     """A writer of ``storable`` rows, partitioned by ``folders`` and in the layout's order.
 
-    Ranges are cut by row count, so seven runs do not mean seven tasks. A hash comes last in the
-    range key, which splits even one minute or one zone that holds much of the data.
+    Rows of one hour, or of one payment type and zone, are gathered by a rebalance. That reads the
+    input once, and lets adaptive execution split a hot hour or zone into tasks of even size. A set
+    number of ``files`` is instead cut by ranges, at the price of a sampling pass.
     """
-
-    def present(expressions: Sequence[str]) -> list:
-        return [F.expr(text) for text in expressions if text.split()[0] in rows.columns]
-
-    spread = F.xxhash64(*map(quote_name, rows.columns), F.spark_partition_id())
-    ranges = [*([files] if files else []), *folders, *present(layout.files_by), "_spread"]
-    return (
-        rows.withColumn("_spread", spread)
-        .repartitionByRange(*ranges)
-        .drop("_spread")
-        .sortWithinPartitions(*folders, *present(layout.rows_by))
-        .write.partitionBy(*folders)
-        .option("parquet.block.size", _ROW_GROUP_BYTES)
-    )
+    zone = [F.col(name) for name in ("payment_type", "pulocationid") if name in rows.columns]
+    if layout is Layout.BY_TIME:
+        cluster = [F.expr(f"{PICKUP_MINUTE} div 60")]
+        order = [F.expr(f"{PICKUP_MINUTE} div 1440"), *zone]
+    else:
+        cluster, order = zone, zone
+
+    if files:
+        tie_break = F.xxhash64(*map(quote_name, rows.columns), F.spark_partition_id())
+        keyed = rows.withColumn("_key", tie_break)
+        spread = keyed.repartitionByRange(files, *folders, *cluster, "_key")
+    else:
+        spread = rows.withColumn("_key", F.xxhash64(*folders, *cluster)).hint("rebalance", "_key")
+    ordered = spread.drop("_key").sortWithinPartitions(*folders, *order, PICKUP_MINUTE)
+    return ordered.write.partitionBy(*folders).options(**_PARQUET_OPTIONS)
 
 
 class TripTable(VersionedTable):
     """One family's cleaned trips. Names are lower case, and types are the four storage types."""
 
-    def __init__(self, spark: SparkSession, path: str, family: Family, layout: Layout = BY_TIME):
+    def __init__(
+        self, spark: SparkSession, path: str, family: Family, layout: Layout = Layout.BY_TIME
+    ):
         super().__init__(spark, path, partition_by="run_id")
         self.family = family
         self.layout = layout
@@ -101,13 +94,14 @@ class TripTable(VersionedTable):
         return self.read([run_of_weekday(weekday_index)])
 
     def read_pickups(self, start: datetime, end: datetime) -> DataFrame:
-        """The trips picked up from ``start`` until before ``end``, skipping other runs and times."""
+        """The trips picked up from ``start`` until before ``end``. Other times are skipped."""
         days = ((end - timedelta.resolution).date() - start.date()).days + 1
         runs = [(start + timedelta(days=day)).isoweekday() for day in range(min(days, 7))]
         low, high = wallclock.literal(start), wallclock.literal(end)
-        near = F.col(PICKUP_MINUTE).between(wallclock.epoch_minute(low), wallclock.epoch_minute(high))
+        near = F.col(PICKUP_MINUTE).between(*map(wallclock.epoch_minute, (low, high)))
         pickup = F.col(self.family.pickup)
-        return super().read(runs).where(near & (pickup >= low) & (pickup < high)).drop(PICKUP_MINUTE)
+        found = super().read(runs).where(near & (pickup >= low) & (pickup < high))
+        return found.drop(PICKUP_MINUTE)
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Batch:
         """Write cleaned trips without publishing them, optionally as a given number of files."""
@@ -130,7 +124,7 @@ class TripTable(VersionedTable):
         self.commit(self.stage(rows), replacing=[run_id])
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, runs: Iterable[int] = RUN_IDS) -> None:
-        """Rewrite runs into files near ``target_bytes``, restoring the layout that appends erode."""
+        """Rewrite runs into files near ``target_bytes``, restoring the order that appends erode."""
         sizes = self.file_stats().where(F.col("run_id").isin(*runs)).collect()
         files = {run.run_id: math.ceil(run.bytes / target_bytes) for run in sizes}
         staged = run_concurrently(

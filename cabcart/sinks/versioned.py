@@ -89,7 +89,7 @@ class VersionedTable:
         return reader.parquet(*self._paths(batch)).select(*map(quote_name, batch.schema.names))
 
     def stage(self, rows: DataFrame) -> Batch:
-        """Write rows without publishing them, in files of even size that are in ``sort_by`` order."""
+        """Write rows without publishing them, in files of even size and in ``sort_by`` order."""
         folders = [self.partition_by] if self.partition_by else []
         rows = rows.hint("rebalance", *folders)
         if self.sort_by:

@@ -5,12 +5,13 @@ Parquet table whose rows name their file in ``source_url``. Jobs treat both alik
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from pathlib import PurePosixPath
 from typing import Protocol
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart import filesystem
@@ -34,7 +35,9 @@ class Delivery(Protocol):
 
 def landing_path(folder: str, url: str) -> str:
     """The folder into which a downloader should put the file behind ``url``."""
-    return f"{folder}/{_LANDING_PREFIX}{quote(url, safe='')}"
+    # Spark unescapes a partition value byte by byte, so only ASCII may be escaped.
+    escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in url)
+    return f"{folder}/{_LANDING_PREFIX}{escaped}"
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
@@ -61,7 +64,15 @@ class LandingFolder:
         paths = sorted(path for (path,) in folders.collect())
         if not paths:
             raise FileNotFoundError(f"none of the wanted files has landed in {self._folder}")
-        return _read_files(self._spark, paths, family, F.col("source_url"), basePath=self._folder)
+        return _united(self._scan_per_schema(paths), family)
+
+    def _scan_per_schema(self, paths: Sequence[str]) -> Iterator[DataFrame]:
+        spark, by_schema = self._spark, defaultdict(list)
+        schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
+        for path, schema in zip(paths, schemas, strict=True):
+            by_schema[schema].append(path)
+        for schema, alike in by_schema.items():
+            yield spark.read.schema(schema).option("basePath", self._folder).parquet(*alike)
 
     def _listing(self) -> DataFrame:
         return self._spark.read.format("binaryFile").load(self._folder).select("source_url", "path")
@@ -81,28 +92,19 @@ class DeliveredTable:
 
 
 def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> dict[Family, DataFrame]:
-    """Read files by path: yellow if the path says so, else green. No file replaces another."""
+    """Read files by path: yellow if the name says so, else green. No file replaces another.
+
+    A file's name serves as its ``source_url``, so that its folders cannot lend it another month.
+    """
     by_family = defaultdict(list)
     for path in dict.fromkeys(paths):
-        by_family[YELLOW if YELLOW.name in path else GREEN].append(path)
-    return {
-        family: _read_files(spark, own_paths, family, F.col("_metadata.file_path"))
-        for family, own_paths in by_family.items()
-    }
-
-
-def _read_files(
-    spark: SparkSession, paths: Sequence[str], family: Family, source_url: Column, **options: str
-) -> DataFrame:
-    """One scan per distinct schema, united by column name; a column that a file lacks is null."""
-    schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
-    by_schema = defaultdict(list)
-    for path, schema in zip(paths, schemas, strict=True):
-        by_schema[schema].append(path)
-
-    scans = []
-    for schema, alike in by_schema.items():
-        rows = spark.read.schema(schema).options(**options).parquet(*alike)
-        rows = coerce_pickup(rows.withColumn("source_url", source_url), family)
-        scans.append(to_storage_types(rows))
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), scans)
+        name = PurePosixPath(path).name
+        rows = spark.read.parquet(path).withColumn("source_url", F.lit(name))
+        by_family[YELLOW if YELLOW.name in name else GREEN].append(rows)
+    return {family: _united(scans, family) for family, scans in by_family.items()}
+
+
+def _united(scans: Iterable[DataFrame], family: Family) -> DataFrame:
+    """Files of differing schemas, matched by column name; a column that one lacks is null."""
+    alike = (to_storage_types(coerce_pickup(rows, family)) for rows in scans)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), alike)

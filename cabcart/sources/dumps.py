@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions.wallclock import DATE_SHAPE, TIME_SHAPE
+from cabcart.operators.costly import evaluate_once
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.running import running_totals
 from cabcart.schemas import TableSchema
@@ -63,30 +64,35 @@ def parse_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
     statement is well-formed.
     """
     head = _HEAD.format(table=table.name)
-    names = F.split(F.regexp_extract("line_text", head, 1), " *, *")
-    values = F.regexp_extract_all(F.regexp_extract("line_text", head + _TAIL, 2), F.lit(_VALUE), 0)
-    # Going through a generator keeps Catalyst from copying the splitting into every later filter.
-    split = F.inline(F.array(F.struct(names.alias("listed"), values.alias("tokens"))))
-    statements = lines.where(F.col("line_text").startswith(f"INSERT INTO {table.name}")).select(
-        "line_id", "line_text", split
+    values = F.regexp_extract("line_text", head + _TAIL, 2)
+    split = evaluate_once(
+        lines.where(F.col("line_text").startswith(f"INSERT INTO {table.name}")),
+        {
+            "listed": F.split(F.replace(F.regexp_extract("line_text", head, 1), F.lit(" ")), ","),
+            "tokens": F.regexp_extract_all(values, F.lit(_VALUE), 0),
+        },
+    )
+    tokens = {f"{name}_token": _token_of(name) for name in table.columns}
+    typed = evaluate_once(
+        evaluate_once(split, tokens),
+        {name: _typed_value(name, kind) for name, kind in table.columns.items()},
     )
 
-    known = F.lit(list(table.columns))
+    given = sum(F.isnotnull(token).cast("int") for token in tokens)
     problem = (
         F.when(F.size("tokens") == 0, "malformed statement")
-        .when(F.size(F.array_except("listed", known)) > 0, "unknown column")
-        .when(F.size(F.array_distinct("listed")) < F.size("listed"), "repeated column")
         .when(F.size("listed") != F.size("tokens"), "column and value counts differ")
+        .when(F.size("listed") != given, "unknown or repeated column")
     )
-    typed = []
-    for name, kind in table.columns.items():
-        token = F.get("tokens", F.array_position("listed", name).cast("int") - 1)
-        value = _typed_value(token, name, kind)
-        problem = problem.when((token != "NULL") & value.isNull(), f"unfit value for {name}")
-        if name in table.defaults:
-            value = F.when(token.isNull(), table.defaults[name]).otherwise(value)
-        typed.append(value.alias(name))
-    return statements.select("line_id", "line_text", "listed", *typed, problem.alias("problem"))
+    for name in table.columns:
+        unfit = (F.col(f"{name}_token") != "NULL") & F.isnull(name)
+        problem = problem.when(unfit, f"unfit value for {name}")
+    defaults = {
+        name: F.when(F.isnull(f"{name}_token"), default).otherwise(F.col(name))
+        for name, default in table.defaults.items()
+    }
+    judged = typed.withColumn("problem", problem).withColumns(defaults)
+    return judged.select("line_id", "line_text", "listed", *table.columns, "problem")
 
 
 def keyed_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
@@ -105,8 +111,14 @@ def rejections(statements: DataFrame, table: TableSchema) -> DataFrame:
     )
 
 
-def _typed_value(token: Column, name: str, kind: str) -> Column:
-    """A token's value, or null if it is ``NULL`` or does not fit the type."""
+def _token_of(name: str) -> Column:
+    """The value written for a column, or null if the statement does not list it."""
+    return F.get("tokens", F.array_position("listed", name).cast("int") - 1)
+
+
+def _typed_value(name: str, kind: str) -> Column:
+    """A column's token as its type, or null if it is ``NULL`` or does not fit."""
+    token = F.col(f"{name}_token")
     if kind in _BARE_NUMBER:
         return F.when(token.rlike(_BARE_NUMBER[kind]), token.try_cast(kind))
     unquoted = token.substr(F.lit(2), F.length(token) - 2)

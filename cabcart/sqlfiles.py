@@ -10,10 +10,18 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def has_sql(name: str, *more_roots: Path) -> bool:
+    """Whether ``load_sql`` would find a statement."""
+    return bool(_files(name, more_roots))
+
+
 def load_sql(name: str, *more_roots: Path) -> str:
-    """The statement in ``name.sql``, from this package or from below ``more_roots``."""
-    for root in (*more_roots, _PACKAGE):
-        for path in root.glob(f"*/sql/{name}.sql"):
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\{\{(\w+)\}\}", lambda found: load_sql(found[1], *more_roots), text)
-    raise FileNotFoundError(f"{name}.sql")
+    """The statement in ``name.sql``, from this package or from a package in ``more_roots``."""
+    if not (files := _files(name, more_roots)):
+        raise FileNotFoundError(f"{name}.sql")
+    text = files[0].read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)\}\}", lambda found: load_sql(found[1], *more_roots), text)
+
+
+def _files(name: str, more_roots: tuple[Path, ...]) -> list[Path]:
+    return [path for root in (_PACKAGE, *more_roots) for path in root.glob(f"*/sql/{name}.sql")]

@@ -62,13 +62,14 @@ def track_sessions(
 def _within_reach(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
     """The stored sessions that fresh ones may join. Months before the earliest are not read."""
     reach = fresh.groupBy("user_id").agg(
-        (F.min("session_start") - gap).alias("earliest"), (F.max("session_end") + gap).alias("latest")
+        (F.min("session_start") - gap).alias("earliest"),
+        (F.max("session_end") + gap).alias("latest"),
     )
     first_month = reach.agg(F.min(wallclock.month_label("earliest"))).scalar()
     return (
         stored.where(F.col("month") >= first_month)
         .join(reach, "user_id")
-        .where((F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest")))
+        .where("session_end >= earliest AND session_start <= latest")
         .select(*stored.columns)
     )
 
@@ -80,7 +81,9 @@ def seed_reviews(reviews: DataFrame, target: str) -> None:
         table.append(_review_versions(reviews.withColumn("line_id", F.lit(None).cast("bigint"))))
 
 
-def upsert_reviews(lines: DataFrame, target: str, rejects: str, schedule: Schedule) -> StreamingQuery:
+def upsert_reviews(
+    lines: DataFrame, target: str, rejects: str, schedule: Schedule
+) -> StreamingQuery:
     """Apply dump lines to stored reviews, so that each id's highest ``line_id`` wins.
 
     Rows keep the line that they came from, so a line that arrives late or again changes nothing.

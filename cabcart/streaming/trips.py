@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from cabcart.families import Family
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import non_negative, sum_or_zero
+from cabcart.functions.text import quote_name
 from cabcart.jobs.trip_screening import trip_identity, unusable_pickups
 from cabcart.operators.cleaning import Clock, clean_trips, dated_trips
-from cabcart.operators.joins import keep_keys, null_safe_join
+from cabcart.operators.joins import keep_keys
 from cabcart.plans.trip_marts import leading_payment_types, payment_type_counts, tip_stats
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sinks.versioned import VersionedTable
@@ -22,6 +23,7 @@ from cabcart.streaming.batches import (
     merge_batches,
     publish_aggregate,
 )
+from cabcart.workspace import Scratch
 
 
 def ingest(
@@ -80,22 +82,27 @@ def deduplicate(raw: DataFrame, target: str, schedule: Schedule) -> StreamingQue
     The stored trips are the memory. Copies share their pickup, so a batch is compared only with the
     stored trips of its own days.
     """
-    identity = trip_identity(raw)
     trips = dated_trips(raw).select(
-        *raw.columns,
-        wallclock.date_of("pickup").alias("pickup_date"),
-        wallclock.month_label("pickup").alias("month"),
+        *map(quote_name, trip_identity(raw)), wallclock.date_of("pickup").alias("pickup_date")
     )
+    month = wallclock.month_label("pickup_date").alias("month")
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         table = VersionedTable(batch.sparkSession, target, "month", sort_by=["pickup_date"])
         if not progress.is_due(table):
             return
-        unseen = batch.dropDuplicates(identity)
-        if table.exists:
-            days = batch.select("pickup_date").distinct()
-            seen = keep_keys(table.read(table.partitions_of(batch)), days, "pickup_date")
-            unseen = null_safe_join(unseen, seen.select(*identity), identity, "anti")
-        table.append(unseen, progress.marks)
+        with Scratch(batch.sparkSession, "batch") as scratch:
+            copies = batch.withColumn("is_stored", F.lit(False))
+            if table.exists:
+                days = scratch.save(batch.select("pickup_date").distinct())
+                stored = table.read(table.partitions_of(days.select(month))).drop("month")
+                stored = keep_keys(stored, days, "pickup_date")
+                copies = copies.unionByName(stored.withColumn("is_stored", F.lit(True)))
+            unseen = (
+                copies.groupBy(*map(quote_name, batch.columns))
+                .agg(F.bool_or("is_stored").alias("is_stored"))
+                .where(~F.col("is_stored"))
+            )
+            table.append(unseen.drop("is_stored").select("*", month), progress.marks)
 
     return for_each_batch(trips, apply, schedule)

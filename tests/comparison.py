@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ TABLES = (
 _SPARK_TYPES = {"integer": "int", "varchar": "string", "timestamp": "timestamp_ntz"}
 
 
+@cache
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with the folder's tables.
 
@@ -32,9 +34,14 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
+def query(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a SQL query over the folder's tables."""
+    return connect(data_dir).sql(sql).fetchall()
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows, in any row order."""
-    expected = connection.sql(sql)
+    expected = connect(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(result.collect(), expected.fetchall())
