@@ -21,7 +21,7 @@ from cabcart.jobs.trip_ingest import ingest_month, reload_run
 from cabcart.schemas import SHOP_TABLES
 from cabcart.sinks.csv_export import export_csv
 from cabcart.sinks.shop import Shop
-from cabcart.sinks.trip_table import TARGET_FILE_BYTES, TripTable
+from cabcart.sinks.trip_table import PICKUP_MINUTE, TARGET_FILE_BYTES, TripTable
 from cabcart.sinks.versioned import VersionedTable
 from cabcart.sources.database import Database
 from cabcart.sources.deliveries import open_delivery, read_trip_files
@@ -59,7 +59,7 @@ _OPTIONS = {
     "--fill-from": {"help": "first replace the shop's tables by those in this data folder"},
     "--view": {"action": "append", "default": [], "metavar": "NAME=PATH", "help": "a stored table"},
     "--views-from": {"help": "a data folder whose tables the query may name"},
-    "--csv": {"help": "export the whole result here instead of showing its first rows"},
+    "--csv": {"help": "a new folder for the whole result; else its first rows are shown"},
 }
 
 
@@ -145,7 +145,7 @@ def _trip_table(spark: SparkSession, args: Arguments) -> TripTable:
 
 def _read(spark: SparkSession, path: str) -> DataFrame:
     table = VersionedTable(spark, path)
-    return table.read() if table.exists else spark.read.parquet(path)
+    return table.read().drop(PICKUP_MINUTE) if table.exists else spark.read.parquet(path)
 
 
 def _present(result: DataFrame, args: Arguments) -> None:

@@ -10,6 +10,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, as Spark's readers and writers understand it."""
+    fs, location = resolve(spark, path)
+    return fs.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     fs, location = resolve(spark, folder)

@@ -36,10 +36,12 @@ def read_ledger(table: TripTable) -> DataFrame:
     return table.spark.read.schema(schema).parquet(*pages)
 
 
-def load_new_files(delivery: Delivery, table: TripTable, clock: Clock = datetime.now) -> int:
+def load_new_files(
+    delivery: Delivery, table: TripTable, execution: int | None = None, clock: Clock = datetime.now
+) -> int:
     """Append the delivery's files that are not in the table's ledger, and return their number.
 
-    Executions are numbered from 1; one that finds nothing new takes no number.
+    ``execution`` is the caller's number for this run; by default, those that load are counted.
     """
     extraction_time = clock()
     with Scratch(table.spark, "new-files") as scratch:
@@ -53,7 +55,7 @@ def load_new_files(delivery: Delivery, table: TripTable, clock: Clock = datetime
         batch = table.stage(clean_trips(raw, table.family, clock, extraction_time))
         pages = [*table.marks.get(_LEDGER_MARK, []), f"_ledger/{uuid.uuid4().hex}"]
         entries = _entries(new_files, assign_runs(raw, table.family), table.read_batch(batch))
-        entries = entries.withColumn("execution", F.lit(len(pages)))
+        entries = entries.withColumn("execution", F.lit(execution or len(pages)))
         entries = write_and_read(entries, f"{table.path}/{pages[-1]}")
 
     if wrong := entries.where("rows_read != rows_invalid + rows_loaded").first():

@@ -35,7 +35,7 @@ def export_marts(trips: DataFrame, folder: str) -> dict[str, DataFrame]:
     with Scratch(spark, "marts") as scratch:
         marts = _marts(scratch.save(summary))
         exports = run_concurrently(
-            spark, lambda name: export_csv(marts[name], f"{folder}/{name}"), marts
+            spark, lambda name: export_csv(marts[name], f"{folder}/{name}", replace=True), marts
         )
     return dict(zip(marts, exports, strict=True))
 

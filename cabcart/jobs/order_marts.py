@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
 from cabcart.operators.joins import lookup_join
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_tables
-from cabcart.workspace import new_folder, write_and_read
+from cabcart.workspace import new_folder
 
 # 2^14 registers: at most 16 KB a summary, with a standard error under one percent.
 _SKETCH_BITS = 14
@@ -38,7 +39,7 @@ def store_order_facts(
     orders: DataFrame, products: DataFrame, users: DataFrame, target: str
 ) -> DataFrame:
     """Write the ``order_facts``, replacing an earlier table, and read them back."""
-    return write_and_read(order_facts(orders, products, users), target, "overwrite")
+    return publish(order_facts(orders, products, users), target)
 
 
 def store_buyer_sketches(orders: DataFrame, products: DataFrame, target: str) -> DataFrame:
@@ -54,7 +55,7 @@ def store_buyer_sketches(orders: DataFrame, products: DataFrame, target: str) ->
             F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("sketch"),
         )
     )
-    return write_and_read(sketches, target, "overwrite")
+    return publish(sketches, target)
 
 
 def buyer_estimates(sketches: DataFrame) -> DataFrame:

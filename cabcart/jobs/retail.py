@@ -12,8 +12,9 @@ from cabcart.plans import retail_reports as reports
 from cabcart.schemas import ORDERS, PRODUCTS, REVIEWS, SHOP_TABLES, USERS
 from cabcart.session import run_concurrently
 from cabcart.sinks.shop import Shop
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table
-from cabcart.workspace import new_folder, write_and_read
+from cabcart.workspace import new_folder
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ def fill_shop(shop: Shop, sources: Mapping[str, DataFrame]) -> None:
 def store_reports(
     shop: Shop, folder: str, settings: ReportSettings = ReportSettings()
 ) -> dict[str, DataFrame]:
-    """Run the eleven reports side by side, each into the subfolder of its name; read them back.
+    """Run the eleven reports side by side, each replacing the table of its name; read them.
 
     The users born after the set year are also published as a view in the shop's database.
     """
@@ -74,7 +75,7 @@ def store_reports(
         "duplicate_product_titles": reports.with_repeated_title(products),
     }
     stored = run_concurrently(
-        shop.spark, lambda name: write_and_read(plans[name], f"{folder}/{name}", "overwrite"), plans
+        shop.spark, lambda name: publish(plans[name], f"{folder}/{name}"), plans
     )
     return dict(zip(plans, stored, strict=True))
 

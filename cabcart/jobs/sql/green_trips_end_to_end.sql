@@ -1,5 +1,5 @@
 WITH trips AS (
-    SELECT *
+    SELECT * REPLACE (nullif(tip_amount, 'NaN') AS tip_amount)
     FROM ({{timed_green_trips}})
     WHERE pickup IS NOT NULL AND source_url IN (
         SELECT href

@@ -15,8 +15,9 @@ from cabcart.functions.text import file_month
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
 from cabcart.session import run_concurrently
 from cabcart.sinks.trip_table import Layout, TripTable, clustered_writer, storable
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import empty_frame, read_table
-from cabcart.workspace import Scratch, new_folder, write_and_read
+from cabcart.workspace import Scratch, new_folder
 
 
 def load_by_month(
@@ -51,7 +52,7 @@ def audit_loads(loads: Sequence[tuple[DataFrame, TripTable]], target: str) -> Da
     stored before a difference raises ``CountMismatch``, so that it can be looked into.
     """
     counts = reduce(DataFrame.union, (_run_counts(raw, table) for raw, table in loads))
-    audit = write_and_read(counts, target, "overwrite")
+    audit = publish(counts, target)
     expected = F.when(F.col("run_id").isNull(), 0).otherwise(F.col("rows_read"))
     if differences := audit.where(F.col("rows_loaded") != expected).collect():
         raise CountMismatch(f"the stored tables differ from their sources: {differences}")

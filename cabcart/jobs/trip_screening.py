@@ -10,6 +10,7 @@ from cabcart.functions import wallclock
 from cabcart.functions.numbers import non_negative
 from cabcart.functions.text import quote_name
 from cabcart.operators.cleaning import has_plausible_duration, to_storage_types, with_times
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table
 from cabcart.workspace import new_folder, write_and_read
 
@@ -34,7 +35,7 @@ def unusable_pickups(raw: DataFrame, family: Family) -> DataFrame:
 
 def screen_pickups(raw: DataFrame, family: Family, quarantine: str) -> DataFrame:
     """Set unusable pickups aside in ``quarantine``, and say how every row's pickup was read."""
-    set_aside = write_and_read(unusable_pickups(raw, family), quarantine, "overwrite")
+    set_aside = publish(unusable_pickups(raw, family), quarantine)
     counts = dict(set_aside.groupBy("status").count().collect())
     log.info("quarantined in %s: %s", quarantine, counts)
     return with_pickup_status(raw, family).select(
@@ -60,7 +61,7 @@ def trip_rules() -> dict[str, Column]:
 
 
 def screen_by_rules(raw: DataFrame, target: str) -> DataFrame:
-    """Split trips into ``verdict=passed`` and ``verdict=quarantined``, and count them per file.
+    """Store trips in the partitions ``passed`` and ``quarantined``, and count them per file.
 
     One pass without a shuffle writes both. Each row carries its ``broken_rules``.
     """
@@ -72,8 +73,7 @@ def screen_by_rules(raw: DataFrame, target: str) -> DataFrame:
         .select(*map(quote_name, raw.columns), broken.alias("broken_rules"))
         .withColumn("verdict", F.when(passed, "passed").otherwise("quarantined"))
     )
-    judged.write.mode("overwrite").partitionBy("verdict").parquet(target)
-    written = raw.sparkSession.read.schema(judged.schema).parquet(target)
+    written = publish(judged, target, partition_by="verdict")
     return written.groupBy("source_url").agg(
         F.count("*").alias("row_count"),
         *[F.count_if(F.array_contains("broken_rules", name)).alias(name) for name in rules],

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabcart.functions.text import words
+from cabcart.operators.sizing import spread
 from cabcart.plans.sales import LOW_RATING
-from cabcart.session import shuffle_partitions
 from cabcart.sources.tables import empty_frame, read_tables
 from cabcart.workspace import materialize
 
@@ -32,7 +32,7 @@ class TopicSettings:
     min_reviews: int = 2
     max_share: float = 0.1
     iterations: int = 20
-    batch_reviews: int = 50_000
+    batch_reviews: int = 5_000
     seed: int = 0
 
 
@@ -47,7 +47,7 @@ def complaint_topics(
     """
     spark = reviews.sparkSession
     low = reviews.where(F.col("rating") <= LOW_RATING).select("id", "product_id", "body")
-    low = _spread(low).select("id", "product_id", F.array_distinct(words("body")).alias("words"))
+    low = spread(low, "id").withColumn("words", F.array_distinct(words("body"))).drop("body")
     low = materialize(low, "review-words")
     review_count = low.count()
     vocabulary = _vocabulary(low, review_count, settings)
@@ -55,7 +55,8 @@ def complaint_topics(
         return empty_frame(spark, StructType.fromDDL(_RESULT))
 
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    vectors = vectorizer.transform(_spread(low))
+    # Learning draws random numbers row by row, so a fixed order makes it repeatable.
+    vectors = vectorizer.transform(spread(low, "id").sortWithinPartitions("id"))
     model = _fit(vectors, review_count, settings)
 
     described = sorted(model.describeTopics(settings.words_shown).collect())
@@ -65,12 +66,6 @@ def complaint_topics(
     )
 
 
-def _spread(reviews: DataFrame) -> DataFrame:
-    """Text work is heavy for its few bytes, so all tasks share it, in a repeatable order."""
-    tasks = shuffle_partitions(reviews.sparkSession)
-    return reviews.repartition(tasks, "id").sortWithinPartitions("id")
-
-
 def _vocabulary(low: DataFrame, review_count: int, settings: TopicSettings) -> list[str]:
     most = max(settings.min_reviews, settings.max_share * review_count)
     usable = (

@@ -17,8 +17,8 @@ from cabcart.operators.baskets import frequent_pairs
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.repeat import expand_chunks, split_into_chunks
 from cabcart.operators.running import running_totals
+from cabcart.operators.sizing import spread
 from cabcart.plans.sales import purchases
-from cabcart.session import shuffle_partitions
 from cabcart.sources.tables import read_tables
 from cabcart.workspace import materialize
 
@@ -36,9 +36,8 @@ def recommend(bought: DataFrame, count: int = 10, neighbours: int = 50) -> DataF
     items = materialize(items.withColumn("popularity", F.col("buyers") / all_users), "popularity")
     model = materialize(item_neighbours(bought, items, neighbours), "neighbours")
 
-    # The joins below multiply rows, so they get all tasks however small their input is.
-    spread = bought.repartition(shuffle_partitions(bought.sparkSession), "basket", "item")
-    near = lookup_join(spread.withColumnRenamed("item", "anchor"), model, "anchor").drop("anchor")
+    anchors = spread(bought, "basket", "item").withColumnRenamed("item", "anchor")
+    near = lookup_join(anchors, model, "anchor").drop("anchor")
     popular = _popular_candidates(bought, items, count).withColumn("affinity", F.lit(0.0))
     # Rounded, so that the order of a floating-point sum cannot decide between equal products.
     score = F.round(F.max("popularity") + F.sum("affinity"), 12)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
 from cabcart.functions.text import words
+from cabcart.operators.sizing import spread
 from cabcart.plans.sales import LOW_RATING
-from cabcart.session import shuffle_partitions
 from cabcart.sources.tables import read_table
 from cabcart.workspace import Scratch, new_folder
 
@@ -32,17 +32,17 @@ def is_low() -> Column:
 
 
 def fit_low_rating_model(reviews: DataFrame, target: str) -> None:
-    """Learn from the reviews that have a valid rating, and store the model."""
+    """Learn from the reviews that have a valid rating, and store the model in a new folder."""
     spark = reviews.sparkSession
     labelled = reviews.select("body", is_low().cast("double").alias("label")).dropna(subset="label")
     # One blank example of each class keeps the model defined if the reviews lack a class.
     blanks = spark.range(2, numPartitions=1).select(F.lit(""), F.col("id").cast("double"))
-    texts = labelled.union(blanks).repartition(shuffle_partitions(spark))
+    texts = spread(labelled.union(blanks))
     with Scratch(spark, "review-features") as scratch:
         examples = scratch.save(_with_features(texts).select("features", "label"))
         regression = LogisticRegression(standardization=False, maxIter=_ITERATIONS, tol=1e-4)
         model = regression.setRegParam(_PENALTY / examples.count()).fit(examples)
-    model.write().overwrite().save(target)
+    model.save(target)
 
 
 def score_reviews(reviews: DataFrame, model: str) -> DataFrame:

@@ -16,6 +16,7 @@ from cabcart.functions.numbers import finite
 from cabcart.operators.cleaning import dated_trips
 from cabcart.operators.joins import lookup_join
 from cabcart.plans.takings import CARD
+from cabcart.sinks.versioned import publish, read_published
 from cabcart.sources.tables import read_table
 from cabcart.workspace import new_folder
 
@@ -51,12 +52,12 @@ def fit_tip_model(training: DataFrame, target: str) -> None:
         F.sum("count").alias("trips"),
     )
     reliable = rates.where(F.col("segment").isNull() | (F.col("trips") >= _MIN_SEGMENT_TRIPS))
-    reliable.write.mode("overwrite").parquet(target)
+    publish(reliable, target)
 
 
 def predict_tips(trips: DataFrame, model: str) -> DataFrame:
     """Add ``predicted_tip`` from a stored model. Neither the tip nor the total is looked at."""
-    rates = trips.sparkSession.read.parquet(model).select("segment", "rate")
+    rates = read_published(trips.sparkSession, model).select("segment", "rate")
     overall = rates.where(F.col("segment").isNull()).select("rate").scalar()
     tip = F.coalesce(finite(F.coalesce("rate", overall) * F.col("bill")), F.lit(0.0))
     rated = lookup_join(_with_bill(trips), rates, "segment", "left")

@@ -7,13 +7,14 @@ baselines are plain sums, so one aggregate serves any number of trips per route.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.families import YELLOW
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import finite
 from cabcart.operators.cleaning import with_times
+from cabcart.operators.costly import evaluate_once
 from cabcart.operators.joins import lookup_join
 from cabcart.sources.tables import read_table
 from cabcart.workspace import materialize
@@ -55,13 +56,20 @@ def score_trips(trips: DataFrame) -> DataFrame:
     measured = _with_measures(trips)
     city = _city_baselines(measured)
     centred = measured.withColumns({name: F.col(name) - city[name].median for name in MEASURES})
-    compared = lookup_join(centred, materialize(_baselines(centred, city), "baselines"), "cell")
-    deviations = F.array(*[_deviation(name, city[name]) for name in MEASURES])
-    worst = F.array_position("deviations", F.array_max("deviations")).cast("int")
-    return compared.withColumn("deviations", deviations).select(
+    cells = materialize(_cell_sums(centred, city), "cell-sums")
+    routes = materialize(_route_sums(cells), "route-sums")
+    hourly = cells.drop(*[f"{name}_squares" for name in MEASURES])
+    compared = lookup_join(centred, hourly, "cell").withColumn("route", F.col("cell.route"))
+    compared = lookup_join(compared, routes, "route")
+    for name in MEASURES:
+        # One step per measure keeps each generated method small enough for the JIT compiler.
+        compared = evaluate_once(compared, {f"{name}_deviation": _deviation(name, city[name])})
+    deviations = F.array(*[f"{name}_deviation" for name in MEASURES])
+    worst = F.array_position(deviations, F.array_max(deviations)).cast("int")
+    return compared.select(
         *trips.columns,
         "duration_seconds",
-        F.array_max("deviations").alias("anomaly_score"),
+        F.array_max(deviations).alias("anomaly_score"),
         F.element_at(F.lit(list(MEASURES)), worst).alias("main_factor"),
     )
 
@@ -69,38 +77,48 @@ def score_trips(trips: DataFrame) -> DataFrame:
 def _with_measures(trips: DataFrame) -> DataFrame:
     """``asinh`` acts as a logarithm that also takes the zeros and negatives of faulty records."""
     seconds = wallclock.seconds_between(F.col("pickup"), F.col("dropoff"))
-    fare, tip, distance, duration = (
-        F.asinh(finite(value))
-        for value in (*map(F.col, ("fare_amount", "tip_amount", "trip_distance")), seconds / 60)
-    )
-    values = (fare, tip, distance, duration, fare - distance, distance - duration)
-    cell = F.struct("pulocationid", "dolocationid", F.hour("pickup").alias("hour"))
-    return with_times(trips).withColumns(
-        {"duration_seconds": seconds, "cell": cell, **dict(zip(MEASURES, values, strict=True))}
-    )
+    raw = {
+        "fare": F.col("fare_amount"),
+        "tip": F.col("tip_amount"),
+        "distance": F.col("trip_distance"),
+        "duration": seconds / 60,
+    }
+    logarithms = {name: F.asinh(finite(value)) for name, value in raw.items()}
+    measured = evaluate_once(with_times(trips), logarithms)
+    ratios = {"fare_per_mile": F.expr("fare - distance"), "speed": F.expr("distance - duration")}
+    route = F.struct("pulocationid", "dolocationid").alias("route")
+    cell = F.struct(route, F.hour("pickup").alias("hour"))
+    return measured.withColumns({"duration_seconds": seconds, "cell": cell, **ratios})
 
 
 def _city_baselines(measured: DataFrame) -> dict[str, _CityBaseline]:
-    deciles = measured.approxQuantile(list(MEASURES), [0.1, 0.5, 0.9], 0.001)
+    """From histograms in steps of one percent, which have few rows however many trips there are."""
+    steps = F.posexplode(F.array(*[F.rint(F.col(name) * 100) for name in MEASURES]))
+    histogram = measured.select(steps.alias("measure", "steps")).groupBy("measure", "steps").count()
+    deciles = F.percentile(F.col("steps") / 100, [0.1, 0.5, 0.9], F.col("count"))
+    found = dict(histogram.groupBy("measure").agg(deciles).collect())
     baselines = {}
-    for name, found in zip(MEASURES, deciles, strict=True):
-        low, median, high = found or (0.0, 0.0, 0.0)
+    for number, name in enumerate(MEASURES):
+        low, median, high = found.get(number) or (0.0, 0.0, 0.0)
         spread = max((high - low) / _NORMAL_INTERDECILE_RANGE, _MIN_SPREAD)
         baselines[name] = _CityBaseline(median, spread)
     return baselines
 
 
-def _baselines(centred: DataFrame, city: dict[str, _CityBaseline]) -> DataFrame:
-    """Per route and hour, each measure's count, sum and sum of squares, and those of the route."""
+def _cell_sums(centred: DataFrame, city: dict[str, _CityBaseline]) -> DataFrame:
+    """Per route and hour, each measure's count, sum and sum of squares."""
     sums = {}
     for name in MEASURES:
         value = city[name].clip(F.col(name))
         sums[f"{name}_n"] = F.count(value)
         sums[f"{name}_sum"] = F.sum(value)
         sums[f"{name}_squares"] = F.sum(value * value)
-    route = Window.partitionBy("cell.pulocationid", "cell.dolocationid")
-    cells = centred.groupBy("cell").agg(*[total.alias(name) for name, total in sums.items()])
-    return cells.withColumns({f"route_{name}": F.sum(name).over(route) for name in sums})
+    return centred.groupBy("cell").agg(*[total.alias(name) for name, total in sums.items()])
+
+
+def _route_sums(cells: DataFrame) -> DataFrame:
+    sums = [F.sum(name).alias(f"route_{name}") for name in cells.columns if name != "cell"]
+    return cells.groupBy("cell.route").agg(*sums)
 
 
 def _deviation(name: str, city: _CityBaseline) -> Column:

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from cabcart.errors import CabcartError
 from cabcart.operators.cleaning import dated_trips
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table
-from cabcart.workspace import materialize, new_folder, write_and_read
+from cabcart.workspace import materialize, new_folder
 
 _HOURS = range(24)
 _RESTARTS = 20
-
-# K-means draws its start per partition. A fixed layout makes a seed mean the same in any session.
-_PARTITIONS = 4
+_MIN_TASKS = 4
+_PROFILES_PER_TASK = 100_000
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
@@ -40,18 +40,21 @@ def cluster_zones(trips: DataFrame, target: str, clusters: int = 5, seed: int =
     )
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return zones.join(write_and_read(means, target, "overwrite"), "cluster").select(
+    return zones.join(publish(means, target), "cluster").select(
         "pulocationid", "trip_count", "cluster", distance.alias("distance")
     )
 
 
 def _assign(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """Run k-means until nothing moves, starting over if a cluster ends up empty."""
-    clusters = min(clusters, profiles.select("profile").distinct().count())
+    distinct = profiles.select("profile").distinct().count()
+    clusters = min(clusters, distinct)
     if clusters < 2:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    laid_out = points.repartition(_PARTITIONS, "pulocationid").sortWithinPartitions("pulocationid")
+    # K-means draws its start per partition, so the layout must not depend on the session.
+    tasks = _MIN_TASKS + distinct // _PROFILES_PER_TASK
+    laid_out = points.repartition(tasks, "pulocationid").sortWithinPartitions("pulocationid")
     means = KMeans(predictionCol="cluster", k=clusters, tol=0, maxIter=200)
     for restart in range(_RESTARTS):
         model = means.setSeed(seed + restart).setInitSteps(2 + restart).fit(laid_out)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
 from cabcart.operators.joins import lookup_join
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import spread
 from cabcart.workspace import materialize
 
 
@@ -53,8 +53,8 @@ def _pairable_entries(entries: DataFrame, min_baskets: int) -> DataFrame:
 def _slices(entries: DataFrame, slice_size: int) -> DataFrame:
     """Baskets as lists of ``items``; an oversized one is cut by hash into several."""
     sliced = entries.withColumn("slice", hash_bucket(F.ceil(F.col("size") / slice_size), "item"))
-    spread = sliced.repartition(shuffle_partitions(entries.sparkSession), "basket", "slice")
-    return spread.groupBy("basket", "slice").agg(F.collect_list("item").alias("items"))
+    groups = spread(sliced, "basket", "slice").groupBy("basket", "slice")
+    return groups.agg(F.collect_list("item").alias("items"))
 
 
 def _within_slices(slices: DataFrame) -> DataFrame:
@@ -68,10 +68,10 @@ def _across_slices(slices: DataFrame) -> DataFrame:
         slices.where(F.col("slice") > 0)
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("slice") - 1)))
         .join(slices.toDF("basket", "other_slice", "other_items"), ["basket", "other_slice"])
-        .repartition(shuffle_partitions(slices.sparkSession), "basket", "slice", "other_slice")
     )
     return (
-        tiles.select("other_items", F.explode("items").alias("one"))
+        spread(tiles, "basket", "slice", "other_slice")
+        .select("other_items", F.explode("items").alias("one"))
         .select("one", F.explode("other_items").alias("other"))
         .select(F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
     )

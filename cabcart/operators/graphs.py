@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcart.operators.joins import fits_broadcast
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import fits_broadcast, spread
 from cabcart.workspace import Scratch, materialize
 
 _STEPS_PER_SAVE = 10
@@ -70,12 +69,10 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Edges are distinct and their costs positive. Each pass extends only the paths that the last one
     improved, by the best known paths from their end, so the length covered doubles every time.
     """
-    tasks = shuffle_partitions(edges.sparkSession)
     with Scratch(edges.sparkSession, "paths") as scratch:
         best = edges.select("source", "target", "cost", F.lit(True).alias("improved"))
         while not best.where("improved").isEmpty():
-            # The join multiplies rows, so it gets all tasks however small its input is.
-            fresh = best.where("improved").repartition(tasks, "source").alias("head")
+            fresh = spread(best.where("improved"), "source").alias("head")
             longer = fresh.join(best.alias("tail"), F.col("head.target") == F.col("tail.source"))
             offers = longer.where(F.col("head.source") != F.col("tail.target")).select(
                 "head.source", "tail.target", F.expr("head.cost + tail.cost AS cost")

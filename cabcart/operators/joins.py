@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
 from cabcart.functions.text import quote_name
+from cabcart.operators.sizing import fits_broadcast
 from cabcart.session import shuffle_partitions
 
 _HOT_SHARE = 0.002
@@ -22,12 +23,6 @@ def null_safe_join(
     return left.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcast joins."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many facts to the few lookup rows of their key, however the facts pile up on keys.
 
@@ -48,7 +43,9 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> Dat
     hashes = facts.select(F.xxhash64(key).alias("hash"))
     is_hot = F.xxhash64(key).isin(hashes.freqItems(["hash"], _HOT_SHARE).first()[0])
     salts = shuffle_partitions(facts.sparkSession)
-    drawn = hash_bucket(salts, *map(quote_name, facts.columns)).cast("int")
+    # One other column usually varies; the input partition splits even rows that are all alike.
+    varying = [quote_name(name) for name in facts.columns if name != key][:1]
+    drawn = hash_bucket(salts, *varying, F.spark_partition_id()).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", F.when(is_hot, drawn).otherwise(0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.repeat import CHUNK_COPIES, expand_chunks, split_into_chunks
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import spread
 from cabcart.workspace import materialize
 
 # Bands of tickets below the share to be drawn. Above twice that share, one band takes all the rest:
@@ -42,9 +42,8 @@ def _with_tickets(frame: DataFrame, seed: int) -> DataFrame:
     counted = materialize(counted, "sample-rows")
     is_common = F.col("_copies") > CHUNK_COPIES
     rare = counted.where(~is_common).withColumn("first_copy", F.lit(1).cast("bigint"))
-    common = split_into_chunks(counted.where(is_common), "_copies").repartition(
-        shuffle_partitions(frame.sparkSession), *frame.columns, "first_copy"
-    )
+    common = split_into_chunks(counted.where(is_common), "_copies")
+    common = spread(common, *frame.columns, "first_copy")
     # A hash skips nulls, so their places are hashed as well.
     nulls = [F.isnull(name) for name in frame.columns]
     ticket = F.xxhash64(F.lit(seed), "copy_no", *frame.columns, *nulls) / 2.0**64 + 0.5

@@ -1,7 +1,7 @@
 -- All green trips, with their pickup as a time and its run; both null if the text is unusable.
 SELECT *, isodow(pickup)::INT AS run_id
 FROM (
-    SELECT * REPLACE (nullif(tip_amount, 'NaN') AS tip_amount),
+    SELECT *,
         CASE WHEN regexp_full_match(
                 trim(lpep_pickup_datetime, ' '),
                 '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?Z?'

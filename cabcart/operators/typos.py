@@ -8,7 +8,7 @@ two equi-joins on hashes of the deletions, and next to every match is a true pai
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import spread
 from cabcart.workspace import materialize
 
 
@@ -46,7 +46,7 @@ def _deletion_hashes(texts: DataFrame) -> DataFrame:
     A text's hash is the XOR over its (position, character) hashes. Running XORs then give all
     deletions in time linear in the length, where hashing each one anew would be quadratic.
     """
-    characters = texts.repartition(shuffle_partitions(texts.sparkSession), "id").select(
+    characters = spread(texts, "id").select(
         "id", F.posexplode(F.split("text", "")).alias("position", "character")
     )
     in_place = F.bit_xor(F.xxhash64("position", "character"))

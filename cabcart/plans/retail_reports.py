@@ -13,7 +13,7 @@ from cabcart.functions.wallclock import DATE_SHAPE
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.repeat import expand_chunks, split_into_chunks
 from cabcart.operators.running import number_rows
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import heavy_tasks
 from cabcart.sources.tables import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -92,7 +92,7 @@ def low_reviews_per_order(
     low = low.select("id", "product_id", "created_at", "body", "rating")
     chunks = split_into_chunks(lookup_join(low, sold, "product_id"), "orders")
     order = [F.desc_nulls_first("created_at"), "id", "first_copy"]
-    ordered = chunks.repartitionByRange(shuffle_partitions(reviews.sparkSession), *order)
+    ordered = chunks.repartitionByRange(heavy_tasks(orders), *order)
     copies = expand_chunks(ordered.sortWithinPartitions(*order), "orders")
     return copies.select("created_at", "body", "rating", "product_category")
 

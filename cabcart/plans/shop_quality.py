@@ -8,7 +8,7 @@ from cabcart.operators.components import linked_groups
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.typos import single_edit_pairs
 from cabcart.schemas import PRODUCTS, REVIEWS, TableSchema
-from cabcart.sources.dumps import parse_statements
+from cabcart.sources.dumps import keyed_statements, parse_statements, rejections
 from cabcart.sources.tables import read_table, read_tables
 
 
@@ -117,6 +117,13 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return of_products.union(dump_key_clashes(lines, REVIEWS, reviews))
 
 
+def rejected_dump_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the dump: the statements that no load could use, and why."""
+    lines = read_table(spark, data_dir, "dump_lines")
+    of_products = rejections(keyed_statements(lines, PRODUCTS), PRODUCTS)
+    return of_products.union(rejections(keyed_statements(lines, REVIEWS), REVIEWS))
+
+
 def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were entered more than once, under different ids."""
     return repeated_orders(read_table(spark, data_dir, "shop_orders"))

@@ -15,8 +15,8 @@ _FORMAT = {
 }
 
 
-def export_csv(frame: DataFrame, folder: str) -> DataFrame:
-    """Write a frame as CSV with a header, replacing an earlier export, and read it back.
+def export_csv(frame: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write a frame as CSV with a header, and read it back. Without ``replace`` the folder is new.
 
     Adaptive execution gathers a small aggregate in one file. A larger result comes as several,
     whose names follow the frame's order.
@@ -25,7 +25,8 @@ def export_csv(frame: DataFrame, folder: str) -> DataFrame:
         (_without_exponent(name) if kind == "double" else F.col(quote_name(name))).alias(name)
         for name, kind in frame.dtypes
     ]
-    frame.select(*columns).write.mode("overwrite").options(**_FORMAT).csv(folder)
+    writer = frame.select(*columns).write.options(**_FORMAT)
+    writer.csv(folder, mode="overwrite" if replace else "errorifexists")
     reader = frame.sparkSession.read.schema(frame.schema).options(**_FORMAT)
     # A null marker that never occurs keeps quoted empty text apart from a missing value.
     return reader.csv(folder, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue="\0")

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcart import filesystem
 from cabcart.functions.text import quote_name
 from cabcart.schemas import TableSchema
 from cabcart.workspace import new_folder, write_and_read
@@ -19,8 +20,9 @@ class Shop:
     def __init__(self, spark: SparkSession, database: str, folder: str):
         self.spark = spark
         self.database = database
-        self.folder = folder
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION ?", [folder])
+        # The catalog would resolve a relative path against the warehouse, unlike the writers.
+        self.folder = filesystem.absolute(spark, folder)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)} LOCATION ?", [self.folder])
 
     @classmethod
     def in_workspace(cls, spark: SparkSession) -> Self:

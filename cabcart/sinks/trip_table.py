@@ -26,13 +26,14 @@ from cabcart.sources.tables import empty_frame
 PICKUP_MINUTE = "pickup_minute"
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_SALTS = 4
 
 # Smaller units than Parquet's defaults, so that a lookup can skip more.
 _PARQUET_OPTIONS = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.row.count.limit": 4096}
 
 
 class Layout(Enum):
-    """Which lookups skip whole files. The other kind still skips pages within each file."""
+    """Which kind of lookup a table is arranged for first; the other kind skips less."""
 
     BY_TIME = "time"
     BY_ZONE = "zone"
@@ -54,23 +55,26 @@ def clustered_writer(
 ) -> DataFrameWriter:
     """A writer of ``storable`` rows, partitioned by ``folders`` and in the layout's order.
 
-    Rows of one hour, or of one payment type and zone, are gathered by a rebalance. That reads the
-    input once, and lets adaptive execution split a hot hour or zone into tasks of even size. A set
-    number of ``files`` is instead cut by ranges, at the price of a sampling pass.
+    Rows of one hour, or of one payment type and zone, are gathered by a rebalance, which reads the
+    input only once and in which adaptive execution cuts a hot hour or zone into tasks of even size.
+    A set number of ``files`` is instead cut by ranges, at the price of a sampling pass.
     """
     zone = [F.col(name) for name in ("payment_type", "pulocationid") if name in rows.columns]
     if layout is Layout.BY_TIME:
         cluster = [F.expr(f"{PICKUP_MINUTE} div 60")]
         order = [F.expr(f"{PICKUP_MINUTE} div 1440"), *zone]
+        # An ordinary hour lies in few input splits, so this salt scatters only one that is hot.
+        salt = [F.spark_partition_id() % _SALTS]
     else:
-        cluster, order = zone, zone
+        cluster, order, salt = zone, zone, []
 
     if files:
         tie_break = F.xxhash64(*map(quote_name, rows.columns), F.spark_partition_id())
         keyed = rows.withColumn("_key", tie_break)
         spread = keyed.repartitionByRange(files, *folders, *cluster, "_key")
     else:
-        spread = rows.withColumn("_key", F.xxhash64(*folders, *cluster)).hint("rebalance", "_key")
+        key = F.xxhash64(*folders, *cluster, *salt)
+        spread = rows.withColumn("_key", key).hint("rebalance", "_key")
     ordered = spread.drop("_key").sortWithinPartitions(*folders, *order, PICKUP_MINUTE)
     return ordered.write.partitionBy(*folders).options(**_PARQUET_OPTIONS)
 
@@ -109,6 +113,14 @@ class TripTable(VersionedTable):
         writer = clustered_writer(rows, self.layout, ["run_id"], files)
         return self.stage_with(rows.schema, writer.parquet)
 
+    def commit(
+        self, batch: Batch, replacing: Iterable[int] | None = (), marks: Marks | None = None
+    ) -> None:
+        """Publish a batch, unless it has rows outside the seven runs."""
+        if batch.only(RUN_IDS) != batch:
+            raise BatchRefused("the batch has rows whose run_id is not from 1 to 7")
+        super().commit(batch, replacing, marks)
+
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add a batch by column name, whatever its case and order, or refuse it whole."""
         self._require_runs(rows, RUN_IDS)

@@ -103,7 +103,9 @@ class VersionedTable:
         write(f"{self._data}/{folder}")
         return Batch(schema, tuple(self._leaves(folder)))
 
-    def commit(self, batch: Batch, replacing: Iterable | None = (), marks: Marks | None = None):
+    def commit(
+        self, batch: Batch, replacing: Iterable | None = (), marks: Marks | None = None
+    ) -> None:
         """Publish a batch and marks, retiring the partitions in ``replacing`` (``None``: all)."""
         retired = set(self.content.only(replacing).folders)
         kept = [folder for folder in self.content.folders if folder not in retired]
@@ -168,3 +170,19 @@ class VersionedTable:
                 raise BatchRefused(f"the table has no column {field.name}")
             if (kind := field.dataType.simpleString()) != stored[field.name]:
                 raise BatchRefused(f"{field.name} is stored as {stored[field.name]}, not {kind}")
+
+
+def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Make a result the table at ``path``, as it comes and without a shuffle, and read it back.
+
+    An earlier result stays in force until the new one is complete.
+    """
+    table = VersionedTable(rows.sparkSession, path, partition_by)
+    writer = rows.write.partitionBy([table.partition_by] if table.partition_by else [])
+    table.commit(table.stage_with(rows.schema, writer.parquet), replacing=None)
+    return table.read()
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the table at ``path``."""
+    return VersionedTable(spark, path).read()

@@ -13,6 +13,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcart import filesystem
 from cabcart.families import GREEN, YELLOW, Family
@@ -75,7 +76,10 @@ class LandingFolder:
             yield spark.read.schema(schema).option("basePath", self._folder).parquet(*alike)
 
     def _listing(self) -> DataFrame:
-        return self._spark.read.format("binaryFile").load(self._folder).select("source_url", "path")
+        """Every file's ``path`` and ``source_url``, listed by Spark without opening any."""
+        found = self._spark.read.format("binaryFile").load(self._folder)
+        # Before the first download there is no partition column yet, which ``to`` then supplies.
+        return found.to(StructType.fromDDL("path string, source_url string"))
 
 
 class DeliveredTable:

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from cabcart.session import overridden
 from cabcart.sinks.versioned import Marks, VersionedTable
 from cabcart.workspace import Scratch
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_STATE_PARTITIONS = "4"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -81,7 +84,10 @@ def publish_aggregate(
         # A replayed batch is written again: that is harmless, and it is what commits the state.
         VersionedTable(state.sparkSession, target).overwrite(finish(state), progress.marks)
 
-    return for_each_batch(aggregate, apply, schedule, output_mode="complete")
+    # A stream keeps the settings it starts with. Each partition writes state files in every batch,
+    # so a cluster's thousands of them would dwarf an aggregate of a few rows.
+    with overridden(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
+        return for_each_batch(aggregate, apply, schedule, output_mode="complete")
 
 
 def merge_batches(

@@ -52,8 +52,11 @@ def track_sessions(
             return
         with Scratch(batch.sparkSession, "batch") as scratch:
             fresh = scratch.save(with_month(order_sessions(batch, gap)))
-            months = table.partitions_of(_within_reach(table.read(), fresh, gap).unionByName(fresh))
-            merged = with_month(merge_sessions(table.read(months).unionByName(fresh), gap))
+            near = scratch.save(_within_reach(table.read(), fresh, gap))
+            changing = near.unionByName(fresh)
+            months = table.partitions_of(changing)
+            others = table.read(months).join(near, ["user_id", "session_start"], "anti")
+            merged = others.unionByName(with_month(merge_sessions(changing, gap)))
             table.commit(table.stage(merged), replacing=months, marks=progress.marks)
 
     return for_each_batch(orders.select("user_id", "created_at", "total"), apply, schedule)

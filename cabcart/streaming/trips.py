@@ -79,13 +79,15 @@ def track_zone_hours(trips: DataFrame, target: str, schedule: Schedule) -> Strea
 def deduplicate(raw: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Append each dated trip once, by pickup ``month``, however far apart its copies arrive.
 
-    The stored trips are the memory. Copies share their pickup, so a batch is compared only with the
-    stored trips of its own days.
+    The stored trips are the memory. Their ``fingerprint`` finds the few that a batch may repeat,
+    and only those are read in full and compared with it, column by column.
     """
+    identity = [quote_name(name) for name in trip_identity(raw)]
     trips = dated_trips(raw).select(
-        *map(quote_name, trip_identity(raw)), wallclock.date_of("pickup").alias("pickup_date")
+        *identity,
+        F.xxhash64(*identity).alias("fingerprint"),
+        wallclock.date_of("pickup").alias("pickup_date"),
     )
-    month = wallclock.month_label("pickup_date").alias("month")
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         table = VersionedTable(batch.sparkSession, target, "month", sort_by=["pickup_date"])
@@ -94,15 +96,28 @@ def deduplicate(raw: DataFrame, target: str, schedule: Schedule) -> StreamingQue
         with Scratch(batch.sparkSession, "batch") as scratch:
             copies = batch.withColumn("is_stored", F.lit(False))
             if table.exists:
-                days = scratch.save(batch.select("pickup_date").distinct())
-                stored = table.read(table.partitions_of(days.select(month))).drop("month")
-                stored = keep_keys(stored, days, "pickup_date")
+                stored = _stored_lookalikes(table, batch, scratch)
                 copies = copies.unionByName(stored.withColumn("is_stored", F.lit(True)))
             unseen = (
                 copies.groupBy(*map(quote_name, batch.columns))
                 .agg(F.bool_or("is_stored").alias("is_stored"))
                 .where(~F.col("is_stored"))
             )
-            table.append(unseen.drop("is_stored").select("*", month), progress.marks)
+            table.append(_with_month(unseen.drop("is_stored")), progress.marks)
 
     return for_each_batch(trips, apply, schedule)
+
+
+def _with_month(trips: DataFrame) -> DataFrame:
+    return trips.withColumn("month", wallclock.month_label("pickup_date"))
+
+
+def _stored_lookalikes(table: VersionedTable, batch: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored trips with a fingerprint of the batch, looked for only on the batch's days."""
+    keys = scratch.save(batch.select("pickup_date", "fingerprint"))
+    days = keys.select("pickup_date").distinct()
+    stored = table.read(table.partitions_of(_with_month(days))).drop("month")
+    same_days = keep_keys(stored, days, "pickup_date").select(*keys.columns)
+    hits = scratch.save(same_days.intersect(keys.distinct()))
+    hit_days = keep_keys(stored, hits.select("pickup_date").distinct(), "pickup_date")
+    return hit_days.join(hits, keys.columns, "semi")

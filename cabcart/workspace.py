@@ -32,9 +32,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_and_read(frame: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Store a frame as Parquet and return the stored rows."""
-    frame.write.mode(mode).parquet(path)
+def write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    """Store a frame as Parquet in a new folder, and return the stored rows."""
+    frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pyarrow
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cabcart.session import local_session
+from cabcart.session import local_session, overridden
 from tests import samples
 
 
@@ -44,15 +45,8 @@ def frame(spark) -> Callable[..., DataFrame]:
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings until the test ends."""
-    before = {}
-
-    def change(name: str, value: str) -> None:
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(overridden(spark, name, value))
 
 
 @pytest.fixture

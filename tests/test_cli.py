@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from cabcart.cli import main
+from cabcart.sinks.versioned import read_published
 from cabcart.sources.database import embedded_database, read_query
 from cabcart.sqlfiles import load_sql
 from tests.comparison import query
@@ -26,8 +27,8 @@ def csv_lines(folder: Path):
 
 
 def stored_rows(run, tmp_path, table):
-    run(f"sql --view t={{tmp}}/{table} --csv {{tmp}}/answer", "SELECT count(*) AS n FROM t")
-    return int(csv_lines(tmp_path / "answer")[1])
+    run(f"sql --view t={{tmp}}/{table} --csv {{tmp}}/{table}-count", "SELECT count(*) AS n FROM t")
+    return int(csv_lines(tmp_path / f"{table}-count")[1])
 
 
 def test_entry_points_are_listed_and_run(run, tiny_dir, tmp_path, capsys):
@@ -78,5 +79,5 @@ def test_a_dump_goes_from_text_to_reports(spark, run, tmp_path):
     run(f"load-dump {{tmp}}/first.sql {shop} --into products")
     run(f"load-dump {{tmp}}/later.sql {shop} --into products --merge")
     run(f"retail-reports {shop} --output {{tmp}}/reports --min-price 6 --max-price 8")
-    report = spark.read.parquet(str(tmp_path / "reports" / "products_in_price_range"))
+    report = read_published(spark, str(tmp_path / "reports" / "products_in_price_range"))
     assert report.select("id", "price").collect() == [(2, 7.0)]

@@ -1,5 +1,6 @@
 """Reading SQL dumps and applying them to the shop. The faulty lines are made up for the tests."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -107,6 +108,14 @@ def test_a_load_keeps_the_first_statement_per_id(product_dump, shop):
     assert shop.read(REJECTED_STATEMENTS).where("reason = 'stored id'").count() == 2
 
 
+def test_a_shop_in_a_relative_folder_finds_its_merged_rows(spark, product_dump, tmp_path):
+    shop = Shop(spark, "relative_shop", os.path.relpath(tmp_path / "the shop"))
+    load_dump(product_dump("(id) VALUES (1);"), shop, PRODUCTS)
+    merge_dump(product_dump("(id) VALUES (2);"), shop, PRODUCTS)
+    assert_same_rows(shop.read(PRODUCTS).select("id"), [(1,), (2,)])
+    assert (tmp_path / "the shop" / "products").is_dir()
+
+
 def test_a_merge_takes_each_column_from_its_last_mention(frame, product_dump, shop):
     nan = float("nan")
     stored = [(1, "old", 1.0, None), (2, "same", nan, 2), (3, "alone", nan, 3)]

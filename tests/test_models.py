@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cabcart.models import complaint_topics, review_ratings, tips, trip_anomalies, zone_rhythms
 from cabcart.models.demand_forecast import zone_demand_forecast
 from cabcart.models.recommendations import product_recommendations, recommend
+from cabcart.sinks.versioned import read_published
 from cabcart.sources.tables import read_table
 from tests.comparison import assert_same_rows, query
 from tests.samples import MONDAY
@@ -68,7 +69,7 @@ def test_zones_lie_nearest_to_their_own_rhythm(spark, data_dir, tmp_path):
     profiles = numpy.array([counts[row.pulocationid] / row.trip_count for row in rows])
     clusters = numpy.array([row.cluster for row in rows])
     means = numpy.array([profiles[clusters == cluster].mean(axis=0) for cluster in range(5)])
-    stored = sorted(spark.read.parquet(str(tmp_path)).collect())
+    stored = sorted(read_published(spark, str(tmp_path)).collect())
     assert numpy.allclose([row.mean_profile for row in stored], means)
     distances = numpy.linalg.norm(profiles[:, None] - means, axis=2)
     assert numpy.allclose([row.distance for row in rows], distances.min(axis=1))

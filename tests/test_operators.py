@@ -39,7 +39,8 @@ def largest_task_share(rows):
 def test_a_salted_lookup_equals_a_plain_join(frame, no_broadcast, chance, how):
     facts = frame("id int, key int", [(n, chance.choice([1, 1, None, n])) for n in range(600)])
     lookup = frame("key int, name string", [(n, f"name {n}") for n in range(1, 600, 2)])
-    expected = facts.join(lookup, "key", how).collect()
+    plain = facts.join(lookup, "key", how)
+    expected = plain.select("id", "key", *plain.columns[2:]).collect()
     assert_same_rows(joins.lookup_join(facts, lookup, "key", how), expected)
 
 

@@ -13,6 +13,7 @@ ENTRY_POINTS = entry_points()
 PARTLY_FIXED = {
     "trip_ingest_job": ("trips_of_listed_files", ["extraction_time", "load_time"]),
     "duplicate_product_titles": ("products_sharing_a_title", ["row_num"]),
+    "rejected_dump_statements": ("unusable_statements", ["reason"]),
 }
 STATED = {name: (name, []) for name in ENTRY_POINTS if has_sql(name)} | PARTLY_FIXED
 

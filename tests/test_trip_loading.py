@@ -22,6 +22,7 @@ from cabcart.jobs.trip_ingest import (
 from cabcart.jobs.trip_screening import screen_by_rules, screen_pickups
 from cabcart.sinks.csv_export import export_csv
 from cabcart.sinks.trip_table import TripTable
+from cabcart.sinks.versioned import VersionedTable, read_published
 from cabcart.sources.deliveries import landing_path, open_delivery, read_trip_files
 from tests.comparison import assert_same_rows
 from tests.samples import MONDAY, SUNDAY, TUESDAY, WEEK
@@ -152,7 +153,7 @@ def test_an_audit_stores_and_reports_a_double_load(spark, trips, target, tmp_pat
         load_trips(raw, table)
     with pytest.raises(CountMismatch, match="rows_read=1, rows_loaded=2"):
         audit_loads([(raw, table)], str(tmp_path / "audit"))
-    assert spark.read.parquet(str(tmp_path / "audit")).count() == 8
+    assert read_published(spark, str(tmp_path / "audit")).count() == 8
 
 
 def test_no_file_is_loaded_twice(spark, trips, landing, target, monkeypatch):
@@ -181,15 +182,16 @@ def test_unusable_pickups_are_quarantined_whole(spark, frame, target):
     # Made-up faulty pickup texts.
     rows = [("f", "2025-01-06 12:00:00", 1), ("f", "soon", 2), ("f", None, 3)]
     screen_pickups(frame(f"source_url string, {GREEN.pickup} string, n int", rows), GREEN, target)
-    assert_same_rows(spark.read.parquet(target), [(*rows[1], "unreadable"), (*rows[2], "missing")])
+    expected = [(*rows[1], "unreadable"), (*rows[2], "missing")]
+    assert_same_rows(read_published(spark, target), expected)
 
 
 def test_a_failing_trip_is_quarantined_once_with_all_its_rules(spark, trips, target):
     raw = trips({"dropoff": TUESDAY}, {"dropoff": MONDAY, "tip": float("nan"), "vendor": None})
     screen_by_rules(raw, target)
-    quarantined = spark.read.parquet(f"{target}/verdict=quarantined").select("broken_rules")
+    quarantined = VersionedTable(spark, target).read(["quarantined"]).select("broken_rules")
     assert quarantined.collect() == [(["bad_duration", "bad_tip", "no_key"],)]
-    assert spark.read.parquet(f"{target}/verdict=passed").count() == 1
+    assert VersionedTable(spark, target).read(["passed"]).count() == 1
 
 
 def test_exports_have_headers_and_replace_earlier_ones(trips, target):
