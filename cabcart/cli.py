@@ -17,7 +17,8 @@ from cabcart.jobs.mart_export import export_marts
 from cabcart.jobs.retail import ReportSettings, fill_shop, store_reports
 from cabcart.jobs.trip_backfill import load_by_month
 from cabcart.jobs.trip_database import deliver_trips
-from cabcart.jobs.trip_ingest import ingest_month, reload_run
+from cabcart.jobs.trip_ingest import ingest_month
+from cabcart.jobs.trip_maintenance import compact_table, reload_run
 from cabcart.schemas import SHOP_TABLES
 from cabcart.sinks.csv_export import export_csv
 from cabcart.sinks.shop import Shop
@@ -94,7 +95,7 @@ def _reload_run(spark: SparkSession, args: Arguments) -> None:
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite a fragmented trip table into large, ordered files."""
-    _trip_table(spark, args).compact(args.file_bytes)
+    compact_table(_trip_table(spark, args), args.file_bytes).show()
 
 
 def _export_marts(spark: SparkSession, args: Arguments) -> None:

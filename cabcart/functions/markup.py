@@ -16,15 +16,16 @@ _ATTRIBUTE = rf"[^\s/>][^\s/>=]*+(?:\s*+=\s*+{_VALUE})?+"
 _ATTRIBUTES = rf"(?:[\s/]++|{_ATTRIBUTE})*+"
 _HREF = r"href(?=[\s/>=])"
 
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT = rf"<(script|style|textarea|title){_NAME_END}{_ATTRIBUTES}.*?(?:</\1{_NAME_END}|\z)"
+# What may follow a "<".
+_COMMENT = r"!--(?:-?>|.*?(?:--!?>|\z))"
+_RAW_TEXT = rf"(script|style|textarea|title){_NAME_END}{_ATTRIBUTES}.*?(?:</\1{_NAME_END}|\z)"
 _ANCHOR = (
-    rf"<a{_NAME_END}(?:[\s/]++|(?!{_HREF}){_ATTRIBUTE})*+{_HREF}\s*+=\s*+({_VALUE}){_ATTRIBUTES}>"
+    rf"a{_NAME_END}(?:[\s/]++|(?!{_HREF}){_ATTRIBUTE})*+{_HREF}\s*+=\s*+({_VALUE}){_ATTRIBUTES}>"
 )
-_OTHER_TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTES}|<[!?][^>]*+"
+_OTHER_TAG = rf"[a-z][^\s/>]*+(?!>){_ATTRIBUTES}|[!?][^>]*+"
 
 # Everything that may hide a false link is matched too, and so stepped over. Group 2 is the href.
-_MARKUP = "(?is)" + "|".join((_COMMENT, _RAW_TEXT, _ANCHOR, _OTHER_TAG))
+_MARKUP = f"(?is)<(?:{_COMMENT}|{_RAW_TEXT}|{_ANCHOR}|{_OTHER_TAG})"
 
 # In an attribute, a name without its semicolon is no entity before "=": think of "?a=1&copy=2".
 _ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[a-zA-Z0-9]++(?:;|(?!=)))"

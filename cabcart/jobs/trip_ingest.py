@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabcart.errors import CountMismatch
 from cabcart.families import RUN_IDS, YELLOW, Family
+from cabcart.jobs.trip_maintenance import run_totals
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sources.deliveries import Delivery, open_delivery
@@ -89,18 +90,6 @@ def committed_runs(table: TripTable, load: str = "load") -> dict[int, int]:
     return {run_id: attempt for run_id, attempt in marks.items() if attempt}
 
 
-def reload_run(raw: DataFrame, table: TripTable, run_id: int, clock: Clock = datetime.now) -> None:
-    """Repair one run of a table from the source. Doing so twice equals doing it once."""
-    trips = clean_trips(raw, table.family, clock)
-    table.replace_run(run_id, trips.where(F.col("run_id") == run_id))
-
-
-def run_totals(table: TripTable) -> DataFrame:
-    """Control totals of a stored table: each run's rows and their summed ``total_amount``."""
-    runs = table.read().groupBy("run_id")
-    return runs.agg(F.count("*").alias("trip_count"), F.sum("total_amount").alias("total_sum"))
-
-
 def _run_mark(load: str, run_id: int) -> str:
     return f"{load}/run {run_id}"
 

@@ -26,7 +26,7 @@ _RESULT = "category string, topic int, top_words string, review_count bigint, we
 class TopicSettings:
     """How many subjects to look for, among which words, and for how long."""
 
-    topics: int = 10
+    topics: int = 12
     words_shown: int = 8
     vocabulary_size: int = 20_000
     min_reviews: int = 2

@@ -21,6 +21,8 @@ _HOURS = 168
 _DAILY_RHYTHM_PRIOR = 15
 _WEEKLY_RHYTHM_PRIOR = 200
 
+_SPIKE_FACTOR = 4
+
 
 def forecast_week(
     trips: DataFrame, zones: DataFrame, history_start: datetime, week_start: datetime
@@ -31,10 +33,13 @@ def forecast_week(
     """
     start = wallclock.literal(week_start)
     slot = F.pmod(F.floor(wallclock.seconds_between(start, F.col("hour_start")) / 3600), _HOURS)
+    history_hours = (week_start - history_start) // timedelta(hours=1)
+    weeks_seen = F.floor((F.col("slot") + history_hours) / _HOURS)
     history = (
         hourly_pickups(trips, history_start, week_start)
-        .groupBy("locationid", slot.alias("slot"))
-        .agg(F.sum("trips").alias("seen"))
+        .withColumn("slot", slot)
+        .groupBy("locationid", "slot")
+        .agg(_sum_without_spike("trips", weeks_seen).alias("seen"))
     )
     city = history.groupBy("slot").agg(F.sum("seen").alias("city"))
     grid = (
@@ -50,8 +55,6 @@ def forecast_week(
     by_volume = F.sum("seen").over(zone) * F.try_divide("city", F.sum("city").over(zone))
     daily = _bend(F.sum("seen").over(alike), F.sum("expected").over(alike), _DAILY_RHYTHM_PRIOR)
     weekly = _bend(F.col("seen"), F.col("expected"), _WEEKLY_RHYTHM_PRIOR)
-    history_hours = (week_start - history_start) // timedelta(hours=1)
-    weeks_seen = F.floor((F.col("slot") + history_hours) / _HOURS)
     return (
         grid.withColumn("expected", by_volume)
         .withColumn("expected", F.col("expected") * daily)
@@ -73,6 +76,16 @@ def hourly_pickups(trips: DataFrame, start: datetime, end: datetime) -> DataFram
     )
 
 
+def _sum_without_spike(count: str, weeks: Column) -> Column:
+    """A sum over weeks, with the highest held to what the others make plausible.
+
+    A concert or a file that was sent many times says nothing about next week.
+    """
+    others = F.sum(count) - F.max(count)
+    plausible = _SPIKE_FACTOR * (F.try_divide(others, weeks - 1) + 1)
+    return others + F.least(F.max(count), plausible)
+
+
 def _bend(seen: Column, expected: Column, prior: int) -> Column:
     """The posterior mean of a Poisson count's ratio to its expectation, under a gamma prior."""
     return (seen + prior) / (expected + prior)

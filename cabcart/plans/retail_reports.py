@@ -47,14 +47,19 @@ def most_discounted(products: DataFrame, orders: DataFrame, top: int = 10) -> Da
 
 def sales_by_category(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Sales and orders per category, highest sales first."""
+    return category_totals(products, orders).orderBy(F.desc_nulls_first("total_sales"))
+
+
+def category_totals(products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales and orders per category, in no order."""
     sold = _sold_products(
         products, orders, F.sum("total").alias("total_sales"), F.count("*").alias("order_count")
     )
-    return combine_category_sales(sold).orderBy(F.desc_nulls_first("total_sales"))
+    return combine_category_totals(sold)
 
 
-def combine_category_sales(parts: DataFrame) -> DataFrame:
-    """Add up partial figures of ``sales_by_category``."""
+def combine_category_totals(parts: DataFrame) -> DataFrame:
+    """The ``category_totals`` of a whole, from those of its parts."""
     return parts.groupBy("category").agg(
         F.sum("total_sales").alias("total_sales"), F.sum("order_count").alias("order_count")
     )

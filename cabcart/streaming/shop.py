@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cabcart.functions import wallclock
 from cabcart.operators.sessions import merge_sessions, order_sessions
-from cabcart.plans.retail_reports import combine_category_sales, sales_by_category
+from cabcart.plans.retail_reports import category_totals, combine_category_totals
 from cabcart.schemas import REVIEWS
 from cabcart.sinks.versioned import VersionedTable
 from cabcart.sources.dumps import keyed_statements, rejections
@@ -28,8 +28,8 @@ def track_category_sales(
     """Keep a table of each category's sales and orders current."""
     return merge_batches(
         orders.select("product_id", "total"),
-        lambda batch: sales_by_category(products, batch),
-        combine_category_sales,
+        lambda batch: category_totals(products, batch),
+        combine_category_totals,
         target,
         schedule,
     )

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcart.models import complaint_topics, review_ratings, tips, trip_anomalies, zone_rhythms
-from cabcart.models.demand_forecast import zone_demand_forecast
+from cabcart.models.demand_forecast import WEEK, forecast_week, zone_demand_forecast
 from cabcart.models.recommendations import product_recommendations, recommend
 from cabcart.sinks.versioned import read_published
 from cabcart.sources.tables import read_table
@@ -56,6 +56,17 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert ((forecast - actual) ** 2).sum() < 0.6 * ((last_week - actual) ** 2).sum()
 
 
+def test_one_spike_hardly_moves_the_forecast(frame, trips):
+    start = MONDAY.replace(hour=0)
+    every_hour = [start + timedelta(hours=hour) for hour in range(8 * 168)]
+    zones = frame("locationid long", [(10,), (11,)])
+    week = forecast_week(trips(*every_hour, *[MONDAY] * 2000), zones, start, start + 8 * WEEK)
+    ranges = week.groupBy("locationid").agg(F.min("forecast"), F.max("forecast"))
+    with_history, without_history = sorted(ranges.collect())
+    assert 0.99 < with_history[1] < with_history[2] < 2
+    assert without_history == (11, 0, 0)
+
+
 def test_zones_lie_nearest_to_their_own_rhythm(spark, data_dir, tmp_path):
     counts = defaultdict(lambda: numpy.zeros(24))
     pickups = "SELECT pulocationid, hour(tpep_pickup_datetime) FROM yellow_trips"
