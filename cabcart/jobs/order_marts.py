@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.operators.joins import lookup_join
 from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_tables
@@ -45,7 +46,7 @@ def store_order_facts(
 def store_buyer_sketches(orders: DataFrame, products: DataFrame, target: str) -> DataFrame:
     """Write, per category and month, the order count and a HyperLogLog sketch of the buyers."""
     month = wallclock.month_start("created_at").alias("month")
-    placed = orders.select("product_id", "user_id", month).dropna()
+    placed = orders.where(filled("user_id", "created_at")).select("product_id", "user_id", month)
     categories = products.select(F.col("id").alias("product_id"), "category")
     sketches = (
         lookup_join(placed, categories, "product_id")

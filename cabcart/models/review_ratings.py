@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.functions.text import words
 from cabcart.operators.sizing import spread
 from cabcart.plans.sales import LOW_RATING
@@ -34,7 +35,7 @@ def is_low() -> Column:
 def fit_low_rating_model(reviews: DataFrame, target: str) -> None:
     """Learn from the reviews that have a valid rating, and store the model in a new folder."""
     spark = reviews.sparkSession
-    labelled = reviews.select("body", is_low().cast("double").alias("label")).dropna(subset="label")
+    labelled = reviews.select("body", is_low().cast("double").alias("label")).where(filled("label"))
     # One blank example of each class keeps the model defined if the reviews lack a class.
     blanks = spark.range(2, numPartitions=1).select(F.lit(""), F.col("id").cast("double"))
     texts = spread(labelled.union(blanks))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.errors import CabcartError
+from cabcart.functions.nulls import filled
 from cabcart.operators.cleaning import dated_trips
 from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table
@@ -21,7 +22,7 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
     """Each pickup zone's ``trip_count`` and ``profile``, its 24 shares of trips by hour."""
     hours = (
         dated_trips(trips)
-        .dropna(subset="pulocationid")
+        .where(filled("pulocationid"))
         .groupBy("pulocationid", F.hour("pickup").alias("hour"))
         .count()
     )

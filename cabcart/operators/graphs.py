@@ -15,8 +15,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     A node without outgoing edges spreads its score over all nodes. The scores add up to 1, and
     their summed distance from the fixed point is at most ``tolerance``.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     shrink = damping**_STEPS_PER_SAVE
 
     with Scratch(edges.sparkSession, "pagerank") as scratch:

@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcart.operators.joins import null_safe_join
+from cabcart.functions.numbers import hash_bucket
+from cabcart.operators.joins import lookup_join
+from cabcart.workspace import materialize
+
+_PARTS = 256
 
 
 def top_with_ties(
@@ -21,9 +25,13 @@ def top_counts_with_ties(
 ) -> DataFrame:
     """``top_with_ties`` by a descending count, for groups of any size.
 
-    Only a group's distinct counts are ranked, and there are few of them even when millions of rows
-    tie. The rows themselves are then picked by a join.
+    A winner also wins within any part of its group, so ranking salted parts leaves few contenders.
+    Should millions of them tie, still only their distinct counts meet in one task.
     """
-    counts = frame.select(*keys, count).distinct()
-    winning = top_with_ties(counts, keys, F.desc(count), rank, places)
-    return null_safe_join(frame, winning, [*keys, count])
+    salted = frame.withColumn("_part", hash_bucket(_PARTS, *frame.columns))
+    contenders = top_with_ties(salted, [*keys, "_part"], F.desc(count), rank, places)
+    contenders = materialize(contenders.select(*frame.columns), "contenders")
+    counts = contenders.select(*keys, count).distinct()
+    level = F.struct(*keys, count).alias("_level")
+    winning = top_with_ties(counts, keys, F.desc(count), rank, places).select(level, rank)
+    return lookup_join(contenders.select("*", level), winning, "_level").drop("_level")

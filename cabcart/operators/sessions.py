@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.functions.numbers import sum_or_zero
 
 
 def order_sessions(orders: DataFrame, gap: timedelta) -> DataFrame:
     """The sessions of the orders that have a user and a time."""
     instants = (
-        orders.dropna(subset=["user_id", "created_at"])
+        orders.where(filled("user_id", "created_at"))
         .groupBy("user_id", F.col("created_at").alias("session_start"))
         .agg(F.count("*").alias("order_count"), sum_or_zero("total").alias("total_sales"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.functions.text import match_key
 from cabcart.operators.joins import null_safe_join
 from cabcart.sources.tables import read_table, read_tables
@@ -26,13 +27,13 @@ def cohort_activity(users: DataFrame, orders: DataFrame) -> DataFrame:
     and counting rows counts distinct users.
     """
     cohort = ["source", "cohort_month"]
-    members = users.dropna(subset="created_at").select(
+    members = users.where(filled("created_at")).select(
         F.col("id").alias("user_id"),
         "source",
         wallclock.month_start("created_at").alias("cohort_month"),
     )
     user_months = (
-        orders.dropna(subset="created_at")
+        orders.where(filled("created_at"))
         .groupBy("user_id", wallclock.month_number("created_at").alias("month"))
         .count()
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.functions.numbers import nan_to_null, non_negative, sum_or_zero
 from cabcart.operators.cleaning import dated_trips
 from cabcart.operators.graphs import pagerank, shortest_paths
@@ -18,7 +19,7 @@ def top_destinations(trips: DataFrame, places: int = 3) -> DataFrame:
     """The most frequent routes from each pickup zone, with all ties and their mean total."""
     routes = (
         dated_trips(trips)
-        .dropna(subset=ROUTE)
+        .where(filled(*ROUTE))
         .groupBy(*ROUTE)
         .agg(
             F.count("*").alias("trip_count"),
@@ -95,7 +96,7 @@ def travel_times(trips: DataFrame) -> DataFrame:
 
 
 def _route_counts(trips: DataFrame) -> DataFrame:
-    return trips.dropna(subset=ROUTE).groupBy(*ROUTE).count()
+    return trips.where(filled(*ROUTE)).groupBy(*ROUTE).count()
 
 
 def top_routes_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:

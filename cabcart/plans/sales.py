@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
+from cabcart.functions.nulls import filled
 from cabcart.functions.numbers import sum_or_zero
 from cabcart.operators.baskets import frequent_pairs
 from cabcart.operators.joins import lookup_join
@@ -62,7 +63,7 @@ def yearly_best_sellers(orders: DataFrame, products: DataFrame, places: int = 5)
 
 def _sales_per_product(orders: DataFrame, products: DataFrame, period: Column) -> DataFrame:
     return (
-        orders.dropna(subset="created_at")
+        orders.where(filled("created_at"))
         .groupBy("product_id", period)
         .agg(F.count("*").alias("order_count"), sum_or_zero("total").alias("total_sales"))
         .join(products.select(F.col("id").alias("product_id"), "category", "title"), "product_id")
@@ -76,13 +77,13 @@ def standing_when_ordered(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     scanned day by day in parallel; the orders then look up their instant on it.
     """
     moment = F.struct("product_id", "created_at").alias("moment")
-    rated = reviews.dropna(subset=["product_id", "created_at", "rating"])
+    rated = reviews.where(filled("product_id", "created_at", "rating"))
     ratings = rated.groupBy(moment).agg(
         F.count("*").alias("ratings"),
         F.sum("rating").alias("points"),
         F.max_by("rating", "id").alias("rating"),
     )
-    asked = orders.dropna(subset=["product_id", "created_at"]).select(moment).distinct()
+    asked = orders.where(filled("product_id", "created_at")).select(moment).distinct()
     timeline = ratings.unionByName(asked, allowMissingColumns=True).fillna(0, ["ratings", "points"])
 
     is_review = F.col("ratings") > 0
@@ -106,7 +107,8 @@ def standing_when_ordered(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct pairs of a user, as ``basket``, and a known product they bought, as ``item``."""
-    bought = orders.select("user_id", "product_id").toDF("basket", "item").dropna().distinct()
+    bought = orders.selectExpr("user_id AS basket", "product_id AS item")
+    bought = bought.where(filled("basket", "item")).distinct()
     return lookup_join(bought, products.select(F.col("id").alias("item")), "item", "semi")
 
 

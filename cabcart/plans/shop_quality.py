@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabcart.functions.nulls import filled
 from cabcart.functions.text import match_key
 from cabcart.operators.components import linked_groups
 from cabcart.operators.joins import lookup_join
@@ -54,7 +55,7 @@ def titles_one_typo_apart(products: DataFrame) -> DataFrame:
     titles = (
         products.groupBy(match_key("title").alias("text"))
         .agg(F.min("id").alias("id"), F.count("*").alias("products"))
-        .dropna(subset="text")
+        .where(filled("text"))
     )
     return single_edit_pairs(titles).select(
         F.col("a.text").alias("title_a"),

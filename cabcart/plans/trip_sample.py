@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcart.families import family_of
+from cabcart.functions.nulls import filled
 from cabcart.operators.cleaning import assign_runs
 from cabcart.operators.sampling import stratified_sample
 from cabcart.sources.tables import read_table
@@ -12,7 +13,7 @@ def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFram
     """One in ``one_in`` trips of every vendor and weekday, and at least one of each."""
     family = family_of(trips)
     strata = ["vendorid", "run_id"]
-    dated = assign_runs(trips, family).dropna(subset=family.pickup)
+    dated = assign_runs(trips, family).where(filled(family.pickup))
     columns = [*strata, family.pickup, "pulocationid", "payment_type", "tip_amount"]
     return stratified_sample(dated.select(*columns), strata, one_in, seed)
 

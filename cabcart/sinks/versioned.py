@@ -4,7 +4,7 @@ Spark's own append and overwrite can be stopped half way. So every write goes to
 the rename of one small file, which lists the folders now in force, publishes it. Readers see the
 table before or after a change, and a write that fails is never seen at all::
 
-    table/_data/batch=ID/[column=value/]part-*.parquet
+    table/_data/_batch=ID/[column=value/]part-*.parquet
     table/_versions/0000000007.json
 
 A version also carries *marks*: notes such as "this delivery is merged". As they are published with
@@ -96,10 +96,16 @@ class VersionedTable:
             rows = rows.sortWithinPartitions(*folders, *self.sort_by)
         return self.stage_with(rows.schema, rows.write.partitionBy(folders).parquet)
 
-    def stage_with(self, schema: StructType, write: Callable[[str], None]) -> Batch:
-        """Like ``stage``, but ``write`` fills the new folder that it is given."""
-        self._require_fit(schema)
-        folder = f"batch=b{uuid.uuid4().hex}"
+    def stage_with(
+        self, schema: StructType, write: Callable[[str], None], must_fit: bool = True
+    ) -> Batch:
+        """Like ``stage``, but ``write`` fills the new folder that it is given.
+
+        Only a batch that will replace the whole table may go without fitting its columns.
+        """
+        if must_fit and self.exists:
+            self._require_fit(schema)
+        folder = f"_batch=b{uuid.uuid4().hex}"
         write(f"{self._data}/{folder}")
         return Batch(schema, tuple(self._leaves(folder)))
 
@@ -109,7 +115,8 @@ class VersionedTable:
         """Publish a batch and marks, retiring the partitions in ``replacing`` (``None``: all)."""
         retired = set(self.content.only(replacing).folders)
         kept = [folder for folder in self.content.folders if folder not in retired]
-        schema = self.content.schema if self.exists else batch.schema.toNullable()
+        starts_over = replacing is None or not self.exists
+        schema = batch.schema.toNullable() if starts_over else self.content.schema
         state = {
             "version": self.version + 1,
             "schema": schema.jsonValue(),
@@ -165,7 +172,7 @@ class VersionedTable:
 
     def _require_fit(self, schema: StructType) -> None:
         stored = {field.name: field.dataType.simpleString() for field in self.content.schema}
-        for field in schema if self.exists else ():
+        for field in schema:
             if field.name not in stored:
                 raise BatchRefused(f"the table has no column {field.name}")
             if (kind := field.dataType.simpleString()) != stored[field.name]:
@@ -179,7 +186,7 @@ def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> Data
     """
     table = VersionedTable(rows.sparkSession, path, partition_by)
     writer = rows.write.partitionBy([table.partition_by] if table.partition_by else [])
-    table.commit(table.stage_with(rows.schema, writer.parquet), replacing=None)
+    table.commit(table.stage_with(rows.schema, writer.parquet, must_fit=False), replacing=None)
     return table.read()
 
 

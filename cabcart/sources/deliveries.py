@@ -5,7 +5,7 @@ Parquet table whose rows name their file in ``source_url``. Jobs treat both alik
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from pathlib import PurePosixPath
 from typing import Protocol
@@ -65,15 +65,7 @@ class LandingFolder:
         paths = sorted(path for (path,) in folders.collect())
         if not paths:
             raise FileNotFoundError(f"none of the wanted files has landed in {self._folder}")
-        return _united(self._scan_per_schema(paths), family)
-
-    def _scan_per_schema(self, paths: Sequence[str]) -> Iterator[DataFrame]:
-        spark, by_schema = self._spark, defaultdict(list)
-        schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
-        for path, schema in zip(paths, schemas, strict=True):
-            by_schema[schema].append(path)
-        for schema, alike in by_schema.items():
-            yield spark.read.schema(schema).option("basePath", self._folder).parquet(*alike)
+        return _united(_scan_per_schema(self._spark, paths, basePath=self._folder), family)
 
     def _listing(self) -> DataFrame:
         """Every file's ``path`` and ``source_url``, listed by Spark without opening any."""
@@ -98,14 +90,33 @@ class DeliveredTable:
 def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> dict[Family, DataFrame]:
     """Read files by path: yellow if the name says so, else green. No file replaces another.
 
-    A file's name serves as its ``source_url``, so that its folders cannot lend it another month.
+    A path may also be a folder of ``part-`` files. Its name alone serves as the ``source_url``, so
+    that the folders above it cannot lend it another month.
     """
     by_family = defaultdict(list)
     for path in dict.fromkeys(paths):
-        name = PurePosixPath(path).name
-        rows = spark.read.parquet(path).withColumn("source_url", F.lit(name))
-        by_family[YELLOW if YELLOW.name in name else GREEN].append(rows)
-    return {family: _united(scans, family) for family, scans in by_family.items()}
+        by_family[YELLOW if YELLOW.name in PurePosixPath(path).name else GREEN].append(path)
+    file_name, file_path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    folder_name = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
+    name = F.when(file_name.startswith("part-"), folder_name).otherwise(file_name)
+
+    trips = {}
+    for family, own_paths in by_family.items():
+        scans = _scan_per_schema(spark, own_paths)
+        trips[family] = _united((rows.withColumn("source_url", name) for rows in scans), family)
+    return trips
+
+
+def _scan_per_schema(spark: SparkSession, paths: Sequence[str], **options: str) -> list[DataFrame]:
+    """One scan for all files of a schema, so that the plan does not grow with their number."""
+    schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
+    by_schema = defaultdict(list)
+    for path, schema in zip(paths, schemas, strict=True):
+        by_schema[schema].append(path)
+    return [
+        spark.read.schema(schema).options(**options).parquet(*alike)
+        for schema, alike in by_schema.items()
+    ]
 
 
 def _united(scans: Iterable[DataFrame], family: Family) -> DataFrame:

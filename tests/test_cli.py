@@ -5,19 +5,42 @@ from pathlib import Path
 
 import pytest
 
-from cabcart.cli import main
+from cabcart.cli import COMMANDS, main
+from cabcart.errors import CountMismatch
 from cabcart.sinks.versioned import read_published
 from cabcart.sources.database import embedded_database, read_query
+from cabcart.sources.tables import read_table
 from cabcart.sqlfiles import load_sql
-from tests.comparison import query
+from tests.comparison import assert_matches_sql, query
 
 
 @pytest.fixture
 def run(spark, tiny_dir, tmp_path):
-    """Run a command line in which {data} and {tmp} stand for folders."""
+    """Run a command line in which DATA and TMP stand for folders."""
 
     def execute(line, *more):
-        main([word.format(data=tiny_dir, tmp=tmp_path) for word in line.split()] + list(more))
+        folders = {"DATA": tiny_dir, "TMP": str(tmp_path)}
+        words = [word.partition("/") for word in line.split()]
+        main([folders.get(head, head) + slash + rest for head, slash, rest in words] + list(more))
+
+    return execute
+
+
+@pytest.fixture
+def stored(spark, tmp_path):
+    return lambda name: read_published(spark, str(tmp_path / name))
+
+
+@pytest.fixture
+def run_stream(spark, run, stored, tiny_dir, tmp_path):
+    """Let a sample table arrive, run a streaming command on it, and read the command's table."""
+
+    def execute(line, table):
+        rows = read_table(spark, tiny_dir, table)
+        rows.write.parquet(str(tmp_path / "inbox"))
+        folders = "--inbox TMP/inbox --table TMP/live --checkpoint TMP/progress"
+        run(f"{line} {folders} --schema", rows.schema.toDDL())
+        return stored("live")
 
     return execute
 
@@ -26,58 +49,76 @@ def csv_lines(folder: Path):
     return [line for part in sorted(folder.glob("*.csv")) for line in part.read_text().splitlines()]
 
 
-def stored_rows(run, tmp_path, table):
-    run(f"sql --view t={{tmp}}/{table} --csv {{tmp}}/{table}-count", "SELECT count(*) AS n FROM t")
-    return int(csv_lines(tmp_path / f"{table}-count")[1])
+@pytest.mark.parametrize("command", [command.name for command in COMMANDS])
+def test_every_command_explains_itself(command, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main([command, "--help"])
+    assert f"usage: cabcart {command}" in capsys.readouterr().out
 
 
 def test_entry_points_are_listed_and_run(run, tiny_dir, tmp_path, capsys):
     run("list")
     assert "vendor_tip_stats" in capsys.readouterr().out
-    run("run order_count --data {data} --csv {tmp}/count")
+    run("run order_count --data DATA --csv TMP/count")
     [(orders,)] = query(tiny_dir, load_sql("order_count"))
     assert csv_lines(tmp_path / "count") == ["order_count", str(orders)]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        run("run order_count --data DATA --csv TMP")
     with pytest.raises(SystemExit):
-        run("run no_such_report --data {data}")
+        run("run no_such_report --data DATA")
 
 
 def test_a_month_goes_from_pages_to_csv(run, tiny_dir, tmp_path):
-    sources = "--pages {data}/listing_pages.parquet --delivery {data}/yellow_trips.parquet"
-    run(f"ingest {sources} --month 2025-01 --table {{tmp}}/trips")
-    run("reload-run --source {tmp}/trips --table {tmp}/trips --run 3")
-    run("compact --table {tmp}/trips")
-    run("export-marts --source {tmp}/trips --output {tmp}/marts")
-    expected = query(tiny_dir, load_sql("trips_of_listed_files"))
-    assert stored_rows(run, tmp_path, "trips") == len(expected)
+    sources = "--pages DATA/listing_pages.parquet --delivery DATA/yellow_trips.parquet"
+    run(f"ingest {sources} --month 2025-01 --table TMP/trips")
+    run("repair-run --source TMP/trips --table TMP/trips --run 3")
+    run("compact --table TMP/trips")
+    run("export-marts --source TMP/trips --output TMP/marts")
     assert csv_lines(tmp_path / "marts" / "vendor_tip_stats")[0].startswith("vendorid,tip_count")
 
+    count = "SELECT count(*) FROM trips LEFT JOIN taxi_zones ON locationid = pulocationid"
+    run("sql --views-from DATA --csv TMP/count --view", f"trips={tmp_path}/trips", count)
+    expected = query(tiny_dir, load_sql("trips_of_listed_files"))
+    assert csv_lines(tmp_path / "count")[1] == str(len(expected))
+    with pytest.raises(CountMismatch):
+        run("audit --source DATA/yellow_trips.parquet --table TMP/trips --output TMP/audit")
+
 
-def test_all_ways_of_loading_agree(spark, run, tiny_dir, tmp_path):
+def test_all_ways_of_loading_agree(spark, run, run_stream, stored, tiny_dir, tmp_path):
     [(valid,)] = query(tiny_dir, f"SELECT count(pickup) FROM ({load_sql('timed_green_trips')})")
-    green = spark.read.parquet(f"{tiny_dir}/green_trips.parquet")
-    green.write.parquet(str(tmp_path / "inbox"))
-
-    run("load-new --delivery {tmp}/inbox --family green --table {tmp}/new")
-    run("backfill {data}/green_trips.parquet --output {tmp}/months")
-    folders = "--inbox {tmp}/inbox --table {tmp}/live --quarantine {tmp}/q --checkpoint {tmp}/c"
-    run(f"stream --family green {folders} --schema", green.schema.toDDL())
-    for table in ("new", "months/green_undated", "live"):
-        assert stored_rows(run, tmp_path, table) == valid
+    run_stream("stream-trips --family green --quarantine TMP/quarantine", "green_trips")
+    run("load-new --delivery TMP/inbox --family green --table TMP/new")
+    run("load-runs --source TMP/inbox --family green --table TMP/runs --name first")
+    run("backfill DATA/green_trips.parquet --output TMP/months")
+    for table in ("live", "new", "runs", "months/green_undated"):
+        assert stored(table).count() == valid
 
     with embedded_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
-        connection = "--connection {tmp}/connection.json"
-        run(f"deliver --source {{tmp}}/inbox --family green {connection} --into t")
+        run("deliver --source TMP/new --family green --connection TMP/connection.json --into t")
         assert read_query(spark, database, "SELECT * FROM t").count() == valid
 
 
-def test_a_dump_goes_from_text_to_reports(spark, run, tmp_path):
-    statement = "INSERT INTO products (id, price) VALUES ({}, {});\n"
-    (tmp_path / "first.sql").write_text(statement.format(1, 5) + statement.format(2, 70))
-    (tmp_path / "later.sql").write_text(statement.format(2, 7))
-    shop = "--shop corner_shop --shop-folder {tmp}/shop"
-    run(f"load-dump {{tmp}}/first.sql {shop} --into products")
-    run(f"load-dump {{tmp}}/later.sql {shop} --into products --merge")
-    run(f"retail-reports {shop} --output {{tmp}}/reports --min-price 6 --max-price 8")
-    report = read_published(spark, str(tmp_path / "reports" / "products_in_price_range"))
-    assert report.select("id", "price").collect() == [(2, 7.0)]
+def test_screened_trips_feed_the_daily_mart_once(run, stored, tiny_dir):
+    run("screen --source DATA/yellow_trips.parquet --output TMP/screened")
+    for _ in range(2):
+        run("merge-tips --source TMP/screened --table TMP/daily --name all")
+    [(tips,)] = query(tiny_dir, f"SELECT sum(tip_count) FROM ({load_sql('vendor_tip_stats')})")
+    assert sum(day.tip_count for day in stored("daily").collect()) == tips
+
+
+@pytest.mark.parametrize(
+    ("line", "table", "statement"),
+    [
+        ("track tip-stats", "yellow_trips", "vendor_tip_stats"),
+        ("track-sales --products DATA/products.parquet", "shop_orders", "category_sales"),
+    ],
+)
+def test_a_tracked_table_equals_its_report(run_stream, tiny_dir, line, table, statement):
+    assert_matches_sql(run_stream(line, table), tiny_dir, load_sql(statement))
+
+
+def test_tracked_reviews_hold_seeded_and_dumped_ids(run_stream, tiny_dir):
+    line = "track-reviews --seed DATA/reviews.parquet --rejects TMP/rejects"
+    ids = f"SELECT id FROM reviews UNION SELECT id FROM ({load_sql('dumped_reviews')})"
+    assert_matches_sql(run_stream(line, "dump_lines").select("id"), tiny_dir, ids)

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcart.errors import BatchRefused, ConcurrentWrite
-from cabcart.sinks.versioned import VersionedTable
+from cabcart.sinks.versioned import VersionedTable, publish
 from tests.comparison import assert_same_rows
 
 SCHEMA = "part string, n long"
@@ -69,6 +69,12 @@ def test_the_slower_of_two_writers_fails(table, frame):
     assert_same_rows(reopened(table).read(), [*ROWS, ("c", 3)])
 
 
+def test_a_published_result_may_change_its_columns(frame, tmp_path):
+    publish(frame(SCHEMA, ROWS), str(tmp_path))
+    replaced = publish(frame("batch string, n double", [("own value", 0.5)]), str(tmp_path))
+    assert [row.asDict() for row in replaced.collect()] == [{"batch": "own value", "n": 0.5}]
+
+
 def test_a_changed_type_is_refused(table, frame):
     with pytest.raises(BatchRefused, match="bigint"):
         table.append(frame("part string, n string", [("a", "one")]))
