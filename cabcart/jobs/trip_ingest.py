@@ -12,6 +12,7 @@ from cabcart.errors import CountMismatch
 from cabcart.families import RUN_IDS, YELLOW, Family
 from cabcart.jobs.trip_maintenance import run_totals
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
+from cabcart.session import run_concurrently
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sources.deliveries import Delivery, open_delivery
 from cabcart.sources.listings import linked_files
@@ -41,9 +42,10 @@ def load_trips(
     hold as many rows of each run as were read.
     """
     batch = table.stage(clean_trips(raw, table.family, clock, extraction_time))
-    read = _rows_per_run(assign_runs(raw, table.family))
+    sides = [assign_runs(raw, table.family), table.read_batch(batch)]
+    read, written = run_concurrently(table.spark, _rows_per_run, sides)
     report = LoadReport(rows_invalid=read.pop(None, 0), rows_per_run=dict(sorted(read.items())))
-    if (written := _rows_per_run(table.read_batch(batch))) != read:
+    if written != read:
         raise CountMismatch(f"rows per run: read {read}, but wrote {written}")
     table.commit(batch)
     log.info("loaded %s: %s", table.path, report)

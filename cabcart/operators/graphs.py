@@ -32,9 +32,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             if total is None or 2 * change * max(1, shrink / (1 - shrink)) <= tolerance * total:
                 normalised = (F.col("score") / F.lit(total)).alias("score")
                 return materialize(scores.select("node", normalised), "pagerank")
-            before = scores.select("node", "passed_on", F.col("score").alias("before"))
-            advanced = _advance(scores, shares, damping, even_share)
-            scores = scratch.save(advanced.join(before, "node"))
+            # In units of what every node receives evenly, all steps compile to the same code.
+            scores = scores.withColumn("score", F.col("score") / even_share).drop("before")
+            before = scores.withColumnRenamed("score", "before")
+            scores = scratch.save(_advance(scores, shares, damping).join(before, "node"))
 
 
 def _transition_shares(edges: DataFrame) -> DataFrame:
@@ -47,16 +48,16 @@ def _transition_shares(edges: DataFrame) -> DataFrame:
     return shares.union(nodes.select("node", "node", F.lit(0.0)))
 
 
-def _advance(scores: DataFrame, shares: DataFrame, damping: float, even_share: float) -> DataFrame:
+def _advance(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
     """Pass the scores on several times.
 
-    What every node receives evenly is held fixed meanwhile. That leads to the same fixed point, and
+    What every node receives evenly is held at 1 meanwhile. That leads to the same fixed point, and
     spares each step a global sum.
     """
     if fits_broadcast(shares):
         # For a graph this small, a shuffle per step would cost far more than the arithmetic.
         scores, shares = scores.coalesce(1), F.broadcast(shares)
-    score = even_share + damping * F.sum(F.col("score") * F.col("share"))
+    score = 1 + damping * F.sum(F.col("score") * F.col("share"))
     for _ in range(_STEPS_PER_SAVE):
         passed = scores.withColumnRenamed("node", "source").join(shares, "source")
         scores = passed.groupBy(F.col("target").alias("node")).agg(score.alias("score"))

@@ -36,12 +36,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def query(data_dir: str, sql: str) -> list[tuple]:
     """The rows of a SQL query over the folder's tables."""
-    return connect(data_dir).sql(sql).fetchall()
+    return connect(data_dir).cursor().sql(sql).fetchall()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Same column names, types and rows, in any row order."""
-    expected = connect(data_dir).sql(sql)
+    expected = connect(data_dir).cursor().sql(sql)
     types = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(result.collect(), expected.fetchall())

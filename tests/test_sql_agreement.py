@@ -1,8 +1,11 @@
 """Every entry point against its plain SQL statement, on usual, rough and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cabcart.entry_points import entry_points
+from cabcart.session import overridden
 from cabcart.sqlfiles import has_sql, load_sql
 from tests.comparison import assert_matches_sql
 from tests.inspection import physical_plan
@@ -25,22 +28,52 @@ def check(spark, folder, name):
     return result
 
 
+def check_with_plan(spark, folder, name):
+    plan = physical_plan(check(spark, folder, name))
+    assert not [node for node in ("Cartesian", "NestedLoop", "Broadcast", "Python") if node in plan]
+
+
+def check_empty(spark, folder, name):
+    if name == "trip_column_profile":
+        assert {row.row_count for row in ENTRY_POINTS[name](spark, folder).collect()} == {0}
+    elif name in STATED:
+        check(spark, folder, name)
+    else:
+        assert ENTRY_POINTS[name](spark, folder).collect() == []
+
+
+def outcomes(check_one, spark, folder, names):
+    """Run the checks side by side, as each alone leaves most cores idle. Each test reports one."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(check_one, spark, folder, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_usual_tables(spark, data_dir):
+    return outcomes(check, spark, data_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_rough_tables(spark, rough_dir):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return outcomes(check_with_plan, spark, rough_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return outcomes(check_empty, spark, empty_dir, ENTRY_POINTS)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_usual_tables(spark, data_dir, name):
-    check(spark, data_dir, name)
+def test_usual_tables(on_usual_tables, name):
+    on_usual_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_rough_tables_without_broadcasts(spark, rough_dir, no_broadcast, name):
-    plan = physical_plan(check(spark, rough_dir, name))
-    assert not [node for node in ("Cartesian", "NestedLoop", "Broadcast", "Python") if node in plan]
+def test_rough_tables_without_broadcasts(on_rough_tables, name):
+    on_rough_tables[name].result()
 
 
 @pytest.mark.parametrize("name", ENTRY_POINTS)
-def test_empty_tables(spark, empty_dir, name):
-    if name == "trip_column_profile":
-        assert {row.row_count for row in ENTRY_POINTS[name](spark, empty_dir).collect()} == {0}
-    elif name in STATED:
-        check(spark, empty_dir, name)
-    else:
-        assert ENTRY_POINTS[name](spark, empty_dir).collect() == []
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
