@@ -18,13 +18,18 @@ from cabcart.jobs.trip_ingest import commit_pending_runs, ingest_month
 from cabcart.jobs.trip_maintenance import compact_table, reload_run
 from cabcart.jobs.trip_screening import screen_by_rules
 from cabcart.sinks.trip_table import TARGET_FILE_BYTES, TripTable
-from cabcart.sources.database import Database
+from cabcart.sources.database import Database, read_query
 from cabcart.sources.deliveries import open_delivery, read_trip_files
 
 commands = Commands()
 
 SOURCE = option("--source", "a stored trip table, or Parquet files of trips")
 DELIVERY = option("--delivery", "landing folder or Parquet table of trip files")
+CONNECTION = option("--connection", "JSON file with url, properties and connections", type=Path)
+
+
+def _database(args: Namespace) -> Database:
+    return Database(**json.loads(args.connection.read_text(encoding="utf-8")))
 
 
 def _table(spark: SparkSession, args: Namespace) -> TripTable:
@@ -106,13 +111,19 @@ def merge_tips(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.name} is merged" if merged else f"{args.name} had been merged before")
 
 
-@commands.add(
-    SOURCE,
-    FAMILY,
-    option("--connection", "JSON file with url, properties and connections", type=Path),
-    option("--into", "name of the database table"),
-)
+@commands.add(SOURCE, FAMILY, CONNECTION, option("--into", "name of the database table"))
 def deliver(spark: SparkSession, args: Namespace) -> None:
     """Append cleaned trips to a table of a relational database."""
-    database = Database(**json.loads(args.connection.read_text(encoding="utf-8")))
-    deliver_trips(read_path(spark, args.source), FAMILIES[args.family], database, args.into)
+    deliver_trips(read_path(spark, args.source), FAMILIES[args.family], _database(args), args.into)
+
+
+@commands.add(
+    CONNECTION,
+    option("--query", "selects the trips, in the database's own SQL"),
+    option("--split-by", "integer column by which the read is divided", default="run_id"),
+    OUTPUT,
+)
+def export_database_marts(spark: SparkSession, args: Namespace) -> None:
+    """Export the three trip marts from trips that lie in a relational database."""
+    trips = read_query(spark, _database(args), args.query, args.split_by)
+    mart_export.export_marts(trips, args.output)

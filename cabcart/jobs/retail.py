@@ -71,7 +71,9 @@ def store_reports(
         "products_in_price_range": reports.priced_between(
             products, settings.min_price, settings.max_price
         ),
-        "users_born_after": reports.publish_born_after(users, settings.born_after),
+        "users_born_after": reports.publish_born_after(
+            users, f"{folder}/unreadable_birth_dates", settings.born_after
+        ),
         "duplicate_product_titles": reports.with_repeated_title(products),
     }
     stored = run_concurrently(
@@ -89,8 +91,10 @@ def row_counts(stored: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def retail_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_report_job(
+    spark: SparkSession, data_dir: str, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
     """Set up a shop from the four tables, store all its reports, and count their rows."""
     shop = Shop.in_workspace(spark)
     fill_shop(shop, {name: read_table(spark, data_dir, name) for name in SHOP_TABLES})
-    return row_counts(store_reports(shop, new_folder(spark, "reports")))
+    return row_counts(store_reports(shop, new_folder(spark, "reports"), settings))

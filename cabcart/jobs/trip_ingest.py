@@ -48,7 +48,9 @@ def load_trips(
     if written != read:
         raise CountMismatch(f"rows per run: read {read}, but wrote {written}")
     table.commit(batch)
-    log.info("loaded %s: %s", table.path, report)
+    log.info("rows loaded per run into %s: %s", table.path, report.rows_per_run)
+    if report.rows_invalid:
+        log.warning("%d rows were dropped for lack of a usable pickup", report.rows_invalid)
     return report
 
 

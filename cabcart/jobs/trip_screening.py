@@ -36,8 +36,8 @@ def unusable_pickups(raw: DataFrame, family: Family) -> DataFrame:
 def screen_pickups(raw: DataFrame, family: Family, quarantine: str) -> DataFrame:
     """Set unusable pickups aside in ``quarantine``, and say how every row's pickup was read."""
     set_aside = publish(unusable_pickups(raw, family), quarantine)
-    counts = dict(set_aside.groupBy("status").count().collect())
-    log.info("quarantined in %s: %s", quarantine, counts)
+    if counts := dict(set_aside.groupBy("status").count().collect()):
+        log.warning("pickups quarantined in %s: %s", quarantine, counts)
     return with_pickup_status(raw, family).select(
         "source_url",
         F.col(family.pickup).alias("pickup_text"),

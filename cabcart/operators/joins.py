@@ -1,8 +1,9 @@
 """Joins for null keys and for hot keys."""
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
@@ -61,5 +62,10 @@ def keep_keys(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """
     keys = [value for (value,) in wanted.select(key).take(_MAX_KEYS_IN_FILTER + 1)]
     if len(keys) <= _MAX_KEYS_IN_FILTER:
-        return frame.where(F.col(key).isin(keys))
+        return frame.where(F.col(key).isin([_constant(value) for value in keys]))
     return lookup_join(frame, wanted.select(key), key, "semi")
+
+
+def _constant(value) -> Column:
+    """``lit`` passes a date through Java's old calendar, which garbles or rejects early ones."""
+    return F.lit(value.isoformat()).cast("date") if type(value) is date else F.lit(value)

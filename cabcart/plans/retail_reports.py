@@ -14,7 +14,9 @@ from cabcart.operators.joins import lookup_join
 from cabcart.operators.repeat import expand_chunks, split_into_chunks
 from cabcart.operators.running import number_rows
 from cabcart.operators.sizing import heavy_tasks
+from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table, read_tables
+from cabcart.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -146,13 +148,15 @@ def with_unreadable_birth_date(users: DataFrame) -> DataFrame:
     return users.where(unreadable).select("id", "birth_date")
 
 
-def publish_born_after(users: DataFrame, year: int = 1997) -> DataFrame:
-    """Create or replace the session's view of ``born_after``, and warn of unreadable dates."""
+def publish_born_after(users: DataFrame, unreadable: str, year: int = 1997) -> DataFrame:
+    """Create or replace the session's view of ``born_after``, and return its rows.
+
+    The users whom the view has to omit are stored at ``unreadable``, with a warning.
+    """
     view = born_after_view(year)
     born_after(users, year).createOrReplaceTempView(view)
-    count, first = with_unreadable_birth_date(users).agg(F.count("*"), F.min("id")).first()
-    if count:
-        log.warning("%s omits %d users with unreadable birth dates, from id %d", view, count, first)
+    if count := publish(with_unreadable_birth_date(users), unreadable).count():
+        log.warning("%s omits %d users with unreadable birth dates: %s", view, count, unreadable)
     return users.sparkSession.table(view)
 
 
@@ -220,7 +224,8 @@ def products_in_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_born_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the view of the users born in 1998 or later."""
-    return publish_born_after(read_table(spark, data_dir, "shop_users"))
+    users = read_table(spark, data_dir, "shop_users")
+    return publish_born_after(users, new_folder(spark, "unreadable-birth-dates"))
 
 
 def unreadable_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,14 +80,17 @@ def clustered_writer(
 
 
 class TripTable(VersionedTable):
-    """One family's cleaned trips. Names are lower case, and types are the four storage types."""
+    """One family's cleaned trips. Names are lower case, and types are the four storage types.
+
+    Without a ``layout``, a table keeps the one it was last written in; a new one goes by time.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, family: Family, layout: Layout = Layout.BY_TIME
+        self, spark: SparkSession, path: str, family: Family, layout: Layout | None = None
     ):
         super().__init__(spark, path, partition_by="run_id")
         self.family = family
-        self.layout = layout
+        self.layout = layout or Layout(self.marks.get("layout", Layout.BY_TIME))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The stored trips of all runs, or of the given ones."""
@@ -119,7 +122,7 @@ class TripTable(VersionedTable):
         """Publish a batch, unless it has rows outside the seven runs."""
         if batch.only(RUN_IDS) != batch:
             raise BatchRefused("the batch has rows whose run_id is not from 1 to 7")
-        super().commit(batch, replacing, marks)
+        super().commit(batch, replacing, {**(marks or {}), "layout": self.layout.value})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add a batch by column name, whatever its case and order, or refuse it whole."""

@@ -35,7 +35,10 @@ class Delivery(Protocol):
 
 
 def landing_path(folder: str, url: str) -> str:
-    """The folder into which a downloader should put the file behind ``url``."""
+    """The folder into which a downloader should put the file behind ``url``.
+
+    The escaped URL becomes a folder name, which most file systems limit to 255 bytes.
+    """
     # Spark unescapes a partition value byte by byte, so only ASCII may be escaped.
     escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in url)
     return f"{folder}/{_LANDING_PREFIX}{escaped}"

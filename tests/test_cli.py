@@ -97,6 +97,15 @@ def test_all_ways_of_loading_agree(spark, run, run_stream, stored, tiny_dir, tmp
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("deliver --source TMP/new --family green --connection TMP/connection.json --into t")
         assert read_query(spark, database, "SELECT * FROM t").count() == valid
+        export = "export-database-marts --connection TMP/connection.json --output TMP/from-database"
+        run(f"{export} --query", "SELECT * FROM t")
+
+    run("export-marts --source TMP/new --output TMP/from-table")
+    from_database, from_table = (
+        sorted(csv_lines(tmp_path / folder / "weekday_quietest_hour"))
+        for folder in ("from-database", "from-table")
+    )
+    assert from_database == from_table
 
 
 def test_screened_trips_feed_the_daily_mart_once(run, stored, tiny_dir):

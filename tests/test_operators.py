@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import numpy
@@ -60,6 +60,11 @@ def test_short_and_long_key_lists_keep_the_same_rows(spark, wanted_keys):
     assert_same_rows(kept, rows.where(F.col("key") < wanted_keys).collect())
 
 
+def test_dates_of_any_age_are_kept(frame):
+    days = frame("day date", zip([date(1, 1, 1), date(1582, 10, 10), date(2025, 3, 9)]))
+    assert_same_rows(joins.keep_keys(days, days, "day"), days.collect())
+
+
 def test_running_totals_carry_across_blocks(frame, chance):
     rows = [(chance.choice(["a", "a", None]), time, chance.randint(-5, 9)) for time in range(300)]
     result = running_totals(

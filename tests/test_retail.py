@@ -11,6 +11,7 @@ from cabcart.plans import retail_reports as reports
 from cabcart.plans.trip_marts import vendor_tip_stats
 from cabcart.schemas import PRODUCTS, USERS
 from cabcart.sinks.shop import Shop
+from cabcart.sinks.versioned import read_published
 from cabcart.sqlfiles import load_sql
 from tests.comparison import assert_same_rows, query
 from tests.samples import MONDAY, SUNDAY
@@ -61,16 +62,17 @@ def test_rows_of_a_title_are_numbered_without_gaps(spark, rough_dir):
     assert all(sorted(found) == list(range(1, count + 1)) for (_, count), found in numbers.items())
 
 
-def test_unreadable_birth_dates_are_reported_and_left_out(spark, frame, caplog):
+def test_unreadable_birth_dates_are_reported_and_left_out(spark, frame, tmp_path, caplog):
     # Made-up users, some with faulty birth dates.
     dates = ["1997-12-31", " 1998-01-01 ", None, "1999", "1999-02-30", "1999-2-3", "1999-02-03T"]
     users = frame(
         "id long, name string, email string, address string, birth_date string",
         [(number, None, None, None, text) for number, text in enumerate(dates)],
     )
-    reports.publish_born_after(users)
+    reports.publish_born_after(users, str(tmp_path))
     assert spark.table("users_born_after_1997").collect() == [(None, None, None, date(1998, 1, 1))]
     assert "omits 4 users" in caplog.text
+    assert_same_rows(read_published(spark, str(tmp_path)), list(enumerate(dates))[3:])
 
 
 @pytest.mark.parametrize("ids", [[1, 2, 2], [1, None]])

@@ -71,6 +71,22 @@ def test_a_new_stream_is_not_taken_for_a_replay(spark, trips, target, tmp_path):
     assert table.marks[f"stream {stream.id}"] == 0
 
 
+def test_a_polling_stream_follows_its_inbox(spark, trips, target, tmp_path):
+    inbox, rows = str(tmp_path / "inbox"), trips(MONDAY)
+    rows.write.parquet(inbox)
+    schedule = Schedule(str(tmp_path / "checkpoint"), every="100 milliseconds")
+    arrivals = read_arrivals(spark, inbox, rows.schema)
+    stream = trip_streams.track_tip_stats(arrivals, target, schedule)
+    try:
+        stream.processAllAvailable()
+        rows.write.mode("append").parquet(inbox)
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert VersionedTable(spark, target).read().first().tip_count == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_tip_statistics_are_current_after_each_batch(trips, feed):
     track = trip_streams.track_tip_stats
     assert_same_rows(feed(track, trips({"tip": 3.0}, {"tip": NAN})), [(1, 1, 3.0, 3.0, 3.0)])

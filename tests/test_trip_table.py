@@ -146,6 +146,7 @@ def test_a_zone_lookup_skips_most_of_the_table(spark, frame, tmp_path):
     found = trips_from_service_zone(table, zones, "Airport", payment_type=4)
     assert found.count() == raw.where("payment_type = 4 AND pulocationid = 7").count()
     assert rows_scanned(found) < MANY / 10
+    assert TripTable(spark, table.path, YELLOW).layout is Layout.BY_ZONE
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(table, batch, monkeypatch):
