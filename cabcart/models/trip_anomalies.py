@@ -77,9 +77,11 @@ def score_trips(trips: DataFrame) -> DataFrame:
 def _with_measures(trips: DataFrame) -> DataFrame:
     """``asinh`` acts as a logarithm that also takes the zeros and negatives of faulty records."""
     seconds = wallclock.seconds_between(F.col("pickup"), F.col("dropoff"))
+    # A refund negates all amounts. That is no fault, so it is measured like the trip it cancels.
+    sign = F.when((F.col("fare_amount") < 0) & (F.col("total_amount") < 0), -1).otherwise(1)
     raw = {
-        "fare": F.col("fare_amount"),
-        "tip": F.col("tip_amount"),
+        "fare": F.col("fare_amount") * sign,
+        "tip": F.col("tip_amount") * sign,
         "distance": F.col("trip_distance"),
         "duration": seconds / 60,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabcart.operators.sizing import fits_broadcast, spread
 from cabcart.workspace import Scratch, materialize
 
-_STEPS_PER_SAVE = 10
+_STEPS_PER_SAVE = 11
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -17,25 +17,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
-    shrink = damping**_STEPS_PER_SAVE
 
     with Scratch(edges.sparkSession, "pagerank") as scratch:
         shares = scratch.save(_transition_shares(scratch.save(edges)))
-        nodes = shares.groupBy(F.col("source").alias("node")).agg(F.sum("share").alias("passed_on"))
-        scores = scratch.save(nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)}))
+        start = F.lit(1 / (1 - damping)).alias("score")
+        scores = shares.select(F.col("source").alias("node"), start).distinct()
         while True:
-            total, change, even_share = scores.agg(
-                F.sum("score"),
-                F.sum(F.abs(F.col("score") - F.col("before"))),
-                F.avg(F.col("score") * (1 - damping * F.col("passed_on"))),
-            ).first()
-            if total is None or 2 * change * max(1, shrink / (1 - shrink)) <= tolerance * total:
+            scores = scratch.save(_advance(scores, shares, damping))
+            step = F.col("score") - F.col("before")
+            figures = scores.agg(F.sum("score"), F.sum(F.abs(step)), F.avg(step))
+            total, change, drift = figures.first()
+            if total is None or 2 * change * damping / (1 - damping) <= tolerance * total:
                 normalised = (F.col("score") / F.lit(total)).alias("score")
                 return materialize(scores.select("node", normalised), "pagerank")
-            # In units of what every node receives evenly, all steps compile to the same code.
-            scores = scores.withColumn("score", F.col("score") / even_share).drop("before")
-            before = scores.withColumnRenamed("score", "before")
-            scores = scratch.save(_advance(scores, shares, damping).join(before, "node"))
+            # The total is what settles slowest, so the scores are scaled until it does not drift.
+            scores = scores.select("node", (F.col("before") / (1 - drift)).alias("score"))
 
 
 def _transition_shares(edges: DataFrame) -> DataFrame:
@@ -49,18 +45,20 @@ def _transition_shares(edges: DataFrame) -> DataFrame:
 
 
 def _advance(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    """Pass the scores on several times.
+    """Pass the scores on several times, also keeping each node's score ``before`` the last step.
 
-    What every node receives evenly is held at 1 meanwhile. That leads to the same fixed point, and
-    spares each step a global sum.
+    All that nodes receive evenly, by chance or from dead ends, is taken as 1 each. That changes
+    only the scale of the fixed point, and spares every step a global sum.
     """
     if fits_broadcast(shares):
         # For a graph this small, a shuffle per step would cost far more than the arithmetic.
         scores, shares = scores.coalesce(1), F.broadcast(shares)
     score = 1 + damping * F.sum(F.col("score") * F.col("share"))
+    before = F.max(F.when(F.col("source") == F.col("target"), F.col("score")))
     for _ in range(_STEPS_PER_SAVE):
         passed = scores.withColumnRenamed("node", "source").join(shares, "source")
-        scores = passed.groupBy(F.col("target").alias("node")).agg(score.alias("score"))
+        receivers = passed.groupBy(F.col("target").alias("node"))
+        scores = receivers.agg(score.alias("score"), before.alias("before"))
     return scores
 
 

@@ -36,8 +36,9 @@ def read_dump_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     Each split of a file numbers its own lines, and learns its offset from the splits before it.
     """
-    lines = spark.read.text(list(paths)).select(
-        F.col("value").alias("line_text"),
+    # By default a lone carriage return would end a line too, even inside quoted text.
+    lines = spark.read.text(list(paths), lineSep="\n").select(
+        F.rtrim("value", F.lit("\r")).alias("line_text"),
         F.col("_metadata.file_name").alias("dump_file"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),

@@ -90,6 +90,12 @@ def test_text_files_are_numbered_in_order_across_splits(spark, setting, tmp_path
     assert_same_rows(read_dump_files(spark, str(tmp_path)), expected)
 
 
+def test_a_carriage_return_counts_only_at_the_end_of_a_line(spark, tmp_path):
+    (tmp_path / "windows.sql").write_bytes(b"'a\rb';\r\nlast")
+    lines = read_dump_files(spark, str(tmp_path)).select("line_id", "line_text")
+    assert_same_rows(lines, [(1, "'a\rb';"), (2, "last")])
+
+
 def test_a_load_keeps_the_first_statement_per_id(product_dump, shop):
     lines = product_dump(
         "(id, quantity) VALUES (1, 'many');",

@@ -183,6 +183,7 @@ def test_planted_meter_faults_score_highest(trips):
         return {"zone": zone, "distance": miles, "fare": 3 + 4 * miles, "dropoff": dropoff} | faults
 
     usual = [trip(zone, miles) for zone, miles in [(1, 2), (2, 20), (None, 5)] for _ in range(200)]
+    usual.append(trip(1, 2, fare=-11.0, tip=-1.0, total=-12.0))
     # The first fare would be ordinary on the long route.
     faults = [trip(1, 2, fare=83.0), trip(1, 2, tip=400.0), trip(2, 20, dropoff=MONDAY)]
     blank = dict.fromkeys(["pickup", "fare", "tip", "distance"]) | {"vendor": 3}
