@@ -9,7 +9,12 @@ from cabcart.families import GREEN, YELLOW, Family
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import non_negative
 from cabcart.functions.text import quote_name
-from cabcart.operators.cleaning import has_plausible_duration, to_storage_types, with_times
+from cabcart.operators.cleaning import (
+    has_plausible_duration,
+    to_storage_types,
+    trip_identity,
+    with_times,
+)
 from cabcart.sinks.versioned import publish
 from cabcart.sources.tables import read_table
 from cabcart.workspace import new_folder, write_and_read
@@ -81,17 +86,12 @@ def screen_by_rules(raw: DataFrame, target: str) -> DataFrame:
     )
 
 
-def trip_identity(raw: DataFrame) -> list[str]:
-    """Trips have no id: rows are the same trip if all but the file they came in is equal."""
-    return [name for name in raw.columns if name != "source_url"]
-
-
 def distinct_trips(raw: DataFrame) -> DataFrame:
     """Each trip once, under its smallest ``source_url``, with its ``copies`` and ``file_count``.
 
     Copies collapse before the one shuffle, and a trip's state is at most the names of the files.
     """
-    return raw.groupBy(*map(quote_name, trip_identity(raw))).agg(
+    return raw.groupBy(*trip_identity(raw)).agg(
         F.min("source_url").alias("source_url"),
         F.count("*").alias("copies"),
         F.size(F.collect_set("source_url")).cast("bigint").alias("file_count"),

@@ -109,6 +109,11 @@ def has_plausible_duration() -> Column:
     return (dropoff > pickup) & (dropoff <= pickup + wallclock.hours(F.lit(24)))
 
 
+def trip_identity(raw: DataFrame) -> list[str]:
+    """Trips have no id: rows are the same trip if all but the file they came in is equal."""
+    return [quote_name(name) for name in raw.columns if name != "source_url"]
+
+
 def run_of_weekday(weekday_index: int) -> int:
     """The run that holds a weekday, counted from Monday 0 to Sunday 6."""
     if weekday_index not in range(7):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.functions.nulls import filled
+from cabcart.functions.numbers import nan_to_null
 from cabcart.functions.text import match_key
 from cabcart.operators.components import linked_groups
 from cabcart.operators.joins import lookup_join
@@ -50,6 +51,22 @@ def repeated_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def unbalanced_orders(orders: DataFrame, tolerance: float = 0.015) -> DataFrame:
+    """The orders whose total is not their subtotal plus tax less discount, beyond cent rounding.
+
+    A missing discount is none. An order that lacks another amount cannot be checked, and passes.
+    """
+    expected = F.col("subtotal") + F.col("tax") - F.coalesce("discount", F.lit(0.0))
+    checked = orders.select(
+        "id",
+        "created_at",
+        "total",
+        expected.alias("expected_total"),
+        nan_to_null(F.col("total") - expected).alias("difference"),
+    )
+    return checked.where(F.abs("difference") > tolerance)
+
+
 def titles_one_typo_apart(products: DataFrame) -> DataFrame:
     """The pairs of titles that differ in one character, with their numbers of products."""
     titles = (
@@ -130,6 +147,11 @@ def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_orders(read_table(spark, data_dir, "shop_orders"))
 
 
+def unbalanced_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose amounts do not add up, and so distort the sales reports."""
+    return unbalanced_orders(read_table(spark, data_dir, "shop_orders"))
+
+
 def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product titles that are probably the same but for a typo."""
     return titles_one_typo_apart(read_table(spark, data_dir, "products"))

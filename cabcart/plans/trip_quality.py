@@ -7,7 +7,7 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import nan_to_null
 from cabcart.functions.text import file_month, quote_name
-from cabcart.operators.cleaning import dated_trips
+from cabcart.operators.cleaning import dated_trips, trip_identity
 from cabcart.sources.tables import read_table
 
 
@@ -65,6 +65,24 @@ def _cell(column_no: int, field: StructField) -> tuple[Column, Column, Column]:
     return F.lit(column_no), whole.cast("bigint"), fraction.cast("double")
 
 
+def file_overlaps(trips: DataFrame) -> DataFrame:
+    """The number and share of a file's distinct trips that each earlier-named file has too.
+
+    A trip is credited only to its ``first_url``, so files are never paired with one another. Its
+    window holds one row per file that has it.
+    """
+    identity = trip_identity(trips)
+    first_url = F.min("source_url").over(Window.partitionBy(*identity))
+    origins = (
+        trips.distinct()
+        .withColumn("first_url", first_url)
+        .groupBy("source_url", "first_url")
+        .agg(F.count("*").alias("trip_count"))
+    )
+    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("source_url"))
+    return origins.withColumn("share", share).where(F.col("source_url") != F.col("first_url"))
+
+
 def refund_matches(trips: DataFrame) -> DataFrame:
     """Per vendor, its refunds and how many of them cancel a recorded charge.
 
@@ -108,6 +126,11 @@ def trip_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric_profile(read_table(spark, data_dir, "yellow_trips"))
 
 
+def resent_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that send other files' trips again, which a load would then count twice."""
+    return file_overlaps(read_table(spark, data_dir, "yellow_trips"))
+
+
 def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's refunds, set against the charges that they cancel."""
     return refund_matches(read_table(spark, data_dir, "yellow_trips"))

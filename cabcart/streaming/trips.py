@@ -10,8 +10,8 @@ from cabcart.families import Family
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import non_negative, sum_or_zero
 from cabcart.functions.text import quote_name
-from cabcart.jobs.trip_screening import trip_identity, unusable_pickups
-from cabcart.operators.cleaning import Clock, clean_trips, dated_trips
+from cabcart.jobs.trip_screening import unusable_pickups
+from cabcart.operators.cleaning import Clock, clean_trips, dated_trips, trip_identity
 from cabcart.operators.joins import keep_keys
 from cabcart.plans.trip_marts import leading_payment_types, payment_type_counts, tip_stats
 from cabcart.sinks.trip_table import TripTable
@@ -82,7 +82,7 @@ def deduplicate(raw: DataFrame, target: str, schedule: Schedule) -> StreamingQue
     The stored trips are the memory. Their ``fingerprint`` finds the few that a batch may repeat,
     and only those are read in full and compared with it, column by column.
     """
-    identity = [quote_name(name) for name in trip_identity(raw)]
+    identity = trip_identity(raw)
     trips = dated_trips(raw).select(
         *identity,
         F.xxhash64(*identity).alias("fingerprint"),
