@@ -23,12 +23,14 @@ def running_totals(
     sums: Mapping[str, Column],
     maxima: Mapping[str, Column] | None = None,
     group_sums: Mapping[str, Column] | None = None,
+    having: Column | None = None,
 ) -> DataFrame:
     """Add columns that accumulate over each group, sorted by ``block`` and then by ``order``.
 
     ``sums`` and ``maxima`` run up to and including the row; ``group_sums`` cover the whole group.
     Summed values must not be null. Null keys form groups. ``block`` should take a bounded number
-    of values, such as the hours of a time that ``order`` sorts by.
+    of values, such as the hours of a time that ``order`` sorts by. ``having``, a condition on the
+    ``group_sums``, drops whole groups before their rows are scanned.
     """
     maxima, group_sums = maxima or {}, group_sums or {}
     # One struct is the key of both the join and the window, so that they share a shuffle.
@@ -46,6 +48,8 @@ def running_totals(
         *[F.max(name).over(earlier).alias(name) for name in maxima],
         *[F.sum(name).over(group).alias(name) for name in group_sums],
     )
+    if having is not None:
+        carried = carried.where(having)
 
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return blocked.join(carried, "_block").select(
@@ -56,8 +60,11 @@ def running_totals(
     )
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], unique: str) -> DataFrame:
-    """Add ``row_num`` from 1 and ``group_size`` per group, in an order fixed by a unique column."""
+def number_rows(frame: DataFrame, keys: Sequence[str], unique: str, min_size: int = 1) -> DataFrame:
+    """The groups of ``min_size`` rows or more, with their ``group_size`` and a ``row_num`` from 1.
+
+    The order of the numbers is arbitrary, but fixed by the values of the ``unique`` column.
+    """
     return running_totals(
         frame,
         keys,
@@ -65,4 +72,5 @@ def number_rows(frame: DataFrame, keys: Sequence[str], unique: str) -> DataFrame
         order=[unique],
         sums={"row_num": F.lit(1)},
         group_sums={"group_size": F.lit(1)},
+        having=F.col("group_size") >= min_size,
     )

@@ -164,8 +164,7 @@ def with_repeated_title(products: DataFrame) -> DataFrame:
     """Every product that shares its title, numbered within the title. Null is a title too."""
     listed = products.select("id", "created_at", "title", "category", "vendor")
     return (
-        number_rows(listed, ["title"], unique="id")
-        .where(F.col("group_size") > 1)
+        number_rows(listed, ["title"], unique="id", min_size=2)
         .withColumn("row_num", F.col("row_num").cast("int"))
         .withColumnRenamed("group_size", "title_count")
     )
