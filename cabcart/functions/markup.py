@@ -36,6 +36,20 @@ def anchor_hrefs(html: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 2), "")
 
 
+def start_tags(html: Column | str, *names: str) -> Column:
+    """A page's start tags with one of these names, in order, without their angle brackets."""
+    wanted = rf"((?:{'|'.join(names)}){_NAME_END}{_ATTRIBUTES})>"
+    markup = f"(?is)<(?:{_COMMENT}|{_RAW_TEXT}|{wanted}|{_OTHER_TAG})"
+    return F.array_remove(F.regexp_extract_all(html, F.lit(markup), 2), "")
+
+
+def raw_attribute(tag: Column | str, name: str) -> Column:
+    """An attribute's value in one of the ``start_tags``, quotes still on; empty if it has none."""
+    named = rf"{name}(?=[\s/>=])"
+    pattern = rf"(?is)\A[^\s/]++(?:[\s/]++|(?!{named}){_ATTRIBUTE})*+{named}\s*+=\s*+({_VALUE})"
+    return F.regexp_extract(tag, pattern, 1)
+
+
 def attribute_text(raw: Column) -> Column:
     """An attribute's value without its quotes and with its character entities decoded."""
     quoted = raw.startswith('"') | raw.startswith("'")

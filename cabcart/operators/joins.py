@@ -11,7 +11,8 @@ from cabcart.functions.text import quote_name
 from cabcart.operators.sizing import fits_broadcast
 from cabcart.session import shuffle_partitions
 
-_HOT_SHARE = 0.002
+_MAX_HOT_KEYS = 500
+_TRACKED_KEYS = 3000
 _MAX_KEYS_IN_FILTER = 1000
 
 
@@ -24,25 +25,44 @@ def null_safe_join(
     return left.withColumn("_key", key).join(keyed, "_key", how).drop("_key")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """Join many facts to the few lookup rows of their key, however the facts pile up on keys.
 
     A lookup of checked size is broadcast. Otherwise one scan of the key column, in bounded memory,
-    finds the at most 500 keys that may hold 0.2% of the facts. Their facts are salted over all
-    tasks, and only their lookup rows are copied to each. ``how`` is inner, left, semi or anti.
-    The facts' columns come first, in their own order.
+    finds the hot keys. Their facts are salted over all tasks, and only their lookup rows are copied
+    to each. If the facts are costly to compute, give that scan a cheap frame whose ``key`` is
+    ``skewed_like`` theirs. ``how`` is inner, left, semi or anti. The facts' columns come first, in
+    their own order.
     """
     if fits_broadcast(lookup):
         joined = facts.join(F.broadcast(lookup), key, how)
+    elif hot := _hot_hashes(facts if skewed_like is None else skewed_like, key):
+        joined = _salted_join(facts, lookup, key, how, F.xxhash64(key).isin(hot))
     else:
-        joined = _salted_join(facts, lookup, key, how)
+        joined = facts.join(lookup, key, how)
     added = [name for name in joined.columns if name not in facts.columns]
     return joined.select(*map(quote_name, [*facts.columns, *added]))
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
-    hashes = facts.select(F.xxhash64(key).alias("hash"))
-    is_hot = F.xxhash64(key).isin(hashes.freqItems(["hash"], _HOT_SHARE).first()[0])
+def _hot_hashes(frame: DataFrame, key: str) -> list[int]:
+    """The hashes of the keys that would fill half a task, and have a row for every task."""
+    tasks = shuffle_partitions(frame.sparkSession)
+    sketch = F.call_function(
+        "approx_top_k", F.xxhash64(key), F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
+    )
+    commonest, rows = frame.agg(sketch, F.count("*")).first()
+    return [hashed for hashed, count in commonest if count >= max(rows / tasks / 2, tasks)]
+
+
+def _salted_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str, is_hot: Column
+) -> DataFrame:
     salts = shuffle_partitions(facts.sparkSession)
     # One other column usually varies; the input partition splits even rows that are all alike.
     varying = [quote_name(name) for name in facts.columns if name != key][:1]
