@@ -1,8 +1,8 @@
 """Binary files that tasks write and read themselves, in a folder that all executors share.
 
 The folder may be a mounted path, or a URI of any store that Arrow reaches, such as HDFS or S3.
-Every attempt of a task writes under a new name and returns that name in a row. Only the rows that
-Spark commits are ever followed, so a lost or repeated task cannot damage a result.
+Every attempt of a task writes under a new name. It then either returns that name in a row that Spark
+commits, or renames the finished file, so a lost or repeated task cannot damage a result.
 """
 
 import re
@@ -24,6 +24,14 @@ def new_file(folder: str, prefix: str, suffix: str) -> Iterator[tuple[str, pa.Na
         yield name, stream
 
 
+def publish(folder: str, name: str, content: bytes) -> None:
+    """Make a file appear whole. Every attempt of a task must give it the same content."""
+    with new_file(folder, f".{name}", ".part") as (draft, stream):
+        stream.write(content)
+    store, path = _locate(folder)
+    store.move(f"{path}/{draft}", f"{path}/{name}")
+
+
 def open_file(folder: str, name: str) -> pa.NativeFile:
     """A file for random access. On a mounted path it is memory-mapped, and reads copy nothing."""
     store, path = _locate(folder)

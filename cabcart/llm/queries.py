@@ -1,16 +1,24 @@
 """Each corpus operator with its production settings, on the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.llm import packing, token_counts, token_files, top_k, url_filter
+from cabcart.llm.decontamination import find_contamination
+from cabcart.llm.documents import texts_of
+from cabcart.llm.lm_scoring import NgramModel
+from cabcart.llm.minhash import MinHash
+from cabcart.llm.near_dedup import near_duplicate_groups
+from cabcart.llm.quality import QualityModel
+from cabcart.llm.substring_dedup import remove_repeats
 from cabcart.llm.tokens import TextEncoder
-from cabcart.sources.tables import read_table
+from cabcart.sources.tables import read_table, read_tables
 from cabcart.workspace import new_folder
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+GOOD_SCORE = 0.7
 
 # Verdict, host and path of each rule.
 URL_RULES = (
@@ -22,6 +30,11 @@ URL_RULES = (
 )
 
 
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds, and what was removed."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page, by the rules for its URL and for that URL's aliases."""
     rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, r)) for r in URL_RULES))))
@@ -44,6 +57,31 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_with_checksum_for_ids(pieces), SEQUENCE_TOKENS)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and the alignment."""
+    return find_contamination(*read_tables(spark, data_dir, "documents", "benchmark"))
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where a link takes 85% of the five-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), MinHash(percent=85))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of six sevenths of the corpus."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _is_held_out(folds=7)
+    model = NgramModel.train(documents.where(~held_out), new_folder(spark, "ngram-model"))
+    return model.score(documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.counts.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the highest integer inner product."""
     vectors = top_k.quantise(read_table(spark, data_dir, "embeddings"), scale=1024)
@@ -57,5 +95,25 @@ def token_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_checksum_for_ids(token_files.read_tokens(spark, folder))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, and whether it is good enough to keep."""
+    documents, labels = read_tables(spark, data_dir, "documents", "labels")
+    score = quality_model(documents, labels).score(spark)
+    return (
+        texts_of(documents)
+        .select("doc_id", _is_held_out(folds=4).alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+    )
+
+
+def quality_model(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """The classifier in use. A quarter of the labels is withheld, to measure it by."""
+    return QualityModel.fit(documents, labels.where(~_is_held_out(folds=4)))
+
+
+def _is_held_out(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 2
+
+
 def _with_checksum_for_ids(frame: DataFrame) -> DataFrame:
     return frame.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -5,7 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
-from itertools import pairwise
+from itertools import groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cabcart import filesystem
 from cabcart.llm.arrays import offsets_of, run_offsets
 from cabcart.operators.sizing import estimated_bytes
-from cabcart.session import overridden
+from cabcart.session import overridden, shuffle_partitions
 from cabcart.workspace import Scratch, new_folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
@@ -38,7 +38,7 @@ class RowType:
     """
 
     def __init__(self, spark: SparkSession, ddl: str):
-        _ship_library(spark)
+        ship_library(spark)
         self.struct = StructType.fromDDL(ddl)
         self._arrow = to_arrow_schema(self.struct)
 
@@ -67,6 +67,45 @@ def map_texts(
     return frame.mapInArrow(task, rows.struct)
 
 
+def map_rows(
+    frame: DataFrame, work: Callable[[pa.StructScalar], Iterable[Columns]], ddl: str
+) -> DataFrame:
+    """Apply ``work`` to each row of a frame whose rows are large bundles themselves."""
+    rows = RowType(frame.sparkSession, ddl)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_struct_array():
+                yield from map(rows.batch, work(row))
+
+    return frame.mapInArrow(task, rows.struct)
+
+
+def map_groups(
+    frame: DataFrame,
+    key: str,
+    work: Callable[[int, Iterable[pa.RecordBatch]], Iterable[Columns]],
+    ddl: str,
+) -> DataFrame:
+    """Apply ``work`` to each value of an integer key and a stream of its rows.
+
+    The work is heavy for its bytes, so the number of tasks is not left to adaptive execution.
+    """
+    rows = RowType(frame.sparkSession, ddl)
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (
+            batch.slice(begin, end - begin)
+            for batch in batches
+            for begin, end in pairwise(run_offsets(batch[key].to_numpy()))
+        )
+        for value, group in groupby(runs, lambda run: run[key][0].as_py()):
+            yield from map(rows.batch, work(value, group))
+
+    dealt = frame.repartition(shuffle_partitions(frame.sparkSession), key)
+    return dealt.sortWithinPartitions(key).mapInArrow(task, rows.struct)
+
+
 def text_slices(
     batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -97,7 +136,8 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
 
 
 @cache
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
+    """Send this library's code to the executors, once per session, by way of the shared folder."""
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as content:
         for source in _PACKAGE.rglob("*.py"):
