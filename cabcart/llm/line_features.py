@@ -19,6 +19,9 @@ _MEMBERS = {
 _KIND_OF = {ord(member): kind for kind, members in _MEMBERS.items() for member in members}
 _KINDS = bytes(_KIND_OF.get(byte, _OTHER) for byte in range(256))
 
+# Smaller features need larger weights, which are penalised, so a line is judged mainly by its own.
+_NEIGHBOUR_SCALE = 0.25
+
 
 class Lines(NamedTuple):
     """The lines that hold a word. ``linked`` flags all but the first of each text."""
@@ -46,8 +49,8 @@ def describe_lines(column: pa.Array) -> Lines:
 
 def with_neighbours(features: np.ndarray, linked: np.ndarray) -> np.ndarray:
     """Each line's features, then those of the lines before and after it, or zeros for none."""
-    before = np.roll(features, 1, axis=0) * linked[:, None]
-    after = np.roll(features * linked[:, None], -1, axis=0)
+    reach = _NEIGHBOUR_SCALE * linked[:, None]
+    before, after = np.roll(features, 1, axis=0) * reach, np.roll(features * reach, -1, axis=0)
     return np.hstack([features, before, after])
 
 
