@@ -1,8 +1,8 @@
-"""Removing passages that a corpus holds more than once, wherever they stand in their documents.
+"""Removing passages that several documents share, wherever they stand in those documents.
 
-Texts are cut into content-defined chunks, and only 128-bit digests and positions are shuffled. The
-first occurrence of a digest, by ``doc_id`` and then by position, stays; all later ones go. A few
-words at either end of a repeated passage belong to chunks that reach beyond it, and stay as well.
+Texts are cut into content-defined chunks, and only 128-bit digests and positions are shuffled. A
+chunk stays in the lowest ``doc_id`` that has its digest, and goes from all others. A few words at
+either end of a shared passage belong to chunks that reach beyond it, and stay as well.
 """
 
 import numpy as np
@@ -24,11 +24,11 @@ _SETTLED_BYTES = 1 << 24
 
 
 def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every document with all its columns, its ``text`` rid of repeats from any document.
+    """Every document with all its columns, its ``text`` rid of what an earlier document holds.
 
     Adds, or replaces, ``removed_spans`` (``begin`` and ``end`` in the UTF-8 bytes of the original
-    text) and ``removed_bytes``. Null, empty and short texts stay as they are. Ids are made unique
-    as in ``one_row_per_id``.
+    text) and ``removed_bytes``. Null, empty and short texts stay as they are, and so does one that
+    repeats only itself. Ids are made unique as in ``one_row_per_id``.
     """
     documents = one_row_per_id(documents.drop("removed_spans", "removed_bytes"))
     with working_tables(documents.sparkSession, "chunks"):
@@ -51,8 +51,8 @@ def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFr
 def _repeated_spans(texts: DataFrame, chunker: Chunker) -> DataFrame:
     """``doc_id`` and its sorted, disjoint ``spans``, for the documents that have any."""
     stretches = map_texts(texts, lambda batch: _settle(batch, chunker), _STRETCHES, _SETTLED_BYTES)
-    occurrence = F.row_number().over(Window.partitionBy("high", "low").orderBy("doc_id", "begin"))
-    repeats = stretches.withColumn("is_repeat", F.col("is_repeat") | (occurrence > 1))
+    holder = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id"))
+    repeats = stretches.withColumn("is_repeat", F.col("is_repeat") | (holder > 1))
 
     along = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -68,28 +68,36 @@ def _repeated_spans(texts: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _settle(batch: pa.RecordBatch, chunker: Chunker) -> Columns:
-    """A batch's stretches, with those that repeat within the batch already marked.
+    """A batch's stretches, with those marked that an earlier document of the batch holds.
 
-    A marked one trades its digest for a scattered one. However common a passage is, its digest
-    therefore reaches the shuffle once per batch.
+    A marked one trades its digest for a scattered one, and equal ones that overlap become one row.
+    However common a passage is, its digest thus reaches the shuffle from one document per batch.
     """
     parts = [_digests(part, chunker) for part in text_slices([batch.sort_by("doc_id")])]
-    high, low, doc_id, begin, end = map(np.concatenate, zip(*parts))
-    order = np.argsort(high, kind="stable")
-    is_repeat = np.empty(len(order), bool)
-    is_repeat[order] = ~(changes(high[order]) | changes(low[order]))
+    stretches = np.hstack(parts)
+    high, low, doc_id, begin, end = stretches[:, np.argsort(stretches[0], kind="stable")]
+    opens_digest = changes(high) | changes(low)
+    is_repeat = doc_id != doc_id[opens_digest][np.cumsum(opens_digest) - 1]
+    rows = np.flatnonzero(opens_digest | changes(doc_id) | (begin > np.roll(end, 1)))
     high ^= is_repeat * mix(mix(doc_id).view(np.int64) + end).view(np.int64)
-    return dict(high=high, low=low, doc_id=doc_id, begin=begin, end=end, is_repeat=is_repeat)
+    return {
+        "high": high[rows],
+        "low": low[rows],
+        "doc_id": doc_id[rows],
+        "begin": begin[rows],
+        "end": np.maximum.reduceat(end, rows),
+        "is_repeat": is_repeat[rows],
+    }
 
 
-def _digests(batch: pa.RecordBatch, chunker: Chunker) -> tuple[np.ndarray, ...]:
+def _digests(batch: pa.RecordBatch, chunker: Chunker) -> np.ndarray:
     texts = Texts(batch["text"])
     begins, ends, offsets = chunker.stretches(texts)
     content, text = texts.data.tobytes(), owners(offsets)
     pieces = map(content.__getitem__, map(slice, begins.tolist(), ends.tolist()))
     high, low = np.frombuffer(b"".join(map(xxh3_128_digest, pieces)), "<i8").reshape(-1, 2).T
     start = texts.offsets[text]
-    return high, low, batch["doc_id"].to_numpy()[text], begins - start, ends - start
+    return np.array([high, low, batch["doc_id"].to_numpy()[text], begins - start, ends - start])
 
 
 def _cut_out(text: Column, spans: Column) -> Column:

@@ -75,14 +75,11 @@ def test_only_later_occurrences_of_long_passages_go(corpus, no_broadcast):
 
 def test_odd_rows_copies_and_repeats_within_a_text(corpus):
     refrain = prose(100, seed=77)
-    more = {20: ODD_TEXTS[5], 21: f"{refrain}\n{refrain}", 22: "spam " * 3000}
-    result = remove_repeats(corpus([*ODD_ROWS, *more.items()]))
+    first = {21: f"{refrain}\n{refrain}", 22: "spam " * 3000}
+    later = {30: ODD_TEXTS[5], 31: first[21], 32: "spam " * 500}
+    result = remove_repeats(corpus([*ODD_ROWS, *first.items(), *later.items()]))
     cleaned = dict(result.select("doc_id", "text").collect())
-    first_chunk = next(filter(None, chunks(more[22])))
-    assert cleaned.pop(20) == "" and tuple(cleaned.pop(22).split()) == first_chunk
-    halved = cleaned.pop(21)
-    assert halved.startswith(refrain) and len(halved) < 1.2 * len(refrain)
-    assert cleaned == ODD_TEXTS
+    assert cleaned == ODD_TEXTS | first | {30: "", 31: "", 32: " "}
 
 
 def test_a_corpus_without_words(corpus):
