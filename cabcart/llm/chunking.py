@@ -40,7 +40,8 @@ class Chunker:
         lowest = ranked.copy()
         for shift in range(1, self.window):
             np.minimum(lowest[:-shift], ranked[shift:], out=lowest[:-shift])
-        windows = ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - self.window + 1, 0))
+        per_text = np.maximum(np.diff(words.offsets) - self.window + 1, 0)
+        windows = ranges(words.offsets[:-1], per_text)
         is_cut = np.zeros(len(ranked) + 1, bool)
         is_cut[(lowest[windows] & 0xFFFFFFFF) + 1] = is_cut[words.offsets] = True
         return np.flatnonzero(is_cut)

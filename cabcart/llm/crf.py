@@ -59,7 +59,7 @@ class ChainCrf(NamedTuple):
 
 
 class _Beliefs:
-    """The forward and the backward pass, as log-odds that both include a position's own evidence."""
+    """The forward and the backward pass, as log-odds. Both include a position's evidence."""
 
     def __init__(self, model: ChainCrf, features: np.ndarray, linked: np.ndarray):
         self.evidence, self._linked = model.evidence(features), linked

@@ -53,6 +53,11 @@ class Matching:
     enough_words: int = 13
     least_words: int = 6
 
+    def is_copy(self, score: int, item_words: int) -> bool:
+        """Whether an alignment with an item of that many words scores high enough."""
+        needed = max(min(self.share * item_words, self.enough_words), self.least_words)
+        return score >= MATCH * needed
+
 
 class _Candidate(NamedTuple):
     doc_id: int
@@ -80,7 +85,8 @@ def find_contamination(
         hits = scratch.save(_ngrams(texts, "doc_id", matching.seed_words, _bloom_filter(grams)))
         seeds = scratch.save(_rare(grams, hits, matching, texts.count()))
 
-        aligned = scratch.save(_alignments(texts.join(_leads(hits, seeds, items), "doc_id"), matching))
+        suspects = texts.join(_leads(hits, seeds, items), "doc_id")
+        aligned = scratch.save(_alignments(suspects, matching))
         named = lookup_join(aligned, items.select("item", "item_id"), "item")
         columns = "doc_id", "item_id", "score", "similarity", "first_word", "end_word"
         return materialize(named.select(*columns), "contamination")
@@ -172,8 +178,7 @@ def _alignments(suspects: DataFrame, matching: Matching) -> DataFrame:
             found = align([pair.item_words for pair in some], [pair.passage for pair in some])
             for pair, score, begin, end in zip(some, *found):
                 size, key, start = len(pair.item_words), pair[:2], pair.passage_start
-                needed = max(min(matching.share * size, matching.enough_words), matching.least_words)
-                if score >= MATCH * needed and (key not in best or score > best[key][2]):
+                if matching.is_copy(score, size) and (key not in best or score > best[key][2]):
                     best[key] = *key, score, score / (MATCH * size), start + begin, start + end
         return {name: [row[index] for row in best.values()] for index, name in enumerate(names)}
 

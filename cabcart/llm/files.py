@@ -1,8 +1,8 @@
 """Binary files that tasks write and read themselves, in a folder that all executors share.
 
 The folder may be a mounted path, or a URI of any store that Arrow reaches, such as HDFS or S3.
-Every attempt of a task writes under a new name. It then either returns that name in a row that Spark
-commits, or renames the finished file, so a lost or repeated task cannot damage a result.
+Every attempt of a task writes under a new name. It then either returns that name in a row that
+Spark commits, or renames the finished file, so a lost or repeated task cannot damage a result.
 """
 
 import re

@@ -57,7 +57,8 @@ def with_neighbours(features: np.ndarray, linked: np.ndarray) -> np.ndarray:
 def _measure(texts: Texts, words: Spans, word_offsets: np.ndarray) -> np.ndarray:
     kinds = np.frombuffer(texts.data.tobytes().translate(_KINDS), np.uint8)
     byte_offsets = np.append(words.begins[word_offsets[:-1]], len(kinds))
-    lengths, opening, closing = words.ends - words.begins, kinds[words.begins], kinds[words.ends - 1]
+    lengths = words.ends - words.begins
+    opening, closing = kinds[words.begins], kinds[words.ends - 1]
     n_words, n_bytes = np.diff(word_offsets), segment_sums(lengths, word_offsets)
     word_flags = [
         *_repetitions(texts, words),

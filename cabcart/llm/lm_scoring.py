@@ -1,9 +1,9 @@
 """An n-gram language model that is trained on a whole corpus and scores every document.
 
 No word or n-gram is pruned, so the model grows with the corpus and no task ever sees all of it. It
-is cut into shards by the last word of the context. A shard holds all orders for its contexts, and is
-one memory-mapped trie file. To score, each token travels to the shard of its context, and only sums
-per document come back.
+is cut into shards by the last word of the context. A shard holds all orders for its contexts, and
+is one memory-mapped trie file. To score, each token travels to the shard of its context, and only
+sums per document come back.
 
 A word too frequent for one shard is spread over several by the word before it. Its longer contexts
 each stay whole, and its bigrams are estimated within each of those shards.
@@ -33,7 +33,7 @@ _UNIT = 2.0**-24
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``folder``: the table ``vocabulary``, the files in ``tries``, and ``model.json``."""
+    """A model in ``folder``: the table ``vocabulary``, the folder ``tries`` and ``model.json``."""
 
     folder: str
     order: int

@@ -81,9 +81,9 @@ class MinHash:
         """Each batch of hashes, and how many of all hashes so far must match after it.
 
         As in BayesLSH (Satuluri and Parthasarathy, 2012), the prior is uniform. After ``m`` matches
-        in ``n`` hashes the posterior is Beta(m + 1, n - m + 1), whose mass above the threshold ``t``
-        is P(Binomial(n + 1, t) <= m). A pair is pruned once that mass is below a bound, which is
-        chosen so that all looks together keep to the miss probability whatever the true prior.
+        in ``n`` hashes the posterior is Beta(m + 1, n - m + 1), whose mass above the threshold
+        ``t`` is P(Binomial(n + 1, t) <= m). A pair is pruned once that mass is below a bound, which
+        is chosen so that all looks together keep to the miss probability whatever the true prior.
         """
         threshold, total = self.percent / 100, self.bands * self.band_rows
         cuts = [*range(0, total, _BATCH_HASHES), total]

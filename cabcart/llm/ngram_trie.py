@@ -1,8 +1,8 @@
 """One shard of an n-gram model, as an Elias-Fano trie (Pibiri and Venturini, 2017).
 
 The trie branches on the last word of a context, then on the word before it, and so on. Each context
-holds a back-off weight, and branches into its successors, which hold smoothed probabilities. A level
-is three arrays: where each parent's children begin, the children's word ids, and one byte of
+holds a back-off weight, and branches into its successors, which hold smoothed probabilities. A
+level is three arrays: where each parent's children begin, the children's word ids, and one byte of
 quantised logarithm per child. Adding to each id the last number of the parent before makes a level
 ascend throughout, so a child is found by one successor search relative to that number.
 

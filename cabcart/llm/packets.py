@@ -26,7 +26,8 @@ def compress(columns: Sequence[np.ndarray]) -> bytes:
     parts = [np.array([len(columns), len(columns[0]), *lowest, *widths], "<i8")]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
     for column, low, width in zip(columns, lowest, widths):
-        for plane in (column - low).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T[:width]:
+        excess = (column - low).astype("<i8", copy=False)
+        for plane in excess.view(np.uint8).reshape(-1, 8).T[:width]:
             parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 

@@ -64,7 +64,7 @@ class QualityModel:
         return quality_score(text)
 
     def label_lines(self, documents: DataFrame) -> DataFrame:
-        """For each line with a word: ``doc_id``, its bytes ``begin`` and ``end``, and ``p_good``."""
+        """Per line with a word: ``doc_id``, its bytes ``begin`` and ``end``, and ``p_good``."""
 
         def label(batch: pa.RecordBatch) -> Columns:
             lines = describe_lines(batch["text"])
@@ -87,7 +87,9 @@ class QualityModel:
         return self.field.marginals(with_neighbours(lines.features, lines.linked), lines.linked)
 
 
-def _sample(documents: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> pa.Table:
+def _sample(
+    documents: DataFrame, labels: DataFrame, max_documents: int, max_lines: int
+) -> pa.Table:
     """Labelled documents in a fixed random order, with their number of lines and their features."""
 
     def describe(batch: pa.RecordBatch) -> Columns:

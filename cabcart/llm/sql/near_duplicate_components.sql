@@ -1,8 +1,9 @@
 -- Components of the documents that share 85% of their five-word shingles, by comparing all of them.
 WITH RECURSIVE shingles AS (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))])
-            AS shingle
+        unnest([
+            array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
+        ]) AS shingle
     FROM ({{document_words}})
     WHERE len(words) > 0
 ),

@@ -1,7 +1,7 @@
 -- The longest rule that fits each page's URL. It gives the verdict where pages name no aliases.
 WITH rules (verdict, host, path) AS (
-    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'), ('block', 'example.org', '/en/1'),
-        ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+        ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
 ),
 parts AS (
     SELECT page_id, url,

@@ -37,7 +37,8 @@ def quantise(vectors: DataFrame, scale: int = 1024, column: str = "embedding") -
     usable = vectors.select(F.col("vec_id").cast("bigint"), scaled.alias("weights")).where(
         F.forall("weights", lambda value: finite(value).isNotNull())
     )
-    floors = F.transform("weights", lambda value: F.rint(value) - (F.rint(value) > value).cast("int"))
+    # Unlike ``floor``, this does not pass through a 64-bit integer.
+    floors = F.transform("weights", lambda x: F.rint(x) - (F.rint(x) > x).cast("int"))
     return one_row_per_id(usable, "vec_id", "weights").withColumn("weights", floors)
 
 

@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept; the data
-folder ``sf_dir`` supplies the labels and the benchmark. All stages but the last return the columns
-of the documents, with one row per ``doc_id``, chosen as in ``one_row_per_id``. Null and blank texts
-are rejected by the first stage. An empty corpus passes through all stages and gives no sequence.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before has kept; the
+data folder ``sf_dir`` supplies the labels and the benchmark. All stages but the last return the
+columns of the documents, with one row per ``doc_id``, chosen as in ``one_row_per_id``. Null and
+blank texts are rejected by the first stage. An empty corpus passes through all stages and gives no
+sequence.
 """
 
 from pyspark.sql import DataFrame, SparkSession

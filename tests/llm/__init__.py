@@ -1 +1 @@
-"""Tests of the corpus operators. All texts, URLs and labels built here are made up for the tests."""
+"""Tests of the corpus operators. All texts, URLs and labels built here are made up for them."""

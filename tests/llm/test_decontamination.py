@@ -45,7 +45,7 @@ def test_edited_copies_are_found_and_clean_texts_are_not(corpus, benchmark, no_b
         6: " ".join(items[6][:7]),
         7: " ".join(reversed(items[7])),
     }
-    texts = {key: f"{prose(50, key)} {planted.get(key, '')} {prose(200, -key)}" for key in range(99)}
+    texts = {n: f"{prose(50, n)} {planted.get(n, '')} {prose(200, 500 + n)}" for n in range(99)}
     texts |= {key: f"{prose(key % 30, key)} {planted[2]}" for key in range(100, 200)}
     tests = benchmark((key, " ".join(item)) for key, item in items.items())
     found = find_contamination(corpus(texts.items()), tests).collect()
@@ -56,7 +56,8 @@ def test_edited_copies_are_found_and_clean_texts_are_not(corpus, benchmark, no_b
 
 def test_odd_rows(corpus, benchmark):
     ending = " ".join(ODD_TEXTS[5].split()[-20:])
-    items = [(1, None), (2, ""), (3, "the lowest id"), (4, ending), (4, ending), (None, ODD_TEXTS[8])]
+    items = [(1, None), (2, ""), (3, "the lowest id")]
+    items += [(4, ending), (4, ending), (None, ODD_TEXTS[8])]
     assert_same_rows(
         find_contamination(corpus(ODD_ROWS), benchmark(items)),
         [(5, 4, 40, 1.0, 59_980, 60_000), (8, None, 80, 1.0, 0, 40)],

@@ -1,5 +1,6 @@
 """The field's marginals are exact, and it tells prose from junk line by line."""
 
+import re
 from itertools import product
 
 import numpy as np
@@ -14,9 +15,9 @@ LABELS = "doc_id bigint, quality int"
 
 def junk(count, seed):
     """Prose that is spoilt on purpose, in one of three ways."""
-    spoil = [lambda word: f"{word.upper()}!!", lambda word: f"{word} |", lambda word: f"{word} " * 3]
-    lines = prose(count, seed).split("\n")
-    return "\n".join(" ".join(map(spoil[seed % 3], line.split())) for line in lines)
+    text = prose(count, seed)
+    source, spoilt = [(text.upper(), r"\1!!"), (text, r"\1 |"), (text, r"\1 \1 \1")][seed % 3]
+    return re.sub(r"(\S+)", spoilt, source)
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_fitting_recovers_the_chain_that_made_the_labels():
 
 def test_lines_are_labelled_and_weighted_by_length(spark, corpus, model):
     good, bad = prose(360, seed=901), junk(144, seed=902)
-    documents = corpus([(1, good), (2, bad), (3, f"{good}\n\n{bad}\n{good}")])
+    documents = corpus([(1, good), (2, bad), (3, f"{good}\n\n{bad}\n{prose(360, 903)}")])
     scores = dict(documents.select("doc_id", model.score(spark)).collect())
     assert scores[1] > 0.95 and scores[2] < 0.05
 

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cabcart.llm import queries
+from cabcart.llm.__main__ import QUERIES, main
 from cabcart.llm.tokens import TextEncoder
 from cabcart.sources.tables import read_table
+from tests.comparison import assert_same_rows
 from tests.llm.corpora import assert_matches_sql
+from tests.test_lost_work import lose_executor
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +78,8 @@ def test_contamination_covers_every_shared_run_of_thirteen_words(spark, data_dir
         def runs(text):
             return windows(re.findall(r"[^\W_]+", text.lower()), size)
 
-        items = {item: runs(text) for item, text in read_table(spark, data_dir, "benchmark").collect()}
+        benchmark = read_table(spark, data_dir, "benchmark").collect()
+        items = {item: runs(text) for item, text in benchmark}
         held = {doc_id: runs(text) for doc_id, text in texts.items()}
         return {(doc_id, item) for doc_id in held for item in items if items[item] & held[doc_id]}
 
@@ -104,3 +108,19 @@ def test_the_manifest_describes_the_encoded_corpus(spark, data_dir, texts):
         expected.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
     assert sorted(queries.token_file_manifest(spark, data_dir).collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "query", [queries.packed_pieces, queries.token_file_manifest, queries.deduplicated_passages]
+)
+def test_results_stay_the_same_after_an_executor_is_lost(spark, tiny_dir, no_broadcast, query):
+    result = query(spark, tiny_dir)
+    rows = result.collect()
+    assert rows and lose_executor(spark)
+    assert_same_rows(result.collect(), rows)
+
+
+def test_the_command_stores_a_result(spark, tiny_dir, tmp_path):
+    assert len(QUERIES) == 10
+    main(["nearest_vectors", "--data", tiny_dir, "--output", f"{tmp_path}/found"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/found"), tiny_dir, "nearest_vectors")

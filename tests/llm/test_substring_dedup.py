@@ -19,7 +19,8 @@ def chunks(text):
 def stretches(*batch):
     texts = Texts(pa.array(batch))
     begins, ends, offsets = Chunker().stretches(texts)
-    return {texts.data[begin:end].tobytes() for begin, end in list(zip(begins, ends))[offsets[-2] :]}
+    of_last_text = list(zip(begins, ends))[offsets[-2] :]
+    return {texts.data[begin:end].tobytes() for begin, end in of_last_text}
 
 
 @given(st.lists(st.text("ab é\n", max_size=40), max_size=4))

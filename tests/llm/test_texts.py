@@ -18,7 +18,8 @@ from cabcart.llm.texts import Texts
 from cabcart.llm.tokens import TextEncoder
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, folded_words, prose
 
-FRAGMENTS = [*"aB é\n\t\r.,!'s1<\x00\x1c\x85\xa0\u2003\u3000\u0301ΣİK日", "  ", "word" * 3, "<|endoftext|>"]
+CHARACTERS = "aB é\n\t\r.,!'s1<\x00\x1c\x85\xa0\u2003\u3000\u0301ΣİK日"
+FRAGMENTS = [*CHARACTERS, "  ", "word" * 3, "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=6)
 
 
