@@ -30,7 +30,8 @@ def order_facts(orders: DataFrame, products: DataFrame, users: DataFrame) -> Dat
         "total",
     )
     # The narrower user attributes are joined first, so that titles pass through one shuffle only.
-    wide = lookup_join(lookup_join(facts, user, "user_id", "left"), product, "product_id", "left")
+    with_user = lookup_join(facts, user, "user_id", "left")
+    wide = lookup_join(with_user, product, "product_id", "left", skewed_like=facts)
     known = ["product_known", "user_known"]
     attributes = ["title", "category", "vendor", "state", "source"]
     return wide.select(*facts.columns, *attributes, *known).fillna(False, known)

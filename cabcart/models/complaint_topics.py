@@ -1,38 +1,42 @@
 """The recurring subjects of low reviews, found by latent Dirichlet allocation.
 
-No stop word list is assumed, since reviews come in any language. Instead, a word found in more than
-a tenth of the reviews is taken for filler or plain displeasure, and not for a subject.
+Every word of every low review takes part. No stop word list is assumed, since reviews come in any
+language. Instead words are weighted, so that neither filler nor one-off words shape a subject, and
+a subject is named by the words that set its reviews apart from the other low ones.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cabcart.functions.text import words
 from cabcart.operators.sizing import spread
 from cabcart.plans.sales import LOW_RATING
-from cabcart.sources.tables import empty_frame, read_tables
-from cabcart.workspace import materialize
-
-_RESULT = "category string, topic int, top_words string, review_count bigint, weight double"
+from cabcart.sources.tables import read_tables
+from cabcart.workspace import Scratch, materialize
 
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """How many subjects to look for, among which words, and for how long."""
+    """How many subjects to look for at most, and how.
+
+    Words are hashed into ``word_slots`` features. One that ``recurrence`` reviews use has half its
+    full weight. Topics whose words have a cosine of ``same_subject`` or more are one subject. A
+    label leaves out words with less than ``label_share`` of its first word's distinctiveness.
+    """
 
     topics: int = 12
     words_shown: int = 8
-    vocabulary_size: int = 20_000
-    min_reviews: int = 2
-    max_share: float = 0.1
+    word_slots: int = 1 << 15
+    recurrence: float = 2.0
+    same_subject: float = 0.6
+    label_share: float = 0.1
     iterations: int = 20
-    batch_reviews: int = 5_000
     seed: int = 0
 
 
@@ -41,71 +45,105 @@ def complaint_topics(
 ) -> DataFrame:
     """Each subject of the low reviews, named by its ``top_words``, within each product category.
 
-    ``weight`` is its mean share in the category's reviews and adds up to 1 per category;
-    ``review_count`` counts those that are mainly about it. Reviews of unknown products fall under
-    the null category, and reviews without a word of the vocabulary have no subject.
+    Every low review counts once, in the ``review_count`` of its main subject, or of the null topic
+    if it has no word. ``weight`` is that count's share of the category. Reviews of unknown products
+    fall under the null category.
     """
-    spark = reviews.sparkSession
     low = reviews.where(F.col("rating") <= LOW_RATING).select("id", "product_id", "body")
     low = spread(low, "id").withColumn("words", F.array_distinct(words("body"))).drop("body")
-    low = materialize(low, "review-words")
-    review_count = low.count()
-    vocabulary = _vocabulary(low, review_count, settings)
-    if not vocabulary:
-        return empty_frame(spark, StructType.fromDDL(_RESULT))
-
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
+    with Scratch(reviews.sparkSession, "complaints") as scratch:
+        sorted_out = scratch.save(_with_main_topic(scratch.save(low), settings))
+        uses = sorted_out.select("topic", F.explode("words").alias("word"))
+        uses = scratch.save(uses.groupBy("topic", "word").agg(F.count("*").alias("uses")))
+        sizes = dict(sorted_out.dropna(subset="topic").groupBy("topic").count().collect())
+        subjects = _subjects(uses, sum(sizes.values()), settings)
+
+        subject = F.get(F.lit(subjects), "topic").alias("topic")
+        counts = (
+            sorted_out.groupBy(F.col("product_id").alias("id"), subject)
+            .count()
+            .join(products.select("id", "category"), "id", "left")
+            .groupBy("category", "topic")
+            .agg(F.sum("count").alias("review_count"))
+        )
+        weight = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("category"))
+        named = counts.join(_labels(uses, sizes, subjects, settings), "topic", "left").select(
+            "category", "topic", "top_words", "review_count", weight.alias("weight")
+        )
+        return materialize(named, "complaint-topics")
+
+
+def _with_main_topic(low: DataFrame, settings: TopicSettings) -> DataFrame:
+    worded = low.where(F.size("words") > 0)
+    wordless = low.where(F.size("words") == 0).withColumn("topic", F.lit(None).cast("int"))
+    if worded.isEmpty():
+        return wordless
+
+    hashing = HashingTF(numFeatures=settings.word_slots, inputCol="words", outputCol="present")
     # Learning draws random numbers row by row, so a fixed order makes it repeatable.
-    vectors = vectorizer.transform(spread(low, "id").sortWithinPartitions("id"))
-    model = _fit(vectors, review_count, settings)
-
-    described = sorted(model.describeTopics(settings.words_shown).collect())
-    labels = F.lit([" ".join(vocabulary[index] for index in row.termIndices) for row in described])
-    return _category_weights(model.transform(vectors), products).select(
-        "category", "topic", F.get(labels, "topic").alias("top_words"), "review_count", "weight"
-    )
-
-
-def _vocabulary(low: DataFrame, review_count: int, settings: TopicSettings) -> list[str]:
-    most = max(settings.min_reviews, settings.max_share * review_count)
-    usable = (
-        low.select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(settings.min_reviews, most))
-    )
-    commonest = usable.orderBy(F.desc("count"), "word").take(settings.vocabulary_size)
-    return [row.word for row in commonest]
-
-
-def _fit(vectors: DataFrame, review_count: int, settings: TopicSettings) -> LDAModel:
-    """Online learning, with mini-batches that add up to at least the whole collection."""
-    batch_share = min(1.0, max(1 / settings.iterations, settings.batch_reviews / review_count))
-    return LDA(
+    hashed = hashing.transform(spread(worded, "id").sortWithinPartitions("id"))
+    usage = IDF(inputCol="present").fit(hashed)
+    users = (usage.numDocs + 1) / np.exp(usage.idf.toArray()) - 1
+    rarity = np.log((usage.numDocs + 1) / np.maximum(users, 1))
+    weights = rarity * users / (users + settings.recurrence)
+    weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+    vectors = weighting.transform(hashed)
+    model = LDA(
         k=settings.topics,
         maxIter=settings.iterations,
-        subsamplingRate=batch_share,
+        subsamplingRate=1.0,
         learningOffset=1.0,
         optimizeDocConcentration=False,
-        topicDistributionCol="mixture",
         seed=settings.seed,
     ).fit(vectors)
+    mixed = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
+    main = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
+    return wordless.union(mixed.select(*low.columns, main))
+
 
+def _users() -> Column:
+    return F.sum("uses").over(Window.partitionBy("word"))
 
-def _category_weights(mixtures: DataFrame, products: DataFrame) -> DataFrame:
-    is_main = F.col("topic") == F.array_position("shares", F.array_max("shares")) - 1
-    per_product = (
-        mixtures.select("product_id", vector_to_array("mixture").alias("shares"))
-        .select("*", F.posexplode_outer("shares").alias("topic", "share"))
-        .where(F.col("share") > 0)
-        .groupBy(F.col("product_id").alias("id"), "topic")
-        .agg(F.sum("share").alias("share"), F.count_if(is_main).alias("review_count"))
+
+def _subjects(uses: DataFrame, reviews: int, settings: TopicSettings) -> list[int]:
+    """For each topic, the lowest one of its subject: too many topics would split a subject up."""
+    weighted = uses.select("word", "topic", F.col("uses") * F.log((reviews + 1) / _users()))
+    products = (
+        weighted.toDF("word", "one", "x")
+        .join(weighted.toDF("word", "other", "y"), "word")
+        .groupBy("one", "other")
+        .agg(F.sum(F.col("x") * F.col("y")))
     )
+    inner = {(one, other): value for one, other, value in products.collect()}
+    subjects = list(range(settings.topics))
+    for (one, other), value in sorted(inner.items()):
+        is_open = one < other and subjects[one] == one and subjects[other] == other
+        if is_open and value**2 >= settings.same_subject**2 * inner[one, one] * inner[other, other]:
+            subjects[other] = one
+    return subjects
+
+
+def _labels(
+    uses: DataFrame, sizes: dict[int, int], subjects: list[int], settings: TopicSettings
+) -> DataFrame:
+    """A word is distinctive by how often a subject uses it, and by how much more than expected."""
+    shares = [0.0] * settings.topics
+    for topic, size in sizes.items():
+        shares[subjects[topic]] += size / (sum(sizes.values()) + 1)
+    expected = _users() * F.get(F.lit(shares), "topic")
+    best_first = Window.partitionBy("topic").orderBy(F.desc("distinctiveness"), "word")
+    leading = F.first("distinctiveness").over(best_first)
+    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
     return (
-        per_product.join(products.select("id", "category"), "id", "left")
-        .groupBy("category", "topic")
-        .agg(F.sum("share").alias("share"), F.sum("review_count").alias("review_count"))
-        .withColumn("weight", F.col("share") / F.sum("share").over(Window.partitionBy("category")))
+        uses.groupBy(F.get(F.lit(subjects), "topic").alias("topic"), "word")
+        .agg(F.sum("uses").alias("uses"))
+        .withColumn("distinctiveness", F.col("uses") * F.log(F.col("uses") / expected))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= settings.words_shown)
+        .withColumn("is_shown", F.col("distinctiveness") >= settings.label_share * leading)
+        .where(F.col("is_shown") | (F.col("place") == 1))
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
     )
 
 

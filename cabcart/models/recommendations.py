@@ -1,97 +1,155 @@
-"""Product recommendations from an item-to-item nearest-neighbour model.
+"""Product recommendations by matrix factorisation of who bought what (implicit-feedback ALS).
 
-A product's score for a user is the share of all users who bought it, plus its affinity to each of
-the user's purchases that has it as a neighbour. Any other product scores by popularity alone, so
-the best ten are found exactly among the neighbours and the head of the popularity list: users are
-never crossed with the catalogue.
+A product's score for a user is the share of all users who bought it, plus the product of their two
+factors. Neither items nor users are ever paired. Users fall into a few dozen buckets of similar
+taste, and only the shortlist of a user's bucket and the head of the best sellers are scored for
+them. So all work is linear in the purchases, however much one user buys.
 """
 
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import hash_bucket
-from cabcart.operators.baskets import frequent_pairs
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.repeat import expand_chunks, split_into_chunks
-from cabcart.operators.running import running_totals
-from cabcart.operators.sizing import spread
+from cabcart.operators.running import number_rows, running_totals
+from cabcart.operators.sizing import heavy_tasks, spread
 from cabcart.plans.sales import purchases
-from cabcart.sources.tables import read_tables
-from cabcart.workspace import materialize
+from cabcart.sources.tables import empty_frame, read_tables
+from cabcart.workspace import Scratch, materialize
 
-_MIN_COMMON_BUYERS = 2
+_RESULT = "user_id bigint, position int, product_id bigint, score double"
 
-# Buyers added to each product's own, so that a handful of them cannot prove a strong affinity.
-_SHRINKAGE = 10
 
+@dataclass(frozen=True)
+class RecommenderSettings:
+    """How many products to recommend, the factorisation's parameters, and a shortlist's length."""
 
-def recommend(bought: DataFrame, count: int = 10, neighbours: int = 50) -> DataFrame:
-    """Each user's ``count`` best products among those not in their distinct ``purchases``."""
-    bought = materialize(bought, "purchases")
-    all_users = bought.agg(F.count_distinct("basket")).scalar()
-    items = bought.groupBy("item").agg(F.count("*").alias("buyers"))
-    items = materialize(items.withColumn("popularity", F.col("buyers") / all_users), "popularity")
-    model = materialize(item_neighbours(bought, items, neighbours), "neighbours")
+    count: int = 10
+    factors: int = 32
+    confidence: float = 5.0
+    regularisation: float = 0.3
+    iterations: int = 6
+    shortlist: int = 100
+    seed: int = 0
 
-    anchors = spread(bought, "basket", "item").withColumnRenamed("item", "anchor")
-    near = lookup_join(anchors, model, "anchor").drop("anchor")
-    popular = _popular_candidates(bought, items, count).withColumn("affinity", F.lit(0.0))
-    # Rounded, so that the order of a floating-point sum cannot decide between equal products.
-    score = F.round(F.max("popularity") + F.sum("affinity"), 12)
-    best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
-    return (
-        near.unionByName(popular)
-        .groupBy("basket", "item")
-        .agg(score.alias("score"))
-        .join(bought, ["basket", "item"], "anti")
-        .withColumn("position", F.row_number().over(best_first))
-        .where(F.col("position") <= count)
-        .select("basket", "position", "item", "score")
-        .toDF("user_id", "position", "product_id", "score")
+
+def recommend(
+    bought: DataFrame, settings: RecommenderSettings = RecommenderSettings()
+) -> DataFrame:
+    """Each user's best products among those not in their distinct ``purchases``, or all of them."""
+    with Scratch(bought.sparkSession, "recommender") as scratch:
+        bought = scratch.save(bought)
+        if bought.isEmpty():
+            return empty_frame(bought.sparkSession, StructType.fromDDL(_RESULT))
+        users, items = _factorised(bought, settings, scratch)
+        shortlists = scratch.save(_shortlists(users, items, settings))
+        liked = lookup_join(users.select("basket", "bucket"), shortlists, "bucket").drop("bucket")
+        popular = _popular_candidates(users, items, settings.count, scratch)
+        candidates = scratch.save(liked.union(popular).subtract(bought.select("basket", "item")))
+
+        traits, tastes = items.drop("buyers"), users.select("basket", "taste")
+        described = lookup_join(spread(candidates), traits, "item", skewed_like=candidates)
+        best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
+        best = (
+            lookup_join(described, tastes, "basket", skewed_like=candidates)
+            .withColumn("score", _score(settings))
+            .select("basket", F.row_number().over(best_first).alias("position"), "item", "score")
+            .where(F.col("position") <= settings.count)
+        )
+        return materialize(best.toDF(*StructType.fromDDL(_RESULT).names), "recommendations")
+
+
+def _factorised(
+    bought: DataFrame, settings: RecommenderSettings, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The users with their ``taste`` and its ``bucket``, and the items with their ``traits``."""
+    # ALS takes only 32-bit ids, so both sides are numbered.
+    users, items = (
+        scratch.save(number_rows(scratch.save(bought.groupBy(key).count()), [], unique=key))
+        for key in ("basket", "item")
     )
+    entries = lookup_join(bought, users.selectExpr("basket", "row_num AS user_no"), "basket")
+    item_numbers = items.selectExpr("item", "row_num AS item_no")
+    entries = lookup_join(entries, item_numbers, "item", skewed_like=bought)
+    model = ALS(
+        userCol="user_no",
+        itemCol="item_no",
+        implicitPrefs=True,
+        rank=settings.factors,
+        alpha=settings.confidence,
+        regParam=settings.regularisation,
+        maxIter=settings.iterations,
+        seed=settings.seed,
+    ).setNumBlocks(heavy_tasks(bought))
+    model = model.fit(entries.withColumn("rating", F.lit(1.0)))
+
+    all_users = users.count()
+    signed = F.concat("features", F.transform("features", lambda value: -value))
+    users = users.join(model.userFactors, F.col("row_num") == F.col("id")).select(
+        "basket",
+        F.col("count").alias("purchases"),
+        F.col("features").alias("taste"),
+        F.array_position(signed, F.array_max(signed)).alias("bucket"),
+    )
+    items = items.join(model.itemFactors, F.col("row_num") == F.col("id")).selectExpr(
+        "item", "count AS buyers", f"count / {all_users} AS popularity", "features AS traits"
+    )
+    return scratch.save(users), scratch.save(items)
 
 
-def item_neighbours(bought: DataFrame, items: DataFrame, neighbours: int) -> DataFrame:
-    """Each ``anchor``'s nearest items. ``affinity`` is how much likelier its buyers buy them."""
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("anchor", "item")
-    pairs = frequent_pairs(bought, _MIN_COMMON_BUYERS).select(both_ways, "baskets")
-    pairs = lookup_join(pairs, items.select(F.col("item").alias("anchor"), "buyers"), "anchor")
-    pairs = lookup_join(pairs, items.select("item", "popularity"), "item")
-    surplus = F.col("baskets") - F.col("buyers") * F.col("popularity")
-    nearest_first = Window.partitionBy("anchor").orderBy(F.desc("affinity"), "item")
+def _shortlists(users: DataFrame, items: DataFrame, settings: RecommenderSettings) -> DataFrame:
+    """The best items for each bucket's mean taste. There are two buckets per factor at most."""
+    mean = F.array(*(F.avg(F.col("taste")[factor]) for factor in range(settings.factors)))
+    buckets = users.groupBy("bucket").agg(mean.alias("taste"))
+    every_bucket = buckets.agg(F.collect_list(F.struct("bucket", "taste"))).scalar()
+    best_first = Window.partitionBy("bucket").orderBy(F.desc("score"), "item")
     return (
-        pairs.withColumn("affinity", surplus / (F.col("buyers") + _SHRINKAGE))
-        .where(F.col("affinity") > 0)
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= neighbours)
-        .select("anchor", "item", "popularity", "affinity")
+        items.select("*", F.inline(every_bucket))
+        .withColumn("score", _score(settings))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= settings.shortlist)
+        .select("bucket", "item")
     )
 
 
-def _popular_candidates(bought: DataFrame, items: DataFrame, count: int) -> DataFrame:
+def _score(settings: RecommenderSettings) -> Column:
+    terms = (f"taste[{factor}] * traits[{factor}]" for factor in range(settings.factors))
+    return F.expr(" + ".join(["popularity", *terms]))
+
+
+def _popular_candidates(
+    users: DataFrame, items: DataFrame, count: int, scratch: Scratch
+) -> DataFrame:
     """For each user, enough of the most popular items that ``count`` of them must be new."""
     ranked = running_totals(
-        items,
+        items.select("item", "buyers"),
         [],
         block=F.struct(-F.col("buyers"), hash_bucket(64, "item")),
         order=["item"],
         sums={"place": F.lit(1)},
     )
-    depths = bought.groupBy("basket").agg((F.count("*") + count).alias("depth"))
+    depths = users.select("basket", (F.col("purchases") + count).alias("depth"))
     needed = ranked.where(F.col("place") <= depths.agg(F.max("depth")).scalar())
     places = expand_chunks(split_into_chunks(depths, "depth"), "depth").toDF("basket", "place")
-    listed = lookup_join(places, materialize(needed, "best-sellers"), "place")
-    return listed.select("basket", "item", "popularity")
+    return lookup_join(places, scratch.save(needed), "place").select("basket", "item")
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2025, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = datetime(2025, 1, 1),
+    settings: RecommenderSettings = RecommenderSettings(),
 ) -> DataFrame:
     """Ten new products for each known user, learned from the orders before ``cutoff``."""
     orders, products, users = read_tables(spark, data_dir, "shop_orders", "products", "shop_users")
     earlier = orders.where(F.col("created_at") < wallclock.literal(cutoff))
-    known = lookup_join(earlier, users.select(F.col("id").alias("user_id")), "user_id", "semi")
-    return recommend(purchases(known, products))
+    known, buyers = users.selectExpr("id AS basket"), earlier.selectExpr("user_id AS basket")
+    bought = lookup_join(purchases(earlier, products), known, "basket", "semi", skewed_like=buyers)
+    return recommend(bought, settings)

@@ -29,11 +29,13 @@ _SURCHARGES = (
     "airport_fee",
     "ehail_fee",
 )
-_MIN_SEGMENT_TRIPS = 100
 
-# Rates are kept in thousandths and up to 200%, which bounds the state of an exact median.
+# How many trips the overall rate is worth when it is blended into a segment's own.
+_OVERALL_WEIGHT = 20
+
+# The median is taken from a logarithmic histogram: steps of a thousandth for ordinary rates, and
+# of a thousandth of their size for huge ones.
 _RATE_STEPS = 1000
-_MAX_RATE = 2.0
 
 
 def card_trips(trips: DataFrame) -> DataFrame:
@@ -45,21 +47,22 @@ def card_trips(trips: DataFrame) -> DataFrame:
 def fit_tip_model(training: DataFrame, target: str) -> None:
     """Learn from ``card_trips`` and store the ``rate`` per ``segment``; null is all segments."""
     billed = _with_bill(training)
-    rate = F.least(F.col("tip_amount") / F.col("bill"), F.lit(_MAX_RATE))
-    histogram = billed.groupBy("segment", F.rint(rate * _RATE_STEPS).alias("steps")).count()
+    steps = F.rint(F.asinh(F.col("tip_amount") / F.col("bill")) * _RATE_STEPS)
+    histogram = billed.groupBy("segment", steps.alias("steps")).count()
     rates = histogram.rollup("segment").agg(
-        (F.percentile("steps", 0.5, F.col("count")) / _RATE_STEPS).alias("rate"),
+        F.sinh(F.percentile("steps", 0.5, F.col("count")) / _RATE_STEPS).alias("rate"),
         F.sum("count").alias("trips"),
     )
-    reliable = rates.where(F.col("segment").isNull() | (F.col("trips") >= _MIN_SEGMENT_TRIPS))
-    publish(reliable, target)
+    publish(rates, target)
 
 
 def predict_tips(trips: DataFrame, model: str) -> DataFrame:
     """Add ``predicted_tip`` from a stored model. Neither the tip nor the total is looked at."""
-    rates = read_published(trips.sparkSession, model).select("segment", "rate")
+    trust = (F.col("trips") / (F.col("trips") + _OVERALL_WEIGHT)).alias("trust")
+    rates = read_published(trips.sparkSession, model).select("segment", "rate", trust)
     overall = rates.where(F.col("segment").isNull()).select("rate").scalar()
-    tip = F.coalesce(finite(F.coalesce("rate", overall) * F.col("bill")), F.lit(0.0))
+    blended = F.coalesce(overall + F.col("trust") * (F.col("rate") - overall), overall)
+    tip = F.coalesce(finite(blended * F.col("bill")), F.lit(0.0))
     rated = lookup_join(_with_bill(trips), rates, "segment", "left")
     return rated.select(*trips.columns, tip.alias("predicted_tip"))
 

@@ -2,7 +2,9 @@
 
 Each measure is compared, on a logarithmic scale, with the other trips of the same route and pickup
 hour. Where those are few, the expectation leans on the whole route, and that on the whole city. The
-baselines are plain sums, so one aggregate serves any number of trips per route.
+baselines are plain sums, so one aggregate serves any number of trips per route. A tip is measured
+as a share of the fare, and from what is usual for its payment type, since cash tips are not
+recorded.
 """
 
 from dataclasses import dataclass
@@ -21,46 +23,57 @@ from cabcart.workspace import materialize
 
 MEASURES = ("fare", "tip", "distance", "duration", "fare_per_mile", "speed")
 
-# How many trips the coarser baseline is worth when it is blended into a finer one.
-_CITY_WEIGHT = 0.5
-_ROUTE_WEIGHT = 10
-
-# Differences below about 15% are never unusual, even on a route with a flat fare.
-_MIN_SPREAD = 0.15
-
-# Baselines clip values this many spreads from the city's median, so that faults cannot hide others.
-_CLIP_SPREADS = 4
+# Roughly what surcharges add to a fare. It keeps the tip rate of a tiny fare ordinary.
+_SURCHARGES = 5.0
 
 # The distance from the 10th to the 90th percentile of a standard normal distribution.
 _NORMAL_INTERDECILE_RANGE = 2.563
 
 
+@dataclass(frozen=True)
+class AnomalySettings:
+    """How expectations are formed.
+
+    ``city_weight`` and ``route_weight`` say how many trips the coarser baseline is worth when it is
+    blended into a finer one. No spread is below ``min_spread``, so that differences of about 15%
+    are never unusual, even on a route with a flat fare. Baselines, but not scores, clip values at
+    ``clip_spreads`` from the city's median, so that faults cannot hide others.
+    """
+
+    city_weight: float = 0.5
+    route_weight: float = 10
+    min_spread: float = 0.15
+    clip_spreads: float = 4
+
+
 @dataclass(frozen=True)
 class _CityBaseline:
     """A measure's median and robust spread over all trips."""
 
     median: float
     spread: float
+    settings: AnomalySettings
 
     def clip(self, deviation: Column) -> Column:
-        limit = _CLIP_SPREADS * self.spread
+        limit = self.settings.clip_spreads * self.spread
         return F.when(F.abs(deviation) > limit, F.signum(deviation) * limit).otherwise(deviation)
 
 
-def score_trips(trips: DataFrame) -> DataFrame:
+def score_trips(trips: DataFrame, settings: AnomalySettings = AnomalySettings()) -> DataFrame:
     """Add ``duration_seconds``, ``anomaly_score`` and the ``main_factor`` behind that score.
 
     The score is the largest deviation of any measure from its expectation, in standard deviations;
     from about 6 a trip is worth a look. It is null for a trip of which nothing can be measured.
     """
-    measured = _with_measures(trips)
-    city = _city_baselines(measured)
+    measured = _from_usual_tip(_with_measures(trips))
+    city = _city_baselines(measured, settings)
     centred = measured.withColumns({name: F.col(name) - city[name].median for name in MEASURES})
     cells = materialize(_cell_sums(centred, city), "cell-sums")
     routes = materialize(_route_sums(cells), "route-sums")
     hourly = cells.drop(*[f"{name}_squares" for name in MEASURES])
-    compared = lookup_join(centred, hourly, "cell").withColumn("route", F.col("cell.route"))
-    compared = lookup_join(compared, routes, "route")
+    keys = _with_measures(trips)
+    compared = lookup_join(centred, hourly, "cell", skewed_like=keys)
+    compared = lookup_join(compared, routes, "route", skewed_like=keys)
     for name in MEASURES:
         # One step per measure keeps each generated method small enough for the JIT compiler.
         compared = evaluate_once(compared, {f"{name}_deviation": _deviation(name, city[name])})
@@ -79,9 +92,10 @@ def _with_measures(trips: DataFrame) -> DataFrame:
     seconds = wallclock.seconds_between(F.col("pickup"), F.col("dropoff"))
     # A refund negates all amounts. That is no fault, so it is measured like the trip it cancels.
     sign = F.when((F.col("fare_amount") < 0) & (F.col("total_amount") < 0), -1).otherwise(1)
+    bill = F.abs("fare_amount") + _SURCHARGES
     raw = {
         "fare": F.col("fare_amount") * sign,
-        "tip": F.col("tip_amount") * sign,
+        "tip": F.col("tip_amount") * sign / bill,
         "distance": F.col("trip_distance"),
         "duration": seconds / 60,
     }
@@ -90,10 +104,21 @@ def _with_measures(trips: DataFrame) -> DataFrame:
     ratios = {"fare_per_mile": F.expr("fare - distance"), "speed": F.expr("distance - duration")}
     route = F.struct("pulocationid", "dolocationid").alias("route")
     cell = F.struct(route, F.hour("pickup").alias("hour"))
-    return measured.withColumns({"duration_seconds": seconds, "cell": cell, **ratios})
+    return measured.withColumns(
+        {"duration_seconds": seconds, "route": route, "cell": cell, **ratios}
+    )
+
+
+def _from_usual_tip(measured: DataFrame) -> DataFrame:
+    paid = measured.withColumn("payment", F.struct("payment_type"))
+    histogram = paid.groupBy("payment", F.round("tip", 2).alias("tip")).count()
+    median = F.percentile("tip", 0.5, F.col("count"))
+    usual = histogram.groupBy("payment").agg(median.alias("usual"))
+    joined = lookup_join(paid, materialize(usual, "usual-tips"), "payment")
+    return joined.withColumn("tip", F.col("tip") - F.col("usual"))
 
 
-def _city_baselines(measured: DataFrame) -> dict[str, _CityBaseline]:
+def _city_baselines(measured: DataFrame, settings: AnomalySettings) -> dict[str, _CityBaseline]:
     """From histograms in steps of one percent, which have few rows however many trips there are."""
     steps = F.posexplode(F.array(*[F.rint(F.col(name) * 100) for name in MEASURES]))
     histogram = measured.select(steps.alias("measure", "steps")).groupBy("measure", "steps").count()
@@ -102,8 +127,8 @@ def _city_baselines(measured: DataFrame) -> dict[str, _CityBaseline]:
     baselines = {}
     for number, name in enumerate(MEASURES):
         low, median, high = found.get(number) or (0.0, 0.0, 0.0)
-        spread = max((high - low) / _NORMAL_INTERDECILE_RANGE, _MIN_SPREAD)
-        baselines[name] = _CityBaseline(median, spread)
+        spread = max((high - low) / _NORMAL_INTERDECILE_RANGE, settings.min_spread)
+        baselines[name] = _CityBaseline(median, spread, settings)
     return baselines
 
 
@@ -125,23 +150,26 @@ def _route_sums(cells: DataFrame) -> DataFrame:
 
 def _deviation(name: str, city: _CityBaseline) -> Column:
     """A trip's distance from what the *other* trips lead one to expect, in standard deviations."""
-    own = city.clip(F.col(name))
-    route_trips = F.col(f"route_{name}_n") - 1 + _CITY_WEIGHT
+    own, settings = city.clip(F.col(name)), city.settings
+    route_trips = F.col(f"route_{name}_n") - 1 + settings.city_weight
     route_mean = (F.col(f"route_{name}_sum") - own) / route_trips
-    squares = F.col(f"route_{name}_squares") - own * own + _CITY_WEIGHT * city.spread**2
-    variance = F.greatest(squares / route_trips - route_mean * route_mean, F.lit(_MIN_SPREAD**2))
-    hour_trips = F.col(f"{name}_n") - 1 + _ROUTE_WEIGHT
-    expected = (F.col(f"{name}_sum") - own + _ROUTE_WEIGHT * route_mean) / hour_trips
+    squares = F.col(f"route_{name}_squares") - own * own + settings.city_weight * city.spread**2
+    variance = squares / route_trips - route_mean * route_mean
+    variance = F.greatest(variance, F.lit(settings.min_spread**2))
+    hour_trips = F.col(f"{name}_n") - 1 + settings.route_weight
+    expected = (F.col(f"{name}_sum") - own + settings.route_weight * route_mean) / hour_trips
     return F.abs(F.col(name) - expected) / F.sqrt(variance)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every yellow trip for how likely its meter was at fault."""
     return score_trips(read_table(spark, data_dir, "yellow_trips")).select(
+        "source_url",
         "vendorid",
         YELLOW.pickup,
         "pulocationid",
         "dolocationid",
+        "payment_type",
         "fare_amount",
         "tip_amount",
         "trip_distance",

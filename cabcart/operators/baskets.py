@@ -12,16 +12,18 @@ from pyspark.sql import functions as F
 from cabcart.functions.numbers import hash_bucket
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.sizing import spread
-from cabcart.workspace import materialize
+from cabcart.workspace import Scratch
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, slice_size: int = 256) -> DataFrame:
+def frequent_pairs(
+    entries: DataFrame, min_baskets: int, scratch: Scratch, slice_size: int = 256
+) -> DataFrame:
     """``item_a`` < ``item_b`` and their number of common ``baskets``, if ``min_baskets`` or more.
 
     ``entries`` holds distinct rows of ``basket`` and ``item``, and is read several times. A basket
-    of more than ``slice_size`` items is oversized.
+    of more than ``slice_size`` items is oversized. The result reads from ``scratch``.
     """
-    entries = materialize(_pairable_entries(entries, min_baskets), "basket-entries")
+    entries = scratch.save(_pairable_entries(entries, min_baskets, scratch))
     oversized = entries.where(F.col("size") > slice_size)
     if oversized.isEmpty():
         pairs = _within_slices(_slices(entries, slice_size))
@@ -29,11 +31,10 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, slice_size: int = 256)
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     placed = oversized.withColumn("place", F.row_number().over(largest_first))
-    aside = placed.where(F.col("place") < min_baskets).select("basket", "item")
-    aside = materialize(aside, "baskets-aside")
+    aside = scratch.save(placed.where(F.col("place") < min_baskets).select("basket", "item"))
     slices = _slices(entries.join(aside, ["basket", "item"], "anti"), slice_size)
     pairs = _within_slices(slices).union(_across_slices(slices))
-    proposed = materialize(_counted(pairs), "proposed-pairs")
+    proposed = scratch.save(_counted(pairs))
     return (
         proposed.unionByName(_confirmations(proposed, aside, oversized))
         .groupBy("item_a", "item_b")
@@ -42,10 +43,10 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, slice_size: int = 256)
     )
 
 
-def _pairable_entries(entries: DataFrame, min_baskets: int) -> DataFrame:
+def _pairable_entries(entries: DataFrame, min_baskets: int, scratch: Scratch) -> DataFrame:
     """The entries of items common enough to be in a pair, with their basket's remaining size."""
     common = entries.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
-    entries = lookup_join(entries, common, "item", "semi")
+    entries = scratch.save(lookup_join(entries, common, "item", "semi"))
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     return lookup_join(entries, sizes, "basket")
 
@@ -88,7 +89,7 @@ def _confirmations(proposed: DataFrame, aside: DataFrame, oversized: DataFrame)
     pairs = proposed.drop("baskets")
     for side in ("a", "b"):
         key = f"item_{side}"
-        pairs = lookup_join(pairs, to_ask.toDF(key, f"ask_{side}"), key, "left")
+        pairs = lookup_join(pairs, to_ask.toDF(key, f"ask_{side}"), key, "left", proposed)
     either = F.array_union(F.coalesce("ask_a", "ask_b"), F.coalesce("ask_b", "ask_a"))
     asked = pairs.select("item_a", "item_b", F.explode(either).alias("basket"))
     for key in ("item_a", "item_b"):

@@ -51,8 +51,7 @@ def _advance(scores: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
     only the scale of the fixed point, and spares every step a global sum.
     """
     if fits_broadcast(shares):
-        # For a graph this small, a shuffle per step would cost far more than the arithmetic.
-        scores, shares = scores.coalesce(1), F.broadcast(shares)
+        shares = F.broadcast(shares)
     score = 1 + damping * F.sum(F.col("score") * F.col("share"))
     before = F.max(F.when(F.col("source") == F.col("target"), F.col("score")))
     for _ in range(_STEPS_PER_SAVE):

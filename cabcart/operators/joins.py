@@ -42,7 +42,7 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         joined = facts.join(F.broadcast(lookup), key, how)
-    elif hot := _hot_hashes(facts if skewed_like is None else skewed_like, key):
+    elif hot := hot_values(facts if skewed_like is None else skewed_like, F.xxhash64(key)):
         joined = _salted_join(facts, lookup, key, how, F.xxhash64(key).isin(hot))
     else:
         joined = facts.join(lookup, key, how)
@@ -50,14 +50,12 @@ def lookup_join(
     return joined.select(*map(quote_name, [*facts.columns, *added]))
 
 
-def _hot_hashes(frame: DataFrame, key: str) -> list[int]:
-    """The hashes of the keys that would fill half a task, and have a row for every task."""
+def hot_values(frame: DataFrame, value: Column) -> list:
+    """The values, 500 at most, whose rows would fill half a task and outnumber the tasks."""
     tasks = shuffle_partitions(frame.sparkSession)
-    sketch = F.call_function(
-        "approx_top_k", F.xxhash64(key), F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS)
-    )
+    sketch = F.call_function("approx_top_k", value, F.lit(_MAX_HOT_KEYS), F.lit(_TRACKED_KEYS))
     commonest, rows = frame.agg(sketch, F.count("*")).first()
-    return [hashed for hashed, count in commonest if count >= max(rows / tasks / 2, tasks)]
+    return [found for found, count in commonest if count >= max(rows / tasks / 2, tasks)]
 
 
 def _salted_join(
@@ -80,10 +78,18 @@ def keep_keys(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
     A short list of keys becomes a filter, with which the scan skips data; a long one is joined.
     """
+    listed = listed_keys(wanted, key)
+    if listed is None:
+        return lookup_join(frame, wanted.select(key), key, "semi")
+    return frame.where(listed)
+
+
+def listed_keys(wanted: DataFrame, key: str) -> Column | None:
+    """A filter for the distinct keys in ``wanted``, or ``None`` if they are too many to list."""
     keys = [value for (value,) in wanted.select(key).take(_MAX_KEYS_IN_FILTER + 1)]
-    if len(keys) <= _MAX_KEYS_IN_FILTER:
-        return frame.where(F.col(key).isin([_constant(value) for value in keys]))
-    return lookup_join(frame, wanted.select(key), key, "semi")
+    if len(keys) > _MAX_KEYS_IN_FILTER:
+        return None
+    return F.col(key).isin([_constant(value) for value in keys])
 
 
 def _constant(value) -> Column:

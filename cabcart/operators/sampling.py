@@ -2,12 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcart.operators.joins import lookup_join
-from cabcart.operators.repeat import CHUNK_COPIES, expand_chunks, split_into_chunks
-from cabcart.operators.sizing import spread
+from cabcart.operators.joins import listed_keys, lookup_join
 from cabcart.workspace import materialize
 
 # Bands of tickets below the share to be drawn. Above twice that share, one band takes all the rest:
@@ -15,39 +13,41 @@ from cabcart.workspace import materialize
 _BANDS = 1024
 
 
-def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def stratified_sample(
+    frame: DataFrame, strata: Sequence[str], one_in: int, seed: int, identity: str
+) -> DataFrame:
     """Draw ``ceil(n / one_in)`` rows from each stratum of ``n``, adding their ``weight``.
 
-    Every row gets a lottery ticket, and the lowest tickets win. A histogram over bands of tickets
-    shows the band in which a stratum's quota runs out, so only that one band is ever sorted.
-    Tickets depend on the seed and the rows' content, not on their order or partitioning.
+    Every row gets a lottery ticket from the seed and its ``identity``, a column that tells even
+    copies apart, and the lowest tickets win. One scan makes a histogram over bands of tickets,
+    which shows the band in which a stratum's quota runs out. A second keeps little more than the
+    winners.
     """
-    band = F.least(F.floor(F.col("_ticket") * (one_in * _BANDS)), F.lit(2 * _BANDS))
-    tickets = _with_tickets(frame, seed).withColumns({"_stratum": F.struct(*strata), "_band": band})
+    ticket = F.xxhash64(F.lit(seed), identity) / 2.0**64 + 0.5
+    band = F.least(F.floor(ticket * (one_in * _BANDS)), F.lit(2 * _BANDS))
+    tickets = frame.withColumns({"_stratum": F.struct(*strata), "_ticket": ticket, "_band": band})
     cutoffs = materialize(_cutoff_bands(tickets, one_in), "sample-cutoffs")
-    contenders = lookup_join(tickets, cutoffs, "_stratum").where(F.col("_band") <= F.col("_cutoff"))
-    in_band = Window.partitionBy("_stratum", "_band").orderBy("_ticket", *frame.columns)
-    sure = contenders.where(F.col("_band") < F.col("_cutoff"))
-    lucky = (
-        contenders.where(F.col("_band") == F.col("_cutoff"))
+    hopeful = tickets.withColumn("_hash", F.xxhash64("_stratum")).where(_may_win(cutoffs))
+    in_band = Window.partitionBy("_stratum", "_band").orderBy("_ticket", identity)
+    return (
+        lookup_join(hopeful, cutoffs, "_stratum")
+        .where(F.col("_band") <= F.col("_cutoff"))
         .withColumn("_place", F.row_number().over(in_band))
-        .where(F.col("_place") <= F.col("_places_left"))
+        .where((F.col("_band") < F.col("_cutoff")) | (F.col("_place") <= F.col("_places_left")))
+        .select(*frame.columns, "weight")
     )
-    return sure.select(*frame.columns, "weight").union(lucky.select(*frame.columns, "weight"))
-
-
-def _with_tickets(frame: DataFrame, seed: int) -> DataFrame:
-    """Add a ``_ticket`` from 0 to 1. Equal rows are numbered first, so that each draws its own."""
-    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    counted = materialize(counted, "sample-rows")
-    is_common = F.col("_copies") > CHUNK_COPIES
-    rare = counted.where(~is_common).withColumn("first_copy", F.lit(1).cast("bigint"))
-    common = split_into_chunks(counted.where(is_common), "_copies")
-    common = spread(common, *frame.columns, "first_copy")
-    # A hash skips nulls, so their places are hashed as well.
-    nulls = [F.isnull(name) for name in frame.columns]
-    ticket = F.xxhash64(F.lit(seed), "copy_no", *frame.columns, *nulls) / 2.0**64 + 0.5
-    return expand_chunks(rare.unionByName(common), "_copies").withColumn("_ticket", ticket)
+
+
+def place_in_file() -> Column:
+    """An identity for rows that come straight from Parquet. It survives a move of the folder."""
+    return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def _may_win(cutoffs: DataFrame) -> Column:
+    """Rules out the last band, which holds most rows, but for the small strata that reach it."""
+    reaching = cutoffs.where(F.col("_cutoff") == 2 * _BANDS)
+    listed = listed_keys(reaching.select(F.xxhash64("_stratum").alias("_hash")), "_hash")
+    return F.lit(True) if listed is None else (F.col("_band") < 2 * _BANDS) | listed
 
 
 def _cutoff_bands(tickets: DataFrame, one_in: int) -> DataFrame:

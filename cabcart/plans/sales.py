@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from cabcart.functions import wallclock
 from cabcart.functions.nulls import filled
-from cabcart.functions.numbers import sum_or_zero
+from cabcart.functions.numbers import hash_bucket, sum_or_zero
 from cabcart.operators.baskets import frequent_pairs
-from cabcart.operators.joins import lookup_join
+from cabcart.operators.joins import hot_values, lookup_join
 from cabcart.operators.ranking import top_counts_with_ties
 from cabcart.operators.running import running_totals
+from cabcart.session import shuffle_partitions
 from cabcart.sources.tables import read_tables
-from cabcart.workspace import materialize
+from cabcart.workspace import Scratch, materialize
 
 LOW_RATING = 3
 
@@ -74,56 +75,69 @@ def standing_when_ordered(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each order, the number, mean and latest of its product's ratings given strictly before.
 
     This as-of join pairs no order with a review. Both go on one timeline per product, which is
-    scanned day by day in parallel; the orders then look up their instant on it.
+    scanned day by day in parallel. The orders of a hot instant are dealt over blocks of their own.
     """
-    moment = F.struct("product_id", "created_at").alias("moment")
-    rated = reviews.where(filled("product_id", "created_at", "rating"))
-    ratings = rated.groupBy(moment).agg(
-        F.count("*").alias("ratings"),
-        F.sum("rating").alias("points"),
-        F.max_by("rating", "id").alias("rating"),
+    ratings = (
+        reviews.where(filled("product_id", "created_at", "rating"))
+        .groupBy("product_id", "created_at")
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum("rating").alias("points"),
+            F.max_by("rating", "id").alias("rating"),
+        )
     )
-    asked = orders.where(filled("product_id", "created_at")).select(moment).distinct()
-    timeline = ratings.unionByName(asked, allowMissingColumns=True).fillna(0, ["ratings", "points"])
-
-    is_review = F.col("ratings") > 0
+    placed = orders.select(F.col("id").alias("order_id"), "product_id", "created_at")
+    timeline = ratings.unionByName(placed, allowMissingColumns=True)
+    is_review = F.col("ratings").isNotNull()
     scanned = running_totals(
-        timeline.withColumn("product_id", F.col("moment.product_id")),
+        timeline,
         ["product_id"],
-        block=wallclock.date_of("moment.created_at"),
-        order=["moment.created_at", is_review],
-        sums={"review_count": F.col("ratings"), "points_so_far": F.col("points")},
-        maxima={"latest": F.when(is_review, F.struct("moment.created_at", "rating"))},
+        block=_timeline_block(orders, is_review),
+        order=["created_at", is_review],
+        sums={"review_count": F.zeroifnull("ratings"), "points_so_far": F.zeroifnull("points")},
+        maxima={"latest": F.when(is_review, F.struct("created_at", "rating"))},
     )
-    standings = scanned.where(~is_review & (F.col("review_count") > 0)).select(
-        "moment",
+    return scanned.where(~is_review).select(
+        "order_id",
+        "product_id",
         "review_count",
-        (F.col("points_so_far") / F.col("review_count")).alias("mean_rating"),
+        F.try_divide("points_so_far", "review_count").alias("mean_rating"),
         F.col("latest.rating").alias("latest_rating"),
     )
-    placed = orders.select(F.col("id").alias("order_id"), "product_id", moment)
-    return lookup_join(placed, standings, "moment", "left").drop("moment").fillna(0, "review_count")
+
+
+def _timeline_block(orders: DataFrame, is_review: Column) -> Column:
+    """The day, cut again at each hot instant. Undated orders come first, and are dealt out too."""
+    time = F.col("created_at")
+    hot = [wallclock.literal(instant) for instant in hot_values(orders, time) if instant]
+    instants = F.array(*hot).cast("array<timestamp_ntz>")
+    passed = F.filter(instants, lambda instant: (instant < time) | ((instant == time) & is_review))
+    in_crowd = time.isNull() | (F.array_contains(instants, time) & ~is_review)
+    salt = F.when(in_crowd, hash_bucket(shuffle_partitions(orders.sparkSession), "order_id"))
+    return F.struct(wallclock.date_of("created_at"), F.size(passed), salt)
 
 
 def purchases(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The distinct pairs of a user, as ``basket``, and a known product they bought, as ``item``."""
     bought = orders.selectExpr("user_id AS basket", "product_id AS item")
-    bought = bought.where(filled("basket", "item")).distinct()
-    return lookup_join(bought, products.select(F.col("id").alias("item")), "item", "semi")
+    bought, known = bought.where(filled("basket", "item")), products.selectExpr("id AS item")
+    return lookup_join(bought.distinct(), known, "item", "semi", skewed_like=bought)
 
 
 def bought_together(orders: DataFrame, products: DataFrame, min_users: int = 3) -> DataFrame:
     """The product pairs that ``min_users`` or more both bought, and their lift over chance."""
-    entries = materialize(purchases(orders, products), "purchases")
-    buyers = entries.groupBy("item").count()
-    all_users = entries.agg(F.count_distinct("basket")).scalar()
-    pairs = frequent_pairs(entries, min_users).toDF("product_a", "product_b", "both_users")
-    pairs = lookup_join(pairs, buyers.toDF("product_a", "users_a"), "product_a")
-    pairs = lookup_join(pairs, buyers.toDF("product_b", "users_b"), "product_b")
-    lift = (F.col("both_users") / F.col("users_a")) * (all_users / F.col("users_b"))
-    return pairs.select(
-        "product_a", "product_b", "both_users", "users_a", "users_b", lift.alias("lift")
-    )
+    with Scratch(orders.sparkSession, "baskets") as scratch:
+        entries = scratch.save(purchases(orders, products))
+        buyers = scratch.save(entries.groupBy("item").count())
+        all_users = entries.agg(F.count_distinct("basket")).scalar()
+        pairs = frequent_pairs(entries, min_users, scratch)
+        pairs = pairs.toDF("product_a", "product_b", "both_users")
+        for key, users in (("product_a", "users_a"), ("product_b", "users_b")):
+            # A product is in many pairs where it has many buyers.
+            sales = entries.select(F.col("item").alias(key))
+            pairs = lookup_join(pairs, buyers.toDF(key, users), key, skewed_like=sales)
+        lift = (F.col("both_users") / F.col("users_a")) * (all_users / F.col("users_b"))
+        return materialize(pairs.withColumn("lift", lift), "bought-together")
 
 
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcart.families import family_of
 from cabcart.functions.nulls import filled
 from cabcart.operators.cleaning import assign_runs
-from cabcart.operators.sampling import stratified_sample
+from cabcart.operators.sampling import place_in_file, stratified_sample
 from cabcart.sources.tables import read_table
 
 
 def sample_trips(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """One in ``one_in`` trips of every vendor and weekday, and at least one of each."""
+    """One in ``one_in`` trips of every vendor and weekday, and at least one of each.
+
+    ``trips`` is a scan of Parquet files: a trip has no id, so its place there stands in for one.
+    """
     family = family_of(trips)
     strata = ["vendorid", "run_id"]
-    dated = assign_runs(trips, family).where(filled(family.pickup))
+    placed = trips.withColumn("place", place_in_file())
+    dated = assign_runs(placed, family).where(filled(family.pickup))
     columns = [*strata, family.pickup, "pulocationid", "payment_type", "tip_amount"]
-    return stratified_sample(dated.select(*columns), strata, one_in, seed)
+    drawn = stratified_sample(dated.select(*columns, "place"), strata, one_in, seed, "place")
+    return drawn.drop("place")
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """What Spark did to compute a result."""
 
+import uuid
+from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def physical_plan(result: DataFrame) -> str:
@@ -19,6 +22,25 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: its ``jobs``, and the rows that they ``shuffled`` and ``wrote``."""
+    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    totals["jobs"] = len(jobs)
+    for stage_id in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = store.lastStageAttempt(stage_id)
+            totals.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def _leaves(result: DataFrame) -> Iterator:
     pending = [result._jdf.queryExecution().executedPlan()]
     while pending:

@@ -3,7 +3,7 @@
 import pytest
 
 from cabcart.jobs.order_marts import order_facts
-from cabcart.plans.sales import bought_together
+from cabcart.plans.sales import bought_together, standing_when_ordered
 from cabcart.plans.shop_quality import product_groups
 from cabcart.plans.trip_sample import sample_trips
 from cabcart.sources.tables import read_tables
@@ -27,6 +27,7 @@ def lose_executor(spark):
     [
         (order_facts, ["shop_orders", "products", "shop_users"]),
         (bought_together, ["shop_orders", "products"]),
+        (standing_when_ordered, ["shop_orders", "reviews"]),
         (product_groups, ["products"]),
         (sample_trips, ["yellow_trips"]),
     ],

@@ -43,6 +43,14 @@ def test_a_stored_tip_model_scores_any_trip_without_its_tip(spark, rough_dir, tm
     assert all(0 <= row.predicted_tip < math.inf for row in scored)
 
 
+def test_tip_rates_are_neither_clamped_nor_cut_off(trips, tmp_path):
+    generous, rare = {"fare": 10.0, "tip": 30.0}, {"fare": 100.0, "tip": 100.0}
+    rows = trips(*[generous] * 200, *[rare] * 20).withColumn("rate_code", F.lit(1))
+    tips.fit_tip_model(rows, str(tmp_path))
+    scored = tips.predict_tips(rows, str(tmp_path)).select("fare_amount", "predicted_tip")
+    assert dict(scored.collect()) == pytest.approx({10: 30, 100: 200}, rel=0.002)
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     pickups = "SELECT pulocationid, date_trunc('hour', tpep_pickup_datetime) FROM yellow_trips"
     demand = Counter(query(data_dir, pickups))
@@ -149,6 +157,17 @@ def test_a_user_gets_all_that_remain(frame):
     assert {row.product_id for row in found if row.user_id == 2} == {27, 28, 29}
 
 
+def test_three_buyers_of_a_huge_catalogue_leave_nobody_out(spark):
+    items = spark.range(100_020).select(F.col("id").alias("item"))
+    wholesale = items.where("item < 100000").withColumn("basket", F.explode(F.lit([-1, -2, -3])))
+    retail = items.where("item >= 99000").withColumn("basket", F.col("item") % 500 + 2**40)
+    found = recommend(wholesale.union(retail)).collect()
+    assert set(Counter(row.user_id for row in found).items()) == {
+        (user, 10) for user in [-1, -2, -3, *range(2**40, 2**40 + 500)]
+    }
+    assert all(row.product_id >= 100_000 for row in found if row.user_id < 0)
+
+
 def test_planted_subjects_are_found_in_their_categories(frame):
     # Made-up reviews: each category has its own complaint, wrapped in the same filler.
     subjects = {
@@ -164,7 +183,6 @@ def test_planted_subjects_are_found_in_their_categories(frame):
     topics = complaint_topics.complaint_topics(
         frame("id long, product_id long, rating int, body string", reviews),
         frame("id long, category string", enumerate(categories)),
-        complaint_topics.TopicSettings(topics=2, words_shown=6, max_share=0.6),
     ).collect()
     for category, expected_words in subjects.items():
         own = [row for row in topics if row.category == category]
@@ -172,6 +190,14 @@ def test_planted_subjects_are_found_in_their_categories(frame):
         assert set(leading.top_words.split()) == set(expected_words)
         assert leading.review_count == 150
         assert sum(row.weight for row in own) == pytest.approx(1)
+    assert [row[:4] for row in topics if row.topic is None] == [("kettles", None, None, 1)]
+
+
+def test_every_low_review_has_a_place_among_the_subjects(spark, rough_dir):
+    topics = complaint_topics.review_complaint_topics(spark, rough_dir).collect()
+    [(low,)] = query(rough_dir, "SELECT count(*) FROM reviews WHERE rating <= 3")
+    assert sum(row.review_count for row in topics) == low
+    assert all(row.top_words for row in topics if row.topic is not None)
 
 
 def test_planted_meter_faults_score_highest(trips):
@@ -194,3 +220,19 @@ def test_planted_meter_faults_score_highest(trips):
     of_usual, of_faults, of_blank = sorted(ranges.collect())
     assert of_usual[2] < 3 and of_faults[1] > 6 and of_blank[2] is None
     assert scored.where("tip_amount = 400").first().main_factor == "tip"
+
+
+def test_tips_are_judged_by_their_payment_type(trips):
+    chance = random.Random(2)
+
+    def trip(zone, is_card, **faults):
+        fare = chance.uniform(5, 20)
+        tip = fare * chance.choice([0, 0.15, 0.2, 0.3, 0.5]) * is_card
+        paid = {"payment": 1 if is_card else 2, "fare": fare, "tip": tip, "distance": fare / 4}
+        return {"zone": zone} | paid | faults
+
+    # Zone 0 pays nearly always in cash, and zone 9 nearly always by card.
+    usual = [trip(n % 10, chance.random() < 0.01 + n % 10 / 10) for n in range(3000)]
+    huge = [trip(n % 10, n % 3 > 0, tip=400.0) for n in range(40)]
+    flagged = trip_anomalies.score_trips(trips(*usual, *huge)).where("anomaly_score > 6")
+    assert_same_rows(flagged.select("tip_amount", "main_factor"), [(400.0, "tip")] * 40)

@@ -21,6 +21,7 @@ from cabcart.operators.running import number_rows, running_totals
 from cabcart.operators.sampling import stratified_sample
 from cabcart.operators.sessions import merge_sessions, order_sessions
 from cabcart.operators.typos import single_edit_pairs
+from cabcart.workspace import Scratch
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -30,6 +31,12 @@ def chance():
     return random.Random(1)
 
 
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark, "test") as folder:
+        yield folder
+
+
 def largest_task_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -128,7 +135,8 @@ def test_a_sample_has_exact_sizes_whatever_the_input_order(frame, chance):
 
     def draw(seed):
         chance.shuffle(rows)
-        return stratified_sample(frame("key string, x int", rows), ["key"], 100, seed).collect()
+        shuffled = frame("key string, x int", rows)
+        return stratified_sample(shuffled, ["key"], 100, seed, identity="x").collect()
 
     drawn = draw(seed=1)
     assert Counter(row.key for row in set(drawn)) == {"large": 50, "edge": 1, "over": 2, None: 1}
@@ -137,8 +145,8 @@ def test_a_sample_has_exact_sizes_whatever_the_input_order(frame, chance):
 
 
 def test_copies_of_a_row_are_drawn_one_by_one(spark):
-    rows = spark.range(90_000).selectExpr("1 AS key", "greatest(id, 30000) AS x")
-    drawn = [row.x for row in stratified_sample(rows, ["key"], 100, seed=0).collect()]
+    rows = spark.range(90_000).selectExpr("id", "1 AS key", "greatest(id, 30000) AS x")
+    drawn = [row.x for row in stratified_sample(rows, ["key"], 100, 0, "id").collect()]
     assert len(drawn) == 900
     assert abs(drawn.count(30_000) - 300) < 4 * math.sqrt(900 * 2 / 9)
 
@@ -182,20 +190,23 @@ def test_single_edit_pairs_are_complete(frame, chance):
 
 
 @pytest.mark.parametrize(("min_baskets", "slice_size"), [(3, 256), (3, 5), (2, 5), (1, 7)])
-def test_pairs_are_counted_exactly_with_oversized_baskets(frame, chance, min_baskets, slice_size):
+def test_pairs_are_counted_exactly_with_oversized_baskets(
+    frame, chance, scratch, min_baskets, slice_size
+):
     sizes = [60, 55, 40, 30, 9, *(chance.randint(1, 5) for _ in range(150))]
     baskets = [sorted(chance.sample(range(60), size)) for size in sizes]
     entries = [(number, item) for number, items in enumerate(baskets) for item in items]
-    found = frequent_pairs(frame("basket long, item long", entries), min_baskets, slice_size)
+    entries = frame("basket long, item long", entries)
+    found = frequent_pairs(entries, min_baskets, scratch, slice_size)
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
     assert_same_rows(found, [(*pair, n) for pair, n in counts.items() if n >= min_baskets])
 
 
-def test_buyers_of_everything_are_not_paired_out(spark):
+def test_buyers_of_everything_are_not_paired_out(spark, scratch):
     """Pairing these two baskets out would take ten billion pairs."""
     items = spark.range(100_000).select(F.col("id").alias("item"))
     buyers = F.array(F.lit(-1), F.lit(-2), F.floor(F.col("item") / 2))
-    pairs = frequent_pairs(items.withColumn("basket", F.explode(buyers)), min_baskets=3)
+    pairs = frequent_pairs(items.withColumn("basket", F.explode(buyers)), 3, scratch)
     assert_same_rows(pairs, [(item, item + 1, 3) for item in range(0, 100_000, 2)])
 
 
