@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from cabcart.cli import explore, shop, streams, trips
+from cabcart.functions.wallclock import TIME_FORMATS
+from cabcart.session import overridden
 
 COMMANDS = (*trips.commands, *shop.commands, *streams.commands, *explore.commands)
 
@@ -14,6 +16,15 @@ COMMANDS = (*trips.commands, *shop.commands, *streams.commands, *explore.command
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with an error."""
     parser = argparse.ArgumentParser(prog="cabcart", description=__doc__)
+    parser.add_argument(
+        "--time-format",
+        help="a Spark datetime pattern for trip times that are not in ISO form; may be repeated",
+        action="append",
+        default=[],
+    )
+    parser.add_argument(
+        "--metastore", help="keep registered trip tables current in it", action="store_true"
+    )
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         command.add_to(subparsers)
@@ -28,6 +39,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cabcart").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"cabcart {args.command.name}")
-    if args.command.uses_metastore:
+    if args.metastore or args.command.uses_metastore:
         builder = builder.enableHiveSupport()
-    args.command.action(SparkSession.getActiveSession() or builder.getOrCreate(), args)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    formats = "|".join([*args.time_format, spark.conf.get(TIME_FORMATS, "")])
+    with overridden(spark, TIME_FORMATS, formats):
+        args.command.action(spark, args)

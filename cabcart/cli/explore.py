@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabcart.cli.declare import Commands, option
 from cabcart.entry_points import entry_points
 from cabcart.sinks.csv_export import export_csv
+from cabcart.sinks.keyed import KeyedTable
 from cabcart.sinks.trip_table import PICKUP_MINUTE
 from cabcart.sinks.versioned import VersionedTable
 from cabcart.sources.tables import register_views
@@ -19,6 +20,8 @@ CSV = option("--csv", "new folder for the whole result; else a few rows are show
 def read_path(spark: SparkSession, path: str) -> DataFrame:
     """The rows at a path given on the command line: a stored table, or else plain Parquet."""
     table = VersionedTable(spark, path)
+    if "key" in table.marks:
+        return KeyedTable(spark, path).current()
     return table.read().drop(PICKUP_MINUTE) if table.exists else spark.read.parquet(path)
 
 

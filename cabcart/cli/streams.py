@@ -18,6 +18,7 @@ STREAM = (
     TABLE,
     option("--checkpoint", "shared folder for the stream's progress"),
     option("--every", "keep polling at this interval, such as '1 minute'", default=None),
+    option("--partitions", "tasks per shuffle; a few suit a small result", type=int, default=None),
 )
 TRACKERS = {
     "tip-stats": trips.track_tip_stats,
@@ -29,7 +30,8 @@ TRACKERS = {
 
 
 def _arrivals(spark: SparkSession, args: Namespace) -> tuple[DataFrame, Schedule]:
-    return read_arrivals(spark, args.inbox, args.schema), Schedule(args.checkpoint, args.every)
+    rows = read_arrivals(spark, args.inbox, args.schema, partitions=args.partitions)
+    return rows, Schedule(args.checkpoint, args.every)
 
 
 @commands.add(*STREAM, FAMILY, option("--quarantine", "folder for rows without a usable pickup"))

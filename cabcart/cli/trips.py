@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from cabcart.cli.declare import FAMILY, OUTPUT, TABLE, Commands, option
 from cabcart.cli.explore import read_path
 from cabcart.families import FAMILIES, RUN_IDS
+from cabcart.functions.text import path_month
 from cabcart.jobs import mart_export
 from cabcart.jobs.daily_tips import merge_delivery
 from cabcart.jobs.incremental_load import load_new_files
@@ -67,7 +68,13 @@ def load_new(spark: SparkSession, args: Namespace) -> None:
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load trip files by path, into one table per family and month."""
     for family, raw in read_trip_files(spark, args.files).items():
-        load_by_month(raw, family, args.output)
+        load_by_month(raw, family, args.output, month_of=path_month)
+
+
+@commands.add(FAMILY, TABLE, option("--name", "by which SQL is to know it"), uses_metastore=True)
+def register(spark: SparkSession, args: Namespace) -> None:
+    """Give a trip table a name in the metastore, by which other tools can read it."""
+    _table(spark, args).register(args.name)
 
 
 @commands.add(SOURCE, OUTPUT)
@@ -120,7 +127,7 @@ def deliver(spark: SparkSession, args: Namespace) -> None:
 @commands.add(
     CONNECTION,
     option("--query", "selects the trips, in the database's own SQL"),
-    option("--split-by", "integer column by which the read is divided", default="run_id"),
+    option("--split-by", "integer column by which the read is divided", default="pulocationid"),
     OUTPUT,
 )
 def export_database_marts(spark: SparkSession, args: Namespace) -> None:

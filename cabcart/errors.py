@@ -1,5 +1,14 @@
 """The failures that jobs raise rather than log and carry on."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_REFUSAL = "batch refused: "
+
 
 class CabcartError(Exception):
     """Base of all errors raised by this package."""
@@ -19,3 +28,24 @@ class CountMismatch(CabcartError):
 
 class ConcurrentWrite(CabcartError):
     """Another writer changed the table first. Open the table again and retry."""
+
+
+class NothingToLoad(CabcartError):
+    """No input was found, so what was stored before stays in force."""
+
+
+def refuse(reason: Column) -> Column:
+    """Fails the job on a row that evaluates it, so that a check needs no pass of its own."""
+    return F.raise_error(F.concat(F.lit(_REFUSAL), reason))
+
+
+@contextmanager
+def refusals() -> Iterator[None]:
+    """Turn a job's failure by ``refuse`` into ``BatchRefused``."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        message = (error.getMessageParameters() or {}).get("errorMessage", "")
+        if message.startswith(_REFUSAL):
+            raise BatchRefused(message.removeprefix(_REFUSAL)) from error
+        raise

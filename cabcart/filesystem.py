@@ -24,11 +24,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The alphabetically last path that matches a glob, without fetching the others."""
-    fs, location = resolve(spark, pattern)
-    matches = fs.globStatus(location)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    fs, location = resolve(spark, path)
+    return fs.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -26,6 +26,11 @@ def file_month(url: Column | str) -> Column:
     return F.coalesce(F.regexp_substr(url, F.lit("[0-9]{4}-[0-9]{2}")), F.lit(UNDATED))
 
 
+def path_month(path: Column | str) -> Column:
+    """The month in a path's last part, else that of the nearest folder above it that has one."""
+    return file_month(F.array_join(F.reverse(F.split(path, "/")), "/"))
+
+
 def taxi_type(url: str) -> Column:
     """``yellow`` if a file's address says so, else ``green``."""
     return F.when(F.col(url).contains(YELLOW.name), YELLOW.name).otherwise(GREEN.name)

@@ -17,6 +17,9 @@ DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 DATE_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME_SHAPE = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z?"
 
+# A session setting: further Spark datetime patterns for time text, separated by "|".
+TIME_FORMATS = "spark.cabcart.timeFormats"
+
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -42,9 +45,13 @@ def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
 
 
 def coerce_timestamp(frame: DataFrame, name: str, formats: Sequence[str] = ()) -> Column:
-    """A frame's column as a wall-clock time, whether it holds text or times."""
+    """A frame's column as a wall-clock time, whether it holds text or times.
+
+    After ``formats``, text is tried with those in the session's ``TIME_FORMATS`` setting.
+    """
     if isinstance(frame.select(name).schema[0].dataType, StringType):
-        return parse_timestamp(F.col(name), formats)
+        configured = frame.sparkSession.conf.get(TIME_FORMATS, "").split("|")
+        return parse_timestamp(F.col(name), [*formats, *filter(None, configured)])
     return F.col(name).cast("timestamp_ntz")
 
 

@@ -1,5 +1,8 @@
 """Applying SQL dumps to the shop's tables: as plain inserts, or as a merge."""
 
+import logging
+import uuid
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
@@ -12,8 +15,19 @@ from cabcart.sources.dumps import keyed_statements, rejections
 from cabcart.sources.tables import read_table
 from cabcart.workspace import Scratch
 
+log = logging.getLogger(__name__)
 
-def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> None:
+
+@dataclass(frozen=True)
+class DumpReport:
+    """What became of a dump's statements. Its rejections are stored under ``load_id``."""
+
+    load_id: str
+    accepted: int
+    rejected: int
+
+
+def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DumpReport:
     """Insert a dump's rows as a table with a primary key would: the first statement per id wins.
 
     Every other statement goes to ``rejected_statements`` with its reason, so a second run adds no
@@ -31,11 +45,11 @@ def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> None:
             .select("line_id", "is_stored", F.lit(True).alias("is_first"))
         )
         clash = F.when(F.isnull("is_first"), "repeated id").when(F.col("is_stored"), "stored id")
-        judged = statements.join(scratch.save(firsts), "line_id", "left").withColumn(
-            "problem", F.coalesce("problem", clash)
-        )
-        shop.insert(REJECTED_STATEMENTS, rejections(judged, table))
+        judged = statements.join(firsts, "line_id", "left")
+        judged = scratch.save(judged.withColumn("problem", F.coalesce("problem", clash)))
+        report = _keep_rejections(judged, shop, table)
         shop.insert(table, judged.where(F.col("problem").isNull()).select(*table.columns))
+        return report
 
 
 def merge_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DataFrame:
@@ -46,11 +60,22 @@ def merge_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DataFrame:
     """
     with Scratch(shop.spark, "dump") as scratch:
         statements = scratch.save(keyed_statements(lines, table))
-        shop.insert(REJECTED_STATEMENTS, rejections(statements, table))
+        _keep_rejections(statements, shop, table)
         accepted = statements.where(F.col("problem").isNull())
         return shop.swap(table, _merged(shop.read(table), accepted, table))
 
 
+def _keep_rejections(statements: DataFrame, shop: Shop, table: TableSchema) -> DumpReport:
+    counts = statements.agg(F.count_if(F.isnull("problem")), F.count("problem")).first()
+    report = DumpReport(uuid.uuid4().hex, *counts)
+    if not any(counts):
+        log.warning("the dump holds no INSERT statement for %s", table.name)
+    log.info("applying a dump to %s: %s", table.name, report)
+    rejected = rejections(statements, table).withColumn("load_id", F.lit(report.load_id))
+    shop.insert(REJECTED_STATEMENTS, rejected)
+    return report
+
+
 def _merged(stored: DataFrame, statements: DataFrame, table: TableSchema) -> DataFrame:
     names = [name for name in table.columns if name != "id"]
     is_new = F.col("old").isNull()

@@ -1,12 +1,15 @@
 """Exporting the three trip marts as CSV, alone or at the end of a load."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from cabcart.errors import NothingToLoad
 from cabcart.families import GREEN, Family
 from cabcart.functions.numbers import non_negative
 from cabcart.jobs.trip_ingest import ingest_month
@@ -16,9 +19,16 @@ from cabcart.session import run_concurrently
 from cabcart.sinks.csv_export import export_csv
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sources.deliveries import Delivery, open_delivery
-from cabcart.sources.tables import read_table, table_path
+from cabcart.sources.tables import empty_frame, read_table, table_path
 from cabcart.workspace import Scratch, new_folder
 
+log = logging.getLogger(__name__)
+
+_STACKED = (
+    "mart string, vendorid bigint, payment_type bigint, day_of_week int, pickup_hour int, n bigint,"
+    " sum_of_tips double, max double, min double"
+)
+
 
 def export_marts(trips: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Write each mart to the subfolder of its name, replacing earlier exports; read them back.
@@ -49,8 +59,12 @@ def ingest_and_export(
     folder: str,
     clock: Clock = datetime.now,
 ) -> dict[str, DataFrame]:
-    """Load a month into the table at ``target``, then export that table's marts to ``folder``."""
-    ingest_month(pages, delivery, family, month, target, clock)
+    """Make a month the content of the table at ``target``, then export its marts to ``folder``.
+
+    Running it again changes nothing. If the load fails, or raises ``NothingToLoad`` because no file
+    of the month is listed and at hand, the table and the exports stay as they were.
+    """
+    ingest_month(pages, delivery, family, month, target, clock, replace=True)
     return export_marts(TripTable(pages.sparkSession, target, family).read(), folder)
 
 
@@ -62,8 +76,7 @@ def stack_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
         for name, mart in marts.items()
     )
     stacked = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-    keys = ["mart", "vendorid", "payment_type", "day_of_week", "pickup_hour"]
-    return stacked.select(*keys, "n", "sum_of_tips", "max", "min")
+    return stacked.select(*StructType.fromDDL(_STACKED).names)
 
 
 def _marts(summary: DataFrame) -> dict[str, DataFrame]:
@@ -88,4 +101,8 @@ def green_trips_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "listing_pages")
     delivery = open_delivery(spark, table_path(data_dir, "green_trips"))
     target, folder = new_folder(spark, "green_2025_01"), new_folder(spark, "exports")
-    return stack_marts(ingest_and_export(pages, delivery, GREEN, "2025-01", target, folder))
+    try:
+        return stack_marts(ingest_and_export(pages, delivery, GREEN, "2025-01", target, folder))
+    except NothingToLoad as reason:
+        log.warning("nothing was exported: %s", reason)
+        return empty_frame(spark, StructType.fromDDL(_STACKED))

@@ -1,10 +1,10 @@
 """Loading many months of both families, and proving afterwards that nothing was lost."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +21,11 @@ from cabcart.workspace import Scratch, new_folder
 
 
 def load_by_month(
-    raw: DataFrame, family: Family, folder: str, clock: Clock = datetime.now
+    raw: DataFrame,
+    family: Family,
+    folder: str,
+    clock: Clock = datetime.now,
+    month_of: Callable[[str], Column] = file_month,
 ) -> dict[str, TripTable]:
     """Add each file's trips to the table of the month in its name, such as ``yellow_2025_01``.
 
@@ -30,7 +34,7 @@ def load_by_month(
     """
     spark = raw.sparkSession
     rows = storable(clean_trips(raw, family, clock), family)
-    routed = rows.withColumn("_month", file_month("source_url"))
+    routed = rows.withColumn("_month", month_of("source_url"))
     tables, batches = {}, {}
     with Scratch(spark, "incoming", parent=folder) as incoming:
         clustered_writer(routed, Layout.BY_TIME, ["_month", "run_id"]).parquet(incoming.folder)

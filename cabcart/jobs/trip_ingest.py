@@ -1,14 +1,15 @@
 """Loading trips: from listing pages to a table of weekday runs, in one go or run by run."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcart.errors import CountMismatch
+from cabcart.errors import CountMismatch, NothingToLoad
 from cabcart.families import RUN_IDS, YELLOW, Family
 from cabcart.jobs.trip_maintenance import run_totals
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
@@ -35,11 +36,13 @@ def load_trips(
     table: TripTable,
     clock: Clock = datetime.now,
     extraction_time: datetime | None = None,
+    replace: bool = False,
 ) -> LoadReport:
     """Clean raw trips and add them to a table, which is created if it is absent.
 
     Only rows without a usable pickup are dropped. The load is published only if the written files
-    hold as many rows of each run as were read.
+    hold as many rows of each run as were read. With ``replace`` it takes the place of all stored
+    rows, unless there was nothing to read, which raises ``NothingToLoad``.
     """
     batch = table.stage(clean_trips(raw, table.family, clock, extraction_time))
     sides = [assign_runs(raw, table.family), table.read_batch(batch)]
@@ -47,7 +50,9 @@ def load_trips(
     report = LoadReport(rows_invalid=read.pop(None, 0), rows_per_run=dict(sorted(read.items())))
     if written != read:
         raise CountMismatch(f"rows per run: read {read}, but wrote {written}")
-    table.commit(batch)
+    if replace and not (read or report.rows_invalid):
+        raise NothingToLoad(f"no trips were found for {table.path}")
+    table.commit(batch, replacing=None if replace else ())
     log.info("rows loaded per run into %s: %s", table.path, report.rows_per_run)
     if report.rows_invalid:
         log.warning("%d rows were dropped for lack of a usable pickup", report.rows_invalid)
@@ -61,29 +66,36 @@ def ingest_month(
     month: str,
     target: str,
     clock: Clock = datetime.now,
+    replace: bool = False,
 ) -> LoadReport:
     """Load every file that the pages list for a family and month, once each, into ``target``."""
     extraction_time = clock()
     raw = delivery.read(linked_files(pages, family, month), family)
-    return load_trips(raw, TripTable(pages.sparkSession, target, family), clock, extraction_time)
+    table = TripTable(pages.sparkSession, target, family)
+    return load_trips(raw, table, clock, extraction_time, replace)
 
 
 def commit_pending_runs(
-    raw: DataFrame, table: TripTable, clock: Clock = datetime.now, load: str = "load"
+    raw: DataFrame,
+    table: TripTable,
+    clock: Clock = datetime.now,
+    load: str = "load",
+    inspect: Callable[[int, DataFrame], None] | None = None,
 ) -> Iterator[int]:
-    """Finish the named ``load`` run by run, yielding each run as it is committed.
+    """Finish the named ``load``, writing and committing one run at a time, and yielding each.
 
-    The table itself records which attempt committed a run. So however an attempt ends, the next one
-    knows what is left, and writes those runs, and only those, in one pass.
+    The table itself records which attempt committed a run. So however an attempt ends, only the run
+    that it was writing is lost. ``inspect`` is shown each run's written rows before they are
+    committed, and ends the attempt if it raises. Each run costs a scan of ``raw``.
     """
     committed = committed_runs(table, load)
-    pending = [run_id for run_id in RUN_IDS if run_id not in committed]
-    if not pending:
-        return
     attempt = max(committed.values(), default=0) + 1
-    batch = table.stage(clean_trips(raw, table.family, clock).where(F.col("run_id").isin(pending)))
-    for run_id in pending:
-        table.commit(batch.only([run_id]), marks={_run_mark(load, run_id): attempt})
+    trips = clean_trips(raw, table.family, clock)
+    for run_id in (run_id for run_id in RUN_IDS if run_id not in committed):
+        batch = table.stage(trips.where(F.col("run_id") == run_id))
+        if inspect:
+            inspect(run_id, table.read_batch(batch))
+        table.commit(batch, marks={_run_mark(load, run_id): attempt})
         log.info("attempt %d committed run %d of %s", attempt, run_id, table.path)
         yield run_id
 
@@ -124,15 +136,18 @@ def trip_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: abandon a load after run 3, start it twice more, and total the table."""
+    """A recovery drill: stop a load inside run 4, start it twice more, and total the table."""
     raw, target = read_table(spark, data_dir, "yellow_trips"), new_folder(spark, "yellow")
 
-    def new_attempt() -> Iterator[int]:
-        return commit_pending_runs(raw, TripTable(spark, target, YELLOW))
+    def new_attempt(**options) -> Iterator[int]:
+        return commit_pending_runs(raw, TripTable(spark, target, YELLOW), **options)
+
+    def interrupt(run_id: int, _written: DataFrame) -> None:
+        if run_id == 4:
+            raise InterruptedError
 
-    for run_id in new_attempt():
-        if run_id == 3:
-            break
+    with suppress(InterruptedError):
+        list(new_attempt(inspect=interrupt))
     for _ in range(2):
         log.info("a restart committed the runs %s", list(new_attempt()))
 

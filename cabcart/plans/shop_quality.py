@@ -139,7 +139,8 @@ def rejected_dump_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the dump: the statements that no load could use, and why."""
     lines = read_table(spark, data_dir, "dump_lines")
     of_products = rejections(keyed_statements(lines, PRODUCTS), PRODUCTS)
-    return of_products.union(rejections(keyed_statements(lines, REVIEWS), REVIEWS))
+    of_reviews = rejections(keyed_statements(lines, REVIEWS), REVIEWS)
+    return of_products.union(of_reviews).drop("dump_file")
 
 
 def double_entered_orders(spark: SparkSession, data_dir: str) -> DataFrame:

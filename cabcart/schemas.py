@@ -6,11 +6,15 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's name, its column types in order, and the defaults of omitted columns."""
+    """A table's name, its column types in order, and the defaults of omitted columns.
+
+    A dump may also call the table by one of its ``other_names``.
+    """
 
     name: str
     columns: Mapping[str, str]
     defaults: Mapping[str, int] = field(default_factory=dict)
+    other_names: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -54,6 +58,7 @@ USERS = TableSchema(
         "password": "string",
         "source": "string",
     },
+    other_names=("users",),
 )
 
 ORDERS = TableSchema(
@@ -69,6 +74,7 @@ ORDERS = TableSchema(
         "tax": "double",
         "total": "double",
     },
+    other_names=("orders",),
 )
 
 REVIEWS = TableSchema(
@@ -87,5 +93,12 @@ SHOP_TABLES = {table.name: table for table in (PRODUCTS, USERS, ORDERS, REVIEWS)
 
 REJECTED_STATEMENTS = TableSchema(
     "rejected_statements",
-    {"table_name": "string", "line_id": "bigint", "reason": "string", "line_text": "string"},
+    {
+        "table_name": "string",
+        "line_id": "bigint",
+        "reason": "string",
+        "line_text": "string",
+        "dump_file": "string",
+        "load_id": "string",
+    },
 )

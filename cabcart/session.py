@@ -44,12 +44,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def forked(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the caller's but for ``settings``, which the caller's never sees."""
+    session = spark.newSession()
+    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in {**dict(inherited), **settings}.items():
+        session.conf.set(name, value)
+    return session
 
 
 def run_concurrently(

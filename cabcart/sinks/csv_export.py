@@ -1,8 +1,11 @@
 """CSV exports for spreadsheets and other tools outside Spark."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcart import filesystem
 from cabcart.functions.text import quote_name
 
 # RFC 4180 quoting, and text exactly as it is.
@@ -19,15 +22,24 @@ def export_csv(frame: DataFrame, folder: str, replace: bool = False) -> DataFram
     """Write a frame as CSV with a header, and read it back. Without ``replace`` the folder is new.
 
     Adaptive execution gathers a small aggregate in one file. A larger result comes as several,
-    whose names follow the frame's order.
+    whose names follow the frame's order. An earlier export stays in place until the new one is
+    complete, and is then kept in the folder ``_replaced`` beside it.
     """
     columns = [
         (_without_exponent(name) if kind == "double" else F.col(quote_name(name))).alias(name)
         for name, kind in frame.dtypes
     ]
     writer = frame.select(*columns).write.options(**_FORMAT)
-    writer.csv(folder, mode="overwrite" if replace else "errorifexists")
-    reader = frame.sparkSession.read.schema(frame.schema).options(**_FORMAT)
+    spark = frame.sparkSession
+    if replace and filesystem.exists(spark, folder):
+        parent, _, name = filesystem.absolute(spark, folder).rpartition("/")
+        aside = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
+        writer.csv(f"{aside}.draft")
+        filesystem.move(spark, folder, aside)
+        filesystem.move(spark, f"{aside}.draft", folder)
+    else:
+        writer.csv(folder)
+    reader = spark.read.schema(frame.schema).options(**_FORMAT)
     # A null marker that never occurs keeps quoted empty text apart from a missing value.
     return reader.csv(folder, mode="FAILFAST", enforceSchema=False, multiLine=True, nullValue="\0")
 

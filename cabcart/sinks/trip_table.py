@@ -4,6 +4,7 @@ Parquet has no indexes, but it skips files, row groups and pages whose minimum a
 out. So rows are written in an order that keeps these ranges narrow.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
@@ -11,17 +12,20 @@ from enum import Enum
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from cabcart.errors import BatchRefused, CountMismatch
+from cabcart.errors import BatchRefused, CountMismatch, refuse
 from cabcart.families import RUN_IDS, Family
 from cabcart.functions import wallclock
 from cabcart.functions.text import quote_name
 from cabcart.operators.cleaning import coerce_pickup, run_of_weekday, to_storage_types
 from cabcart.session import run_concurrently
+from cabcart.sinks import catalog
 from cabcart.sinks.versioned import Batch, Marks, VersionedTable
 from cabcart.sources.tables import empty_frame
 
+log = logging.getLogger(__name__)
+
 # Spark hands no timestamp_ntz filter to Parquet, so the files also hold the pickup as a number.
 PICKUP_MINUTE = "pickup_minute"
 
@@ -112,7 +116,7 @@ class TripTable(VersionedTable):
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Batch:
         """Write cleaned trips without publishing them, optionally as a given number of files."""
-        rows = self._widen_integers(storable(rows, self.family))
+        rows = self._match_numbers(storable(rows, self.family))
         writer = clustered_writer(rows, self.layout, ["run_id"], files)
         return self.stage_with(rows.schema, writer.parquet)
 
@@ -123,6 +127,16 @@ class TripTable(VersionedTable):
         if batch.only(RUN_IDS) != batch:
             raise BatchRefused("the batch has rows whose run_id is not from 1 to 7")
         super().commit(batch, replacing, {**(marks or {}), "layout": self.layout.value})
+        if name := self.marks.get("catalog name"):
+            if self.spark.catalog.tableExists(name):
+                catalog.expose(self, name, hidden=[PICKUP_MINUTE])
+            else:
+                log.warning("%s is not in this session's catalog; register it again there", name)
+
+    def register(self, name: str) -> None:
+        """Let SQL and other tools read the committed trips by name, now and after every commit."""
+        catalog.expose(self, name, hidden=[PICKUP_MINUTE])
+        super().commit(Batch(self.content.schema), marks={"catalog name": name})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add a batch by column name, whatever its case and order, or refuse it whole."""
@@ -176,8 +190,16 @@ class TripTable(VersionedTable):
                 f"{misfits[0]} rows have another, such as {misfits[1]}"
             )
 
-    def _widen_integers(self, rows: DataFrame) -> DataFrame:
+    def _match_numbers(self, rows: DataFrame) -> DataFrame:
         """Publishers write counts as doubles in some files and as integers in others."""
-        doubles = {field.name for field in self.content.schema if field.dataType == DoubleType()}
-        narrow = [name for name, kind in rows.dtypes if kind == "bigint" and name in doubles]
-        return rows.withColumns({name: F.col(quote_name(name)).cast("double") for name in narrow})
+        stored = {field.name: field.dataType.simpleString() for field in self.content.schema}
+        converted = {}
+        for name, kind in rows.dtypes:
+            value = F.col(quote_name(name))
+            if (kind, stored.get(name)) == ("bigint", "double"):
+                converted[name] = value.cast("double")
+            elif (kind, stored.get(name)) == ("double", "bigint"):
+                whole = value.try_cast("bigint")
+                reason = F.concat(F.lit(f"{name} is stored as bigint, which cannot hold "), value)
+                converted[name] = F.when(whole.eqNullSafe(value), whole).otherwise(refuse(reason))
+        return rows.withColumns(converted)

@@ -9,19 +9,23 @@ table before or after a change, and a write that fails is never seen at all::
 
 A version also carries *marks*: notes such as "this delivery is merged". As they are published with
 the rows, a job that checks its mark does its work exactly once. No data is ever deleted here.
+
+A version lists only how it differs from the version whose number is its own without the lowest set
+bit. After ``n`` commits, opening a table thus reads ``log n`` files, and each folder name has been
+written ``log n`` times at most.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabcart import filesystem
-from cabcart.errors import BatchRefused, ConcurrentWrite
+from cabcart.errors import BatchRefused, ConcurrentWrite, refusals
 from cabcart.functions.text import quote_name
 from cabcart.sources.tables import empty_frame
 
@@ -44,6 +48,18 @@ class Batch:
         return Batch(self.schema, tuple(kept))
 
 
+class _Snapshot(NamedTuple):
+    version: int
+    folders: tuple[str, ...]
+    marks: Marks
+
+    def after(self, change: dict) -> "_Snapshot":
+        retired = set(change.get("retired", ()))
+        kept = (folder for folder in self.folders if folder not in retired)
+        marks = {**self.marks, **change["marks"]}
+        return _Snapshot(change["version"], (*kept, *change["folders"]), marks)
+
+
 class VersionedTable:
     """A table as of the moment it was opened, plus the changes made through this object.
 
@@ -58,17 +74,14 @@ class VersionedTable:
         partition_by: str | None = None,
         sort_by: Sequence[str] = (),
     ):
-        newest = filesystem.last_match(spark, f"{path}/_versions/*.json")
-        state = json.loads(filesystem.read_text(spark, newest)) if newest else {}
-        schema = StructType.fromJson(state["schema"]) if state else StructType()
         self.spark = spark
         self.path = path
-        self.partition_by = state.get("partition_by", partition_by)
+        self.partition_by = partition_by
         self.sort_by = sort_by
-        self.version = state.get("version", 0)
-        self.marks = state.get("marks", {})
-        self.content = Batch(schema, tuple(state.get("folders", ())))
+        self.version, self.marks, self.content = 0, {}, Batch(StructType())
         self._data = f"{path}/_data"
+        self._ancestry = [_Snapshot(0, (), {})]
+        self._load(self._newest_version())
 
     @property
     def exists(self) -> bool:
@@ -106,7 +119,8 @@ class VersionedTable:
         if must_fit and self.exists:
             self._require_fit(schema)
         folder = f"_batch=b{uuid.uuid4().hex}"
-        write(f"{self._data}/{folder}")
+        with refusals():
+            write(f"{self._data}/{folder}")
         return Batch(schema, tuple(self._leaves(folder)))
 
     def commit(
@@ -117,21 +131,29 @@ class VersionedTable:
         kept = [folder for folder in self.content.folders if folder not in retired]
         starts_over = replacing is None or not self.exists
         schema = batch.schema.toNullable() if starts_over else self.content.schema
-        state = {
-            "version": self.version + 1,
+        folders, version = [*kept, *batch.folders], self.version + 1
+        base = max(known for known in self._ancestry if known.version <= version & (version - 1))
+        inherited = set(base.folders)
+        change = {
+            "version": version,
+            "base": base.version,
             "schema": schema.jsonValue(),
             "partition_by": self.partition_by,
-            "folders": [*kept, *batch.folders],
-            "marks": {**self.marks, **(marks or {})},
+            "folders": [folder for folder in folders if folder not in inherited],
+            "retired": sorted(inherited.difference(folders)),
+            "marks": {
+                name: value
+                for name, value in {**self.marks, **(marks or {})}.items()
+                if (name, value) not in base.marks.items()
+            },
         }
         draft = f"{self.path}/_versions/{uuid.uuid4().hex}.draft"
-        filesystem.write_text(self.spark, draft, json.dumps(state))
+        filesystem.write_text(self.spark, draft, json.dumps(change))
         try:
-            filesystem.move(self.spark, draft, f"{self.path}/_versions/{state['version']:010}.json")
+            filesystem.move(self.spark, draft, self._version_file(version))
         except FileExistsError as error:
             raise ConcurrentWrite(f"{self.path} has changed since it was opened") from error
-        self.version, self.marks = state["version"], state["marks"]
-        self.content = Batch(schema, tuple(state["folders"]))
+        self._apply(change)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Add rows by column name, creating the table if need be. Omitted columns read as null."""
@@ -161,6 +183,32 @@ class VersionedTable:
         unused = {leaf for batch in batches for leaf in self._leaves(batch)}
         return sorted(f"{self._data}/{leaf}" for leaf in unused - set(self.content.folders))
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:010}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving find the last without a listing."""
+        newest, stride = 0, 1
+        while filesystem.exists(self.spark, self._version_file(newest + stride)):
+            newest, stride = newest + stride, 2 * stride
+        while stride := stride // 2:
+            newest += stride * filesystem.exists(self.spark, self._version_file(newest + stride))
+        return newest
+
+    def _load(self, version: int) -> None:
+        if version:
+            change = json.loads(filesystem.read_text(self.spark, self._version_file(version)))
+            self._load(change.get("base", 0))
+            self._apply(change)
+
+    def _apply(self, change: dict) -> None:
+        while self._ancestry[-1].version > change.get("base", 0):
+            self._ancestry.pop()
+        self._ancestry.append(self._ancestry[-1].after(change))
+        self.version, folders, self.marks = self._ancestry[-1]
+        self.partition_by = change["partition_by"]
+        self.content = Batch(StructType.fromJson(change["schema"]), folders)
+
     def _paths(self, batch: Batch) -> list[str]:
         return [f"{self._data}/{folder}" for folder in batch.folders]
 

@@ -4,24 +4,29 @@ A delivery is either a landing folder, with each download kept whole under ``lan
 Parquet table whose rows name their file in ``source_url``. Jobs treat both alike.
 """
 
+import hashlib
+import json
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from pathlib import PurePosixPath
 from typing import Protocol
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cabcart import filesystem
+from cabcart.errors import NothingToLoad, refuse
 from cabcart.families import GREEN, YELLOW, Family
 from cabcart.operators.cleaning import coerce_pickup, to_storage_types
-from cabcart.operators.joins import keep_keys
-from cabcart.session import run_concurrently
+from cabcart.operators.joins import keep_keys, lookup_join
 
-_LANDING_PREFIX = "source_url="
+_ADDRESSES, _FILES = "addresses", "files"
+
+# Read in place of the pickups of a file that has no such column. No meter records this time.
+_NO_PICKUP = "1901-02-03 04:05:06.789"
 
 
 class Delivery(Protocol):
@@ -35,46 +40,64 @@ class Delivery(Protocol):
 
 
 def landing_path(folder: str, url: str) -> str:
-    """The folder into which a downloader should put the file behind ``url``.
-
-    The escaped URL becomes a folder name, which most file systems limit to 255 bytes.
-    """
-    # Spark unescapes a partition value byte by byte, so only ASCII may be escaped.
-    escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in url)
-    return f"{folder}/{_LANDING_PREFIX}{escaped}"
+    """The folder for the file behind ``url``. It is named by a hash, so any URL fits."""
+    return f"{folder}/{_FILES}/download=h{hashlib.sha256(url.encode()).hexdigest()}"
 
 
 def open_delivery(spark: SparkSession, path: str) -> Delivery:
     """The delivery at ``path``, in whichever of the two forms it has."""
-    if filesystem.last_match(spark, f"{path}/{_LANDING_PREFIX}*"):
+    if filesystem.exists(spark, f"{path}/{_ADDRESSES}"):
         return LandingFolder(spark, path)
     return DeliveredTable(spark.read.parquet(path))
 
 
 class LandingFolder:
-    """Separate files, each read with its own schema. Files not asked for are never opened."""
+    """Separate files, each read with its own schema. Files not asked for are never opened.
+
+    Their URLs are kept beside them, as JSON lines in the folder ``addresses``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
+    def expect(self, url: str) -> str:
+        """Record a download's URL, and give the ``landing_path`` into which to put it."""
+        note = f"{self._folder}/{_ADDRESSES}/{uuid.uuid4().hex}.json"
+        filesystem.write_text(self._spark, note, json.dumps({"source_url": url}))
+        return landing_path(self._folder, url)
+
+    def unpack(self, rows: DataFrame) -> None:
+        """Land the files of a table whose rows name theirs in ``source_url``."""
+        urls = rows.select("source_url").distinct()
+        urls.write.json(f"{self._folder}/{_ADDRESSES}", mode="append")
+        named = rows.withColumn("download", _download()).drop("source_url")
+        writer = named.hint("rebalance", "download").write.partitionBy("download")
+        writer.parquet(f"{self._folder}/{_FILES}", mode="append")
+
     def files(self) -> DataFrame:
-        return self._listing().select("source_url").distinct()
+        expected = self._spark.read.schema("source_url string").json(f"{self._folder}/{_ADDRESSES}")
+        if not filesystem.exists(self._spark, f"{self._folder}/{_FILES}"):
+            return expected.limit(0)
+        listing = self._spark.read.format("binaryFile").load(f"{self._folder}/{_FILES}")
+        # Before the first download there is no partition column yet, which ``to`` then supplies.
+        landed = listing.to(StructType.fromDDL("download string"))
+        return expected.distinct().join(landed, _download() == F.col("download"), "semi")
 
     def read(self, files: DataFrame, family: Family) -> DataFrame:
-        wanted = self._listing().join(files, "source_url", "semi")
-        folders = wanted.select(F.regexp_replace("path", "/[^/]*$", "")).distinct()
-        # One path per download: Spark's reader needs this list anyway.
-        paths = sorted(path for (path,) in folders.collect())
-        if not paths:
-            raise FileNotFoundError(f"none of the wanted files has landed in {self._folder}")
-        return _united(_scan_per_schema(self._spark, paths, basePath=self._folder), family)
-
-    def _listing(self) -> DataFrame:
-        """Every file's ``path`` and ``source_url``, listed by Spark without opening any."""
-        found = self._spark.read.format("binaryFile").load(self._folder)
-        # Before the first download there is no partition column yet, which ``to`` then supplies.
-        return found.to(StructType.fromDDL("path string, source_url string"))
+        # One URL per download: Spark's reader needs as long a list of paths anyway.
+        urls = self.files().join(files, "source_url", "semi").toArrow()
+        if not urls:
+            raise NothingToLoad(f"none of the wanted files has landed in {self._folder}")
+        paths = [landing_path(self._folder, url) for url in sorted(urls["source_url"].to_pylist())]
+        scans = _scan_per_schema(self._spark, paths, family, basePath=f"{self._folder}/{_FILES}")
+        names = self._spark.createDataFrame(urls).withColumn("download", _download())
+        rows = _united(scans, family).drop("source_url")
+        return lookup_join(rows, names, "download").drop("download")
+
+
+def _download() -> Column:
+    return F.concat(F.lit("h"), F.sha2("source_url", 256))
 
 
 class DeliveredTable:
@@ -91,35 +114,59 @@ class DeliveredTable:
 
 
 def read_trip_files(spark: SparkSession, paths: Sequence[str]) -> dict[Family, DataFrame]:
-    """Read files by path: yellow if the name says so, else green. No file replaces another.
+    """Read files by path: yellow if any part of the given path says so, else green.
 
-    A path may also be a folder of ``part-`` files. Its name alone serves as the ``source_url``, so
-    that the folders above it cannot lend it another month.
+    A path may also be a folder of ``part-`` files. Its whole URI serves as the ``source_url``, so
+    equally named files stay apart, and none replaces another.
     """
     by_family = defaultdict(list)
     for path in dict.fromkeys(paths):
-        by_family[YELLOW if YELLOW.name in PurePosixPath(path).name else GREEN].append(path)
-    file_name, file_path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
-    folder_name = F.substring_index(F.substring_index(file_path, "/", -2), "/", 1)
-    name = F.when(file_name.startswith("part-"), folder_name).otherwise(file_name)
+        by_family[YELLOW if YELLOW.name in path else GREEN].append(path)
+    url = F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
 
     trips = {}
     for family, own_paths in by_family.items():
-        scans = _scan_per_schema(spark, own_paths)
-        trips[family] = _united((rows.withColumn("source_url", name) for rows in scans), family)
+        scans = _scan_per_schema(spark, sorted(own_paths), family)
+        trips[family] = _united((rows.withColumn("source_url", url) for rows in scans), family)
     return trips
 
 
-def _scan_per_schema(spark: SparkSession, paths: Sequence[str], **options: str) -> list[DataFrame]:
-    """One scan for all files of a schema, so that the plan does not grow with their number."""
-    schemas = run_concurrently(spark, lambda path: spark.read.parquet(path).schema, paths)
+def _scan_per_schema(
+    spark: SparkSession, paths: Sequence[str], family: Family, **options: str
+) -> Iterator[DataFrame]:
+    """One scan for all files whose types agree, so that the plan does not grow with their number.
+
+    A column that a file lacks reads as null. For the pickup that would silently drop all its rows,
+    so there it reads as a marker, which stops the load.
+    """
     by_schema = defaultdict(list)
-    for path, schema in zip(paths, schemas, strict=True):
-        by_schema[schema].append(path)
-    return [
-        spark.read.schema(schema).options(**options).parquet(*alike)
-        for schema, alike in by_schema.items()
-    ]
+    for schema, alike in _merged_schemas(spark, paths):
+        by_schema[schema] += alike
+    for schema, alike in by_schema.items():
+        fields, guards = [], {}
+        for field in schema:
+            if field.name.lower() == family.pickup:
+                marker = f"CAST('{_NO_PICKUP}' AS {field.dataType.simpleString()})"
+                field = StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": marker})
+                lack = refuse(F.concat("_metadata.file_path", F.lit(" lacks the pickup column")))
+                pickup = F.col(field.name)
+                guards[field.name] = F.when(pickup == F.expr(marker), lack).otherwise(pickup)
+            fields.append(field)
+        reader = spark.read.schema(StructType(fields)).options(**options)
+        yield reader.parquet(*alike).withColumns(guards)
+
+
+def _merged_schemas(
+    spark: SparkSession, paths: Sequence[str]
+) -> Iterator[tuple[StructType, Sequence[str]]]:
+    """One job reads all footers. Only where types conflict are the files halved and tried again."""
+    try:
+        yield spark.read.parquet(*paths, mergeSchema=True).schema, paths
+    except Py4JJavaError as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+        yield from _merged_schemas(spark, paths[: len(paths) // 2])
+        yield from _merged_schemas(spark, paths[len(paths) // 2 :])
 
 
 def _united(scans: Iterable[DataFrame], family: Family) -> DataFrame:

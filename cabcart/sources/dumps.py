@@ -7,6 +7,7 @@ of its type or ``NULL``. Text stands in single quotes, with ``''`` for a quote.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcart.functions.wallclock import DATE_SHAPE, TIME_SHAPE
 from cabcart.operators.costly import evaluate_once
@@ -60,14 +61,16 @@ def read_dump_files(spark: SparkSession, *paths: str) -> DataFrame:
 def parse_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
     """One row per statement for ``table``; other lines are ignored.
 
-    Besides ``line_id`` and ``line_text`` it has the table's typed columns, omitted ones at their
-    default; ``listed``, the names that the statement gives; and ``problem``, which is null if the
-    statement is well-formed.
+    Besides ``line_id``, ``dump_file`` and ``line_text`` it has the table's typed columns, omitted
+    ones at their default; ``listed``, the names that the statement gives; and ``problem``, which is
+    null if the statement is well-formed.
     """
-    head = _HEAD.format(table=table.name)
+    names = f"(?:{'|'.join([table.name, *table.other_names])})"
+    head = _HEAD.format(table=names)
+    lines = lines.to(StructType.fromDDL("line_id bigint, dump_file string, line_text string"))
     values = F.regexp_extract("line_text", head + _TAIL, 2)
     split = evaluate_once(
-        lines.where(F.col("line_text").startswith(f"INSERT INTO {table.name}")),
+        lines.where(F.col("line_text").rlike(rf"\AINSERT INTO {names}")),
         {
             "listed": F.split(F.replace(F.regexp_extract("line_text", head, 1), F.lit(" ")), ","),
             "tokens": F.regexp_extract_all(values, F.lit(_VALUE), 0),
@@ -93,7 +96,7 @@ def parse_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
         for name, default in table.defaults.items()
     }
     judged = typed.withColumn("problem", problem).withColumns(defaults)
-    return judged.select("line_id", "line_text", "listed", *table.columns, "problem")
+    return judged.select(*lines.columns, "listed", *table.columns, "problem")
 
 
 def keyed_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
@@ -109,6 +112,7 @@ def rejections(statements: DataFrame, table: TableSchema) -> DataFrame:
         "line_id",
         F.col("problem").alias("reason"),
         "line_text",
+        "dump_file",
     )
 
 

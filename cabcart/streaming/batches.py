@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cabcart.session import overridden
+from cabcart.session import forked
 from cabcart.sinks.versioned import Marks, VersionedTable
 from cabcart.workspace import Scratch
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_STATE_PARTITIONS = "4"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -46,9 +44,19 @@ class Progress:
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = 1000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
+    """The Parquet files that land in a folder, as a stream with a declared schema.
+
+    With ``partitions``, the stream gets a session of its own with that many tasks per shuffle. Each
+    writes state files in every batch, so a cluster's thousands would dwarf a small aggregate.
+    """
+    if partitions:
+        spark = forked(spark, {"spark.sql.shuffle.partitions": str(partitions)})
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
@@ -84,10 +92,7 @@ def publish_aggregate(
         # A replayed batch is written again: that is harmless, and it is what commits the state.
         VersionedTable(state.sparkSession, target).overwrite(finish(state), progress.marks)
 
-    # A stream keeps the settings it starts with. Each partition writes state files in every batch,
-    # so a cluster's thousands of them would dwarf an aggregate of a few rows.
-    with overridden(aggregate.sparkSession, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):
-        return for_each_batch(aggregate, apply, schedule, output_mode="complete")
+    return for_each_batch(aggregate, apply, schedule, output_mode="complete")
 
 
 def merge_batches(

@@ -10,6 +10,7 @@ from cabcart.functions import wallclock
 from cabcart.operators.sessions import merge_sessions, order_sessions
 from cabcart.plans.retail_reports import category_totals, combine_category_totals
 from cabcart.schemas import REVIEWS
+from cabcart.sinks.keyed import KeyedTable
 from cabcart.sinks.versioned import VersionedTable
 from cabcart.sources.dumps import keyed_statements, rejections
 from cabcart.streaming.batches import Progress, Schedule, for_each_batch, merge_batches
@@ -17,9 +18,8 @@ from cabcart.workspace import Scratch
 
 SESSION_GAP = timedelta(minutes=30)
 
-# Neighbouring ids share a bucket, so a batch of recent reviews rewrites few of them.
-_IDS_PER_STRETCH = 100_000
-_REVIEW_BUCKETS = 1024
+# The day comes first, so that files are ordered by it and a batch can skip the days that it misses.
+_SESSION_KEY = ("last_day", "user_id", "session_start", "session_end")
 
 
 def track_category_sales(
@@ -38,39 +38,44 @@ def track_category_sales(
 def track_sessions(
     orders: DataFrame, target: str, schedule: Schedule, gap: timedelta = SESSION_GAP
 ) -> StreamingQuery:
-    """Keep a table of shopping sessions, open ones included, by the ``month`` in which they end."""
+    """Keep a table of shopping sessions, open ones included.
 
-    def with_month(sessions: DataFrame) -> DataFrame:
-        return sessions.withColumn("month", wallclock.month_label("session_end"))
+    A batch writes only the sessions that it starts or extends, and a note for each absorbed one.
+    """
+
+    def with_day(sessions: DataFrame) -> DataFrame:
+        return sessions.withColumn("last_day", wallclock.date_of("session_end"))
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        table = VersionedTable(batch.sparkSession, target, partition_by="month")
+        table = KeyedTable(batch.sparkSession, target, _SESSION_KEY)
         if not progress.is_due(table):
             return
         if not table.exists:
-            table.append(with_month(order_sessions(batch, gap)), progress.marks)
+            table.upsert(with_day(order_sessions(batch, gap)), marks=progress.marks)
             return
         with Scratch(batch.sparkSession, "batch") as scratch:
-            fresh = scratch.save(with_month(order_sessions(batch, gap)))
-            near = scratch.save(_within_reach(table.read(), fresh, gap))
-            changing = near.unionByName(fresh)
-            months = table.partitions_of(changing)
-            others = table.read(months).join(near, ["user_id", "session_start"], "anti")
-            merged = others.unionByName(with_month(merge_sessions(changing, gap)))
-            table.commit(table.stage(merged), replacing=months, marks=progress.marks)
+            fresh = scratch.save(with_day(order_sessions(batch, gap)))
+            near = scratch.save(table.current(lambda stored: _within_reach(stored, fresh, gap)))
+            merged = with_day(merge_sessions(near.unionByName(fresh), gap))
+            table.upsert(merged, removed=near, marks=progress.marks)
 
     return for_each_batch(orders.select("user_id", "created_at", "total"), apply, schedule)
 
 
+def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The current sessions in a table that ``track_sessions`` maintains."""
+    return KeyedTable(spark, target).current().drop("last_day")
+
+
 def _within_reach(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored sessions that fresh ones may join. Months before the earliest are not read."""
+    """The stored sessions that fresh ones may join. Days before the earliest are skipped."""
     reach = fresh.groupBy("user_id").agg(
         (F.min("session_start") - gap).alias("earliest"),
         (F.max("session_end") + gap).alias("latest"),
     )
-    first_month = reach.agg(F.min(wallclock.month_label("earliest"))).scalar()
+    (first_day,) = fresh.agg((F.min("session_start") - gap).cast("date").cast("string")).first()
     return (
-        stored.where(F.col("month") >= first_month)
+        stored.where(F.col("last_day") >= F.lit(first_day).cast("date"))
         .join(reach, "user_id")
         .where("session_end >= earliest AND session_start <= latest")
         .select(*stored.columns)
@@ -79,9 +84,9 @@ def _within_reach(stored: DataFrame, fresh: DataFrame, gap: timedelta) -> DataFr
 
 def seed_reviews(reviews: DataFrame, target: str) -> None:
     """Create the table that ``upsert_reviews`` maintains, unless it exists."""
-    table = VersionedTable(reviews.sparkSession, target, partition_by="bucket")
+    table = _review_table(reviews.sparkSession, target)
     if not table.exists:
-        table.append(_review_versions(reviews.withColumn("line_id", F.lit(None).cast("bigint"))))
+        table.upsert(reviews.select(*REVIEWS.columns, F.lit(None).cast("bigint").alias("line_id")))
 
 
 def upsert_reviews(
@@ -90,33 +95,27 @@ def upsert_reviews(
     """Apply dump lines to stored reviews, so that each id's highest ``line_id`` wins.
 
     Rows keep the line that they came from, so a line that arrives late or again changes nothing.
+    A batch writes its own rows and reads no stored one.
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         spark = batch.sparkSession
-        table, refused = VersionedTable(spark, target, "bucket"), VersionedTable(spark, rejects)
+        table, refused = _review_table(spark, target), VersionedTable(spark, rejects)
         with Scratch(spark, "batch") as scratch:
             statements = scratch.save(batch)
             if progress.is_due(refused):
                 refused.append(rejections(statements, REVIEWS), progress.marks)
             if progress.is_due(table):
-                accepted = _review_versions(statements.where(F.col("problem").isNull()))
-                table.merge(accepted, _newest_versions, progress.marks)
+                accepted = statements.where(F.col("problem").isNull())
+                table.upsert(accepted.select(*REVIEWS.columns, "line_id"), marks=progress.marks)
 
     return for_each_batch(keyed_statements(lines, REVIEWS), apply, schedule)
 
 
 def read_reviews(spark: SparkSession, target: str) -> DataFrame:
     """The current reviews in a table that ``upsert_reviews`` maintains."""
-    return VersionedTable(spark, target).read().select(*REVIEWS.columns)
-
-
-def _review_versions(rows: DataFrame) -> DataFrame:
-    bucket = F.pmod(F.expr(f"id div {_IDS_PER_STRETCH}"), _REVIEW_BUCKETS)
-    return rows.select(*REVIEWS.columns, "line_id", bucket.alias("bucket"))
+    return _review_table(spark, target).current().select(*REVIEWS.columns)
 
 
-def _newest_versions(versions: DataFrame) -> DataFrame:
-    # Inside a struct, a seeded row's null line_id sorts first instead of being skipped.
-    newest = F.max_by(F.struct(*versions.columns), F.struct("line_id"))
-    return versions.groupBy("id").agg(newest.alias("newest")).select("newest.*")
+def _review_table(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, target, key=["id"], precedence=["line_id"])

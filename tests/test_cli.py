@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from cabcart.cli import COMMANDS, main
+from cabcart.cli.explore import read_path
 from cabcart.errors import CountMismatch
-from cabcart.sinks.versioned import read_published
 from cabcart.sources.database import embedded_database, read_query
 from cabcart.sources.tables import read_table
 from cabcart.sqlfiles import load_sql
@@ -28,7 +28,7 @@ def run(spark, tiny_dir, tmp_path):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return lambda name: read_published(spark, str(tmp_path / name))
+    return lambda name: read_path(spark, str(tmp_path / name))
 
 
 @pytest.fixture
@@ -96,7 +96,7 @@ def test_all_ways_of_loading_agree(spark, run, run_stream, stored, tiny_dir, tmp
     with embedded_database(spark) as database:
         (tmp_path / "connection.json").write_text(json.dumps({"url": database.url}))
         run("deliver --source TMP/new --family green --connection TMP/connection.json --into t")
-        assert read_query(spark, database, "SELECT * FROM t").count() == valid
+        assert read_query(spark, database, "SELECT * FROM t", "run_id").count() == valid
         export = "export-database-marts --connection TMP/connection.json --output TMP/from-database"
         run(f"{export} --query", "SELECT * FROM t")
 
@@ -131,3 +131,19 @@ def test_tracked_reviews_hold_seeded_and_dumped_ids(run_stream, tiny_dir):
     line = "track-reviews --seed DATA/reviews.parquet --rejects TMP/rejects"
     ids = f"SELECT id FROM reviews UNION SELECT id FROM ({load_sql('dumped_reviews')})"
     assert_matches_sql(run_stream(line, "dump_lines").select("id"), tiny_dir, ids)
+
+
+def test_a_time_format_reaches_loads_and_reports(spark, frame, run, tmp_path):
+    schema = "lpep_pickup_datetime string, vendorid long, payment_type long, tip_amount double"
+    raw = frame(schema, [("01/31/2025 08:05", 1, 1, 2.0), ("2025-01-31 09:00:00", 1, 1, 1.0)])
+    raw.write.parquet(str(tmp_path / "raw"))
+    source, table = ["--source", f"{tmp_path}/raw"], ["--table", f"{tmp_path}/trips"]
+    american = ["--time-format", "MM/dd/yyyy HH:mm"]
+    main([*american, "export-marts", *source, "--output", f"{tmp_path}/both"])
+    run("export-marts --source TMP/raw --output TMP/iso")
+    assert csv_lines(tmp_path / "both" / "vendor_tip_stats")[1] == "1,2,3.0,2.0,1.0"
+    assert csv_lines(tmp_path / "iso" / "vendor_tip_stats")[1] == "1,1,1.0,1.0,1.0"
+
+    main([*american, "load-runs", *source, *table, "--family", "green", "--name", "first"])
+    run("register --family green --table TMP/trips --name green_by_command")
+    assert spark.table("green_by_command").count() == 2

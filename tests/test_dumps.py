@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from cabcart.jobs.dump_load import load_dump, merge_dump
-from cabcart.schemas import ORDERS, PRODUCTS, REJECTED_STATEMENTS, REVIEWS
+from cabcart.schemas import ORDERS, PRODUCTS, REJECTED_STATEMENTS, REVIEWS, USERS
 from cabcart.sinks.shop import Shop
 from cabcart.sources.dumps import parse_statements, read_dump_files
 from tests.comparison import assert_same_rows
@@ -114,6 +114,19 @@ def test_a_load_keeps_the_first_statement_per_id(product_dump, shop):
     assert shop.read(REJECTED_STATEMENTS).where("reason = 'stored id'").count() == 2
 
 
+def test_rejections_name_their_load_and_file(spark, shop, tmp_path, caplog):
+    statements = [f"INSERT INTO {name} (id) VALUES (1);" for name in ("users", "users", "orders")]
+    (tmp_path / "people.sql").write_text("\n".join(statements))
+    lines = read_dump_files(spark, str(tmp_path))
+    reports = [load_dump(lines, shop, table) for table in (USERS, USERS, ORDERS, REVIEWS)]
+    assert [(r.accepted, r.rejected) for r in reports] == [(1, 1), (0, 2), (1, 0), (0, 0)]
+    assert_same_rows(
+        shop.read(REJECTED_STATEMENTS).groupBy("load_id", "dump_file").count(),
+        [(report.load_id, "people.sql", report.rejected) for report in reports[:2]],
+    )
+    assert "no INSERT statement for reviews" in caplog.text
+
+
 def test_a_shop_in_a_relative_folder_finds_its_merged_rows(spark, product_dump, tmp_path):
     shop = Shop(spark, "relative_shop", os.path.relpath(tmp_path / "the shop"))
     load_dump(product_dump("(id) VALUES (1);"), shop, PRODUCTS)

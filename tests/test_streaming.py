@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabcart.cli.explore import read_path
 from cabcart.families import YELLOW
 from cabcart.sinks.versioned import VersionedTable
 from cabcart.streaming import shop as shop_streams
@@ -43,7 +44,7 @@ def feed(spark, tmp_path, target, monkeypatch):
             patch.setattr(VersionedTable, "commit", commit_and_die)
             start(arrivals, target, schedule).awaitTermination()
         start(arrivals, target, schedule).awaitTermination()
-        return VersionedTable(spark, target).read()
+        return read_path(spark, target)
 
     return run
 
@@ -75,7 +76,7 @@ def test_a_polling_stream_follows_its_inbox(spark, trips, target, tmp_path):
     inbox, rows = str(tmp_path / "inbox"), trips(MONDAY)
     rows.write.parquet(inbox)
     schedule = Schedule(str(tmp_path / "checkpoint"), every="100 milliseconds")
-    arrivals = read_arrivals(spark, inbox, rows.schema)
+    arrivals = read_arrivals(spark, inbox, rows.schema, partitions=2)
     stream = trip_streams.track_tip_stats(arrivals, target, schedule)
     try:
         stream.processAllAvailable()
@@ -85,6 +86,7 @@ def test_a_polling_stream_follows_its_inbox(spark, trips, target, tmp_path):
         stream.stop()
     assert VersionedTable(spark, target).read().first().tip_count == 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
 
 
 def test_tip_statistics_are_current_after_each_batch(trips, feed):
@@ -130,11 +132,19 @@ def test_a_late_order_unites_sessions_of_two_months(frame, feed):
     assert feed(shop_streams.track_sessions, frame(ORDERS, first)).count() == 3
     late = frame(ORDERS, [(1, 1, between, 2.0), (None, 1, between, 1.0)])
     assert_same_rows(
-        feed(shop_streams.track_sessions, late).drop("month"),
+        feed(shop_streams.track_sessions, late).drop("last_day"),
         [(1, between - gap, between + gap, 3, 3.0), (2, between + gap, between + gap, 1, 5.0)],
     )
 
 
+def test_a_late_order_writes_only_its_own_session(spark, frame, feed, target):
+    visits = [(user, 1, MONDAY + timedelta(days=day), 1.0) for user in range(99) for day in (0, 9)]
+    feed(shop_streams.track_sessions, frame(ORDERS, visits))
+    late = frame(ORDERS, [(5, 1, MONDAY - timedelta(minutes=1), 1.0)])
+    assert feed(shop_streams.track_sessions, late).count() == len(visits)
+    assert VersionedTable(spark, target).read(["changed"]).count() == 2
+
+
 def test_the_highest_line_wins_in_any_arrival_order(spark, frame, feed, target, tmp_path):
     rejects = str(tmp_path / "rejects")
     schema = "id long, created_at timestamp_ntz, reviewer string, product_id long, rating int"

@@ -4,10 +4,12 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cabcart.errors import BatchRefused, CountMismatch
+from cabcart.errors import BatchRefused, CountMismatch, NothingToLoad
 from cabcart.families import GREEN, YELLOW
+from cabcart.functions.text import path_month
 from cabcart.jobs.daily_tips import merge_delivery, read_daily_tips
 from cabcart.jobs.incremental_load import load_new_files, read_ledger
 from cabcart.jobs.mart_export import export_marts, ingest_and_export
@@ -23,12 +25,19 @@ from cabcart.jobs.trip_screening import screen_by_rules, screen_pickups
 from cabcart.sinks.csv_export import export_csv
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sinks.versioned import VersionedTable, read_published
-from cabcart.sources.deliveries import landing_path, open_delivery, read_trip_files
+from cabcart.sources.deliveries import (
+    DeliveredTable,
+    LandingFolder,
+    landing_path,
+    open_delivery,
+    read_trip_files,
+)
 from tests.comparison import assert_same_rows
+from tests.inspection import work_done
 from tests.samples import MONDAY, SUNDAY, TUESDAY, WEEK
 
 FIRST = "https://cabs.example/yellow_2025-01_1.parquet"
-SECOND = "https://cabs.example/get?v=2&file=yellow 2025-01_[2]%41+é.parquet"
+SECOND = f"https://cabs.example/{'è' * 300}/get?v=2&file=yellow 2025-01_[2]%41+é.parquet"
 UNLISTED = "https://mirror.example/yellow_2025-01_1.parquet"
 
 
@@ -48,8 +57,12 @@ def target(tmp_path):
     return str(tmp_path / "table")
 
 
+def expect(landing, url):
+    return LandingFolder(SparkSession.active(), landing).expect(url)
+
+
 def land_corrupt_file(landing, url):
-    folder = Path(landing_path(landing, url))
+    folder = Path(expect(landing, url))
     folder.mkdir(parents=True)
     # Made-up bytes that stand for a broken download.
     (folder / "download.parquet").write_bytes(b"this is no Parquet file")
@@ -60,7 +73,7 @@ def ingest(spark, pages, landing, target, **options):
 
 
 def test_linked_files_are_read_once_with_their_own_schemas(spark, trips, pages, landing, target):
-    trips(MONDAY, MONDAY, None).write.parquet(landing_path(landing, FIRST))
+    trips(MONDAY, MONDAY, None).write.parquet(expect(landing, FIRST))
     differing = trips({"pickup": SUNDAY, "tip": float("nan")}).withColumns(
         {
             "VendorID": F.lit(2).cast("long"),
@@ -68,7 +81,7 @@ def test_linked_files_are_read_once_with_their_own_schemas(spark, trips, pages,
             "Airport_fee": F.lit(1.5),
         }
     )
-    differing.write.parquet(landing_path(landing, SECOND))
+    differing.write.parquet(expect(landing, SECOND))
     land_corrupt_file(landing, UNLISTED)
 
     times = [datetime(2025, 3, 9, 2, 10), datetime(2025, 3, 9, 2, 20)]
@@ -85,7 +98,7 @@ def test_linked_files_are_read_once_with_their_own_schemas(spark, trips, pages,
 
 
 def test_an_unreadable_file_stops_the_load_and_the_export(spark, trips, pages, landing, tmp_path):
-    trips(MONDAY).write.parquet(landing_path(landing, FIRST))
+    trips(MONDAY).write.parquet(expect(landing, FIRST))
     land_corrupt_file(landing, SECOND)
     folders = [tmp_path / "table", tmp_path / "exports"]
     with pytest.raises(Exception, match="CANNOT_READ_FILE_FOOTER"):
@@ -95,8 +108,8 @@ def test_an_unreadable_file_stops_the_load_and_the_export(spark, trips, pages, l
 
 
 def test_one_file_without_pickups_stops_the_load(spark, trips, pages, landing, target):
-    trips(MONDAY).write.parquet(landing_path(landing, FIRST))
-    trips(MONDAY).drop(YELLOW.pickup).write.parquet(landing_path(landing, SECOND))
+    trips(MONDAY).write.parquet(expect(landing, FIRST))
+    trips(MONDAY).drop(YELLOW.pickup).write.parquet(expect(landing, SECOND))
     with pytest.raises(BatchRefused, match="pickup column"):
         ingest(spark, pages, landing, target)
 
@@ -124,6 +137,49 @@ def test_a_restart_commits_each_run_once(spark, trips, target):
     assert sorted(table.read([2, 3]).inputFiles()) == sorted(early.inputFiles())
 
 
+def test_a_failure_inside_a_run_keeps_the_runs_before_it(spark, trips, target, tmp_path):
+    trips(*WEEK).write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    # A made-up fault in Thursday's rows.
+    fault = F.when(F.weekday(YELLOW.pickup) == 3, F.raise_error("unreadable")).otherwise(1.0)
+    with pytest.raises(Exception, match="unreadable"):
+        faulty = raw.withColumn("tip_amount", fault)
+        list(commit_pending_runs(faulty, TripTable(spark, target, YELLOW)))
+    table = TripTable(spark, target, YELLOW)
+    early = table.read().inputFiles()
+    assert list(commit_pending_runs(raw, table)) == [4, 5, 6, 7]
+    assert sorted(table.read([1, 2, 3]).inputFiles()) == sorted(early)
+    assert table.read().count() == 7
+
+
+def test_a_rerun_or_an_unknown_month_changes_no_export(trips, pages, target, tmp_path):
+    def export(month):
+        delivery, folder = DeliveredTable(trips({"url": FIRST})), str(tmp_path / "exports")
+        return ingest_and_export(pages, delivery, YELLOW, month, target, folder)["vendor_tip_stats"]
+
+    once, twice = export("2025-01").collect(), export("2025-01")
+    with pytest.raises(NothingToLoad):
+        export("2031-01")
+    assert twice.collect() == once == [(1, 1, 1.0, 1.0, 1.0)]
+
+
+def test_a_failed_export_keeps_the_earlier_one(spark, target):
+    earlier = export_csv(spark.range(3), target)
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        export_csv(spark.range(3).selectExpr("1 div id AS id"), target, replace=True)
+    assert_same_rows(earlier, [(0,), (1,), (2,)])
+
+
+def test_files_are_tagged_and_told_apart_by_their_whole_path(spark, trips, tmp_path):
+    paths = [str(tmp_path / "yellow" / f"mirror{number}" / "2025-01") for number in range(12)]
+    for path in paths:
+        trips(MONDAY).write.parquet(path)
+    with work_done(spark) as work:
+        (family, rows), *others = read_trip_files(spark, paths).items()
+    assert family == YELLOW and not others and work["jobs"] == 1
+    assert_same_rows(rows.select("source_url"), [(f"file:{path}",) for path in paths])
+
+
 def test_files_are_routed_by_family_and_month(spark, trips, tmp_path, target):
     green = trips(TUESDAY).withColumnRenamed(YELLOW.pickup, GREEN.pickup)
     files = {
@@ -137,7 +193,7 @@ def test_files_are_routed_by_family_and_month(spark, trips, tmp_path, target):
         rows.write.parquet(str(tmp_path / name))
     by_family = read_trip_files(spark, [str(tmp_path / name) for name in files])
     for family in (YELLOW, GREEN, GREEN):
-        load_by_month(by_family[family], family, target)
+        load_by_month(by_family[family], family, target, month_of=path_month)
 
     families = {"yellow": YELLOW, "green": GREEN}
     sizes = {
@@ -160,7 +216,7 @@ def test_no_file_is_loaded_twice(spark, trips, landing, target, monkeypatch):
     def execute():
         return load_new_files(open_delivery(spark, landing), TripTable(spark, target, YELLOW))
 
-    trips(MONDAY, None).write.parquet(landing_path(landing, FIRST))
+    trips(MONDAY, None).write.parquet(expect(landing, FIRST))
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(TripTable, "commit", lambda *args, **kwargs: 1 / 0)
         execute()
@@ -168,8 +224,8 @@ def test_no_file_is_loaded_twice(spark, trips, landing, target, monkeypatch):
 
     for part in Path(landing_path(landing, FIRST)).glob("part-*"):
         part.write_bytes(b"made unreadable, to prove that it is not opened again")
-    trips(None).write.parquet(landing_path(landing, SECOND))
-    trips().write.parquet(landing_path(landing, UNLISTED))
+    trips(None).write.parquet(expect(landing, SECOND))
+    trips().write.parquet(expect(landing, UNLISTED))
     assert [execute(), execute()] == [2, 0]
 
     table = TripTable(spark, target, YELLOW)
@@ -199,7 +255,7 @@ def test_exports_have_headers_and_replace_earlier_ones(trips, target):
     export_marts(trips({"pickup": SUNDAY}, {"vendor": None, "tip": 12345678.5}), target)
     exported = {
         folder.name: "".join(part.read_text() for part in sorted(folder.glob("*.csv"))).split()
-        for folder in Path(target).iterdir()
+        for folder in Path(target).glob("[!_]*")
     }
     assert exported.pop("vendor_tip_stats") == [
         "vendorid,tip_count,sum_of_tips,max,min",

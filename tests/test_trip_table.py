@@ -69,6 +69,22 @@ def test_batches_are_matched_by_name(table, batch):
     assert_same_rows(mondays, [(1, 1.0, 10.0), (9, None, 3.0)])
 
 
+def test_whole_doubles_go_into_an_integer_column(table, batch):
+    other = batch({"tip": 7.0}, {"tip": float("nan")})
+    table.append(other.withColumn("vendorid", F.col("tip_amount")))
+    assert_same_rows(table.read([1]).select("vendorid"), [(1,), (7,), (None,)])
+
+
+def test_a_registered_name_shows_what_is_committed(spark, table, batch):
+    table.register("registered_trips")
+    table.stage(batch(MONDAY))
+    reopened = TripTable(spark, table.path, YELLOW)
+    reopened.append(batch(MONDAY, TUESDAY))
+    reopened.replace_run(2, batch({"pickup": TUESDAY, "vendor": 5}))
+    assert_same_rows(spark.table("registered_trips"), reopened.read().collect())
+    assert rows_scanned(spark.sql("SELECT * FROM registered_trips WHERE run_id = 1")) == 2
+
+
 def test_an_empty_batch_changes_nothing(table, batch):
     table.append(batch())
     assert table.version == 1
@@ -81,6 +97,7 @@ def test_an_empty_batch_changes_nothing(table, batch):
         (lambda rows: rows.select("*", F.lit(1).alias("VENDORID")), "only in case"),
         (lambda rows: rows.withColumn("tip_amount", F.lit("none")), "stored as double"),
         (lambda rows: rows.drop(YELLOW.pickup), "pickup column"),
+        (lambda rows: rows.withColumn("vendorid", F.col("run_id") / 2), "cannot hold 0.5"),
         (lambda rows: rows.drop("run_id"), "no run_id"),
         (lambda rows: rows.replace(2, 9, "run_id"), "such as 9"),
         (lambda rows: rows.replace(2, 3, "run_id"), "such as 3"),

@@ -1,11 +1,17 @@
 """Changes to a versioned table appear whole or not at all."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
+from cabcart import filesystem
 from cabcart.errors import BatchRefused, ConcurrentWrite
-from cabcart.sinks.versioned import VersionedTable, publish
+from cabcart.sinks import keyed
+from cabcart.sinks.keyed import KeyedTable
+from cabcart.sinks.versioned import Batch, VersionedTable, publish
 from tests.comparison import assert_same_rows
+from tests.inspection import work_done
 
 SCHEMA = "part string, n long"
 ROWS = [("a", 1), ("b", 2)]
@@ -78,3 +84,49 @@ def test_a_published_result_may_change_its_columns(frame, tmp_path):
 def test_a_changed_type_is_refused(table, frame):
     with pytest.raises(BatchRefused, match="bigint"):
         table.append(frame("part string, n string", [("a", "one")]))
+
+
+def test_a_long_history_is_neither_listed_nor_rewritten(table, tmp_path, monkeypatch):
+    in_force = list(table.content.folders)
+    for number in range(300):
+        batch = Batch(table.content.schema, (f"_batch=n{number}/part=p{number % 100}",))
+        retired = [f"p{number // 7}"] if number % 7 == 0 else []
+        table.commit(batch, retired, marks={f"mark {number % 9}": [number]})
+        in_force = [name for name in in_force if name.split("=")[-1] not in retired]
+        in_force += batch.folders
+    written = sum(file.read_text().count("_batch=") for file in tmp_path.glob("*/_versions/*.json"))
+    assert written < 10 * 300
+
+    visited, resolve = [], filesystem.resolve
+    monkeypatch.setattr(filesystem, "resolve", lambda *args: visited.append(args) or resolve(*args))
+    again = reopened(table)
+    assert (again.version, again.content, again.marks) == (301, table.content, table.marks)
+    assert list(again.content.folders) == in_force and again.marks["mark 2"] == [299]
+    assert len(visited) < 30
+
+
+def test_ten_scattered_updates_write_ten_rows(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), key=["id"])
+    table.upsert(spark.range(200_000).withColumn("n", F.lit(0)))
+    with work_done(spark) as work:
+        table.upsert(spark.range(0, 200_000, 20_000).withColumn("n", F.lit(1)))
+        totals = KeyedTable(spark, str(tmp_path)).current().agg(F.count("*"), F.sum("n")).first()
+    assert totals == (200_000, 10) and work["wrote"] == 10 and work["shuffled"] < 100
+
+
+@pytest.mark.parametrize("precedence", [[], ["line"]])
+def test_keyed_rows_stay_right_through_compactions(spark, frame, tmp_path, monkeypatch, precedence):
+    monkeypatch.setattr(keyed, "_MOST_CHANGE_FOLDERS", 1)
+    chance, schema = random.Random(0), "id long, line long"
+    table = KeyedTable(spark, str(tmp_path), ["id"], precedence)
+    expected = dict.fromkeys(range(60), 5)
+    table.upsert(frame(schema, expected.items()))
+    for _ in range(6):
+        rows = {chance.randrange(70): chance.randrange(10) for _ in range(4)}
+        removed = [] if precedence else chance.sample(sorted(expected.items()), 1)
+        table.upsert(frame(schema, rows.items()), frame(schema, removed))
+        expected = dict(expected.items() - set(removed))
+        for key, line in rows.items():
+            expected[key] = max(line, expected.get(key, 0)) if precedence else line
+        assert_same_rows(table.current(), expected.items())
+    assert len(table.content.folders) <= 2 and table.read(["changed"]).count() < 15
