@@ -66,21 +66,31 @@ def _cell(column_no: int, field: StructField) -> tuple[Column, Column, Column]:
 
 
 def file_overlaps(trips: DataFrame) -> DataFrame:
-    """The number and share of a file's distinct trips that each earlier-named file has too.
+    """How many distinct trips each file repeats of which ``original_url``, as shares of both.
 
-    A trip is credited only to its ``first_url``, so files are never paired with one another. Its
-    window holds one row per file that has it.
+    Of the files that hold a trip, its original is the one with the largest share of trips that no
+    other file has; names only break ties. Trips are first counted by the set of files that hold
+    them, so files are never paired with one another.
     """
-    identity = trip_identity(trips)
-    first_url = F.min("source_url").over(Window.partitionBy(*identity))
-    origins = (
-        trips.distinct()
-        .withColumn("first_url", first_url)
-        .groupBy("source_url", "first_url")
-        .agg(F.count("*").alias("trip_count"))
+    holders = F.sort_array(F.collect_set("source_url")).alias("holders")
+    held = trips.groupBy(*trip_identity(trips)).agg(holders).groupBy("holders").count()
+    file = Window.partitionBy("source_url")
+    size = F.sum("count").over(file)
+    own = F.sum(F.when(F.size("holders") == 1, F.col("count")).otherwise(0)).over(file)
+    most_original = Window.partitionBy("set").orderBy(F.desc("own_share"), "source_url")
+    return (
+        held.withColumns({"set": F.xxhash64("holders"), "source_url": F.explode("holders")})
+        .withColumns({"size": size, "own_share": own / size})
+        .withColumn("original_url", F.first("source_url").over(most_original))
+        .withColumn("original_size", F.first("size").over(most_original))
+        .where(F.col("source_url") != F.col("original_url"))
+        .groupBy("source_url", "original_url")
+        .agg(
+            F.sum("count").alias("trip_count"),
+            (F.sum("count") / F.max("size")).alias("share"),
+            (F.sum("count") / F.max("original_size")).alias("original_share"),
+        )
     )
-    share = F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy("source_url"))
-    return origins.withColumn("share", share).where(F.col("source_url") != F.col("first_url"))
 
 
 def refund_matches(trips: DataFrame) -> DataFrame:
