@@ -25,6 +25,7 @@ from cabcart.llm import files, ngram_trie, packets, vocabulary
 from cabcart.llm.arrays import changes, mix, ranges, run_offsets, segment_sums
 from cabcart.llm.documents import distinct_texts
 from cabcart.llm.tasks import Columns, map_groups, map_rows, working_tables
+from cabcart.session import shuffle_partitions
 from cabcart.workspace import Scratch, materialize, write_and_read
 
 # Log-probabilities are summed as multiples of this, so that the order of summation is immaterial.
@@ -140,7 +141,8 @@ class NgramModel:
         return map_rows(corpus, score, columns)
 
     def _trie_scores(self, corpus: DataFrame) -> DataFrame:
-        routing = packets.Routing(self.shards)
+        tasks = shuffle_partitions(corpus.sparkSession)
+        routing, way_back = packets.Routing(self.shards), packets.Routing(tasks)
 
         def ask(row: pa.StructScalar) -> Iterator[Columns]:
             doc_ids, offsets, ids = vocabulary.token_ids(row)
@@ -157,11 +159,12 @@ class NgramModel:
                         trie = ngram_trie.Trie(source.read_buffer())
                         logs = trie.log10_probabilities(grams, self.counts.probabilities)
                     offsets, units = run_offsets(askers), np.rint(logs / _UNIT).astype(np.int64)
-                    yield {"doc_id": askers[offsets[:-1]], "units": segment_sums(units, offsets)}
+                    sums = askers[offsets[:-1]], segment_sums(units, offsets)
+                    yield way_back.send(mix(sums[0]).view(np.int64) % tasks, sums)
 
         questions = routing.deliver(map_rows(corpus, ask, packets.PACKETS))
-        sums = map_groups(questions, "route", answer, "doc_id bigint, units bigint")
-        return sums.groupBy("doc_id").agg((F.sum("units") * _UNIT).alias("score"))
+        answers = way_back.deliver(map_groups(questions, "route", answer, packets.PACKETS))
+        return map_groups(answers, "route", _add_up, "doc_id bigint, score double")
 
     def _ngrams(self, ids: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Each token, then those before it. What precedes a text counts as ends of text."""
@@ -188,6 +191,17 @@ class NgramModel:
         return f"{self.folder}/tries/{shard // 1000}", f"shard-{shard}.trie"
 
 
+def _add_up(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+    """The scores of some documents, from what each shard has summed for them."""
+    totals = []
+    for _, doc_ids, units in packets.records(batches):
+        parts = pa.concat_tables([*totals, pa.table({"doc_id": doc_ids, "units": units})])
+        summed = parts.group_by("doc_id", use_threads=False).aggregate([("units", "sum")])
+        totals = [summed.rename_columns({"units_sum": "units"})]
+    for total in totals:
+        yield {"doc_id": total["doc_id"].to_numpy(), "score": total["units"].to_numpy() * _UNIT}
+
+
 def _merged(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     """Add up the last column over equal n-grams; sorting by hashes leaves a rare few apart."""
     *grams, counts = columns

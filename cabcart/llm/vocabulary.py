@@ -18,7 +18,6 @@ from cabcart.llm.ngram_trie import ID_BITS
 from cabcart.llm.tasks import Columns, map_rows, map_texts, text_slices
 from cabcart.llm.texts import Texts
 from cabcart.operators.running import running_totals
-from cabcart.session import shuffle_partitions
 from cabcart.workspace import Scratch
 
 _END_OF_TEXT = 0
@@ -35,9 +34,10 @@ class WordCounts:
     """
 
     def __init__(self, words_by_count: Sequence[Sequence[int]]):
-        self.counts, words = np.array([(0, 1), *sorted(words_by_count, reverse=True)], np.int64).T
-        self.first_ids = offsets_of(words)[:-1]
-        self.tokens, self.distinct = int(self.counts @ words), int(words[1:].sum())
+        classes = [(0, 1), *sorted(words_by_count, reverse=True)]
+        self.counts, self.words = np.array(classes, np.int64).T
+        self.first_ids = offsets_of(self.words)[:-1]
+        self.tokens, self.distinct = int(self.counts @ self.words), int(self.words[1:].sum())
         self._commonest = self._search(np.arange(_LISTED_IDS))
 
     def of(self, ids: np.ndarray) -> np.ndarray:
@@ -83,16 +83,17 @@ def number_words(batches: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[
     listed = batches.select(F.inline(F.arrays_zip("words", "counts"))).toDF("word", "count")
     totals = scratch.save(listed.groupBy("word").agg(F.sum("count").alias("total")))
     words_by_count = [tuple(row) for row in totals.groupBy("total").count().collect()]
-    spark, known = batches.sparkSession, WordCounts(words_by_count)
-    firsts = spark.createDataFrame(pa.table({"total": known.counts, "first_id": known.first_ids}))
-    ranked = running_totals(
-        totals,
+    known = WordCounts(words_by_count)
+    # Equally frequent words are numbered in blocks. Their number and size both grow as a root.
+    blocks = np.sqrt(known.words).astype(np.int64) // 4 + 1
+    classes = pa.table({"total": known.counts, "first_id": known.first_ids, "blocks": blocks})
+    numbered = running_totals(
+        totals.join(F.broadcast(batches.sparkSession.createDataFrame(classes)), "total"),
         ["total"],
-        block=hash_bucket(shuffle_partitions(spark), "word"),
+        block=hash_bucket(F.col("blocks"), "word"),
         order=["word"],
         sums={"rank": F.lit(1)},
     )
-    numbered = ranked.join(F.broadcast(firsts), "total")
     return numbered.selectExpr("word", "first_id + rank - 1 AS id"), words_by_count
 
 
