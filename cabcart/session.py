@@ -57,9 +57,8 @@ def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def forked(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like the caller's but for ``settings``, which the caller's never sees."""
-    session = spark.newSession()
-    inherited = spark.conf.getAll.items() - session.conf.getAll.items()
-    for name, value in {**dict(inherited), **settings}.items():
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
         session.conf.set(name, value)
     return session
 
