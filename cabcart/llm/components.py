@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     edges = scratch.save(_pointing_down(links))
     while True:
-        lowest = scratch.save(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
+        lowest = edges.groupBy("node").agg(F.min("parent").alias("lowest"))
         above = lowest.toDF("parent", "grandparent")
         both = lookup_join(lookup_join(edges, lowest, "node"), above, "parent", "left", edges)
 

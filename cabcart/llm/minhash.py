@@ -98,6 +98,6 @@ class MinHash:
 
         return [(slice(begin, end), least_matches(end)) for begin, end in pairwise(cuts)]
 
-    def is_similar(self, shared: np.ndarray, size: int, other_sizes: np.ndarray) -> np.ndarray:
-        """The exact test, in integers, for sets that have ``shared`` shingles in common."""
-        return 100 * shared >= self.percent * (size + other_sizes - shared)
+    def is_similar(self, shared, size, other_size):
+        """The exact test for sets with ``shared`` shingles in common, on arrays or on columns."""
+        return 100 * shared >= self.percent * (size + other_size - shared)

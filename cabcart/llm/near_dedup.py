@@ -6,8 +6,9 @@ one task, which prunes and verifies only pairs that are not connected yet, and r
 forest of the links.
 
 A circle too large for one task is cut into slices, each of which first meets the hub. That unites a
-large group of near copies in linear work. Whoever then stands outside the circle's main component
-meets every slice, so no link is lost.
+large group of near copies in linear work. Members that merely share a passage are then dismissed,
+also in linear work: they have too many shingles that no other member has. Whoever still stands
+outside the circle's main component meets every slice, so no link is lost.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cabcart.functions.numbers import hash_bucket
-from cabcart.llm.arrays import offsets_of, ranges, segment_sums
+from cabcart.llm import packets
+from cabcart.llm.arrays import offsets_of, owners, ranges, segment_sums
 from cabcart.llm.components import connected_components
 from cabcart.llm.documents import distinct_texts
 from cabcart.llm.minhash import MinHash
@@ -31,10 +33,12 @@ from cabcart.workspace import Scratch, materialize
 
 # A document with more shingles than this takes several seats, which bounds a meeting's memory.
 _SHINGLES_PER_SEAT = 2000
+_SHINGLES_PER_COUNT = 1 << 20
+_DEALT_BYTES = 1 << 22
 
 
 def near_duplicate_groups(
-    documents: DataFrame, scheme: MinHash = MinHash(), slice_seats: int = 512
+    documents: DataFrame, scheme: MinHash = MinHash(), slice_seats: int = 128
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -47,7 +51,7 @@ def near_duplicate_groups(
         sketches = scratch.save(_sketches(texts, scheme))
         originals = scratch.save(_one_per_set(sketches))
         circles = scratch.save(_circles(originals, scheme, scratch))
-        suspects = originals.join(circles, "doc_id", "semi").select("doc_id", "signature")
+        suspects = originals.join(circles, "doc_id", "semi").drop("digest")
         meetings = _Meetings(scratch.save(texts.join(suspects, "doc_id")), scheme, slice_seats)
         components = meetings.connect(circles, scratch).toDF("doc_id", "component")
 
@@ -100,6 +104,51 @@ def _circles(originals: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFra
     return lookup_join(banded, scratch.save(hubs), "bucket").drop("bucket").distinct()
 
 
+def _loners(members: DataFrame, scheme: MinHash) -> DataFrame:
+    """The members that share too few shingles, with all others together, to be linked to any."""
+    (total,) = members.agg(F.sum("n_shingles")).first()
+    parts = total // _SHINGLES_PER_COUNT + 1
+    routing = packets.Routing(parts)
+
+    def deal(batch: pa.RecordBatch) -> Columns:
+        held, offsets = scheme.shingle_sets(batch["text"])
+        shingles, first, holders = np.unique(
+            held.view(np.int64), return_index=True, return_counts=True
+        )
+        first_holder = batch["doc_id"].to_numpy()[owners(offsets)[first]]
+        return routing.send(shingles % parts, [shingles, first_holder, holders])
+
+    def count_own(_part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        _, shingles, first_holder, holders = np.hstack(list(packets.records(batches)))
+        _, first, mentions = np.unique(shingles, return_index=True, return_counts=True)
+        doc_ids, own = np.unique_counts(first_holder[first[mentions * holders[first] == 1]])
+        yield {"doc_id": doc_ids, "own": own}
+
+    dealt = map_texts(members.select("doc_id", "text"), deal, packets.PACKETS, _DEALT_BYTES)
+    counted = map_groups(routing.deliver(dealt), "route", count_own, "doc_id bigint, own bigint")
+    shared = F.col("n_shingles") - F.col("own")
+    return (
+        counted.groupBy("doc_id")
+        .agg(F.sum("own").alias("own"))
+        .join(members, "doc_id")
+        .where(~scheme.is_similar(shared, F.col("n_shingles"), shared))
+    )
+
+
+def _with_cores(members: DataFrame) -> DataFrame:
+    """The members of circles that hold several components; the largest of these is the core."""
+    largest = F.max(F.struct("count", "component"))["component"]
+    cores = (
+        members.groupBy("hub", "component")
+        .count()
+        .groupBy("hub")
+        .agg(largest.alias("core"), F.count("*").alias("components"))
+        .where(F.col("components") > 1)
+    )
+    is_core = F.col("component") == F.col("core")
+    return lookup_join(members, cores, "hub").select(*members.columns, is_core.alias("is_core"))
+
+
 class _Meetings:
     """Brings the members of circles together, with their texts and signatures."""
 
@@ -111,29 +160,21 @@ class _Meetings:
         """The connected components of all links within circles."""
         apart = {"component": F.col("doc_id"), "is_core": F.col("doc_id") != F.col("hub")}
         components = connected_components(self._links(circles.withColumns(apart)), scratch)
-        unsettled = scratch.save(self._unsettled(circles, components, scratch))
-        if unsettled.isEmpty():
+        sizes = circles.groupBy("hub").agg(self._slices(F.lit(True)).alias("slices"))
+        sliced = scratch.save(lookup_join(circles, sizes.where(F.col("slices") > 1), "hub", "semi"))
+        if sliced.isEmpty():
             return components
-        return connected_components(components.union(self._links(unsettled)), scratch)
 
-    def _unsettled(self, circles: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-        """The sliced circles that hold several components; the largest of these is the core."""
-        sizes = circles.groupBy("hub").agg(self._slices(F.lit(True)).alias("slices"))
-        sliced = scratch.save(
-            lookup_join(circles, sizes.where(F.col("slices") > 1), "hub", "semi")
+        loners = _loners(self._suspects.join(sliced, "doc_id", "semi"), self._scheme)
+        members = scratch.save(
+            sliced.join(loners, "doc_id", "anti")
             .join(components.toDF("doc_id", "component"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id"))
         )
-        largest = F.max(F.struct("count", "component"))["component"]
-        cores = (
-            sliced.groupBy("hub", "component")
-            .count()
-            .groupBy("hub")
-            .agg(largest.alias("core"), F.count("*").alias("components"))
-            .where(F.col("components") > 1)
-        )
-        is_core = F.col("component") == F.col("core")
-        return lookup_join(sliced, cores, "hub").select(*sliced.columns, is_core.alias("is_core"))
+        divided = scratch.save(_with_cores(members))
+        if divided.isEmpty() or (further := scratch.save(self._links(divided))).isEmpty():
+            return components
+        return connected_components(components.union(further), scratch)
 
     def _links(self, members: DataFrame) -> DataFrame:
         """Let every two slices of a circle meet, except two of its core, which number below 0."""
@@ -150,7 +191,7 @@ class _Meetings:
             .withColumn("slice", F.when(is_core, core_slice).otherwise(other_slice))
             .withColumn("partner", F.explode(partners))
             .where(own != partner)
-            .select(meeting.alias("meeting"), "doc_id", "n_shingles", "component")
+            .select(meeting.alias("meeting"), "doc_id", "component")
         )
         scheme = self._scheme
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cabcart.llm import near_dedup
 from cabcart.llm.minhash import MinHash
 from cabcart.llm.near_dedup import near_duplicate_groups
 from tests.comparison import assert_same_rows
@@ -40,6 +41,22 @@ def test_groups_around_the_threshold(corpus, no_broadcast, percent, slice_seats)
     assert_same_rows(found, expected)
 
 
+def test_large_families_and_a_common_passage_take_linear_work(corpus, monkeypatch):
+    base, passage = words(200, seed=1), " ".join(words(80, seed=2))
+    family = {key: edited(base, 1, seed=key) for key in range(1500)}
+    strangers = {key: f"{passage} {edited(base[:22], 22, seed=key)}" for key in range(1500, 3000)}
+    seats, map_groups = [], near_dedup.map_groups
+
+    def counting(frame, key, *rest):
+        seats.append(frame.count() * (key == "meeting"))
+        return map_groups(frame, key, *rest)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    found = near_duplicate_groups(corpus((family | strangers).items()), slice_seats=32)
+    assert sorted(row.doc_id for row in found.where("kept").collect()) == [0, *strangers]
+    assert sum(seats) < 10 * 3000
+
+
 def test_odd_rows_and_the_exact_threshold(corpus):
     base = [f"w{at}" for at in range(104)]
     more = {
