@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from cabcart.functions.numbers import hash_bucket
 from cabcart.llm.alignment import MATCH, align
 from cabcart.llm.arrays import binary_column
-from cabcart.llm.documents import distinct_texts
+from cabcart.llm.bloom import BloomFilter
+from cabcart.llm.documents import distinct_texts, join_some
 from cabcart.llm.tasks import Columns, map_texts, working_tables
 from cabcart.llm.texts import Texts, ngram_hashes
 from cabcart.operators.joins import lookup_join
@@ -28,8 +29,6 @@ from cabcart.workspace import materialize
 
 _ITEMS_PER_ROW = 1024
 _PAIRS_PER_ALIGNMENT = 512
-_FILTER_CELL_BITS = 22
-_FILTER_PROBES = (0, 12, 24, 36)
 
 
 @dataclass(frozen=True)
@@ -82,10 +81,11 @@ def find_contamination(
         distinct_items = benchmark.select("item_id", F.col("text").cast("string")).distinct()
         items = scratch.save(distinct_items.withColumn("item", F.xxhash64("item_id", "text")))
         grams = scratch.save(_ngrams(items, "item", matching.seed_words))
-        hits = scratch.save(_ngrams(texts, "doc_id", matching.seed_words, _bloom_filter(grams)))
+        bloom = BloomFilter(grams, F.col("gram"), bits_per_row=64)
+        hits = scratch.save(_ngrams(texts, "doc_id", matching.seed_words, bloom))
         seeds = scratch.save(_rare(grams, hits, matching, texts.count()))
 
-        suspects = texts.join(_leads(hits, seeds, items), "doc_id")
+        suspects = join_some(texts, scratch.save(_leads(hits, seeds, items)))
         aligned = scratch.save(_alignments(suspects, matching))
         named = lookup_join(aligned, items.select("item", "item_id"), "item")
         columns = "doc_id", "item_id", "score", "similarity", "first_word", "end_word"
@@ -104,16 +104,12 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return texts.hashes(words), words.offsets
 
 
-def _ngrams(frame: DataFrame, key: str, n: int, bloom: np.ndarray | None = None) -> DataFrame:
+def _ngrams(frame: DataFrame, key: str, n: int, bloom: BloomFilter | None = None) -> DataFrame:
     """``key``, ``gram`` and ``position`` for all n-grams, or for those that pass a Bloom filter."""
 
     def unfold(batch: pa.RecordBatch) -> Columns:
         grams, offsets = ngram_hashes(*plain_words(batch["text"]), n)
-        chosen = np.arange(len(grams))
-        for shift in _FILTER_PROBES if bloom is not None else ():
-            probe = grams[chosen] >> shift
-            cells = bloom[(probe >> 6).view(np.int64) & (len(bloom) - 1)]
-            chosen = chosen[(cells >> (probe & 63)) & 1 == 1]
+        chosen = bloom.passing(grams) if bloom else np.arange(len(grams))
         text = np.searchsorted(offsets, chosen, "right") - 1
         gram, position = grams[chosen].view(np.int64), chosen - offsets[text]
         return {key: batch[key].take(text), "gram": gram, "position": position}
@@ -121,20 +117,6 @@ def _ngrams(frame: DataFrame, key: str, n: int, bloom: np.ndarray | None = None)
     return map_texts(frame.select(key, "text"), unfold, f"{key} bigint, gram bigint, position int")
 
 
-def _bloom_filter(grams: DataFrame) -> np.ndarray:
-    """64 bits per n-gram, up to 32 MB. A fuller filter only lets more rows into the join."""
-    cells = np.zeros(1 << min(grams.count().bit_length(), _FILTER_CELL_BITS), np.int64)
-    probes = F.explode(F.array(*(F.shiftrightunsigned("gram", shift) for shift in _FILTER_PROBES)))
-    filled = (
-        grams.select(probes.alias("probe"))
-        .groupBy(F.pmod(F.shiftrightunsigned("probe", 6), len(cells)).alias("cell"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(probe & 63)))").alias("bits"))
-        .toArrow()
-    )
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells.view(np.uint64)
-
-
 def _rare(grams: DataFrame, hits: DataFrame, matching: Matching, documents: int) -> DataFrame:
     """The seeds: ``gram``, ``item``, and the first ``item_position`` of the one in the other."""
     counted = lookup_join(grams, hits.groupBy("gram").count(), "gram", "left").fillna(0, "count")

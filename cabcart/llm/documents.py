@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcart.functions.text import quote_name
+from cabcart.llm.bloom import may_be_in
 from cabcart.llm.tasks import on_all_cores
 
 
@@ -35,7 +36,19 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id", content: str = "text")
     return keyed.groupBy(key).agg(row.alias("row")).select("row.*")
 
 
+def join_some(documents: DataFrame, some: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner, left or anti join on ``doc_id`` with a stored table that names only some documents.
+
+    Hardly any text of the other documents is shuffled.
+    """
+    concerned = may_be_in(some, "doc_id")
+    joined = documents.where(concerned).join(some, "doc_id", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(documents.where(~concerned), allowMissingColumns=True)
+
+
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose ``doc_id`` is not in ``unwanted``."""
-    kept = documents.join(unwanted.select("doc_id"), "doc_id", "anti")
+    kept = join_some(documents, unwanted.select("doc_id"), "anti")
     return kept.select(*map(quote_name, documents.columns))

@@ -24,8 +24,9 @@ from xxhash import xxh3_128_digest
 from cabcart.functions.numbers import hash_bucket
 from cabcart.llm import packets
 from cabcart.llm.arrays import offsets_of, owners, ranges, segment_sums
+from cabcart.llm.bloom import may_be_in
 from cabcart.llm.components import connected_components
-from cabcart.llm.documents import distinct_texts
+from cabcart.llm.documents import distinct_texts, join_some
 from cabcart.llm.minhash import MinHash
 from cabcart.llm.tasks import Columns, map_groups, map_texts, working_tables
 from cabcart.operators.joins import lookup_join
@@ -52,7 +53,8 @@ def near_duplicate_groups(
         originals = scratch.save(_one_per_set(sketches))
         circles = scratch.save(_circles(originals, scheme, scratch))
         suspects = originals.join(circles, "doc_id", "semi").drop("digest")
-        meetings = _Meetings(scratch.save(texts.join(suspects, "doc_id")), scheme, slice_seats)
+        suspects = scratch.save(join_some(texts, scratch.save(suspects)))
+        meetings = _Meetings(suspects, scheme, slice_seats)
         components = meetings.connect(circles, scratch).toDF("doc_id", "component")
 
         lowest = F.coalesce("component", "doc_id")
@@ -95,13 +97,14 @@ def _circles(originals: DataFrame, scheme: MinHash, scratch: Scratch) -> DataFra
         for band in range(scheme.bands)
     ]
     banded = originals.select("doc_id", "n_shingles", F.explode(F.array(*buckets)).alias("bucket"))
-    hubs = (
+    hubs = scratch.save(
         banded.groupBy("bucket")
         .agg(F.min("doc_id").alias("hub"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return lookup_join(banded, scratch.save(hubs), "bucket").drop("bucket").distinct()
+    sharing = banded.where(may_be_in(hubs, "bucket"))
+    return lookup_join(sharing, hubs, "bucket").drop("bucket").distinct()
 
 
 def _loners(members: DataFrame, scheme: MinHash) -> DataFrame:

@@ -14,7 +14,7 @@ from xxhash import xxh3_128_digest
 from cabcart.functions.text import quote_name
 from cabcart.llm.arrays import changes, mix, owners
 from cabcart.llm.chunking import Chunker
-from cabcart.llm.documents import one_row_per_id, texts_of
+from cabcart.llm.documents import join_some, one_row_per_id, texts_of
 from cabcart.llm.tasks import Columns, map_texts, text_slices, working_tables
 from cabcart.llm.texts import Texts
 from cabcart.workspace import materialize
@@ -38,7 +38,7 @@ def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFr
     cleaned = F.when(found.isNull(), text).otherwise(_cut_out(text, found))
     removed = F.aggregate(found, F.lit(0), lambda total, span: total + span["end"] - span["begin"])
     return (
-        rows.join(spans, "doc_id", "left")
+        join_some(rows, spans, "left")
         .withColumn("row", F.col("row").withField("text", cleaned))
         .select(
             "row.*",

@@ -26,7 +26,7 @@ def data_folder(corpus, frame, tmp_path):
     return write
 
 
-def test_every_stage_takes_effect(spark, data_folder, plain_ids):
+def test_every_stage_takes_effect(spark, data_folder, plain_ids, no_broadcast):
     clean = {key: prose(100 + key, key) for key in range(100, 200)}
     spoilt = {key: junk(100, key) for key in range(200, 240)}
     item = prose(36, seed=1000)

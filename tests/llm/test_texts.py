@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cabcart.llm import tokens
-from cabcart.llm.documents import one_row_per_id
+from cabcart.llm import bloom, tokens
+from cabcart.llm.documents import one_row_per_id, without
 from cabcart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cabcart.llm.tasks import text_slices
 from cabcart.llm.texts import Texts
 from cabcart.llm.tokens import TextEncoder
+from tests.inspection import work_done
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, folded_words, prose
 
 CHARACTERS = "aB é\n\t\r.,!'s1<\x00\x1c\x85\xa0\u2003\u3000\u0301ΣİK日"
@@ -79,3 +80,15 @@ def test_one_row_stands_for_each_id(corpus):
     unique = one_row_per_id(documents)
     assert unique.columns == documents.columns
     assert sorted(unique.select("doc_id", "text").collect()) == sorted(ODD_TEXTS.items())
+
+
+@pytest.mark.parametrize(("cell_bits", "most_shuffled"), [(22, 5_000), (1, 60_000)])
+def test_dropping_a_few_documents_is_exact_even_with_a_full_filter(
+    spark, no_broadcast, monkeypatch, cell_bits, most_shuffled
+):
+    monkeypatch.setattr(bloom, "_MOST_CELL_BITS", cell_bits)
+    documents = spark.range(50_000).selectExpr("'some text' AS text", "int(id) AS doc_id")
+    with work_done(spark) as work:
+        kept = without(documents, spark.range(0, 50_000, 100).toDF("doc_id")).collect()
+    assert sorted(kept) == [("some text", doc_id) for doc_id in range(50_000) if doc_id % 100]
+    assert work["shuffled"] < most_shuffled
