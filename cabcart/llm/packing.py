@@ -9,9 +9,11 @@ its length histogram, which has at most ``capacity`` rows, and Spark then number
 length and hands out the planned places.
 """
 
+import math
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +31,10 @@ from cabcart.operators.running import running_totals
 from cabcart.session import shuffle_partitions
 from cabcart.workspace import materialize
 
+# From the stock, its ascending lengths that fit, and a bin's free room: the pieces to put there.
+Fill = Callable[[Counter[int], list[int], int], Counter[int]]
+
+_SLACKS = (0, 1, 2, 4, 16, 64)
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACES = (
     "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint,"
@@ -113,11 +119,33 @@ def assemble(packed: DataFrame) -> DataFrame:
     )
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The shortest of several plans, which differ in what they do among nearly equal bins.
+
+    A fullest bin may use up short pieces that later bins lack. Whether it is better to avoid them
+    altogether, to take the longest pieces first, or to give up a few tokens for that (relaxed
+    minimum bin slack) depends on the lengths. A relaxed plan wins only by needing fewer sequences.
+    """
+    fewest = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    best, best_size = [], math.inf
+    fills = [partial(longest_first, slack=slack) for slack in _SLACKS]
+    for fill in (fills[0], sparing_the_short, *fills[1:]):
+        plan = list(fill_bins(histogram, capacity, fill))
+        if (size := sum(pattern.repeats for pattern in plan)) < best_size:
+            best, best_size = plan, size
+        if size == fewest:
+            break
+    return best
+
+
+def fill_bins(histogram: Mapping[int, int], capacity: int, fill: Fill) -> Iterator[Pattern]:
     """Use up a histogram of lengths. A fullest bin stays one, so it is repeated while it can be."""
     stock, available = Counter(histogram), sorted(histogram)
     while available:
-        lengths = _fullest_bin(stock, available, capacity)
+        longest, room = available[-1], capacity - available[-1]
+        stock[longest] -= 1
+        lengths = Counter([longest]) + fill(stock, available[: bisect_right(available, room)], room)
+        stock[longest] += 1
         repeats = min(stock[length] // count for length, count in lengths.items())
         for length, count in lengths.items():
             stock[length] -= count * repeats
@@ -126,28 +154,51 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[Patt
         yield Pattern(lengths, repeats)
 
 
-def _fullest_bin(stock: Counter[int], available: list[int], capacity: int) -> Counter[int]:
-    """Bit ``s`` of ``reachable`` says that some of the pieces tried so far sum to ``s``.
+def longest_first(stock: Counter[int], fitting: list[int], room: int, slack: int = 0) -> Counter:
+    """Of the combinations within ``slack`` of the fullest, that which opens with the longest.
 
-    Long pieces are tried first, which saves the short ones for the gaps that only they can fill.
+    Bit ``s`` of ``sums[i]`` says that pieces of the ``i`` shortest lengths can add up to ``s``.
     """
-    chosen, room = Counter(available[-1:]), capacity - available[-1]
-    reachable, within_room, tried = 1, (2 << room) - 1, []
-    for index in reversed(range(bisect_right(available, room))):
-        length = available[index]
-        for _ in range(min(stock[length] - chosen[length], room // length)):
-            tried.append((length, reachable))
-            reachable |= (reachable << length) & within_room
+    sums = [1]
+    for length in fitting:
+        if sums[-1].bit_count() > room:
+            break
+        sums.append(_with_pieces(sums[-1], length, stock[length], room))
+
+    chosen, rest, index = Counter(), sums[-1].bit_length() - 1, len(fitting)
+    while (index := min(index, bisect_right(fitting, rest)) - 1) >= 0:
+        length, by_shorter = fitting[index], sums[min(index, len(sums) - 1)] << slack
+        count = min(stock[length], rest // length)
+        while not by_shorter >> (rest - count * length) & ((2 << slack) - 1):
+            count -= 1
+        chosen[length], rest = count, rest - count * length
+    return chosen
+
+
+def sparing_the_short(stock: Counter[int], fitting: list[int], room: int) -> Counter:
+    """Of the fullest combinations, that whose shortest piece is longest."""
+    reachable, tried = 1, []
+    for length in reversed(fitting):
         if reachable >> room:
             break
-    rest = reachable.bit_length() - 1
-    for length, reachable_without in reversed(tried):
-        if not reachable_without >> rest & 1:
+        tried.append((length, reachable))
+        reachable = _with_pieces(reachable, length, stock[length], room)
+
+    chosen, rest = Counter(), reachable.bit_length() - 1
+    for length, by_longer in reversed(tried):
+        while not by_longer >> rest & 1:
             chosen[length] += 1
             rest -= length
     return chosen
 
 
+def _with_pieces(reachable: int, length: int, count: int, room: int) -> int:
+    """The bitset of sums up to ``room``, once up to ``count`` pieces of a length may be added."""
+    for _ in range(min(count, room // length)):
+        reachable |= (reachable << length) & ((2 << room) - 1)
+    return reachable
+
+
 def _places(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
     """Which ranks of which length go where, as rows of ``_PLACES``."""
     used, sequence = Counter(), 0

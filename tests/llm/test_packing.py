@@ -23,9 +23,19 @@ def best_fit_decreasing(lengths, capacity):
 
 
 @given(st.lists(st.integers(1, 30), max_size=25))
-def test_each_bin_is_the_fullest_that_holds_the_longest_piece(lengths):
+def test_a_plan_places_every_piece_in_no_more_bins_than_exact_filling(lengths):
+    plan = packing.plan_sequences(Counter(lengths), 30)
+    bins = [list(pattern.lengths.elements()) for pattern in plan for _ in range(pattern.repeats)]
+    assert sorted(sum(bins, [])) == sorted(lengths) and all(sum(held) <= 30 for held in bins)
+    exact = packing.fill_bins(Counter(lengths), 30, packing.longest_first)
+    assert len(bins) <= sum(pattern.repeats for pattern in exact)
+
+
+@pytest.mark.parametrize("fill", [packing.longest_first, packing.sparing_the_short])
+@given(lengths=st.lists(st.integers(1, 30), max_size=25))
+def test_each_bin_is_the_fullest_that_holds_the_longest_piece(fill, lengths):
     left = Counter(lengths)
-    for pattern in packing.plan_sequences(Counter(lengths), 30):
+    for pattern in packing.fill_bins(Counter(lengths), 30, fill):
         for _ in range(pattern.repeats):
             *others, longest = sorted(left.elements())
             sums = {longest}
