@@ -2,4 +2,7 @@
 
 Spark partitions, joins and aggregates; inside a task, whole Arrow batches are handled with numpy.
 Nothing else in the library depends on this package.
+
+All operators process texts of any length whole, give no rows for no rows, and never read columns
+that they do not name. What each makes of nulls, repeats and ties is in its own docstring.
 """

@@ -74,7 +74,9 @@ def find_contamination(
     Returns ``doc_id``, ``item_id``, the best alignment's ``score``, its ``similarity`` (1 for the
     whole item verbatim), and the document's words from ``first_word`` to before ``end_word``. Null,
     empty and too short texts match nothing. Repeated items count once, and one without an id is
-    reported with null. Document ids are made unique as in ``one_row_per_id``.
+    reported with null. Document ids are made unique as in ``one_row_per_id``. Long texts are
+    searched whole, and of equally good alignments the first is given. Other columns are ignored.
+    If either table is empty, so is the result.
     """
     texts = distinct_texts(documents)
     with working_tables(documents.sparkSession, "decontamination") as scratch:

@@ -92,7 +92,7 @@ class NgramModel:
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that under the
         unigrams alone. A null or blank text is just its end token. Ids are made unique as in
-        ``one_row_per_id``.
+        ``one_row_per_id``. Other columns are ignored, and an empty corpus gives no rows.
         """
         spark = documents.sparkSession
         with working_tables(spark, "ngram-scoring") as scratch:

@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     ``component_id`` is the lowest id that a chain of links reaches, and that document is the one
     kept. Every link is confirmed on the full shingle sets. A null, empty or blank text has no
-    shingles and is linked with nothing. Ids are made unique as in ``one_row_per_id``.
+    shingles and is linked with nothing. Ids are made unique as in ``one_row_per_id``. Long texts
+    count whole, other columns are ignored, and an empty corpus gives no rows.
     """
     texts = distinct_texts(documents)
     with working_tables(documents.sparkSession, "near-duplicates") as scratch:

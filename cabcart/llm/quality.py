@@ -53,7 +53,10 @@ class QualityModel:
         return cls(ChainCrf.fit(with_neighbours(features, linked), linked, line_labels))
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """From 0 to 1, for use in any ``select`` or ``where``. Null and blank texts score 0."""
+        """From 0 to 1, for use in any ``select`` or ``where``. Null and blank texts score 0.
+
+        All lines count, however many. Nothing but ``text`` is read, so repeated rows score alike.
+        """
         ship_library(spark)
 
         @F.arrow_udf("double")

@@ -28,7 +28,8 @@ def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFr
 
     Adds, or replaces, ``removed_spans`` (``begin`` and ``end`` in the UTF-8 bytes of the original
     text) and ``removed_bytes``. Null, empty and short texts stay as they are, and so does one that
-    repeats only itself. Ids are made unique as in ``one_row_per_id``.
+    repeats only itself. Ids are made unique as in ``one_row_per_id``. Long texts are searched
+    whole, and an empty corpus gives no rows.
     """
     documents = one_row_per_id(documents.drop("removed_spans", "removed_bytes"))
     with working_tables(documents.sparkSession, "chunks"):

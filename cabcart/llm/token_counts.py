@@ -22,7 +22,10 @@ _LENGTHS_PER_BLOCK = 4096
 
 
 def token_lengths(documents: DataFrame, encoder: TextEncoder) -> DataFrame:
-    """``doc_id`` and ``n_tokens`` of every row, repeated or without id. Null text is empty text."""
+    """``doc_id`` and ``n_tokens`` of every row, repeated or without id. Null text is empty text.
+
+    Long texts are counted whole, and other columns are ignored.
+    """
 
     def measure(batch: pa.RecordBatch) -> Columns:
         _, offsets = encoder.encode(batch["text"])

@@ -32,7 +32,10 @@ _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 @dataclass(frozen=True)
 class TextEncoder:
-    """A tokenizer's JSON definition, and the id, if any, that closes every document."""
+    """A tokenizer's JSON definition, and the id, if any, that closes every document.
+
+    A special token that is spelt out in a text gets its special id, as the library has it.
+    """
 
     definition: str = field(repr=False)
     end_id: int | None = None

@@ -39,7 +39,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
     Returns ``page_id``, ``host``, ``path``, the winning ``rule`` or null, the ``verdict``, ``url``,
     and ``blocked_via``, the lowest blocked alias if the verdict comes from one. A URL that is null
-    or lacks ``://`` has an empty host and path and no aliases, and is allowed.
+    or lacks ``://`` has an empty host and path and no aliases, and is allowed. Pages of any length
+    are searched whole, other columns are ignored, and no pages give no rows.
     """
     pages = pages.select("page_id", "url", "html")
     pointers = page_pointers(pages)
