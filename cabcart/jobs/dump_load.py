@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.schemas import PRODUCTS, REJECTED_STATEMENTS, REVIEWS, TableSchema
@@ -46,9 +46,9 @@ def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DumpReport:
         )
         clash = F.when(F.isnull("is_first"), "repeated id").when(F.col("is_stored"), "stored id")
         judged = statements.join(firsts, "line_id", "left")
-        judged = scratch.save(judged.withColumn("problem", F.coalesce("problem", clash)))
-        report = _keep_rejections(judged, shop, table)
-        shop.insert(table, judged.where(F.col("problem").isNull()).select(*table.columns))
+        judged = judged.withColumn("problem", F.coalesce("problem", clash))
+        accepted, report = _sort_out(judged, shop, table, scratch)
+        shop.insert(table, accepted.select(*table.columns))
         return report
 
 
@@ -59,21 +59,24 @@ def merge_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DataFrame:
     ``outcome`` of inserted, updated or unchanged.
     """
     with Scratch(shop.spark, "dump") as scratch:
-        statements = scratch.save(keyed_statements(lines, table))
-        _keep_rejections(statements, shop, table)
-        accepted = statements.where(F.col("problem").isNull())
+        accepted, _ = _sort_out(keyed_statements(lines, table), shop, table, scratch)
         return shop.swap(table, _merged(shop.read(table), accepted, table))
 
 
-def _keep_rejections(statements: DataFrame, shop: Shop, table: TableSchema) -> DumpReport:
-    counts = statements.agg(F.count_if(F.isnull("problem")), F.count("problem")).first()
-    report = DumpReport(uuid.uuid4().hex, *counts)
-    if not any(counts):
+def _sort_out(
+    statements: DataFrame, shop: Shop, table: TableSchema, scratch: Scratch
+) -> tuple[DataFrame, DumpReport]:
+    """Compute the statements once, store those with a problem as rejected, and give the others."""
+    is_sound, tally = F.col("problem").isNull(), Observation()
+    counts = F.count_if(is_sound).alias("accepted"), F.count("problem").alias("rejected")
+    statements = scratch.save(statements.observe(tally, *counts))
+    report = DumpReport(uuid.uuid4().hex, **tally.get)
+    if not (report.accepted or report.rejected):
         log.warning("the dump holds no INSERT statement for %s", table.name)
     log.info("applying a dump to %s: %s", table.name, report)
     rejected = rejections(statements, table).withColumn("load_id", F.lit(report.load_id))
     shop.insert(REJECTED_STATEMENTS, rejected)
-    return report
+    return statements.where(is_sound), report
 
 
 def _merged(stored: DataFrame, statements: DataFrame, table: TableSchema) -> DataFrame:

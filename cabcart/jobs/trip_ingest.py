@@ -6,14 +6,13 @@ from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabcart.errors import CountMismatch, NothingToLoad
 from cabcart.families import RUN_IDS, YELLOW, Family
 from cabcart.jobs.trip_maintenance import run_totals
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
-from cabcart.session import run_concurrently
 from cabcart.sinks.trip_table import TripTable
 from cabcart.sources.deliveries import Delivery, open_delivery
 from cabcart.sources.listings import linked_files
@@ -44,9 +43,15 @@ def load_trips(
     hold as many rows of each run as were read. With ``replace`` it takes the place of all stored
     rows, unless there was nothing to read, which raises ``NothingToLoad``.
     """
-    batch = table.stage(clean_trips(raw, table.family, clock, extraction_time))
-    sides = [assign_runs(raw, table.family), table.read_batch(batch)]
-    read, written = run_concurrently(table.spark, _rows_per_run, sides)
+    assigned, passing, runs = assign_runs(raw, table.family), Observation(), [*RUN_IDS, None]
+    tallies = (F.count_if(F.col("run_id").eqNullSafe(run)).alias(str(run)) for run in runs)
+    counted = assigned.observe(passing, *tallies)
+    batch = table.stage(clean_trips(counted, table.family, clock, extraction_time))
+    written = _rows_per_run(table.read_batch(batch))
+    read = {run: rows for run, rows in zip(runs, passing.get.values()) if rows} if written else {}
+    if not written or written != {run: rows for run, rows in read.items() if run}:
+        # Tallies on the way count a repeated task twice, so only a second scan proves a difference.
+        read = _rows_per_run(assigned)
     report = LoadReport(rows_invalid=read.pop(None, 0), rows_per_run=dict(sorted(read.items())))
     if written != read:
         raise CountMismatch(f"rows per run: read {read}, but wrote {written}")
