@@ -7,14 +7,14 @@ from pyspark.sql import SparkSession
 
 from cabcart.cli.declare import OUTPUT, Commands, option
 from cabcart.jobs import dump_load
-from cabcart.jobs.retail import ReportSettings, fill_shop, store_reports
+from cabcart.jobs.retail import ReportSettings, fill_shop, shop_sources, store_reports
 from cabcart.schemas import SHOP_TABLES
 from cabcart.sinks.shop import Shop
 from cabcart.sources.dumps import read_dump_files
-from cabcart.sources.tables import read_table
 
 commands = Commands()
 
+DUMP_FILES = option("files", "paths of dump files", nargs="+")
 SHOP = (
     option("--shop", "name of the shop's database", default="shop"),
     option("--shop-folder", "folder of the shop's tables"),
@@ -31,7 +31,7 @@ SETTINGS = [
 
 
 @commands.add(
-    option("files", "paths of dump files", nargs="+"),
+    DUMP_FILES,
     *SHOP,
     option("--into", "the table whose statements are applied", choices=SHOP_TABLES),
     option("--merge", "update known ids instead of refusing", action="store_true", default=False),
@@ -44,6 +44,14 @@ def load_dump(spark: SparkSession, args: Namespace) -> None:
     apply(read_dump_files(spark, *args.files), shop, SHOP_TABLES[args.into])
 
 
+@commands.add(DUMP_FILES, *SHOP, uses_metastore=True)
+def restore_shop(spark: SparkSession, args: Namespace) -> None:
+    """Restore products, users, orders and reviews from the files of one dump."""
+    reports = dump_load.restore_shop(args.files, Shop(spark, args.shop, args.shop_folder))
+    for name, report in reports.items():
+        print(f"{name}: {report.accepted} statements loaded, {report.rejected} rejected")
+
+
 @commands.add(
     *SHOP,
     option("--fill-from", "first replace the tables by those in this data folder", default=None),
@@ -55,6 +63,6 @@ def retail_reports(spark: SparkSession, args: Namespace) -> None:
     """Run and store the shop's eleven standard reports."""
     shop = Shop(spark, args.shop, args.shop_folder)
     if args.fill_from:
-        fill_shop(shop, {name: read_table(spark, args.fill_from, name) for name in SHOP_TABLES})
+        fill_shop(shop, shop_sources(spark, args.fill_from))
     settings = {field.name: getattr(args, field.name) for field in fields(ReportSettings)}
     store_reports(shop, args.output, ReportSettings(**settings))

@@ -1,17 +1,21 @@
-"""Applying SQL dumps to the shop's tables: as plain inserts, or as a merge."""
+"""Applying SQL dumps to the shop's tables: as plain inserts, as a merge, or to restore all."""
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabcart.schemas import PRODUCTS, REJECTED_STATEMENTS, REVIEWS, TableSchema
+from cabcart.errors import NothingToLoad
+from cabcart.schemas import PRODUCTS, REJECTED_STATEMENTS, REVIEWS, SHOP_TABLES, TableSchema
+from cabcart.session import run_concurrently
 from cabcart.sinks.shop import Shop
-from cabcart.sources.dumps import keyed_statements, rejections
+from cabcart.sources.dumps import keyed_statements, read_dump_files, rejections
 from cabcart.sources.tables import read_table
 from cabcart.workspace import Scratch
 
@@ -34,22 +38,22 @@ def load_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DumpReport:
     row. ``lines`` is a table of lines, or text files as read by ``read_dump_files``.
     """
     with Scratch(shop.spark, "dump") as scratch:
-        statements = scratch.save(keyed_statements(lines, table).drop("listed"))
-        stored = shop.read(table).select("id", F.lit(True).alias("is_stored"))
-        # Verdicts return by line_id, which is unique, and not by id, which may be hot.
-        firsts = (
-            statements.where(F.col("problem").isNull())
-            .groupBy("id")
-            .agg(F.min("line_id").alias("line_id"))
-            .join(stored, "id", "left")
-            .select("line_id", "is_stored", F.lit(True).alias("is_first"))
-        )
-        clash = F.when(F.isnull("is_first"), "repeated id").when(F.col("is_stored"), "stored id")
-        judged = statements.join(firsts, "line_id", "left")
-        judged = judged.withColumn("problem", F.coalesce("problem", clash))
-        accepted, report = _sort_out(judged, shop, table, scratch)
-        shop.insert(table, accepted.select(*table.columns))
-        return report
+        return _insert(lines, shop, [table], scratch)[table.name]
+
+
+def restore_shop(paths: Sequence[str], shop: Shop) -> dict[str, DumpReport]:
+    """Load dump files into all four tables, each as by ``load_dump``, and report on each by name.
+
+    Statements may come in any order and in any of the files. Absent tables are created. A restore
+    that stopped is finished by running it again. A table without statements is warned of, and a
+    dump without any for all four raises ``NothingToLoad``.
+    """
+    with Scratch(shop.spark, "restore") as scratch:
+        lines = read_dump_files(shop.spark, *paths, scratch=scratch)
+        reports = _insert(lines, shop, [*SHOP_TABLES.values()], scratch)
+    if not any(report.accepted or report.rejected for report in reports.values()):
+        raise NothingToLoad(f"the dump holds no INSERT statement for any of {', '.join(reports)}")
+    return reports
 
 
 def merge_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DataFrame:
@@ -59,24 +63,66 @@ def merge_dump(lines: DataFrame, shop: Shop, table: TableSchema) -> DataFrame:
     ``outcome`` of inserted, updated or unchanged.
     """
     with Scratch(shop.spark, "dump") as scratch:
-        accepted, _ = _sort_out(keyed_statements(lines, table), shop, table, scratch)
-        return shop.swap(table, _merged(shop.read(table), accepted, table))
+        sorting = _sort_out(keyed_statements(lines, table), table, uuid.uuid4().hex, scratch)
+        shop.insert(REJECTED_STATEMENTS, sorting.rejected)
+        return shop.swap(table, _merged(shop.read(table), sorting.accepted, table))
+
+
+class _Sorting(NamedTuple):
+    accepted: DataFrame
+    rejected: DataFrame
+    report: DumpReport
+
+
+def _insert(
+    lines: DataFrame, shop: Shop, tables: Sequence[TableSchema], scratch: Scratch
+) -> dict[str, DumpReport]:
+    """Judge the statements of all tables side by side, and store nothing until all are judged."""
+    load_id = uuid.uuid4().hex
+
+    def judge(table: TableSchema) -> _Sorting:
+        statements = scratch.save(keyed_statements(lines, table).drop("listed"))
+        return _sort_out(_with_clashes(statements, shop.read(table)), table, load_id, scratch)
+
+    def store(table: TableSchema) -> None:
+        shop.insert(table, sortings[table.name].accepted.select(*table.columns))
+
+    names = [table.name for table in tables]
+    sortings = dict(zip(names, run_concurrently(shop.spark, judge, tables), strict=True))
+    rejected = reduce(DataFrame.union, (sorting.rejected for sorting in sortings.values()))
+    shop.insert(REJECTED_STATEMENTS, rejected)
+    run_concurrently(shop.spark, store, tables)
+    return {name: sorting.report for name, sorting in sortings.items()}
+
+
+def _with_clashes(statements: DataFrame, stored: DataFrame) -> DataFrame:
+    """Make it a statement's problem if an earlier one, or a stored row, has its id."""
+    # Verdicts return by line_id, which is unique, and not by id, which may be hot.
+    firsts = (
+        statements.where(F.col("problem").isNull())
+        .groupBy("id")
+        .agg(F.min("line_id").alias("line_id"))
+        .join(stored.select("id", F.lit(True).alias("is_stored")), "id", "left")
+        .select("line_id", "is_stored", F.lit(True).alias("is_first"))
+    )
+    clash = F.when(F.isnull("is_first"), "repeated id").when(F.col("is_stored"), "stored id")
+    judged = statements.join(firsts, "line_id", "left")
+    return judged.withColumn("problem", F.coalesce("problem", clash))
 
 
 def _sort_out(
-    statements: DataFrame, shop: Shop, table: TableSchema, scratch: Scratch
-) -> tuple[DataFrame, DumpReport]:
-    """Compute the statements once, store those with a problem as rejected, and give the others."""
+    statements: DataFrame, table: TableSchema, load_id: str, scratch: Scratch
+) -> _Sorting:
+    """Compute the statements once, and part those with a problem from the others."""
     is_sound, tally = F.col("problem").isNull(), Observation()
     counts = F.count_if(is_sound).alias("accepted"), F.count("problem").alias("rejected")
     statements = scratch.save(statements.observe(tally, *counts))
-    report = DumpReport(uuid.uuid4().hex, **tally.get)
+    report = DumpReport(load_id, **tally.get)
     if not (report.accepted or report.rejected):
         log.warning("the dump holds no INSERT statement for %s", table.name)
     log.info("applying a dump to %s: %s", table.name, report)
-    rejected = rejections(statements, table).withColumn("load_id", F.lit(report.load_id))
-    shop.insert(REJECTED_STATEMENTS, rejected)
-    return statements.where(is_sound), report
+    rejected = rejections(statements, table).withColumn("load_id", F.lit(load_id))
+    return _Sorting(statements.where(is_sound), rejected, report)
 
 
 def _merged(stored: DataFrame, statements: DataFrame, table: TableSchema) -> DataFrame:

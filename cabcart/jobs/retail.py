@@ -41,6 +41,11 @@ def fill_shop(shop: Shop, sources: Mapping[str, DataFrame]) -> None:
     )
 
 
+def shop_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The four tables of a data folder, by their names in a shop."""
+    return {name: read_table(spark, folder, table.long_name) for name, table in SHOP_TABLES.items()}
+
+
 def store_reports(
     shop: Shop, folder: str, settings: ReportSettings = ReportSettings()
 ) -> dict[str, DataFrame]:
@@ -96,5 +101,5 @@ def retail_report_job(
 ) -> DataFrame:
     """Set up a shop from the four tables, store all its reports, and count their rows."""
     shop = Shop.in_workspace(spark)
-    fill_shop(shop, {name: read_table(spark, data_dir, name) for name in SHOP_TABLES})
+    fill_shop(shop, shop_sources(spark, data_dir))
     return row_counts(store_reports(shop, new_folder(spark, "reports"), settings))

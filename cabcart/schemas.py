@@ -8,13 +8,19 @@ from dataclasses import dataclass, field
 class TableSchema:
     """A table's name, its column types in order, and the defaults of omitted columns.
 
-    A dump may also call the table by one of its ``other_names``.
+    Where the name alone would not say whose table it is, as in a data folder, it goes by its
+    ``long_name``. A dump may use either.
     """
 
     name: str
     columns: Mapping[str, str]
     defaults: Mapping[str, int] = field(default_factory=dict)
-    other_names: tuple[str, ...] = ()
+    prefix: str = ""
+
+    @property
+    def long_name(self) -> str:
+        """The name with its prefix, if it has one."""
+        return self.prefix + self.name
 
     @property
     def ddl(self) -> str:
@@ -42,7 +48,7 @@ PRODUCTS = TableSchema(
 )
 
 USERS = TableSchema(
-    "shop_users",
+    "users",
     {
         "id": "bigint",
         "created_at": "timestamp_ntz",
@@ -58,11 +64,11 @@ USERS = TableSchema(
         "password": "string",
         "source": "string",
     },
-    other_names=("users",),
+    prefix="shop_",
 )
 
 ORDERS = TableSchema(
-    "shop_orders",
+    "orders",
     {
         "id": "bigint",
         "created_at": "timestamp_ntz",
@@ -74,7 +80,7 @@ ORDERS = TableSchema(
         "tax": "double",
         "total": "double",
     },
-    other_names=("orders",),
+    prefix="shop_",
 )
 
 REVIEWS = TableSchema(

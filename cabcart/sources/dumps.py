@@ -5,6 +5,8 @@ goes on ``(columns) VALUES (values);``, names distinct columns of that table, an
 of its type or ``NULL``. Text stands in single quotes, with ``''`` for a quote.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from cabcart.operators.costly import evaluate_once
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.running import running_totals
 from cabcart.schemas import TableSchema
-from cabcart.workspace import materialize
+from cabcart.workspace import Scratch, materialize
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _VALUE = r"'(?:[^']++|'')*+'|[^ ,'()]++"
@@ -32,11 +34,13 @@ _QUOTED_TIME = rf"\A'{DATE_SHAPE}T{TIME_SHAPE}'\z"
 _DIGITS_AS_TEXT = {"ean"}
 
 
-def read_dump_files(spark: SparkSession, *paths: str) -> DataFrame:
+def read_dump_files(spark: SparkSession, *paths: str, scratch: Scratch | None = None) -> DataFrame:
     """Text files as ``line_id``, ``dump_file`` and ``line_text``, numbered in file name order.
 
     Each split of a file numbers its own lines, and learns its offset from the splits before it.
+    For that the lines are copied once, into ``scratch`` if one is given.
     """
+    save = scratch.save if scratch else partial(materialize, purpose="dump-lines")
     # By default a lone carriage return would end a line too, even inside quoted text.
     lines = spark.read.text(list(paths), lineSep="\n").select(
         F.rtrim("value", F.lit("\r")).alias("line_text"),
@@ -44,7 +48,7 @@ def read_dump_files(spark: SparkSession, *paths: str) -> DataFrame:
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
     )
-    lines = materialize(lines, "dump-lines")
+    lines = save(lines)
     splits = running_totals(
         lines.groupBy("split").agg(F.count("*").alias("lines"), F.max("position").alias("last")),
         [],
@@ -53,7 +57,7 @@ def read_dump_files(spark: SparkSession, *paths: str) -> DataFrame:
         sums={"through": F.col("lines")},
     )
     shifts = splits.select("split", (F.col("through") - F.col("last")).alias("shift"))
-    numbered = lookup_join(lines, materialize(shifts, "dump-splits"), "split")
+    numbered = lookup_join(lines, save(shifts), "split")
     line_id = (F.col("position") + F.col("shift")).alias("line_id")
     return numbered.select(line_id, "dump_file", "line_text")
 
@@ -65,7 +69,7 @@ def parse_statements(lines: DataFrame, table: TableSchema) -> DataFrame:
     ones at their default; ``listed``, the names that the statement gives; and ``problem``, which is
     null if the statement is well-formed.
     """
-    names = f"(?:{'|'.join([table.name, *table.other_names])})"
+    names = f"(?:{table.prefix})?{table.name}"
     head = _HEAD.format(table=names)
     lines = lines.to(StructType.fromDDL("line_id bigint, dump_file string, line_text string"))
     values = F.regexp_extract("line_text", head + _TAIL, 2)

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from cabcart.jobs.dump_load import load_dump, merge_dump
+from cabcart.errors import NothingToLoad
+from cabcart.jobs.dump_load import load_dump, merge_dump, restore_shop
 from cabcart.schemas import ORDERS, PRODUCTS, REJECTED_STATEMENTS, REVIEWS, USERS
 from cabcart.sinks.shop import Shop
 from cabcart.sources.dumps import parse_statements, read_dump_files
@@ -127,6 +128,36 @@ def test_rejections_name_their_load_and_file(spark, shop, tmp_path, caplog):
     assert "no INSERT statement for reviews" in caplog.text
 
 
+def test_one_dump_restores_all_tables_once(spark, shop, tmp_path):
+    (tmp_path / "a.sql").write_text(
+        "INSERT INTO users (zip, id) VALUES ('00501', 1);\n"
+        "INSERT INTO orders (total, id) VALUES (0.1, 1);\n"
+        "INSERT INTO products (id) VALUES (NULL);\n"
+    )
+    (tmp_path / "b.sql").write_text(
+        "INSERT INTO reviews (body, id) VALUES ('', 1);\n"
+        "INSERT INTO products (ean, id) VALUES (007, 1);\n"
+        "INSERT INTO users (id) VALUES (1);\n"
+    )
+    first, second = (restore_shop([str(tmp_path)], shop) for _ in range(2))
+    assert [(r.accepted, r.rejected) for r in first.values()] == [(1, 1), (1, 1), (1, 0), (1, 0)]
+    assert [(r.accepted, r.rejected) for r in second.values()] == [(0, 2), (0, 2), (0, 1), (0, 1)]
+    values = {"ean": "007", "zip": "00501", "total": 0.1, "body": ""}
+    for name, column in zip(("products", "users", "orders", "reviews"), values, strict=True):
+        assert spark.table(shop.qualified(name)).select(column).collect() == [(values[column],)]
+    rejected = shop.read(REJECTED_STATEMENTS).where(f"load_id = '{first['users'].load_id}'")
+    assert_same_rows(
+        rejected.select("table_name", "dump_file", "line_id", "reason"),
+        [("products", "a.sql", 3, "null id"), ("users", "b.sql", 6, "repeated id")],
+    )
+
+
+def test_a_dump_for_none_of_the_tables_says_so(shop, tmp_path):
+    (tmp_path / "other.sql").write_text("BEGIN;\nINSERT INTO invoices (id) VALUES (1);\nCOMMIT;")
+    with pytest.raises(NothingToLoad, match="products, users, orders, reviews"):
+        restore_shop([str(tmp_path)], shop)
+
+
 def test_a_shop_in_a_relative_folder_finds_its_merged_rows(spark, product_dump, tmp_path):
     shop = Shop(spark, "relative_shop", os.path.relpath(tmp_path / "the shop"))
     load_dump(product_dump("(id) VALUES (1);"), shop, PRODUCTS)
