@@ -17,6 +17,8 @@ from cabcart.jobs.trip_backfill import audit_loads, load_by_month
 from cabcart.jobs.trip_database import deliver_trips
 from cabcart.jobs.trip_ingest import commit_pending_runs, ingest_month
 from cabcart.jobs.trip_maintenance import compact_table, reload_run
+from cabcart.jobs.trip_purge import purge_and_export
+from cabcart.jobs.trip_quarantine import load_with_quarantine, replay_and_export
 from cabcart.jobs.trip_screening import screen_by_rules
 from cabcart.sinks.trip_table import TARGET_FILE_BYTES, TripTable
 from cabcart.sources.database import Database, read_query
@@ -25,6 +27,7 @@ from cabcart.sources.deliveries import open_delivery, read_trip_files
 commands = Commands()
 
 SOURCE = option("--source", "a stored trip table, or Parquet files of trips")
+PAGES = option("--pages", "Parquet table of fetched listing pages")
 DELIVERY = option("--delivery", "landing folder or Parquet table of trip files")
 CONNECTION = option("--connection", "JSON file with url, properties and connections", type=Path)
 
@@ -38,7 +41,7 @@ def _table(spark: SparkSession, args: Namespace) -> TripTable:
 
 
 @commands.add(
-    option("--pages", "Parquet table of fetched listing pages"),
+    PAGES,
     DELIVERY,
     FAMILY,
     option("--month", "as in the files' names, such as 2025-01"),
@@ -50,6 +53,28 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_month(pages, delivery, FAMILIES[args.family], args.month, args.table)
 
 
+@commands.add(SOURCE, FAMILY, TABLE)
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load trips, keeping those without a readable pickup in the table's quarantine."""
+    report = load_with_quarantine(read_path(spark, args.source), _table(spark, args))
+    print(f"{sum(report.rows_per_run.values())} rows loaded, {report.rows_invalid} quarantined")
+
+
+@commands.add(FAMILY, TABLE, OUTPUT)
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Load the quarantined trips that a --time-format makes readable, and export the marts."""
+    report = replay_and_export(_table(spark, args), args.output)
+    print(f"{report.recovered} rows recovered, {report.quarantined} still quarantined")
+
+
+@commands.add(PAGES, FAMILY, TABLE, OUTPUT)
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Remove the trips of files that no listing page links to, and export the marts."""
+    files = purge_and_export(spark.read.parquet(args.pages), _table(spark, args), args.output)
+    for file in files.where("withdrawn").toLocalIterator():
+        print(f"{file.source_url}: {file.rows_before} rows removed")
+
+
 @commands.add(SOURCE, FAMILY, TABLE, option("--name", "the same for every attempt at one load"))
 def load_runs(spark: SparkSession, args: Namespace) -> None:
     """Load trips run by run, carrying on where an earlier attempt stopped."""

@@ -22,6 +22,14 @@ class KeyViolation(BatchRefused):
     """A batch holds a null or repeated primary key."""
 
 
+class UnreadableFile(BatchRefused):
+    """A delivered file is not sound Parquet. ``file`` is its path, or its URL if that is known."""
+
+    def __init__(self, file: str):
+        super().__init__(f"{file} is not a readable Parquet file")
+        self.file = file
+
+
 class CountMismatch(CabcartError):
     """The rows written differ in number from the rows read."""
 
@@ -30,6 +38,10 @@ class ConcurrentWrite(CabcartError):
     """Another writer changed the table first. Open the table again and retry."""
 
 
+class NameTaken(CabcartError):
+    """A name in the catalog belongs to something else, which was left as it is."""
+
+
 class NothingToLoad(CabcartError):
     """No input was found, so what was stored before stays in force."""
 

@@ -41,7 +41,8 @@ def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
         F.from_json(wrapped, "at timestamp_ntz", {"timestampNTZFormat": pattern})["at"]
         for pattern in formats
     ]
-    return F.coalesce(iso, *others)
+    # A pattern's yyyy also takes the year 0000 and years with a sign.
+    return F.coalesce(iso, *(F.when(F.year(time).between(1, 9999), time) for time in others))
 
 
 def coerce_timestamp(frame: DataFrame, name: str, formats: Sequence[str] = ()) -> Column:

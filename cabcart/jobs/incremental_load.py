@@ -51,7 +51,7 @@ def load_new_files(
         if not file_count:
             return 0
 
-        raw = delivery.read(new_files, table.family)
+        raw = delivery.read(new_files, table.family, table.content.schema)
         batch = table.stage(clean_trips(raw, table.family, clock, extraction_time))
         pages = [*table.marks.get(_LEDGER_MARK, []), f"_ledger/{uuid.uuid4().hex}"]
         entries = _entries(new_files, assign_runs(raw, table.family), table.read_batch(batch))

@@ -1,7 +1,7 @@
 """Exporting the three trip marts as CSV, alone or at the end of a load."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -30,15 +30,18 @@ _STACKED = (
 )
 
 
-def export_marts(trips: DataFrame, folder: str) -> dict[str, DataFrame]:
+def export_marts(
+    trips: DataFrame, folder: str, time_formats: Sequence[str] = ()
+) -> dict[str, DataFrame]:
     """Write each mart to the subfolder of its name, replacing earlier exports; read them back.
 
     The trips are scanned once, into a small summary from which all three marts follow. No earlier
-    export is touched until that scan has succeeded.
+    export is touched until that scan has succeeded. Pickup text that is not in ISO form counts if
+    it fits one of the ``time_formats``.
     """
     spark = trips.sparkSession
     summary = (
-        dated_trips(trips)
+        dated_trips(trips, time_formats)
         .groupBy("vendorid", "payment_type", *trip_marts.hour_of_week())
         .agg(F.count("*").alias("trips"), *trip_marts.tip_measures(non_negative("tip_amount")))
     )

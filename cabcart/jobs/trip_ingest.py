@@ -8,12 +8,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cabcart.errors import CountMismatch, NothingToLoad
 from cabcart.families import RUN_IDS, YELLOW, Family
 from cabcart.jobs.trip_maintenance import run_totals
 from cabcart.operators.cleaning import Clock, assign_runs, clean_trips
+from cabcart.sinks import catalog
 from cabcart.sinks.trip_table import TripTable
+from cabcart.sinks.versioned import Batch
 from cabcart.sources.deliveries import Delivery, open_delivery
 from cabcart.sources.listings import linked_files
 from cabcart.sources.tables import read_table, table_path
@@ -30,18 +33,15 @@ class LoadReport:
     rows_per_run: dict[int, int]
 
 
-def load_trips(
+def stage_trips(
     raw: DataFrame,
     table: TripTable,
     clock: Clock = datetime.now,
     extraction_time: datetime | None = None,
-    replace: bool = False,
-) -> LoadReport:
-    """Clean raw trips and add them to a table, which is created if it is absent.
+) -> tuple[Batch, LoadReport]:
+    """Clean and write raw trips without publishing them, leaving out those without a usable pickup.
 
-    Only rows without a usable pickup are dropped. The load is published only if the written files
-    hold as many rows of each run as were read. With ``replace`` it takes the place of all stored
-    rows, unless there was nothing to read, which raises ``NothingToLoad``.
+    Raises ``CountMismatch`` unless the written files hold as many rows of each run as were read.
     """
     assigned, passing, runs = assign_runs(raw, table.family), Observation(), [*RUN_IDS, None]
     tallies = (F.count_if(F.col("run_id").eqNullSafe(run)).alias(str(run)) for run in runs)
@@ -55,8 +55,28 @@ def load_trips(
     report = LoadReport(rows_invalid=read.pop(None, 0), rows_per_run=dict(sorted(read.items())))
     if written != read:
         raise CountMismatch(f"rows per run: read {read}, but wrote {written}")
-    if replace and not (read or report.rows_invalid):
+    return batch, report
+
+
+def load_trips(
+    raw: DataFrame,
+    table: TripTable,
+    clock: Clock = datetime.now,
+    extraction_time: datetime | None = None,
+    replace: bool = False,
+    inspect: Callable[[DataFrame], None] | None = None,
+) -> LoadReport:
+    """Clean raw trips and add them to a table, which is created if it is absent.
+
+    Only rows without a usable pickup are dropped. With ``replace`` the load takes the place of all
+    stored rows, unless there was nothing to read, which raises ``NothingToLoad``. ``inspect`` is
+    shown the written rows before they are committed, and calls the load off if it raises.
+    """
+    batch, report = stage_trips(raw, table, clock, extraction_time)
+    if replace and not (report.rows_per_run or report.rows_invalid):
         raise NothingToLoad(f"no trips were found for {table.path}")
+    if inspect:
+        inspect(table.read_batch(batch))
     table.commit(batch, replacing=None if replace else ())
     log.info("rows loaded per run into %s: %s", table.path, report.rows_per_run)
     if report.rows_invalid:
@@ -64,6 +84,42 @@ def load_trips(
     return report
 
 
+def load_named_trips(
+    raw: DataFrame,
+    table: TripTable,
+    name: str,
+    clock: Clock = datetime.now,
+    inspect: Callable[[DataFrame], None] | None = None,
+) -> LoadReport:
+    """``load_trips`` into a table that any SQL reader finds in the catalog as ``name``.
+
+    The name shows committed rows only. One that is taken is refused before anything is written.
+    """
+    catalog.require_available(table, name)
+    report = load_trips(raw, table, clock, inspect=inspect)
+    if table.catalog_name != name or not table.spark.catalog.tableExists(name):
+        table.register(name)
+    return report
+
+
+def load_files(
+    delivery: Delivery,
+    files: DataFrame,
+    table: TripTable,
+    clock: Clock = datetime.now,
+    replace: bool = False,
+) -> LoadReport:
+    """Load some ``files`` of a delivery, named by their ``source_url``: all of them or none.
+
+    Their schemas may drift. Names are matched in any case, a column that a file lacks is null, and
+    numbers take the types that the table has. A corrupt file raises ``UnreadableFile``, and a value
+    that its column cannot hold ``BatchRefused``; either names the culprit.
+    """
+    extraction_time = clock()
+    raw = delivery.read(files, table.family, StructType() if replace else table.content.schema)
+    return load_trips(raw, table, clock, extraction_time, replace)
+
+
 def ingest_month(
     pages: DataFrame,
     delivery: Delivery,
@@ -74,10 +130,8 @@ def ingest_month(
     replace: bool = False,
 ) -> LoadReport:
     """Load every file that the pages list for a family and month, once each, into ``target``."""
-    extraction_time = clock()
-    raw = delivery.read(linked_files(pages, family, month), family)
     table = TripTable(pages.sparkSession, target, family)
-    return load_trips(raw, table, clock, extraction_time, replace)
+    return load_files(delivery, linked_files(pages, family, month), table, clock, replace)
 
 
 def commit_pending_runs(

@@ -1,14 +1,14 @@
 """From raw trip rows to rows that can be stored: names, types, weekday runs and lineage."""
 
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabcart.errors import BatchRefused
+from cabcart.errors import BatchRefused, refuse
 from cabcart.families import Family, family_of
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import nan_to_null
@@ -16,6 +16,8 @@ from cabcart.functions.text import quote_name
 
 Clock = Callable[[], datetime]
 
+_NUMBER_TYPES = {"bigint", "double"}
+
 
 def lowercase_columns(frame: DataFrame) -> DataFrame:
     """Fold column names to lower case, refusing names that would collide."""
@@ -51,6 +53,26 @@ def _stored(field: T.StructField) -> Column:
     return nan_to_null(value) if isinstance(kind, T.DoubleType) else value
 
 
+def match_numbers(rows: DataFrame, like: T.StructType) -> DataFrame:
+    """Convert between bigint and double wherever ``like`` has a column as the other of the two.
+
+    Publishers write counts as doubles in some files and as integers in others. A value that the
+    conversion would change is refused, under its column's name.
+    """
+    wanted = {field.name: field.dataType.simpleString() for field in like}
+    differing = [name for name, kind in rows.dtypes if {kind, wanted.get(name)} == _NUMBER_TYPES]
+    return rows.withColumns({name: _exactly_as(name, wanted[name]) for name in differing})
+
+
+def _exactly_as(name: str, kind: str) -> Column:
+    value = F.col(quote_name(name))
+    whole, real = value.try_cast("bigint"), value.cast("double")
+    # Spark casts 2^63 to the largest bigint, which as a double is 2^63 again.
+    is_exact = (whole == real) & (real.try_cast("bigint") == whole) & (real < 2.0**63)
+    reason = F.concat(F.lit(f"{name} is stored as {kind}, which cannot hold "), value)
+    return F.when(value.isNull() | is_exact, value.try_cast(kind)).otherwise(refuse(reason))
+
+
 def coerce_pickup(raw: DataFrame, family: Family) -> DataFrame:
     """Lower-case the names and convert the pickup to a time, null if it is unusable."""
     trips = lowercase_columns(raw)
@@ -89,18 +111,18 @@ def clean_trips(
     return stamp_lineage(valid, extraction_time or clock(), clock())
 
 
-def with_times(trips: DataFrame) -> DataFrame:
+def with_times(trips: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """Add ``pickup`` and ``dropoff`` times, so that one report serves either family."""
     family = family_of(trips)
-    times = {"pickup": wallclock.coerce_timestamp(trips, family.pickup)}
+    times = {"pickup": wallclock.coerce_timestamp(trips, family.pickup, time_formats)}
     if family.dropoff in map(str.lower, trips.columns):
-        times["dropoff"] = wallclock.coerce_timestamp(trips, family.dropoff)
+        times["dropoff"] = wallclock.coerce_timestamp(trips, family.dropoff, time_formats)
     return trips.withColumns(times)
 
 
-def dated_trips(trips: DataFrame) -> DataFrame:
+def dated_trips(trips: DataFrame, time_formats: Sequence[str] = ()) -> DataFrame:
     """``with_times``, for only the rows that ingestion keeps: those with a pickup time."""
-    return with_times(trips).where(F.col("pickup").isNotNull())
+    return with_times(trips, time_formats).where(F.col("pickup").isNotNull())
 
 
 def has_plausible_duration() -> Column:

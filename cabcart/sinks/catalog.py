@@ -1,12 +1,27 @@
 """Names in Spark's catalog for versioned tables, so that any SQL tool can read them."""
 
+from urllib.parse import unquote
+
 from pyspark.sql.types import StructType
 
 from cabcart import filesystem
+from cabcart.errors import NameTaken
 from cabcart.functions.text import quote_name
 from cabcart.sinks.versioned import VersionedTable
 
 
+def require_available(table: VersionedTable, name: str) -> None:
+    """Raise ``NameTaken`` unless ``name`` is unused or already stands for this table."""
+    spark, files = table.spark, f"{name}_files"
+    if spark.catalog.tableExists(files):
+        details = spark.sql(f"DESCRIBE EXTENDED {_quoted(files)}").collect()
+        location = {row.col_name: row.data_type for row in details}.get("Location")
+        if not location or _data_folder(table) not in (location, unquote(location)):
+            raise NameTaken(f"{files} in the catalog does not belong to {table.path}")
+    elif spark.catalog.tableExists(name):
+        raise NameTaken(f"{name} in the catalog does not belong to {table.path}")
+
+
 def expose(table: VersionedTable, name: str, hidden: list[str]) -> None:
     """Make the view ``name`` show the rows now in force of a partitioned table.
 
@@ -16,12 +31,13 @@ def expose(table: VersionedTable, name: str, hidden: list[str]) -> None:
     if not table.exists:
         raise FileNotFoundError(f"no table at {table.path}")
     spark, key, schema = table.spark, table.partition_by, table.content.schema
-    view, files = (".".join(map(quote_name, full.split("."))) for full in (name, f"{name}_files"))
+    require_available(table, name)
+    view, files = _quoted(name), _quoted(f"{name}_files")
     columns = StructType([*schema]).add("_batch", "string").toDDL()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {files} ({columns}) USING parquet"
         f" PARTITIONED BY (_batch, {key}) LOCATION ?",
-        [filesystem.absolute(spark, f"{table.path}/_data")],
+        [_data_folder(table)],
     )
     partitions = [
         [level.partition("=")[2] for level in folder.split("/")] for folder in table.content.folders
@@ -35,3 +51,11 @@ def expose(table: VersionedTable, name: str, hidden: list[str]) -> None:
         f"CREATE OR REPLACE VIEW {view} AS SELECT {shown} FROM {files}"
         f" WHERE concat(_batch, '/', {key}) IN ({published})"
     )
+
+
+def _quoted(name: str) -> str:
+    return ".".join(map(quote_name, name.split(".")))
+
+
+def _data_folder(table: VersionedTable) -> str:
+    return filesystem.absolute(table.spark, f"{table.path}/_data")

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabcart.errors import BatchRefused, CountMismatch, refuse
+from cabcart.errors import BatchRefused, CountMismatch
 from cabcart.families import RUN_IDS, Family
 from cabcart.functions import wallclock
 from cabcart.functions.text import quote_name
-from cabcart.operators.cleaning import coerce_pickup, run_of_weekday, to_storage_types
+from cabcart.operators.cleaning import (
+    coerce_pickup,
+    match_numbers,
+    run_of_weekday,
+    to_storage_types,
+)
 from cabcart.session import run_concurrently
 from cabcart.sinks import catalog
 from cabcart.sinks.versioned import Batch, Marks, VersionedTable
@@ -29,6 +34,9 @@ log = logging.getLogger(__name__)
 # Spark hands no timestamp_ntz filter to Parquet, so the files also hold the pickup as a number.
 PICKUP_MINUTE = "pickup_minute"
 
+# The mark that lists the pages of the table's quarantine.
+QUARANTINE_MARK = "quarantine pages"
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _SALTS = 4
 
@@ -96,6 +104,11 @@ class TripTable(VersionedTable):
         self.family = family
         self.layout = layout or Layout(self.marks.get("layout", Layout.BY_TIME))
 
+    @property
+    def catalog_name(self) -> str | None:
+        """The name under which the table was last registered."""
+        return self.marks.get("catalog name")
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The stored trips of all runs, or of the given ones."""
         return super().read(partitions).drop(PICKUP_MINUTE)
@@ -116,18 +129,22 @@ class TripTable(VersionedTable):
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Batch:
         """Write cleaned trips without publishing them, optionally as a given number of files."""
-        rows = self._match_numbers(storable(rows, self.family))
+        rows = match_numbers(storable(rows, self.family), self.content.schema)
         writer = clustered_writer(rows, self.layout, ["run_id"], files)
         return self.stage_with(rows.schema, writer.parquet)
 
     def commit(
-        self, batch: Batch, replacing: Iterable[int] | None = (), marks: Marks | None = None
+        self, batch: Batch, replacing: Batch | Iterable[int] | None = (), marks: Marks | None = None
     ) -> None:
-        """Publish a batch, unless it has rows outside the seven runs."""
+        """Publish a batch, unless it has rows outside the seven runs.
+
+        One that replaces all rows replaces the quarantined ones too.
+        """
         if batch.only(RUN_IDS) != batch:
             raise BatchRefused("the batch has rows whose run_id is not from 1 to 7")
-        super().commit(batch, replacing, {**(marks or {}), "layout": self.layout.value})
-        if name := self.marks.get("catalog name"):
+        cleared = {QUARANTINE_MARK: []} if replacing is None else {}
+        super().commit(batch, replacing, {**cleared, **(marks or {}), "layout": self.layout.value})
+        if name := self.catalog_name:
             if self.spark.catalog.tableExists(name):
                 catalog.expose(self, name, hidden=[PICKUP_MINUTE])
             else:
@@ -176,6 +193,20 @@ class TripTable(VersionedTable):
             .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
         )
 
+    def origins(self) -> DataFrame:
+        """How many ``rows`` each ``folder`` of the table holds of each ``source_url``."""
+        if not self.content.folders:
+            schema = StructType.fromDDL("folder string, source_url string, rows long")
+            return empty_frame(self.spark, schema)
+        folder = F.regexp_extract("file_path", "/(_batch=[^/]+/[^/]+)/[^/]+$", 1)
+        return (
+            self.read_batch(self.content)
+            .groupBy("_metadata.file_path", "source_url")
+            .count()
+            .groupBy(folder.alias("folder"), "source_url")
+            .agg(F.sum("count").alias("rows"))
+        )
+
     def _require_runs(self, rows: DataFrame, allowed: Iterable[int]) -> None:
         """Lookups skip runs by weekday, so a row in the wrong run would never be found."""
         rows = coerce_pickup(rows, self.family)
@@ -189,17 +220,3 @@ class TripTable(VersionedTable):
                 f"run_id must be the pickup's weekday and one of {list(allowed)}; "
                 f"{misfits[0]} rows have another, such as {misfits[1]}"
             )
-
-    def _match_numbers(self, rows: DataFrame) -> DataFrame:
-        """Publishers write counts as doubles in some files and as integers in others."""
-        stored = {field.name: field.dataType.simpleString() for field in self.content.schema}
-        converted = {}
-        for name, kind in rows.dtypes:
-            value = F.col(quote_name(name))
-            if (kind, stored.get(name)) == ("bigint", "double"):
-                converted[name] = value.cast("double")
-            elif (kind, stored.get(name)) == ("double", "bigint"):
-                whole = value.try_cast("bigint")
-                reason = F.concat(F.lit(f"{name} is stored as bigint, which cannot hold "), value)
-                converted[name] = F.when(whole.eqNullSafe(value), whole).otherwise(refuse(reason))
-        return rows.withColumns(converted)

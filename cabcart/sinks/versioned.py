@@ -124,10 +124,11 @@ class VersionedTable:
         return Batch(schema, tuple(self._leaves(folder)))
 
     def commit(
-        self, batch: Batch, replacing: Iterable | None = (), marks: Marks | None = None
+        self, batch: Batch, replacing: Batch | Iterable | None = (), marks: Marks | None = None
     ) -> None:
-        """Publish a batch and marks, retiring the partitions in ``replacing`` (``None``: all)."""
-        retired = set(self.content.only(replacing).folders)
+        """Publish a batch and marks, ``replacing`` some folders or partitions (``None``: all)."""
+        replaced = replacing if isinstance(replacing, Batch) else self.content.only(replacing)
+        retired = set(replaced.folders)
         kept = [folder for folder in self.content.folders if folder not in retired]
         starts_over = replacing is None or not self.exists
         schema = batch.schema.toNullable() if starts_over else self.content.schema

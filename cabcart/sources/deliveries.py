@@ -12,18 +12,23 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import Protocol
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from cabcart import filesystem
-from cabcart.errors import NothingToLoad, refuse
+from cabcart.errors import NothingToLoad, UnreadableFile, refuse
 from cabcart.families import GREEN, YELLOW, Family
-from cabcart.operators.cleaning import coerce_pickup, to_storage_types
+from cabcart.operators.cleaning import coerce_pickup, match_numbers, to_storage_types
 from cabcart.operators.joins import keep_keys, lookup_join
 
 _ADDRESSES, _FILES = "addresses", "files"
+_ANY_TYPES = StructType()
+
+# Whatever the session's settings say, a load never passes over a file.
+_STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
 # Read in place of the pickups of a file that has no such column. No meter records this time.
 _NO_PICKUP = "1901-02-03 04:05:06.789"
@@ -35,8 +40,11 @@ class Delivery(Protocol):
     def files(self) -> DataFrame:
         """The distinct ``source_url`` of the files at hand."""
 
-    def read(self, files: DataFrame, family: Family) -> DataFrame:
-        """The rows of those distinct ``files`` that are at hand, with their ``source_url``."""
+    def read(self, files: DataFrame, family: Family, like: StructType = _ANY_TYPES) -> DataFrame:
+        """The rows of those distinct ``files`` that are at hand, with their ``source_url``.
+
+        Where files disagree on the type of a number, the schema that they are ``like`` decides.
+        """
 
 
 def landing_path(folder: str, url: str) -> str:
@@ -80,19 +88,26 @@ class LandingFolder:
         if not filesystem.exists(self._spark, f"{self._folder}/{_FILES}"):
             return expected.limit(0)
         listing = self._spark.read.format("binaryFile").load(f"{self._folder}/{_FILES}")
-        # Before the first download there is no partition column yet, which ``to`` then supplies.
-        landed = listing.to(StructType.fromDDL("download string"))
-        return expected.distinct().join(landed, _download() == F.col("download"), "semi")
+        # A scan would pass over a file of no bytes, which is a corrupt download and must be seen.
+        paths = pa.table({"path": pa.array(listing.inputFiles(), pa.string())})
+        download = F.regexp_extract("path", ".*/download=([^/]+)/", 1)
+        landed = self._spark.createDataFrame(paths)
+        return expected.distinct().join(landed, _download() == download, "semi")
 
-    def read(self, files: DataFrame, family: Family) -> DataFrame:
+    def read(self, files: DataFrame, family: Family, like: StructType = _ANY_TYPES) -> DataFrame:
         # One URL per download: Spark's reader needs as long a list of paths anyway.
         urls = self.files().join(files, "source_url", "semi").toArrow()
         if not urls:
             raise NothingToLoad(f"none of the wanted files has landed in {self._folder}")
-        paths = [landing_path(self._folder, url) for url in sorted(urls["source_url"].to_pylist())]
-        scans = _scan_per_schema(self._spark, paths, family, basePath=f"{self._folder}/{_FILES}")
+        in_order = sorted(urls["source_url"].to_pylist())
+        url_at = {landing_path(self._folder, url): url for url in in_order}
+        base = f"{self._folder}/{_FILES}"
+        try:
+            scans = list(_scan_per_schema(self._spark, [*url_at], family, basePath=base))
+        except UnreadableFile as error:
+            raise UnreadableFile(url_at[error.file]) from error
         names = self._spark.createDataFrame(urls).withColumn("download", _download())
-        rows = _united(scans, family).drop("source_url")
+        rows = _united(scans, family, like).drop("source_url")
         return lookup_join(rows, names, "download").drop("download")
 
 
@@ -109,7 +124,7 @@ class DeliveredTable:
     def files(self) -> DataFrame:
         return self._rows.select("source_url").distinct()
 
-    def read(self, files: DataFrame, family: Family) -> DataFrame:
+    def read(self, files: DataFrame, family: Family, like: StructType = _ANY_TYPES) -> DataFrame:
         return coerce_pickup(keep_keys(self._rows, files, "source_url"), family)
 
 
@@ -152,24 +167,29 @@ def _scan_per_schema(
                 pickup = F.col(field.name)
                 guards[field.name] = F.when(pickup == F.expr(marker), lack).otherwise(pickup)
             fields.append(field)
-        reader = spark.read.schema(StructType(fields)).options(**options)
+        reader = spark.read.schema(StructType(fields)).options(**_STRICT, **options)
         yield reader.parquet(*alike).withColumns(guards)
 
 
 def _merged_schemas(
     spark: SparkSession, paths: Sequence[str]
 ) -> Iterator[tuple[StructType, Sequence[str]]]:
-    """One job reads all footers. Only where types conflict are the files halved and tried again."""
+    """One job reads all footers. Only after a conflict or a corrupt one are the files halved."""
     try:
-        yield spark.read.parquet(*paths, mergeSchema=True).schema, paths
+        yield spark.read.options(**_STRICT).parquet(*paths, mergeSchema=True).schema, paths
     except Py4JJavaError as error:
-        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+        is_corrupt = "CANNOT_READ_FILE_FOOTER" in str(error)
+        if is_corrupt and len(paths) == 1:
+            raise UnreadableFile(paths[0]) from error
+        if len(paths) == 1 or not (is_corrupt or "CANNOT_MERGE" in str(error)):
             raise
         yield from _merged_schemas(spark, paths[: len(paths) // 2])
         yield from _merged_schemas(spark, paths[len(paths) // 2 :])
 
 
-def _united(scans: Iterable[DataFrame], family: Family) -> DataFrame:
+def _united(scans: Iterable[DataFrame], family: Family, like: StructType = _ANY_TYPES) -> DataFrame:
     """Files of differing schemas, matched by column name; a column that one lacks is null."""
-    alike = (to_storage_types(coerce_pickup(rows, family)) for rows in scans)
+    typed = [to_storage_types(coerce_pickup(rows, family)) for rows in scans]
+    doubles = [field for rows in typed for field in rows.schema if field.dataType == DoubleType()]
+    alike = (match_numbers(rows, StructType([*doubles, *like])) for rows in typed)
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), alike)

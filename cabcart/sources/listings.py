@@ -24,6 +24,12 @@ def file_links(html: Column | str, *tokens: str) -> Column:
     return F.filter(F.transform(anchor_hrefs(html), attribute_text), matches)
 
 
+def linked_addresses(pages: DataFrame) -> DataFrame:
+    """Whatever some anchor on some page links to, once, as a ``source_url``."""
+    links = F.explode(F.transform(anchor_hrefs("html"), attribute_text))
+    return pages.select(links.alias("source_url")).distinct()
+
+
 def linked_files(pages: DataFrame, family: Family, month: str) -> DataFrame:
     """The ``source_url`` of each file that some page lists for a family and month, once."""
     links = F.explode(file_links("html", family.name, month))

@@ -147,3 +147,26 @@ def test_a_time_format_reaches_loads_and_reports(spark, frame, run, tmp_path):
     main([*american, "load-runs", *source, *table, "--family", "green", "--name", "first"])
     run("register --family green --table TMP/trips --name green_by_command")
     assert spark.table("green_by_command").count() == 2
+
+
+def test_trips_are_quarantined_replayed_and_purged(run, stored, tiny_dir, tmp_path, capsys):
+    sql = f"SELECT outcome, count(*) FROM ({load_sql('quarantine_replay')}) GROUP BY outcome"
+    rows = dict(query(tiny_dir, sql))
+    table = "--family green --table TMP/trips"
+    run(f"load --source DATA/green_trips.parquet {table}")
+    assert f"{rows['loaded']} rows loaded" in capsys.readouterr().out
+    folders = ["--table", f"{tmp_path}/trips", "--output", f"{tmp_path}/marts"]
+    main(["--time-format", "MM/dd/yyyy HH:mm", "replay", "--family", "green", *folders])
+    assert f"{rows['recovered']} rows recovered, {rows['quarantined']} " in capsys.readouterr().out
+
+    run(f"purge --pages DATA/listing_pages.parquet {table} --output TMP/marts")
+    removed = sum(int(line.split()[-3]) for line in capsys.readouterr().out.splitlines())
+    assert stored("trips").count() == rows["loaded"] + rows["recovered"] - removed
+
+
+def test_a_restored_shop_answers_sql(run, tmp_path, capsys):
+    (tmp_path / "shop.sql").write_text("INSERT INTO orders (id, total) VALUES (1, 2.5);")
+    run("restore-shop TMP/shop.sql --shop restored --shop-folder TMP/shop")
+    assert "orders: 1 statements loaded, 0 rejected" in capsys.readouterr().out
+    run("sql --csv TMP/answer", "SELECT total FROM restored.orders")
+    assert csv_lines(tmp_path / "answer") == ["total", "2.5"]
