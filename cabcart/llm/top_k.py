@@ -6,7 +6,8 @@ bound what any of its vectors can score, and a forward index with the weights th
 visits blocks by falling bound and stops once the bound is below its k-th best score.
 
 Spark cuts both the collection and the queries into parts of bounded size. A task searches one shard
-for one group of queries, and only ``k`` rows per query leave it.
+for one group of queries, and only ``k`` rows per query leave it. Shards are dealt whole ranges of
+ids, so a block's range stays narrow, and its bounds tight, however many shards there are.
 """
 
 from collections.abc import Iterator
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import finite, hash_bucket
@@ -25,6 +26,7 @@ from cabcart.llm.tasks import Columns, RowType
 _HIGHEST = np.iinfo(np.int64).max
 _NO_SCORE = -_HIGHEST
 _EXACT_IN_DOUBLE = 2.0**53
+_RANGES_PER_SHARD = 32
 
 
 def quantise(vectors: DataFrame, scale: int = 1024, column: str = "embedding") -> DataFrame:
@@ -65,25 +67,32 @@ def search(
             return rows.table(dict.fromkeys(rows.struct.names, []))
         return rows.table(BlockIndex(shard, block_size).search(group, k, skip_own_id))
 
-    parts = {
-        "shard": collection.count() // shard_size + 1,
-        "group": queries.count() // group_size + 1,
-    }
+    shards, groups = collection.count() // shard_size + 1, queries.count() // group_size + 1
 
-    def tiles(vectors: DataFrame, own: str, other: str):
-        dealt = vectors.withColumn(own, hash_bucket(parts[own], "vec_id").cast("int"))
-        copied = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))))
-        return copied.groupBy("shard", "group")
+    def tiles(vectors: DataFrame, shard: Column, group: Column) -> GroupedData:
+        placed = vectors.withColumn("shard", shard).withColumn("group", group)
+        return placed.groupBy("shard", "group")
 
-    paired = tiles(collection, "shard", "group").cogroup(tiles(queries, "group", "shard"))
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    indexed = tiles(collection, shard_of(shards, shard_size, block_size), each_of(groups))
+    asking = tiles(queries, each_of(shards), hash_bucket(groups, "vec_id").cast("int"))
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        paired.applyInArrow(search_shard, rows.struct)
+        indexed.cogroup(asking)
+        .applyInArrow(search_shard, rows.struct)
         .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
 
 
+def shard_of(shards: int, shard_size: int, block_size: int) -> Column:
+    """The shard of a ``vec_id``. Ranges are hashed, so shards fill evenly however the ids lie."""
+    range_ids = block_size * max(shard_size // block_size // _RANGES_PER_SHARD, 1)
+    return hash_bucket(shards, F.expr(f"vec_id div {range_ids}")).cast("int")
+
+
 class BlockIndex:
     """One shard of vectors. ``visits`` counts how often a query has had to score a block."""
 

@@ -56,3 +56,18 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     found = index.search(shard[::100], 10, skip_own_id=False)
     assert np.array_equal(found["score"], -np.sort(-weights[::100] @ weights.T)[:, :10].ravel())
     assert index.visits < 0.05 * 32 * 100
+
+
+def test_blocks_are_still_skipped_when_there_are_many_shards(spark):
+    shards, shard_size, block_size, topics = 40, 16384, 128, 32
+    every_id = spark.range(shards * shard_size).toDF("vec_id")
+    own = every_id.where(top_k.shard_of(shards, shard_size, block_size) == 0)
+    ids = own.toArrow()["vec_id"].to_numpy()
+    assert shard_size / 2 < len(ids) < shard_size * 2
+
+    weights = np.random.default_rng(1).integers(0, 5, (len(ids), topics)).astype(float)
+    weights[np.arange(len(ids)), ids // block_size % topics] = 1000
+    shard = pa.table({"vec_id": ids, "weights": list(weights)})
+    index, queries = top_k.BlockIndex(shard, block_size), shard.take(np.arange(0, len(ids), 100))
+    index.search(queries, 10, skip_own_id=True)
+    assert index.visits < 0.1 * len(queries) * len(ids) / block_size
