@@ -23,11 +23,14 @@ class KeyViolation(BatchRefused):
 
 
 class UnreadableFile(BatchRefused):
-    """A delivered file is not sound Parquet. ``file`` is its path, or its URL if that is known."""
+    """A delivered file is not sound Parquet. ``file`` is its path, or its URL if that is known.
 
-    def __init__(self, file: str):
-        super().__init__(f"{file} is not a readable Parquet file")
-        self.file = file
+    ``reason`` is Spark's own report, which says where the file lies.
+    """
+
+    def __init__(self, file: str, reason: str):
+        super().__init__(f"{file} is not a readable Parquet file: {reason}")
+        self.file, self.reason = file, reason
 
 
 class CountMismatch(CabcartError):

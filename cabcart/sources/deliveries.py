@@ -6,6 +6,7 @@ Parquet table whose rows name their file in ``source_url``. Jobs treat both alik
 
 import hashlib
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -105,7 +106,7 @@ class LandingFolder:
         try:
             scans = list(_scan_per_schema(self._spark, [*url_at], family, basePath=base))
         except UnreadableFile as error:
-            raise UnreadableFile(url_at[error.file]) from error
+            raise UnreadableFile(url_at[error.file], error.reason) from error
         names = self._spark.createDataFrame(urls).withColumn("download", _download())
         rows = _united(scans, family, like).drop("source_url")
         return lookup_join(rows, names, "download").drop("download")
@@ -178,10 +179,10 @@ def _merged_schemas(
     try:
         yield spark.read.options(**_STRICT).parquet(*paths, mergeSchema=True).schema, paths
     except Py4JJavaError as error:
-        is_corrupt = "CANNOT_READ_FILE_FOOTER" in str(error)
-        if is_corrupt and len(paths) == 1:
-            raise UnreadableFile(paths[0]) from error
-        if len(paths) == 1 or not (is_corrupt or "CANNOT_MERGE" in str(error)):
+        unreadable = re.search(r"\[FAILED_READ_FILE.*", str(error))
+        if unreadable and len(paths) == 1:
+            raise UnreadableFile(paths[0], unreadable[0]) from error
+        if len(paths) == 1 or not (unreadable or "CANNOT_MERGE" in str(error)):
             raise
         yield from _merged_schemas(spark, paths[: len(paths) // 2])
         yield from _merged_schemas(spark, paths[len(paths) // 2 :])
