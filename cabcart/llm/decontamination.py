@@ -4,6 +4,9 @@ Each item's rare word n-grams are its seeds. An equi-join on them says which pas
 document may be a copy of which item, and only those passages are aligned with the item by
 Smith-Waterman, which tolerates replaced, inserted and dropped words. Case and punctuation are
 ignored. The benchmark may have any size: only a Bloom filter of bounded size goes to all tasks.
+
+Copying makes an item's n-grams common, so none is dropped for that. The common ones are seeds in
+twos: a copy that leaves any two n-grams intact is aligned, whatever else the corpus holds.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
-from cabcart.llm.alignment import MATCH, align
+from cabcart.llm.alignment import GAP, MATCH, align
 from cabcart.llm.arrays import binary_column
 from cabcart.llm.bloom import BloomFilter
 from cabcart.llm.documents import distinct_texts, join_some
@@ -35,9 +38,11 @@ _PAIRS_PER_ALIGNMENT = 512
 class Matching:
     """What seeds a comparison, and what counts as a copy.
 
-    An n-gram of ``seed_words`` words is rare if the corpus holds it ``rare_count`` times at most,
-    or once per ``rare_documents`` documents. Of any ``seed_window`` consecutive n-grams of an item
-    the rarest is a seed in any case, so an item stays findable however often it was copied.
+    An n-gram of ``seed_words`` words is rare if the corpus has ``rare_count`` uses of it at most,
+    or one per ``rare_documents`` documents. So that copies count once, its uses are the different
+    words before it or those after it, whichever are fewer. Of any ``seed_window`` consecutive
+    n-grams of an item the least frequent is rare in any case. A rare n-gram seeds a comparison
+    alone, and any other does if one alignment could reach from it to a second one.
 
     An alignment gains 2 per equal word and loses 1 per edit. It is a copy if it scores as much as
     a verbatim run of ``share`` of the item, or of ``enough_words``; and never if it scores less
@@ -85,7 +90,7 @@ def find_contamination(
         grams = scratch.save(_ngrams(items, "item", matching.seed_words))
         bloom = BloomFilter(grams, F.col("gram"), bits_per_row=64)
         hits = scratch.save(_ngrams(texts, "doc_id", matching.seed_words, bloom))
-        seeds = scratch.save(_rare(grams, hits, matching, texts.count()))
+        seeds = scratch.save(_seeds(grams, hits, matching, texts.count()))
 
         suspects = join_some(texts, scratch.save(_leads(hits, seeds, items)))
         aligned = scratch.save(_alignments(suspects, matching))
@@ -107,21 +112,34 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ngrams(frame: DataFrame, key: str, n: int, bloom: BloomFilter | None = None) -> DataFrame:
-    """``key``, ``gram`` and ``position`` for all n-grams, or for those that pass a Bloom filter."""
+    """``key``, ``gram`` and ``position`` for all n-grams, or for those that pass a Bloom filter.
+
+    ``before`` and ``after`` are the n-grams one word to either side, or 0 at the end of a text.
+    """
 
     def unfold(batch: pa.RecordBatch) -> Columns:
         grams, offsets = ngram_hashes(*plain_words(batch["text"]), n)
         chosen = bloom.passing(grams) if bloom else np.arange(len(grams))
         text = np.searchsorted(offsets, chosen, "right") - 1
         gram, position = grams[chosen].view(np.int64), chosen - offsets[text]
-        return {key: batch[key].take(text), "gram": gram, "position": position}
+        before = grams[chosen - 1] * (position > 0)
+        after = grams.take(chosen + 1, mode="clip") * (chosen + 1 < offsets[text + 1])
+        beside = {"before": before.view(np.int64), "after": after.view(np.int64)}
+        return {key: batch[key].take(text), "gram": gram, "position": position, **beside}
+
+    ddl = f"{key} bigint, gram bigint, position int, before bigint, after bigint"
+    return map_texts(frame.select(key, "text"), unfold, ddl)
 
-    return map_texts(frame.select(key, "text"), unfold, f"{key} bigint, gram bigint, position int")
 
+def _seeds(grams: DataFrame, hits: DataFrame, matching: Matching, documents: int) -> DataFrame:
+    """Every ``gram`` of an ``item`` that the corpus holds, with its first ``item_position``.
 
-def _rare(grams: DataFrame, hits: DataFrame, matching: Matching, documents: int) -> DataFrame:
-    """The seeds: ``gram``, ``item``, and the first ``item_position`` of the one in the other."""
-    counted = lookup_join(grams, hits.groupBy("gram").count(), "gram", "left").fillna(0, "count")
+    Adds whether it ``is_rare``, and a ``span`` of words that no alignment of the item exceeds.
+    """
+    uses = F.least(F.count_distinct("before"), F.count_distinct("after"))
+    counts = hits.groupBy("gram").agg(F.count("*").alias("count"), uses.alias("uses"))
+    counted = lookup_join(grams, counts, "gram", "left").fillna(0, "count")
+    size = F.max("position").over(Window.partitionBy("item")) + matching.seed_words
     along, reach = Window.partitionBy("item").orderBy("position"), matching.seed_window - 1
     rare = max(matching.rare_count, documents // matching.rare_documents)
     return (
@@ -129,9 +147,11 @@ def _rare(grams: DataFrame, hits: DataFrame, matching: Matching, documents: int)
         .withColumn("is_whole_window", F.lead("count", reach).over(along).isNotNull())
         .withColumn("rarest_ahead", F.when(F.col("is_whole_window"), F.col("rarest_ahead")))
         .withColumn("limit", F.max("rarest_ahead").over(along.rowsBetween(-reach, 0)))
-        .where(F.col("count").between(1, F.greatest("limit", F.lit(rare))))
-        .groupBy("item", "gram")
-        .agg(F.min("position").alias("item_position"))
+        .withColumn("span", size * (1 + MATCH // -GAP))
+        .where(F.col("count") > 0)
+        .withColumn("is_rare", (F.col("uses") <= rare) | (F.col("count") <= F.zeroifnull("limit")))
+        .groupBy("item", "gram", "span")
+        .agg(F.min("position").alias("item_position"), F.bool_or("is_rare").alias("is_rare"))
     )
 
 
@@ -142,9 +162,15 @@ def _leads(hits: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
         return {"item": batch["item"], "words": binary_column(*plain_words(batch["text"]))}
 
     words = map_texts(items.select("item", "text"), words_of, "item bigint, words binary")
-    seeded = lookup_join(hits, seeds, "gram")
-    starts = F.collect_set(F.col("position") - F.col("item_position"))
-    pairs = seeded.groupBy("doc_id", "item").agg(starts.alias("starts"))
+    seeded = lookup_join(hits.select("doc_id", "gram", "position"), seeds, "gram")
+    position, along = F.col("position"), Window.partitionBy("doc_id", "item").orderBy("position")
+    before, after = F.lag(position).over(along), F.lead(position).over(along)
+    pairs = (
+        seeded.withColumn("nearest", F.least(position - before, after - position))
+        .where(F.col("is_rare") | (F.col("nearest") < F.col("span")))
+        .groupBy("doc_id", "item")
+        .agg(F.collect_set(position - F.col("item_position")).alias("starts"))
+    )
     return (
         lookup_join(pairs, words, "item", skewed_like=seeded)
         .groupBy("doc_id", hash_bucket(items.count() // _ITEMS_PER_ROW + 1, "item").alias("part"))
@@ -159,8 +185,7 @@ def _alignments(suspects: DataFrame, matching: Matching) -> DataFrame:
     def verify(batch: pa.RecordBatch) -> Columns:
         best, candidates = {}, _candidates(batch)
         while some := list(islice(candidates, _PAIRS_PER_ALIGNMENT)):
-            found = align([pair.item_words for pair in some], [pair.passage for pair in some])
-            for pair, score, begin, end in zip(some, *found):
+            for pair, (score, begin, end) in zip(some, _aligned_once(some)):
                 size, key, start = len(pair.item_words), pair[:2], pair.passage_start
                 if matching.is_copy(score, size) and (key not in best or score > best[key][2]):
                     best[key] = *key, score, score / (MATCH * size), start + begin, start + end
@@ -170,6 +195,15 @@ def _alignments(suspects: DataFrame, matching: Matching) -> DataFrame:
     return map_texts(suspects, verify, ddl)
 
 
+def _aligned_once(pairs: list[_Candidate]) -> list[tuple[int, int, int]]:
+    """Score, begin and end for each pair. Equal pairs share one alignment."""
+    keys = [(pair.item, pair.passage.tobytes()) for pair in pairs]
+    distinct = {key: (pair.item_words, pair.passage) for key, pair in zip(keys, pairs)}
+    items, passages = zip(*distinct.values())
+    found = dict(zip(distinct, zip(*align(items, passages))))
+    return [found[key] for key in keys]
+
+
 def _candidates(batch: pa.RecordBatch) -> Iterator[_Candidate]:
     """The passage around each start, with room for edits. Nearby starts share one."""
     hashes, offsets = plain_words(batch["text"])

@@ -54,6 +54,26 @@ def test_edited_copies_are_found_and_clean_texts_are_not(corpus, benchmark, no_b
     assert min(found) == (0, 0, 80, 1.0, 50, 90)
 
 
+def test_edited_copies_are_found_however_many_there_are(corpus, benchmark, no_broadcast):
+    # Made-up items, and copies of them that are corrupted on purpose.
+    items = [words(40, seed=7000 + key) for key in range(4)]
+
+    def copy(key, changed, filler):
+        return " ".join(filler if at in changed else word for at, word in enumerate(items[key]))
+
+    every_fifth, all_but_one_trigram = range(4, 40, 5), range(3, 40, 3)
+    copies = [(0, copy(0, every_fifth, "x")) for _ in range(1000)]
+    copies += [(1, copy(1, every_fifth, f"x{number}")) for number in range(1000)]
+    copies += [(2, copy(2, every_fifth, "x")), *[(2, " ".join(items[2]))] * 100]
+    copies += [(3, copy(3, all_but_one_trigram, "x"))] * 100
+    texts = [f"{prose(n % 30, n)} {text} end {prose(9, n)}" for n, (_, text) in enumerate(copies)]
+    tests = benchmark(enumerate(map(" ".join, items)))
+    found = sorted(find_contamination(corpus(enumerate(texts)), tests).collect())
+    assert len(found) == len(copies)
+    assert [row[:2] for row in found] == [(n, key) for n, (key, _) in enumerate(copies)]
+    assert {row.score for row in found[:2001]} == {32 * MATCH + 7 * MISMATCH}
+
+
 def test_odd_rows(corpus, benchmark):
     ending = " ".join(ODD_TEXTS[5].split()[-20:])
     items = [(1, None), (2, ""), (3, "the lowest id")]
