@@ -6,12 +6,13 @@ is one memory-mapped trie file. To score, each token travels to the shard of its
 sums per document come back.
 
 A word too frequent for one shard is spread over several by the word before it. Its longer contexts
-each stay whole, and its bigrams are estimated within each of those shards.
+each stay whole. Its bigram counts are summed over those shards into tries of their own, to which
+all of them back off, so the scores do not depend on how the model is cut.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -22,24 +23,31 @@ from pyspark.sql import functions as F
 
 from cabcart import filesystem
 from cabcart.llm import files, ngram_trie, packets, vocabulary
-from cabcart.llm.arrays import changes, mix, ranges, run_offsets, segment_sums
+from cabcart.llm.arrays import changes, mix, offsets_of, ranges, run_offsets, segment_sums
 from cabcart.llm.documents import distinct_texts
+from cabcart.llm.ngram_trie import ID_BITS
 from cabcart.llm.tasks import Columns, map_groups, map_rows, working_tables
 from cabcart.session import shuffle_partitions
 from cabcart.workspace import Scratch, materialize, write_and_read
 
 # Log-probabilities are summed as multiples of this, so that the order of summation is immaterial.
 _UNIT = 2.0**-24
+_GRAMS_PER_ROW = 1 << 14
+_GATHERED = "shard bigint, packet binary, bigrams array<bigint>, counts array<bigint>"
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model in ``folder``: the table ``vocabulary``, the folder ``tries`` and ``model.json``."""
+    """A model in ``folder``: the table ``vocabulary``, the folder ``tries`` and ``model.json``.
+
+    ``bigram_tries`` tells, by id, into how many tries the bigrams of each spread word are cut.
+    """
 
     folder: str
     order: int
     shard_tokens: int
     words_by_count: Sequence[Sequence[int]]
+    bigram_tries: Sequence[int]
 
     @classmethod
     def train(
@@ -65,8 +73,13 @@ class NgramModel:
                 words, words_by_count = vocabulary.number_words(batches, brief)
                 words = write_and_read(words, f"{folder}/vocabulary")
                 corpus = scratch.save(vocabulary.with_word_ids(batches, words, brief))
-            model = cls(folder, order, shard_tokens, words_by_count)
-            model._build_tries(corpus, discounts).write.parquet(f"{folder}/shards")
+            model = cls(folder, order, shard_tokens, words_by_count, bigram_tries=())
+            gathered = scratch.save(model._gather(corpus))
+            bigrams = scratch.save(_summed_bigrams(gathered))
+            followers, totals, back_offs = model._context_sums(bigrams, discounts)
+            model = replace(model, bigram_tries=(-(-followers // shard_tokens)).tolist())
+            sizes = model._build_tries(gathered, bigrams, totals, back_offs, discounts)
+            sizes.write.parquet(f"{folder}/shards")
         settings = {name: value for name, value in asdict(model).items() if name != "folder"}
         filesystem.write_text(spark, f"{folder}/model.json", json.dumps(settings))
         return model
@@ -84,9 +97,19 @@ class NgramModel:
 
     @property
     def shards(self) -> int:
-        """The number of trie files."""
+        """The number of trie files that hold all orders."""
         return self.counts.tokens // self.shard_tokens + 1
 
+    @cached_property
+    def _spread_words(self) -> int:
+        """The words with ids from 1 to this number are too frequent for one shard."""
+        return int(self.counts.words[self.counts.counts >= self.shard_tokens].sum())
+
+    @cached_property
+    def _bigram_offsets(self) -> np.ndarray:
+        """By id, the number of a spread word's first bigram trie. They follow the shards."""
+        return self.shards + offsets_of(np.array(self.bigram_tries))
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Per document: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
@@ -103,8 +126,8 @@ class NgramModel:
             scores = self._unigram_scores(corpus).join(self._trie_scores(corpus), "doc_id")
             return materialize(scores, "ngram-scores")
 
-    def _build_tries(self, corpus: DataFrame, discounts: Sequence[float]) -> DataFrame:
-        """Write every shard's file, also that of an empty one, and list their sizes."""
+    def _gather(self, corpus: DataFrame) -> DataFrame:
+        """Each shard's counted n-grams, and its part of the spread words' bigram counts."""
         routing = packets.Routing(self.shards)
 
         def count(row: pa.StructScalar) -> Iterator[Columns]:
@@ -112,20 +135,79 @@ class NgramModel:
             *grams, counts = _merged([*self._ngrams(ids, offsets), np.ones_like(ids)])
             yield routing.send(self._shard_of(grams), [*grams, counts])
 
-        def build(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        def gather(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             held, limit = np.zeros((self.order + 1, 0), np.int64), 4 * self.shard_tokens
             for arrived in packets.records(batches):
                 held = np.hstack([held, arrived[1:]])
                 if held.shape[1] > limit:
                     held = np.array(_merged(held))
                     limit = max(limit, 2 * held.shape[1])
-            trie = ngram_trie.build(held[:-1], held[-1], self.counts.probabilities, discounts)
+            held = np.array(_merged(held))
+            bigrams, counts = _continuations(held[:, held[1] <= self._spread_words])
+            for begin in range(0, held.shape[1], _GRAMS_PER_ROW):
+                some = slice(begin, begin + _GRAMS_PER_ROW)
+                yield {
+                    "shard": [shard],
+                    "packet": [packets.compress(held[:, some])],
+                    "bigrams": [bigrams[some]],
+                    "counts": [counts[some]],
+                }
+
+        counted = routing.deliver(map_rows(corpus, count, packets.PACKETS))
+        return map_groups(counted, "route", gather, _GATHERED)
+
+    def _context_sums(
+        self, bigrams: DataFrame, discounts: Sequence[float]
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By id, a spread word's number of followers, their total count and its back-off weight."""
+        kind = F.least("count", F.lit(len(discounts))) - 1
+        per_discount = [F.count_if(kind == index) for index in range(len(discounts))]
+        sums = np.zeros((self._spread_words + 1, len(discounts) + 1), np.int64)
+        for word, *found in bigrams.groupBy("context").agg(F.sum("count"), *per_discount).collect():
+            sums[word] = found
+        totals, followers = sums[:, 0], sums[:, 1:]
+        return followers.sum(axis=1), totals, followers @ discounts / np.maximum(totals, 1)
+
+    def _build_tries(
+        self,
+        gathered: DataFrame,
+        bigrams: DataFrame,
+        totals: np.ndarray,
+        back_offs: np.ndarray,
+        discounts: Sequence[float],
+    ) -> DataFrame:
+        """Write every trie's file, also that of an empty one, and list their sizes."""
+        spark, offsets = gathered.sparkSession, self._bigram_offsets
+
+        def build(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+            rows = pa.Table.from_batches(batches)
+            summed = rows.select(["word", "context", "count"]).drop_null()
+            summed = np.array([column.to_numpy() for column in summed.columns])
+            summed = summed[:, np.lexsort(summed[:2])]
+            if shard < self.shards:
+                none = np.zeros((self.order + 1, 0), np.int64)
+                held = np.hstack([none, *packets.records(rows.to_batches())])
+            else:
+                # An unused id keeps the back-off weight in a trie that no follower falls into.
+                context = np.searchsorted(offsets, shard, "right") - 1
+                held = summed = np.hstack([summed, [[self.counts.distinct + 1], [context], [0]]])
+            shared = ngram_trie.SharedBigrams(summed[-1], totals, back_offs)
+            unigrams = self.counts.probabilities
+            trie = ngram_trie.build(held[:-1], held[-1], unigrams, discounts, shared)
             files.publish(*self._trie_file(shard), trie)
             yield {"shard": [shard], "bytes": [len(trie)]}
 
-        every_shard = corpus.sparkSession.range(self.shards).select("id", F.lit(None))
-        counted = routing.deliver(map_rows(corpus, count, packets.PACKETS)).union(every_shard)
-        return map_groups(counted, "route", build, "shard bigint, bytes bigint")
+        cuts = {"context": range(len(totals)), "first": offsets[:-1], "tries": np.diff(offsets)}
+        readers = F.array_append("shards", F.col("first") + F.col("word") % F.col("tries"))
+        dealt = bigrams.join(F.broadcast(spark.createDataFrame(pa.table(cuts))), "context").select(
+            F.explode(readers).alias("shard"), "word", "context", "count"
+        )
+        parts = (
+            gathered.select("shard", "packet")
+            .unionByName(dealt, allowMissingColumns=True)
+            .unionByName(spark.range(int(offsets[-1])).toDF("shard"), allowMissingColumns=True)
+        )
+        return map_groups(parts, "shard", build, "shard bigint, bytes bigint")
 
     def _unigram_scores(self, corpus: DataFrame) -> DataFrame:
         def score(row: pa.StructScalar) -> Iterator[Columns]:
@@ -155,9 +237,7 @@ class NgramModel:
             for _, shards, *columns in packets.records(batches):
                 for shard in np.unique(shards[changes(shards)]):
                     askers, *grams = (column[shards == shard] for column in columns)
-                    with files.open_file(*self._trie_file(shard)) as source:
-                        trie = ngram_trie.Trie(source.read_buffer())
-                        logs = trie.log10_probabilities(grams, self.counts.probabilities)
+                    logs = self._look_up(shard, grams, self._shared_bigram_logs(grams))
                     offsets, units = run_offsets(askers), np.rint(logs / _UNIT).astype(np.int64)
                     sums = askers[offsets[:-1]], segment_sums(units, offsets)
                     yield way_back.send(mix(sums[0]).view(np.int64) % tasks, sums)
@@ -166,6 +246,25 @@ class NgramModel:
         answers = way_back.deliver(map_groups(questions, "route", answer, packets.PACKETS))
         return map_groups(answers, "route", _add_up, "doc_id bigint, score double")
 
+    def _look_up(
+        self, shard: int, grams: Sequence[np.ndarray], bigrams: np.ndarray | None = None
+    ) -> np.ndarray:
+        with files.open_file(*self._trie_file(shard)) as source:
+            trie = ngram_trie.Trie(source.read_buffer())
+            return trie.log10_probabilities(grams, self.counts.probabilities, bigrams)
+
+    def _shared_bigram_logs(self, grams: Sequence[np.ndarray]) -> np.ndarray:
+        """The log10 bigram probability of each token that follows a spread word, else NaN."""
+        words, contexts = grams[:2]
+        logs, offsets = np.full(len(words), np.nan), self._bigram_offsets
+        shared = np.flatnonzero((contexts > 0) & (contexts <= self._spread_words))
+        first, end = offsets[contexts[shared]], offsets[contexts[shared] + 1]
+        tries = first + words[shared] % (end - first)
+        for trie in np.unique(tries[changes(tries)]):
+            asked = shared[tries == trie]
+            logs[asked] = self._look_up(trie, [words[asked], contexts[asked]])
+        return logs
+
     def _ngrams(self, ids: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Each token, then those before it. What precedes a text counts as ends of text."""
         grams = [ids]
@@ -191,6 +290,28 @@ class NgramModel:
         return f"{self.folder}/tries/{shard // 1000}", f"shard-{shard}.trie"
 
 
+def _continuations(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each bigram as its context above its word, and how many different words precede it."""
+    bigrams, numbers = np.unique(grams[1] << ID_BITS | grams[0], return_inverse=True)
+    trigrams = np.sort(numbers << ID_BITS | grams[2])
+    return bigrams, np.bincount(trigrams[changes(trigrams)] >> ID_BITS)
+
+
+def _summed_bigrams(gathered: DataFrame) -> DataFrame:
+    """``context``, ``word`` and continuation ``count`` of a bigram, and the ``shards`` with it.
+
+    A trigram lies in one shard only, so the shards' counts add up to that of the whole corpus.
+    """
+    return (
+        gathered.select("shard", F.inline(F.arrays_zip("bigrams", "counts")))
+        .groupBy("bigrams")
+        .agg(F.sum("counts").alias("count"), F.collect_list("shard").alias("shards"))
+        .withColumn("context", F.shiftright("bigrams", ID_BITS))
+        .withColumn("word", F.col("bigrams") % (1 << ID_BITS))
+        .drop("bigrams")
+    )
+
+
 def _add_up(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     """The scores of some documents, from what each shard has summed for them."""
     totals = []

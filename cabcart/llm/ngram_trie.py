@@ -10,6 +10,7 @@ An n-gram is given as columns of word ids: the predicted word, then its context
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,8 +27,24 @@ _STEPS = 64
 _LOG10_OF = -((np.arange(256) / _STEPS) ** 2)
 
 
+class SharedBigrams(NamedTuple):
+    """The whole corpus's figures for context words of which a trie holds only some n-grams.
+
+    These words have the lowest ids, which index ``totals`` and ``back_offs``. ``counts`` are the
+    continuation counts of the trie's bigrams after them, sorted by context and then by word.
+    """
+
+    counts: np.ndarray
+    totals: np.ndarray
+    back_offs: np.ndarray
+
+
 def build(
-    grams: Sequence[np.ndarray], counts: np.ndarray, unigrams: Unigrams, discounts: Sequence[float]
+    grams: Sequence[np.ndarray],
+    counts: np.ndarray,
+    unigrams: Unigrams,
+    discounts: Sequence[float],
+    shared: SharedBigrams | None = None,
 ) -> bytes:
     """Smooth counted n-grams by interpolated Kneser-Ney, and lay them out as a trie.
 
@@ -48,10 +65,15 @@ def build(
 
     sections, shorter, parents = [], unigrams(keys), 1
     for context_keys, keys, counts, from_longer in reversed(orders):
-        context = keys >> ID_BITS
-        taken = np.take(discounts, counts.astype(np.int64) - 1, mode="clip")
+        context, is_shared = keys >> ID_BITS, shared is not None and not sections
+        if is_shared:
+            counts[: len(shared.counts)] = shared.counts
+        taken = np.take([0, *discounts], counts.astype(np.int64), mode="clip")
         totals = np.bincount(context, counts)
         back_off = np.bincount(context, taken) / totals
+        if is_shared:
+            ids = context_keys[context_keys < len(shared.totals)]
+            totals[: len(ids)], back_off[: len(ids)] = shared.totals[ids], shared.back_offs[ids]
         smoothed = (counts - taken) / totals[context] + back_off[context] * shorter
         sections += _Level.encode(context_keys, parents, back_off)
         sections += _Level.encode(keys, len(context_keys), smoothed)
@@ -70,16 +92,23 @@ class Trie:
         levels = [_Level(*sections[first : first + 3]) for first in range(0, count, 3)]
         self._orders = list(zip(levels[::2], levels[1::2]))
 
-    def log10_probabilities(self, grams: Sequence[np.ndarray], unigrams: Unigrams) -> np.ndarray:
-        """That of the longest stored n-gram, plus the back-off weights of all longer contexts."""
+    def log10_probabilities(
+        self, grams: Sequence[np.ndarray], unigrams: Unigrams, bigrams: np.ndarray | None = None
+    ) -> np.ndarray:
+        """That of the longest stored n-gram, plus the back-off weights of all longer contexts.
+
+        ``bigrams`` are log10 probabilities that stand in for the trie's own, except where NaN.
+        """
         result = np.log10(unigrams(grams[0]))
         alive, nodes = np.arange(len(result)), np.zeros(len(result), np.int64)
-        for (contexts, successors), earlier in zip(self._orders, grams[1:]):
+        for level, ((contexts, successors), earlier) in enumerate(zip(self._orders, grams[1:])):
             nodes = contexts.find(nodes, earlier[alive])
             alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
             result[alive] += contexts.log10(nodes)
             found = successors.find(nodes, grams[0][alive])
             result[alive[found >= 0]] = successors.log10(found[found >= 0])
+            if level == 0 and bigrams is not None:
+                result = np.where(np.isnan(bigrams), result, bigrams)
         return result
 
 

@@ -98,6 +98,25 @@ def test_scores_match_plain_kneser_ney(spark, corpus, tmp_path, no_broadcast, or
         assert row.score == pytest.approx(exact, rel=0.01, abs=0.1)
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_spreading_frequent_words_changes_no_score(spark, corpus, tmp_path, order):
+    seen = {seed: prose(150, seed % 15) for seed in range(20)}
+    # Made-up texts of known words in a new order, so that most trigrams back off.
+    mixed = {100 + n: " ".join(random.Random(n).sample(seen[n].split(), 150)) for n in range(10)}
+    texts, scores = seen | mixed | {200: "the UNSEEN of the"}, []
+    for shard_tokens in (40, 10**6):
+        folder = str(tmp_path / str(shard_tokens))
+        NgramModel.train(corpus(seen.items()), folder, order, DISCOUNTS, shard_tokens)
+        rows = NgramModel.load(spark, folder).score(corpus(texts.items())).collect()
+        scores.append({row.doc_id: row.score for row in rows})
+    spread, whole = scores
+    assert spread == whole
+    plain = PlainKneserNey(seen.values(), order)
+    for doc_id, text in texts.items():
+        exact = sum(math.log10(plain.probability(gram)) for gram in plain.grams(text))
+        assert spread[doc_id] == pytest.approx(exact, rel=0.01, abs=0.1)
+
+
 def test_a_flood_of_one_word_pair_is_spread_and_still_learnt(corpus, tmp_path):
     def text(seed):
         keys = random.Random(seed).choices(range(200), k=100)
