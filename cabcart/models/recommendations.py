@@ -1,14 +1,19 @@
 """Product recommendations by matrix factorisation of who bought what (implicit-feedback ALS).
 
 A product's score for a user is the share of all users who bought it, plus the product of their two
-factors. Neither items nor users are ever paired. Users fall into a few dozen buckets of similar
-taste, and only the shortlist of a user's bucket and the head of the best sellers are scored for
-them. So all work is linear in the purchases, however much one user buys.
+factors. Every user gets exactly their best products by that score, out of the whole catalogue.
+
+The catalogue is cut into shelves of bounded size, best sellers first. All users search the first
+shelf, which gives each a score to beat. They then search only the shelves whose bound reaches that
+score. Where bounds rule out little, the work approaches users times products, in bounded tiles.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
+from math import inf
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,27 +21,31 @@ from pyspark.sql.types import StructType
 
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import hash_bucket
+from cabcart.models import product_search
 from cabcart.operators.joins import lookup_join
-from cabcart.operators.repeat import expand_chunks, split_into_chunks
 from cabcart.operators.running import number_rows, running_totals
 from cabcart.operators.sizing import heavy_tasks, spread
+from cabcart.session import shuffle_partitions
 from cabcart.plans.sales import purchases
 from cabcart.sources.tables import empty_frame, read_tables
 from cabcart.workspace import Scratch, materialize
 
 _RESULT = "user_id bigint, position int, product_id bigint, score double"
+_USERS_PER_TILE = 4096
+
+cloudpickle.register_pickle_by_value(product_search)
 
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """How many products to recommend, the factorisation's parameters, and a shortlist's length."""
+    """How many products to recommend, the factorisation's parameters, and a shelf's size."""
 
     count: int = 10
     factors: int = 32
     confidence: float = 5.0
     regularisation: float = 0.3
     iterations: int = 6
-    shortlist: int = 100
+    shelf_items: int = 8192
     seed: int = 0
 
 
@@ -49,27 +58,30 @@ def recommend(
         if bought.isEmpty():
             return empty_frame(bought.sparkSession, StructType.fromDDL(_RESULT))
         users, items = _factorised(bought, settings, scratch)
-        shortlists = scratch.save(_shortlists(users, items, settings))
-        liked = lookup_join(users.select("basket", "bucket"), shortlists, "bucket").drop("bucket")
-        popular = _popular_candidates(users, items, settings.count, scratch)
-        candidates = scratch.save(liked.union(popular).subtract(bought.select("basket", "item")))
-
-        traits, tastes = items.drop("buyers"), users.select("basket", "taste")
-        described = lookup_join(spread(candidates), traits, "item", skewed_like=candidates)
+        items = scratch.save(_shelved(items, settings.shelf_items))
+        placed = lookup_join(bought, items.select("item", "shelf"), "item")
+        owned = placed.groupBy("basket", "shelf").agg(F.collect_list("item").alias("owned"))
+        owned = scratch.save(owned)
+
+        def search(visits: DataFrame) -> DataFrame:
+            return _search(visits, owned, items, settings.count, scratch)
+
+        found = search(users.withColumns({"shelf": F.lit(0), "floor": F.lit(-inf)}))
+        if items.count() > settings.shelf_items:
+            found = scratch.save(found)
+            floored = scratch.save(_with_floors(users, found, settings.count))
+            found = found.union(search(_further_visits(floored, items)))
         best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
-        best = (
-            lookup_join(described, tastes, "basket", skewed_like=candidates)
-            .withColumn("score", _score(settings))
-            .select("basket", F.row_number().over(best_first).alias("position"), "item", "score")
-            .where(F.col("position") <= settings.count)
-        )
+        position = F.row_number().over(best_first).alias("position")
+        ranked = found.select("basket", position, "item", "score")
+        best = ranked.where(F.col("position") <= settings.count)
         return materialize(best.toDF(*StructType.fromDDL(_RESULT).names), "recommendations")
 
 
 def _factorised(
     bought: DataFrame, settings: RecommenderSettings, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The users with their ``taste`` and its ``bucket``, and the items with their ``traits``."""
+    """The users with their ``taste``, and the items with their ``traits``."""
     # ALS takes only 32-bit ids, so both sides are numbered.
     users, items = (
         scratch.save(number_rows(scratch.save(bought.groupBy(key).count()), [], unique=key))
@@ -91,12 +103,8 @@ def _factorised(
     model = model.fit(entries.withColumn("rating", F.lit(1.0)))
 
     all_users = users.count()
-    signed = F.concat("features", F.transform("features", lambda value: -value))
-    users = users.join(model.userFactors, F.col("row_num") == F.col("id")).select(
-        "basket",
-        F.col("count").alias("purchases"),
-        F.col("features").alias("taste"),
-        F.array_position(signed, F.array_max(signed)).alias("bucket"),
+    users = users.join(model.userFactors, F.col("row_num") == F.col("id")).selectExpr(
+        "basket", "features AS taste"
     )
     items = items.join(model.itemFactors, F.col("row_num") == F.col("id")).selectExpr(
         "item", "count AS buyers", f"count / {all_users} AS popularity", "features AS traits"
@@ -104,41 +112,66 @@ def _factorised(
     return scratch.save(users), scratch.save(items)
 
 
-def _shortlists(users: DataFrame, items: DataFrame, settings: RecommenderSettings) -> DataFrame:
-    """The best items for each bucket's mean taste. There are two buckets per factor at most."""
-    mean = F.array(*(F.avg(F.col("taste")[factor]) for factor in range(settings.factors)))
-    buckets = users.groupBy("bucket").agg(mean.alias("taste"))
-    every_bucket = buckets.agg(F.collect_list(F.struct("bucket", "taste"))).scalar()
-    best_first = Window.partitionBy("bucket").orderBy(F.desc("score"), "item")
+def _shelved(items: DataFrame, shelf_items: int) -> DataFrame:
+    """The items with their ``shelf``. Rarely bought ones have short factors, and so low bounds."""
+    ranked = running_totals(
+        items,
+        [],
+        block=F.struct(-F.col("buyers"), hash_bucket(64, "item")),
+        order=["item"],
+        sums={"place": F.lit(1)},
+    )
+    shelf = f"int((place - 1) DIV {shelf_items}) AS shelf"
+    return ranked.selectExpr("item", "popularity", "traits", shelf)
+
+
+def _with_floors(users: DataFrame, found: DataFrame, count: int) -> DataFrame:
+    """The users with the ``floor`` that an item must reach to join those ``found`` for them."""
+    floor = F.when(F.count("*") == count, F.min("score"))
+    floored = users.join(found.groupBy("basket").agg(floor.alias("floor")), "basket", "left")
+    return floored.withColumn("floor", F.coalesce("floor", F.lit(-inf)))
+
+
+def _further_visits(users: DataFrame, items: DataFrame) -> DataFrame:
+    """Each user with every shelf after the first on which a score may reach their floor."""
+    limits = F.max("popularity").alias("popularity"), F.max(_length("traits")).alias("longest")
+    shelves = items.where(F.col("shelf") > 0).groupBy("shelf").agg(*limits)
+    every_shelf = shelves.agg(F.collect_list(F.struct(*shelves.columns))).scalar()
+    bound = F.col("popularity") + F.col("length") * F.col("longest") + product_search.SLACK
     return (
-        items.select("*", F.inline(every_bucket))
-        .withColumn("score", _score(settings))
-        .withColumn("place", F.row_number().over(best_first))
-        .where(F.col("place") <= settings.shortlist)
-        .select("bucket", "item")
+        spread(users.withColumn("length", _length("taste")))
+        .select("*", F.inline(every_shelf))
+        .where(bound >= F.col("floor"))
+        .select(*users.columns, "shelf")
     )
 
 
-def _score(settings: RecommenderSettings) -> Column:
-    terms = (f"taste[{factor}] * traits[{factor}]" for factor in range(settings.factors))
-    return F.expr(" + ".join(["popularity", *terms]))
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
 
 
-def _popular_candidates(
-    users: DataFrame, items: DataFrame, count: int, scratch: Scratch
+def _search(
+    visits: DataFrame, owned: DataFrame, items: DataFrame, count: int, scratch: Scratch
 ) -> DataFrame:
-    """For each user, enough of the most popular items that ``count`` of them must be new."""
-    ranked = running_totals(
-        items.select("item", "buyers"),
-        [],
-        block=F.struct(-F.col("buyers"), hash_bucket(64, "item")),
-        order=["item"],
-        sums={"place": F.lit(1)},
+    """The best new items of each visit. A shelf is copied once per tile of its visitors."""
+
+    def search(users: pa.Table, shelf: pa.Table) -> pa.Table:
+        return product_search.best_items(users, shelf, count)
+
+    needed = F.ceil(F.count("*") / _USERS_PER_TILE).cast("int")
+    tiles = scratch.save(visits.groupBy("shelf").agg(needed.alias("tiles")))
+    visitors = visits.join(owned, ["basket", "shelf"], "left")
+    visitors = lookup_join(visitors, tiles, "shelf", skewed_like=visits).withColumn(
+        "tile", hash_bucket(F.col("tiles"), "basket").cast("int")
+    )
+    copies = lookup_join(items, tiles, "shelf").withColumn(
+        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    )
+    tasks, keys = shuffle_partitions(visits.sparkSession), ("shelf", "tile")
+    left, right = (
+        side.drop("tiles").repartition(tasks, *keys).groupBy(*keys) for side in (visitors, copies)
     )
-    depths = users.select("basket", (F.col("purchases") + count).alias("depth"))
-    needed = ranked.where(F.col("place") <= depths.agg(F.max("depth")).scalar())
-    places = expand_chunks(split_into_chunks(depths, "depth"), "depth").toDF("basket", "place")
-    return lookup_join(places, scratch.save(needed), "place").select("basket", "item")
+    return left.cogroup(right).applyInArrow(search, "basket bigint, item bigint, score double")
 
 
 def product_recommendations(

@@ -8,11 +8,12 @@ from statistics import mean, median
 
 import numpy
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from cabcart.models import complaint_topics, review_ratings, tips, trip_anomalies, zone_rhythms
 from cabcart.models.demand_forecast import WEEK, forecast_week, zone_demand_forecast
-from cabcart.models.recommendations import product_recommendations, recommend
+from cabcart.models.recommendations import RecommenderSettings, product_recommendations, recommend
 from cabcart.sinks.versioned import read_published
 from cabcart.sources.tables import read_table
 from tests.comparison import assert_same_rows, query
@@ -150,6 +151,39 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
     assert hits > 1.3 * best_seller_hits
 
 
+@pytest.mark.parametrize("changes", [{}, {"shelf_items": 300}])
+def test_niche_tastes_get_the_best_of_the_whole_catalogue(frame, monkeypatch, changes):
+    # Made-up purchases: each user buys within one of 150 niches of 30 products.
+    chance, fitted, fit = random.Random(0), [], ALS.fit
+    owned = [[user % 150 * 30 + n for n in chance.sample(range(30), 8)] for user in range(1500)]
+
+    def recorded_fit(als, entries):
+        model = fit(als, entries)
+        for key, number, factors in (
+            ("basket", "user_no", model.userFactors),
+            ("item", "item_no", model.itemFactors),
+        ):
+            named = entries.selectExpr(key, f"{number} AS id").distinct().join(factors, "id")
+            fitted.append(dict(sorted(named.select(key, "features").collect())))
+        return model
+
+    monkeypatch.setattr(ALS, "fit", recorded_fit)
+    bought = [(user, item) for user, items in enumerate(owned) for item in items]
+    found = recommend(frame("basket long, item long", bought), RecommenderSettings(**changes))
+    _, _, products, scores = numpy.array(sorted(found.collect())).T.reshape(4, len(owned), 10)
+
+    tastes, traits = (numpy.array(list(factors.values())) for factors in fitted)
+    ids, buyers = list(fitted[1]), Counter(item for _, item in bought)
+    exact = tastes @ traits.T + [buyers[item] / len(owned) for item in ids]
+    numpy.put_along_axis(exact, numpy.searchsorted(ids, owned), -numpy.inf, axis=1)
+    best = -numpy.sort(-exact)[:, :10]
+    given = numpy.take_along_axis(exact, numpy.searchsorted(ids, products), axis=1)
+    recall = float(numpy.mean(given >= best[:, -1:] - 1e-9))
+    assert recall == 1
+    assert numpy.allclose([scores, given], best, rtol=0, atol=1e-9)
+    assert all(len(set(row)) == 10 for row in products)
+
+
 def test_a_user_gets_all_that_remain(frame):
     bought = [(1, item) for item in range(30)] + [(2, item) for item in range(27)] + [(3, 0)]
     found = recommend(frame("basket long, item long", bought)).collect()
