@@ -31,7 +31,7 @@ URL_RULES = (
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that an earlier one holds, and what was removed."""
+    """Every document without the passages that occurred before, and what was removed."""
     return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

@@ -1,8 +1,9 @@
-"""Removing passages that several documents share, wherever they stand in those documents.
+"""Removing passages that a corpus holds more than once, wherever they stand in their documents.
 
-Texts are cut into content-defined chunks, and only 128-bit digests and positions are shuffled. A
-chunk stays in the lowest ``doc_id`` that has its digest, and goes from all others. A few words at
-either end of a shared passage belong to chunks that reach beyond it, and stay as well.
+Texts are cut into content-defined chunks, and only 128-bit digests and positions are shuffled. The
+first occurrence of a digest, by ``doc_id`` and then by position, stays. All later ones go, unless
+they overlap it. A few words at either end of a repeated passage belong to chunks that reach beyond
+it, and stay as well.
 """
 
 import numpy as np
@@ -24,11 +25,11 @@ _SETTLED_BYTES = 1 << 24
 
 
 def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """Every document with all its columns, its ``text`` rid of what an earlier document holds.
+    """Every document with all its columns, its ``text`` rid of passages that occurred before.
 
     Adds, or replaces, ``removed_spans`` (``begin`` and ``end`` in the UTF-8 bytes of the original
-    text) and ``removed_bytes``. Null, empty and short texts stay as they are, and so does one that
-    repeats only itself. Ids are made unique as in ``one_row_per_id``. Long texts are searched
+    text) and ``removed_bytes``. Null, empty and short texts stay as they are. Repeats within one
+    text go like any others. Ids are made unique as in ``one_row_per_id``. Long texts are searched
     whole, and an empty corpus gives no rows.
     """
     documents = one_row_per_id(documents.drop("removed_spans", "removed_bytes"))
@@ -52,8 +53,8 @@ def remove_repeats(documents: DataFrame, chunker: Chunker = Chunker()) -> DataFr
 def _repeated_spans(texts: DataFrame, chunker: Chunker) -> DataFrame:
     """``doc_id`` and its sorted, disjoint ``spans``, for the documents that have any."""
     stretches = map_texts(texts, lambda batch: _settle(batch, chunker), _STRETCHES, _SETTLED_BYTES)
-    holder = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id"))
-    repeats = stretches.withColumn("is_repeat", F.col("is_repeat") | (holder > 1))
+    occurrence = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "begin"))
+    repeats = stretches.withColumn("is_repeat", F.col("is_repeat") | (occurrence > 1))
 
     along = Window.partitionBy("doc_id").orderBy("begin", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,17 +70,19 @@ def _repeated_spans(texts: DataFrame, chunker: Chunker) -> DataFrame:
 
 
 def _settle(batch: pa.RecordBatch, chunker: Chunker) -> Columns:
-    """A batch's stretches, with those marked that an earlier document of the batch holds.
+    """A batch's stretches, with those marked that lie wholly after an equal one of the batch.
 
     A marked one trades its digest for a scattered one, and equal ones that overlap become one row.
-    However common a passage is, its digest thus reaches the shuffle from one document per batch.
+    However common a passage is, its digest thus reaches the shuffle once per batch.
     """
     parts = [_digests(part, chunker) for part in text_slices([batch.sort_by("doc_id")])]
     stretches = np.hstack(parts)
     high, low, doc_id, begin, end = stretches[:, np.argsort(stretches[0], kind="stable")]
     opens_digest = changes(high) | changes(low)
-    is_repeat = doc_id != doc_id[opens_digest][np.cumsum(opens_digest) - 1]
-    rows = np.flatnonzero(opens_digest | changes(doc_id) | (begin > np.roll(end, 1)))
+    first = np.flatnonzero(opens_digest)[np.cumsum(opens_digest) - 1]
+    is_repeat = (doc_id != doc_id[first]) | (begin >= end[first])
+    stands_apart = changes(doc_id) | changes(is_repeat) | (begin > np.roll(end, 1))
+    rows = np.flatnonzero(opens_digest | stands_apart)
     high ^= is_repeat * mix(mix(doc_id).view(np.int64) + end).view(np.int64)
     return {
         "high": high[rows],

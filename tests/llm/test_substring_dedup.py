@@ -80,7 +80,20 @@ def test_odd_rows_copies_and_repeats_within_a_text(corpus):
     later = {30: ODD_TEXTS[5], 31: first[21], 32: "spam " * 500}
     result = remove_repeats(corpus([*ODD_ROWS, *first.items(), *later.items()]))
     cleaned = dict(result.select("doc_id", "text").collect())
-    assert cleaned == ODD_TEXTS | first | {30: "", 31: "", 32: " "}
+    halved = cleaned.pop(21)
+    assert halved.startswith(refrain) and len(halved) < 1.2 * len(refrain)
+    assert Chunker().min_words <= len(cleaned.pop(22).split()) < Chunker().certain_words
+    assert cleaned == ODD_TEXTS | {30: "", 31: "", 32: " "}
+
+
+def test_a_passage_stays_once_in_the_first_document_that_repeats_it(corpus):
+    passage = words(100, seed=88)
+    own = {key: [prose(30, 10 * key + part) for part in range(6)] for key in (1, 2)}
+    texts = {key: f" {' '.join(passage)} ".join(parts) for key, parts in own.items()}
+    cleaned = dict(remove_repeats(corpus(texts.items())).select("doc_id", "text").collect())
+    assert [cleaned[key].count(" ".join(passage[25:75])) for key in own] == [1, 0]
+    assert cleaned[1].startswith(f"{own[1][0]} {' '.join(passage)} {own[1][1]}")
+    assert all(part in cleaned[key] for key, parts in own.items() for part in parts)
 
 
 def test_a_corpus_without_words(corpus):
