@@ -9,11 +9,14 @@ import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from enum import Enum
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcart import filesystem
 from cabcart.errors import BatchRefused, CountMismatch
 from cabcart.families import RUN_IDS, Family
 from cabcart.functions import wallclock
@@ -24,10 +27,11 @@ from cabcart.operators.cleaning import (
     run_of_weekday,
     to_storage_types,
 )
-from cabcart.session import run_concurrently
+from cabcart.session import forked, run_concurrently
 from cabcart.sinks import catalog
 from cabcart.sinks.versioned import Batch, Marks, VersionedTable
 from cabcart.sources.tables import empty_frame
+from cabcart.workspace import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +42,8 @@ PICKUP_MINUTE = "pickup_minute"
 QUARANTINE_MARK = "quarantine pages"
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A row that is being sorted takes over ten times its room in a file.
+SORTED_ROWS = 500_000
 _SALTS = 4
 
 # Smaller units than Parquet's defaults, so that a lookup can skip more.
@@ -91,6 +97,18 @@ def clustered_writer(
     return ordered.write.partitionBy(*folders).options(**_PARQUET_OPTIONS)
 
 
+def _joined_pieces(spark: SparkSession, folder: str, schema: StructType, files: int) -> DataFrame:
+    """The rows of a folder of numbered pieces, in ``files`` partitions of consecutive pieces."""
+    names = [name for name in filesystem.list_names(spark, folder) if name.startswith("part-")]
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    # Spark would otherwise fold a union of single partitions into one.
+    session = forked(spark, {"spark.sql.unionOutputPartitioning": "false"})
+    pieces = [session.read.schema(schema).parquet(f"{folder}/{name}") for name in names]
+    cuts = sorted({len(pieces) * file // files for file in range(files + 1)})
+    groups = (reduce(DataFrame.union, pieces[begin:end]) for begin, end in pairwise(cuts))
+    return reduce(DataFrame.union, (group.coalesce(1) for group in groups))
+
+
 class TripTable(VersionedTable):
     """One family's cleaned trips. Names are lower case, and types are the four storage types.
 
@@ -129,7 +147,7 @@ class TripTable(VersionedTable):
 
     def stage(self, rows: DataFrame, files: int | None = None) -> Batch:
         """Write cleaned trips without publishing them, optionally as a given number of files."""
-        rows = match_numbers(storable(rows, self.family), self.content.schema)
+        rows = self._fitted(rows)
         writer = clustered_writer(rows, self.layout, ["run_id"], files)
         return self.stage_with(rows.schema, writer.parquet)
 
@@ -169,12 +187,20 @@ class TripTable(VersionedTable):
         self._require_runs(rows, [run_id])
         self.commit(self.stage(rows), replacing=[run_id])
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, runs: Iterable[int] = RUN_IDS) -> None:
-        """Rewrite runs into files near ``target_bytes``, restoring the order that appends erode."""
+    def compact(
+        self,
+        target_bytes: int = TARGET_FILE_BYTES,
+        runs: Iterable[int] = RUN_IDS,
+        sorted_rows: int = SORTED_ROWS,
+    ) -> None:
+        """Rewrite runs into files near ``target_bytes``, restoring the order that appends erode.
+
+        However large the files, a task sorts about ``sorted_rows`` rows at most.
+        """
         sizes = self.file_stats().where(F.col("run_id").isin(*runs)).collect()
         files = {run.run_id: math.ceil(run.bytes / target_bytes) for run in sizes}
         staged = run_concurrently(
-            self.spark, lambda run_id: self.stage(self.read([run_id]), files[run_id]), files
+            self.spark, lambda run_id: self._stage_run(run_id, files[run_id], sorted_rows), files
         )
         batch = Batch(self.content.schema, sum((run.folders for run in staged), ()))
         before, after = self.read(files).count(), self.read_batch(batch).count()
@@ -207,6 +233,24 @@ class TripTable(VersionedTable):
             .agg(F.sum("count").alias("rows"))
         )
 
+    def _stage_run(self, run_id: int, files: int, sorted_rows: int) -> Batch:
+        """A run as so many files. Large ones are sorted in pieces, which are copied end to end."""
+        rows = self.read([run_id])
+        pieces_per_file = math.ceil(rows.count() / files / sorted_rows)
+        if pieces_per_file <= 1:
+            return self.stage(rows, files)
+        rows, run = self._fitted(rows), f"run_id={run_id}"
+        with Scratch(self.spark, "sorted-trips") as scratch:
+            sorter = clustered_writer(rows, self.layout, ["run_id"], files * pieces_per_file)
+            sorter.parquet(scratch.folder)
+            columns = rows.drop("run_id").schema
+            joined = _joined_pieces(self.spark, f"{scratch.folder}/{run}", columns, files)
+            writer = joined.write.options(**_PARQUET_OPTIONS)
+            return self.stage_with(rows.schema, lambda folder: writer.parquet(f"{folder}/{run}"))
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        return match_numbers(storable(rows, self.family), self.content.schema)
+
     def _require_runs(self, rows: DataFrame, allowed: Iterable[int]) -> None:
         """Lookups skip runs by weekday, so a row in the wrong run would never be found."""
         rows = coerce_pickup(rows, self.family)

@@ -24,7 +24,10 @@ def rows_scanned(result: DataFrame) -> int:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``jobs``, and the rows that they ``shuffled`` and ``wrote``."""
+    """After the block: its ``jobs``, and the rows that they ``shuffled`` and ``wrote``.
+
+    ``received`` is the most rows that a stage took from a shuffle, on average over its tasks.
+    """
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -39,6 +42,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(stage_id):
             stage = store.lastStageAttempt(stage_id)
             totals.update(shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+            per_task = stage.shuffleReadRecords() / max(stage.numCompleteTasks(), 1)
+            totals["received"] = max(totals["received"], per_task)
 
 
 def _leaves(result: DataFrame) -> Iterator:

@@ -13,7 +13,7 @@ from cabcart.jobs.trip_lookups import trips_from_service_zone
 from cabcart.operators.cleaning import clean_trips, to_storage_types
 from cabcart.sinks.trip_table import Layout, TripTable
 from tests.comparison import assert_same_rows
-from tests.inspection import rows_scanned
+from tests.inspection import rows_scanned, work_done
 from tests.samples import MONDAY, SUNDAY, TUESDAY, WEDNESDAY, WEEK
 
 MANY = 1_000_000
@@ -178,3 +178,22 @@ def test_compaction_keeps_the_rows_in_fewer_files(table, batch, monkeypatch):
     table.compact()
     assert_same_rows(table.read(), rows)
     assert [run.files for run in table.file_stats().collect()] == [1] * 7
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_large_files_are_sorted_in_pieces(spark, batch, tmp_path, files):
+    table, count = TripTable(spark, str(tmp_path), YELLOW), 1_200_000
+    later = F.make_dt_interval((F.col("id") % 40 * 7).cast("int"), secs=F.col("id") % 601)
+    mondays = spark.range(count).crossJoin(F.broadcast(batch(MONDAY)))
+    changes = {YELLOW.pickup: F.col(YELLOW.pickup) + later, "tip_amount": F.col("id") / 100}
+    table.append(mondays.withColumns(changes).drop("id"))
+    digest = F.count("*"), F.bit_xor(F.xxhash64(*table.read().columns))
+    before = table.read().agg(*digest).first()
+
+    with work_done(spark) as work:
+        table.compact(table.file_stats().first().bytes // files + 1)
+    assert work["received"] <= 500_000
+    assert table.file_stats().first().files == files
+    assert table.read().agg(*digest).first() == before
+    found = table.read_pickups(MONDAY, MONDAY + timedelta(hours=1))
+    assert found.count() == count / 40 and rows_scanned(found) < count / 20
