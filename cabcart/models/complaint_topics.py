@@ -8,13 +8,12 @@ a subject is named by the words that set its reviews apart from the other low on
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabcart.functions.text import words
+from cabcart.models.topic_model import TopicModel
 from cabcart.operators.sizing import spread
 from cabcart.plans.sales import LOW_RATING
 from cabcart.sources.tables import read_tables
@@ -88,17 +87,10 @@ def _with_main_topic(low: DataFrame, settings: TopicSettings) -> DataFrame:
     weights = rarity * users / (users + settings.recurrence)
     weighting = ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
     vectors = weighting.transform(hashed)
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    ).fit(vectors)
-    mixed = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
-    main = (F.array_position("shares", F.array_max("shares")) - 1).cast("int")
-    return wordless.union(mixed.select(*low.columns, main))
+    model = TopicModel.fit(
+        vectors, settings.word_slots, settings.topics, settings.iterations, settings.seed
+    )
+    return wordless.union(vectors.select(*low.columns, model.main_topic()))
 
 
 def _users() -> Column:
