@@ -197,11 +197,9 @@ class NgramModel:
             files.publish(*self._trie_file(shard), trie)
             yield {"shard": [shard], "bytes": [len(trie)]}
 
-        cuts = {"context": range(len(totals)), "first": offsets[:-1], "tries": np.diff(offsets)}
-        readers = F.array_append("shards", F.col("first") + F.col("word") % F.col("tries"))
-        dealt = bigrams.join(F.broadcast(spark.createDataFrame(pa.table(cuts))), "context").select(
-            F.explode(readers).alias("shard"), "word", "context", "count"
-        )
+        first, end = (F.get(F.lit(offsets), F.col("context").cast("int") + step) for step in (0, 1))
+        readers = F.array_append("shards", first + F.col("word") % (end - first))
+        dealt = bigrams.select(F.explode(readers).alias("shard"), "word", "context", "count")
         parts = (
             gathered.select("shard", "packet")
             .unionByName(dealt, allowMissingColumns=True)

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from cabcart.llm import elias_fano, ngram_trie, packets
 from cabcart.llm.lm_scoring import NgramModel
+from tests.inspection import physical_plan
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, folded_words, prose
 
 DISCOUNTS = (0.9, 1.3, 1.6)
@@ -146,3 +147,19 @@ def test_records_reach_their_address_over_several_hops(frame):
     for route, packet in routing.deliver(frame(packets.PACKETS, zip(*sent.values()))).collect():
         arrived += [(route, value) for value in packets.decompress(packet)[1]]
     assert sorted(arrived) == sorted(zip(addresses, values))
+
+
+def test_bigrams_find_their_tries_without_a_join(corpus, tmp_path, monkeypatch):
+    plans, build_tries = [], NgramModel._build_tries
+
+    def recorded(*arguments):
+        sizes = build_tries(*arguments)
+        plans.append(physical_plan(sizes))
+        return sizes
+
+    monkeypatch.setattr(NgramModel, "_build_tries", recorded)
+    # A made-up text in which one word has more followers than fit one trie.
+    text = " ".join(f"the word{number}" for number in range(100))
+    model = NgramModel.train(corpus([(1, text)]), str(tmp_path), shard_tokens=40)
+    assert max(model.bigram_tries) == 3
+    assert "Join" not in plans[0]
