@@ -26,20 +26,19 @@ from cabcart.functions.text import quote_name
 from cabcart.llm.arrays import binary_column, offsets_of, owners, ranges
 from cabcart.llm.documents import distinct_texts
 from cabcart.llm.tasks import Columns, map_texts
-from cabcart.llm.tokens import TextEncoder
+from cabcart.llm.tokens import TextEncoder, release_when_idle
 from cabcart.operators.running import running_totals
-from cabcart.session import shuffle_partitions
+from cabcart.session import overridden, shuffle_partitions
 from cabcart.workspace import materialize
 
 # From the stock, its ascending lengths that fit, and a bin's free room: the pieces to put there.
 Fill = Callable[[Counter[int], list[int], int], Counter[int]]
 
 _SLACKS = (0, 1, 2, 4, 16, 64)
+# A batch on its way to a worker is held several times over, all outside the executor's heap.
+_BATCH_BYTES = 1 << 21
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_PLACES = (
-    "length bigint, first_rank bigint, end_rank bigint, per_sequence bigint,"
-    " first_sequence bigint, first_offset bigint"
-)
+_PLACES = ["length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"]
 
 
 class Pattern(NamedTuple):
@@ -59,6 +58,7 @@ def cut_pieces(documents: DataFrame, encoder: TextEncoder, capacity: int) -> Dat
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, offsets = encoder.encode(batch["text"])
+        release_when_idle()
         totals = np.diff(offsets)
         counts = -(-totals // capacity)
         document, piece = owners(offsets_of(counts)), ranges(0, counts)
@@ -81,13 +81,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     are carried along, but for earlier ones of the two new names. No pieces give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    spark = pieces.sparkSession
+    with overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES)):
+        pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     stock = dict(pieces.groupBy(fitting).count().collect())
     if None in stock:
         raise ValueError(f"{stock[None]} pieces have no length from 1 to {capacity}")
-    spark = pieces.sparkSession
-    places = spark.createDataFrame(list(_places(plan_sequences(stock, capacity))), _PLACES)
+    # Unlike a list of rows, an Arrow table is read without starting further Python workers.
+    planned = np.array(list(_places(plan_sequences(stock, capacity))), np.int64)
+    places = spark.createDataFrame(pa.table(list(planned.reshape(-1, len(_PLACES)).T), _PLACES))
 
     ranked = running_totals(
         pieces.select("length", F.struct(*map(quote_name, pieces.columns)).alias("row")),

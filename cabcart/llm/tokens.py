@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from threading import Timer
 from typing import Self
 
 import numpy as np
@@ -24,6 +25,7 @@ _SLOT_BITS = 21
 _POOL_IDS = 1 << 24
 _KEY_BYTES = 23
 _CALL_WORDS = 256
+_IDLE_SECONDS = 1.0
 _CLOSING_MARKS = ".,!?;:#$%&*"
 
 # The split pattern of word-end BPE vocabularies. None of its matches holds white space.
@@ -48,6 +50,7 @@ class TextEncoder:
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The little-endian 32-bit ids of all texts, and their offsets. Null is the empty text."""
+        _cancel_release()
         ids, offsets = _worker_encoder(self.definition).encode(column)
         if self.end_id is None:
             return ids, offsets
@@ -133,6 +136,24 @@ class _RememberingEncoder:
 
 
 _worker_encoder = lru_cache(maxsize=1)(_RememberingEncoder)
+_pending_release: list[Timer] = []
+
+
+def release_when_idle() -> None:
+    """Free this worker's tokenizer and remembered words, unless it soon encodes again.
+
+    Spark keeps its workers, which would otherwise hold that memory through all later steps.
+    """
+    _cancel_release()
+    timer = Timer(_IDLE_SECONDS, _worker_encoder.cache_clear)
+    timer.daemon = True
+    timer.start()
+    _pending_release.append(timer)
+
+
+def _cancel_release() -> None:
+    while _pending_release:
+        _pending_release.pop().cancel()
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
