@@ -1,99 +1,145 @@
-"""Exact search for each user's highest-scoring items on one shelf of the catalogue.
+"""Exact search for each user's highest-scoring items on the stored shelves of a catalogue.
 
-Items of like factors form clusters, each with an upper bound on any user's score in it. A user is
-scored on every cluster whose bound reaches the last of their best items so far.
+No score exceeds an item's popularity plus the product of the two factors' lengths. A user is scored
+on every block of items in which that bound reaches the last of their best items so far.
 
 Tasks receive this module by value, so it must not import the rest of the package.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 
-_CLUSTER_ITEMS = 256
-_USERS_AT_ONCE = 2048
+_BLOCK_ITEMS = 256
+_TILE_USERS = 1024
+# Users with this many bytes of factors and purchases share one reading of a shelf.
+_PARTY_BYTES = 1 << 24
 # Scores are rounded to this many digits, so that the order of summation does not decide a tie.
 _DIGITS = 12
-_FOUND = pa.schema({"basket": pa.int64(), "item": pa.int64(), "score": pa.float64()})
-
 # Added to every bound, so that rounding never puts it below a score.
-SLACK = 1e-9
+_SLACK = 1e-9
+_FOUND = pa.schema(
+    {"user_id": pa.int64(), "position": pa.int32(), "product_id": pa.int64(), "score": pa.float64()}
+)
 
 
-def best_items(users: pa.Table, items: pa.Table, count: int) -> pa.Table:
-    """Each user's ``count`` best items that reach their ``floor``, ties going to the lower id.
+class Shelf(NamedTuple):
+    """A Parquet folder of items, with their highest ``popularity`` and ``length`` of ``traits``."""
 
-    Users have a ``basket``, a ``taste`` and a list of the ``owned`` among these items, which are
-    left out. Items have an ``item`` id, ``traits`` and a ``popularity``.
-    """
-    found = [_FOUND.empty_table()]
-    if not len(users) or not len(items):
-        return found[0]
-    items = items.sort_by("item")
-    ids = items["item"].to_numpy()
-    vectors = np.column_stack([_matrix(items["traits"]), items["popularity"].to_numpy()])
-    clusters = list(_clusters(vectors, np.arange(len(ids))))
-    for begin in range(0, len(users), _USERS_AT_ONCE):
-        some = users.slice(begin, _USERS_AT_ONCE)
-        tastes = np.column_stack([_matrix(some["taste"]), np.ones(len(some))])
-        owned, is_owned = some["owned"].combine_chunks(), np.zeros((len(some), len(ids)), bool)
-        owners = np.repeat(np.arange(len(some)), owned.value_lengths().fill_null(0).to_numpy())
-        is_owned[owners, np.searchsorted(ids, owned.flatten().to_numpy())] = True
-        scores, best = _search(tastes, some["floor"].to_numpy(), is_owned, vectors, clusters, count)
-        user, place = np.nonzero(scores > -np.inf)
-        columns = some["basket"].to_numpy()[user], ids[best[user, place]], scores[user, place]
-        found.append(pa.table(list(columns), schema=_FOUND))
-    return pa.concat_tables(found)
+    folder: str
+    popularity: float
+    length: float
 
+    def read(self) -> pa.Table:
+        """The items, from a mounted path or from any store that Arrow reaches."""
+        location = re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", self.folder))
+        return pq.read_table(location, partitioning=None, use_threads=False)
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
 
+def best_items(
+    users: Iterable[pa.RecordBatch], shelves: Sequence[Shelf], count: int
+) -> Iterator[pa.RecordBatch]:
+    """Each user's ``count`` best items of all shelves, ties going to the lower id.
 
-def _clusters(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    """Halve the members along the factor in which they differ most, until the parts are small."""
-    if len(members) <= _CLUSTER_ITEMS:
-        yield members
-        return
-    widest = vectors[members].var(axis=0).argmax()
-    for half in np.array_split(members[np.argsort(vectors[members, widest])], 2):
-        yield from _clusters(vectors, half)
-
-
-def _bounds(tastes: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-    """The lower of each user's best scores in a box and in a ball around the cluster."""
-    box = np.maximum(tastes, 0) @ cluster.max(axis=0) + np.minimum(tastes, 0) @ cluster.min(axis=0)
-    centre = cluster.mean(axis=0)
-    radius = np.linalg.norm(cluster - centre, axis=1).max()
-    return np.minimum(box, tastes @ centre + np.linalg.norm(tastes, axis=1) * radius) + SLACK
-
-
-def _search(
-    tastes: np.ndarray,
-    floors: np.ndarray,
-    is_owned: np.ndarray,
-    vectors: np.ndarray,
-    clusters: list[np.ndarray],
-    count: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per user, the best scores in falling order, filled up with minus infinity, and their rows."""
-    scores, best = np.full((len(tastes), count), -np.inf), np.zeros((len(tastes), count), np.int64)
-    bounds = np.array([_bounds(tastes, vectors[members]) for members in clusters])
-    for cluster in np.argsort(-bounds.mean(axis=1)):
-        members, needed = clusters[cluster], np.maximum(floors, scores[:, -1])
-        visitors = np.flatnonzero(bounds[cluster] >= needed)
-        offered = np.round(tastes[visitors] @ vectors[members].T, _DIGITS)
-        offered[is_owned[:, members][visitors] | (offered < needed[visitors, None])] = -np.inf
-        gains = offered.max(axis=1) > -np.inf
-        users, offered = visitors[gains], offered[gains]
-        scores[users], best[users] = _highest(
-            np.hstack([scores[users], offered]),
-            np.hstack([best[users], np.broadcast_to(members, offered.shape)]),
-            count,
+    Users have a ``basket``, a ``taste`` and a list of ``owned`` items, which are left out.
+    """
+    for some in _parties(users):
+        party = _Party(some, count)
+        for shelf in shelves:
+            party.visit(shelf)
+        user, place = np.nonzero(party.scores > -np.inf)
+        baskets = some["basket"].to_numpy()[user]
+        columns = [baskets, place + 1, party.items[user, place], party.scores[user, place]]
+        yield pa.record_batch(columns, schema=_FOUND)
+
+
+def _parties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= _PARTY_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if any(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+class _Party:
+    """Users with their best ``items`` so far. ``scores`` fall, filled up with minus infinity."""
+
+    def __init__(self, users: pa.Table, count: int):
+        factors = _matrix(users["taste"])
+        self._lengths = np.linalg.norm(factors, axis=1)
+        self._tastes = np.column_stack([factors, np.ones(len(users))])
+        self._rough_tastes = self._tastes.astype(np.float32)
+        owned = pc.list_flatten(users["owned"]).to_numpy()
+        owners = np.repeat(np.arange(len(users)), pc.list_value_length(users["owned"]).to_numpy())
+        by_item = np.argsort(owned)
+        self._owned, self._owners = owned[by_item], owners[by_item]
+        self._floors = np.full(len(users), -np.inf)
+        self.scores = np.full((len(users), count), -np.inf)
+        self.items = np.zeros((len(users), count), np.int64)
+
+    def visit(self, shelf: Shelf) -> None:
+        """Take in a shelf's better items. It is read only if it can hold one for some user."""
+        visitors = np.flatnonzero(shelf.popularity + self._lengths * shelf.length >= self._floors)
+        if not len(visitors):
+            return
+        items = shelf.read()
+        ids, shares, lengths = (items[name].to_numpy() for name in ("item", "popularity", "length"))
+        vectors = np.column_stack([_matrix(items["traits"]), shares])
+        for block in _slices(len(ids), _BLOCK_ITEMS):
+            bounds = shares[block].max() + self._lengths[visitors] * lengths[block].max()
+            in_reach = bounds >= self._floors[visitors]
+            users = self._screened(visitors[in_reach], bounds[in_reach], vectors[block])
+            if len(users):
+                is_owned = self._ownership(users, ids[block])
+                for tile in _slices(len(users), _TILE_USERS):
+                    self._offer(users[tile], ids[block], vectors[block], is_owned[tile])
+
+    def _screened(self, users: np.ndarray, bounds: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Those whose floor a score reaches in single precision, given its worst rounding error."""
+        rough, highest = vectors.astype(np.float32), np.empty(len(users))
+        for tile in _slices(len(users), _TILE_USERS):
+            highest[tile] = (rough @ self._rough_tastes.take(users[tile], axis=0).T).max(axis=0)
+        error = bounds * (rough.shape[1] + 2) * np.finfo(np.float32).eps
+        return users[highest + error >= self._floors[users]]
+
+    def _ownership(self, users: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each of some users, in ascending order, owns each of some items."""
+        begins, ends = (np.searchsorted(self._owned, ids, side) for side in ("left", "right"))
+        columns = np.repeat(np.arange(len(ids)), ends - begins)
+        owners = self._owners[np.arange(len(columns)) + (ends - np.cumsum(ends - begins))[columns]]
+        rows = np.minimum(np.searchsorted(users, owners), len(users) - 1)
+        is_owned, is_here = np.zeros((len(users), len(ids)), bool), users[rows] == owners
+        is_owned[rows[is_here], columns[is_here]] = True
+        return is_owned
+
+    def _offer(
+        self, users: np.ndarray, ids: np.ndarray, vectors: np.ndarray, is_owned: np.ndarray
+    ) -> None:
+        offered = np.round(self._tastes[users] @ vectors.T, _DIGITS)
+        offered[is_owned] = -np.inf
+        self.scores[users], self.items[users] = _highest(
+            np.hstack([self.scores[users], offered]),
+            np.hstack([self.items[users], np.broadcast_to(ids, offered.shape)]),
+            self.scores.shape[1],
         )
-    return scores, best
+        self._floors[users] = self.scores[users, -1] - _SLACK
+
+
+def _slices(length: int, step: int) -> Iterator[slice]:
+    return (slice(begin, begin + step) for begin in range(0, length, step))
+
+
+def _matrix(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def _highest(scores: np.ndarray, labels: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,35 +3,37 @@
 A product's score for a user is the share of all users who bought it, plus the product of their two
 factors. Every user gets exactly their best products by that score, out of the whole catalogue.
 
-The catalogue is cut into shelves of bounded size, best sellers first. All users search the first
-shelf, which gives each a score to beat. They then search only the shelves whose bound reaches that
-score. Where bounds rule out little, the work approaches users times products, in bounded tiles.
+The catalogue is stored in the shared folder as shelves of bounded size, highest possible scores
+first. Spark deals each user to one task, which opens a shelf at a time, and only those whose bound
+reaches the score that one of its users has to beat. So no pair of user and shelf is shuffled. Where
+bounds rule out little, the arithmetic still approaches users times products, in bounded tiles.
 """
 
 from dataclasses import dataclass
 from datetime import datetime
-from math import inf
+from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcart import filesystem
 from cabcart.functions import wallclock
 from cabcart.functions.numbers import hash_bucket
 from cabcart.models import product_search
 from cabcart.operators.joins import lookup_join
 from cabcart.operators.running import number_rows, running_totals
-from cabcart.operators.sizing import heavy_tasks, spread
-from cabcart.session import shuffle_partitions
+from cabcart.operators.sizing import heavy_tasks
 from cabcart.plans.sales import purchases
 from cabcart.sources.tables import empty_frame, read_tables
 from cabcart.workspace import Scratch, materialize
 
 _RESULT = "user_id bigint, position int, product_id bigint, score double"
-_USERS_PER_TILE = 4096
+# Items whose highest scores differ by less than this factor may be shelved in any order.
+_REACH_STEP = 1.05
+_PURCHASES_PER_BLOCK = 2_000_000
 
 cloudpickle.register_pickle_by_value(product_search)
 
@@ -58,24 +60,16 @@ def recommend(
         if bought.isEmpty():
             return empty_frame(bought.sparkSession, StructType.fromDDL(_RESULT))
         users, items = _factorised(bought, settings, scratch)
-        items = scratch.save(_shelved(items, settings.shelf_items))
-        placed = lookup_join(bought, items.select("item", "shelf"), "item")
-        owned = placed.groupBy("basket", "shelf").agg(F.collect_list("item").alias("owned"))
-        owned = scratch.save(owned)
-
-        def search(visits: DataFrame) -> DataFrame:
-            return _search(visits, owned, items, settings.count, scratch)
-
-        found = search(users.withColumns({"shelf": F.lit(0), "floor": F.lit(-inf)}))
-        if items.count() > settings.shelf_items:
-            found = scratch.save(found)
-            floored = scratch.save(_with_floors(users, found, settings.count))
-            found = found.union(search(_further_visits(floored, items)))
-        best_first = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
-        position = F.row_number().over(best_first).alias("position")
-        ranked = found.select("basket", position, "item", "score")
-        best = ranked.where(F.col("position") <= settings.count)
-        return materialize(best.toDF(*StructType.fromDDL(_RESULT).names), "recommendations")
+        usual_taste = users.agg(F.avg(_length("taste"))).first()[0]
+        items = scratch.save(_shelved(items, usual_taste, settings.shelf_items))
+        shelves = _store_shelves(items, f"{scratch.folder}/shelves")
+
+        tasks = heavy_tasks(users)
+        baskets = bought.repartition(tasks, "basket").groupBy("basket")
+        owned = baskets.agg(F.collect_list("item").alias("owned"))
+        shoppers = users.repartition(tasks, "basket").join(owned, "basket")
+        search = partial(product_search.best_items, shelves=shelves, count=settings.count)
+        return materialize(shoppers.mapInArrow(search, _RESULT), "recommendations")
 
 
 def _factorised(
@@ -99,7 +93,9 @@ def _factorised(
         regParam=settings.regularisation,
         maxIter=settings.iterations,
         seed=settings.seed,
-    ).setNumBlocks(heavy_tasks(bought))
+        numUserBlocks=heavy_tasks(bought),
+        numItemBlocks=_item_blocks(bought),
+    )
     model = model.fit(entries.withColumn("rating", F.lit(1.0)))
 
     all_users = users.count()
@@ -107,71 +103,44 @@ def _factorised(
         "basket", "features AS taste"
     )
     items = items.join(model.itemFactors, F.col("row_num") == F.col("id")).selectExpr(
-        "item", "count AS buyers", f"count / {all_users} AS popularity", "features AS traits"
+        "item", f"count / {all_users} AS popularity", "features AS traits"
     )
     return scratch.save(users), scratch.save(items)
 
 
-def _shelved(items: DataFrame, shelf_items: int) -> DataFrame:
-    """The items with their ``shelf``. Rarely bought ones have short factors, and so low bounds."""
+def _item_blocks(bought: DataFrame) -> int:
+    """As few as keep all cores busy, since a taste is sent to each block that its user buys in."""
+    cores = bought.sparkSession.sparkContext.defaultParallelism
+    return max(cores, bought.count() // _PURCHASES_PER_BLOCK)
+
+
+def _shelved(items: DataFrame, usual_taste: float, shelf_items: int) -> DataFrame:
+    """The items with their ``place`` and ``shelf``, by the most that a usual user can give them."""
+    reach = F.col("popularity") + usual_taste * F.col("length")
     ranked = running_totals(
-        items,
+        items.withColumn("length", _length("traits")),
         [],
-        block=F.struct(-F.col("buyers"), hash_bucket(64, "item")),
+        block=F.struct(-F.floor(F.log(_REACH_STEP, reach)), hash_bucket(64, "item")),
         order=["item"],
         sums={"place": F.lit(1)},
     )
-    shelf = f"int((place - 1) DIV {shelf_items}) AS shelf"
-    return ranked.selectExpr("item", "popularity", "traits", shelf)
-
-
-def _with_floors(users: DataFrame, found: DataFrame, count: int) -> DataFrame:
-    """The users with the ``floor`` that an item must reach to join those ``found`` for them."""
-    floor = F.when(F.count("*") == count, F.min("score"))
-    floored = users.join(found.groupBy("basket").agg(floor.alias("floor")), "basket", "left")
-    return floored.withColumn("floor", F.coalesce("floor", F.lit(-inf)))
-
-
-def _further_visits(users: DataFrame, items: DataFrame) -> DataFrame:
-    """Each user with every shelf after the first on which a score may reach their floor."""
-    limits = F.max("popularity").alias("popularity"), F.max(_length("traits")).alias("longest")
-    shelves = items.where(F.col("shelf") > 0).groupBy("shelf").agg(*limits)
-    every_shelf = shelves.agg(F.collect_list(F.struct(*shelves.columns))).scalar()
-    bound = F.col("popularity") + F.col("length") * F.col("longest") + product_search.SLACK
-    return (
-        spread(users.withColumn("length", _length("taste")))
-        .select("*", F.inline(every_shelf))
-        .where(bound >= F.col("floor"))
-        .select(*users.columns, "shelf")
-    )
+    return ranked.withColumn("shelf", F.expr(f"int((place - 1) DIV {shelf_items})"))
 
 
-def _length(vector: str) -> Column:
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
+def _store_shelves(items: DataFrame, folder: str) -> list[product_search.Shelf]:
+    """Write each shelf into a folder of its own, and list them in order."""
+    folder = filesystem.absolute(items.sparkSession, folder)
+    in_order = items.repartition("shelf").sortWithinPartitions("shelf", "place")
+    in_order.write.partitionBy("shelf").parquet(folder)
+    limits = items.groupBy("shelf").agg(F.max("popularity"), F.max("length"))
+    return [
+        product_search.Shelf(f"{folder}/shelf={shelf}", popularity, length)
+        for shelf, popularity, length in sorted(limits.collect())
+    ]
 
 
-def _search(
-    visits: DataFrame, owned: DataFrame, items: DataFrame, count: int, scratch: Scratch
-) -> DataFrame:
-    """The best new items of each visit. A shelf is copied once per tile of its visitors."""
-
-    def search(users: pa.Table, shelf: pa.Table) -> pa.Table:
-        return product_search.best_items(users, shelf, count)
-
-    needed = F.ceil(F.count("*") / _USERS_PER_TILE).cast("int")
-    tiles = scratch.save(visits.groupBy("shelf").agg(needed.alias("tiles")))
-    visitors = visits.join(owned, ["basket", "shelf"], "left")
-    visitors = lookup_join(visitors, tiles, "shelf", skewed_like=visits).withColumn(
-        "tile", hash_bucket(F.col("tiles"), "basket").cast("int")
-    )
-    copies = lookup_join(items, tiles, "shelf").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    )
-    tasks, keys = shuffle_partitions(visits.sparkSession), ("shelf", "tile")
-    left, right = (
-        side.drop("tiles").repartition(tasks, *keys).groupBy(*keys) for side in (visitors, copies)
-    )
-    return left.cogroup(right).applyInArrow(search, "basket bigint, item bigint, score double")
+def _length(vector: str) -> Column:
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + F.pow(value, 2)))
 
 
 def product_recommendations(

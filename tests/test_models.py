@@ -17,6 +17,7 @@ from cabcart.models.recommendations import RecommenderSettings, product_recommen
 from cabcart.sinks.versioned import read_published
 from cabcart.sources.tables import read_table
 from tests.comparison import assert_same_rows, query
+from tests.inspection import work_done
 from tests.samples import MONDAY
 
 CARD_TIPS = """
@@ -184,6 +185,20 @@ def test_niche_tastes_get_the_best_of_the_whole_catalogue(frame, monkeypatch, ch
     assert all(len(set(row)) == 10 for row in products)
 
 
+def test_more_shelves_shuffle_no_more_rows(spark, frame):
+    # Made-up purchases without any pattern, so that bounds rule out few shelves.
+    chance, shuffled, found = random.Random(0), [], []
+    rows = [(user, item) for user in range(500) for item in chance.sample(range(600), 5)]
+    for shelf_items in (600, 10):
+        settings = RecommenderSettings(shelf_items=shelf_items)
+        with work_done(spark) as work:
+            best = recommend(frame("basket long, item long", rows), settings)
+        shuffled.append(work["shuffled"])
+        found.append(sorted(best.drop("score").collect()))
+    assert found[0] == found[1] and len(found[0]) == 5000
+    assert shuffled[1] < 1.05 * shuffled[0]
+
+
 def test_a_user_gets_all_that_remain(frame):
     bought = [(1, item) for item in range(30)] + [(2, item) for item in range(27)] + [(3, 0)]
     found = recommend(frame("basket long, item long", bought)).collect()
