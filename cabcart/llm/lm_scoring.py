@@ -7,7 +7,8 @@ sums per document come back.
 
 A word too frequent for one shard is spread over several by the word before it. Its longer contexts
 each stay whole. Its bigram counts are summed over those shards into tries of their own, to which
-all of them back off, so the scores do not depend on how the model is cut.
+all of them back off, so the scores do not depend on how the model is cut. The larger the corpus,
+the more of its words are spread, so these counts travel in packets, as the n-grams do.
 """
 
 import json
@@ -33,7 +34,7 @@ from cabcart.workspace import Scratch, materialize, write_and_read
 # Log-probabilities are summed as multiples of this, so that the order of summation is immaterial.
 _UNIT = 2.0**-24
 _GRAMS_PER_ROW = 1 << 14
-_GATHERED = "shard bigint, packet binary, bigrams array<bigint>, counts array<bigint>"
+_GATHERED = "route bigint, grams binary, bigrams binary"
 
 
 @dataclass(frozen=True)
@@ -75,7 +76,7 @@ class NgramModel:
                 corpus = scratch.save(vocabulary.with_word_ids(batches, words, brief))
             model = cls(folder, order, shard_tokens, words_by_count, bigram_tries=())
             gathered = scratch.save(model._gather(corpus))
-            bigrams = scratch.save(_summed_bigrams(gathered))
+            bigrams = scratch.save(model._summed_bigrams(gathered))
             followers, totals, back_offs = model._context_sums(bigrams, discounts)
             model = replace(model, bigram_tries=(-(-followers // shard_tokens)).tolist())
             sizes = model._build_tries(gathered, bigrams, totals, back_offs, discounts)
@@ -127,7 +128,10 @@ class NgramModel:
             return materialize(scores, "ngram-scores")
 
     def _gather(self, corpus: DataFrame) -> DataFrame:
-        """Each shard's counted n-grams, and its part of the spread words' bigram counts."""
+        """Packets of each shard's counted ``grams``, and of its spread words' ``bigrams``.
+
+        The n-grams are addressed to their shard, and the bigrams to where their counts are summed.
+        """
         routing = packets.Routing(self.shards)
 
         def count(row: pa.StructScalar) -> Iterator[Columns]:
@@ -143,27 +147,59 @@ class NgramModel:
                     held = np.array(_merged(held))
                     limit = max(limit, 2 * held.shape[1])
             held = np.array(_merged(held))
-            bigrams, counts = _continuations(held[:, held[1] <= self._spread_words])
             for begin in range(0, held.shape[1], _GRAMS_PER_ROW):
-                some = slice(begin, begin + _GRAMS_PER_ROW)
-                yield {
-                    "shard": [shard],
-                    "packet": [packets.compress(held[:, some])],
-                    "bigrams": [bigrams[some]],
-                    "counts": [counts[some]],
-                }
+                grams = packets.compress(held[:, begin : begin + _GRAMS_PER_ROW])
+                yield {"route": [shard], "grams": [grams], "bigrams": [None]}
+            words, contexts, counts = _continuations(held[:, held[1] <= self._spread_words])
+            if len(words):
+                # Spread by the word after the context, all parts of a bigram's count meet.
+                places = self._shard_of([words, contexts, words])
+                sent = routing.send(places, [np.full_like(words, shard), words, contexts, counts])
+                routes = sent["route"]
+                yield {"route": routes, "grams": [None] * len(routes), "bigrams": sent["packet"]}
 
         counted = routing.deliver(map_rows(corpus, count, packets.PACKETS))
         return map_groups(counted, "route", gather, _GATHERED)
 
+    def _summed_bigrams(self, gathered: DataFrame) -> DataFrame:
+        """Packets of word, context and continuation count, for the bigrams of spread words.
+
+        ``sums`` holds each bigram once, sorted by context. ``replies`` holds it for each shard that
+        has it, after that shard's number. A trigram lies in one shard only, so the shards' counts
+        add up to that of the whole corpus, and there are never more replies than trigrams.
+        """
+
+        def add(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+            _, shards, words, contexts, parts = np.hstack(list(packets.records(batches)))
+            keys = contexts << ID_BITS | words
+            _, firsts, numbers = np.unique(keys, return_index=True, return_inverse=True)
+            counts = np.bincount(numbers, parts).astype(np.int64)
+            yield {
+                "sums": [packets.compress([words[firsts], contexts[firsts], counts])],
+                "replies": [packets.compress([shards, words, contexts, counts[numbers]])],
+            }
+
+        sent = gathered.select("route", F.col("bigrams").alias("packet")).dropna()
+        arrived = packets.Routing(self.shards).deliver(sent)
+        return map_groups(arrived, "route", add, "sums binary, replies binary")
+
     def _context_sums(
         self, bigrams: DataFrame, discounts: Sequence[float]
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By id, a spread word's number of followers, their total count and its back-off weight."""
-        kind = F.least("count", F.lit(len(discounts))) - 1
-        per_discount = [F.count_if(kind == index) for index in range(len(discounts))]
-        sums = np.zeros((self._spread_words + 1, len(discounts) + 1), np.int64)
-        for word, *found in bigrams.groupBy("context").agg(F.sum("count"), *per_discount).collect():
+        names = ["total", *(f"discount_{index}" for index in range(len(discounts)))]
+
+        def tally(row: pa.StructScalar) -> Iterator[Columns]:
+            _, contexts, counts = packets.decompress(row["sums"].as_py())
+            offsets, kinds = run_offsets(contexts), np.minimum(counts, len(discounts)) - 1
+            per_discount = [kinds == index for index in range(len(discounts))]
+            found = (segment_sums(values, offsets) for values in (counts, *per_discount))
+            yield {"context": contexts[offsets[:-1]], **dict(zip(names, found))}
+
+        columns = ", ".join(f"{name} bigint" for name in ("context", *names))
+        tallies = map_rows(bigrams.select("sums"), tally, columns)
+        sums = np.zeros((self._spread_words + 1, len(names)), np.int64)
+        for word, *found in tallies.groupBy("context").sum(*names).collect():
             sums[word] = found
         totals, followers = sums[:, 0], sums[:, 1:]
         return followers.sum(axis=1), totals, followers @ discounts / np.maximum(totals, 1)
@@ -178,15 +214,20 @@ class NgramModel:
     ) -> DataFrame:
         """Write every trie's file, also that of an empty one, and list their sizes."""
         spark, offsets = gathered.sparkSession, self._bigram_offsets
+        routing = packets.Routing(int(offsets[-1]))
+
+        def deal(row: pa.StructScalar) -> Iterator[Columns]:
+            sums, replies = (packets.decompress(row[name].as_py()) for name in ("sums", "replies"))
+            readers, *columns = np.hstack([replies, [self._bigram_trie_of(*sums[:2]), *sums]])
+            yield routing.send(readers, columns)
 
         def build(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-            rows = pa.Table.from_batches(batches)
-            summed = rows.select(["word", "context", "count"]).drop_null()
-            summed = np.array([column.to_numpy() for column in summed.columns])
+            rows = list(batches)
+            summed = np.hstack([np.zeros((4, 0), np.int64), *packets.records(rows)])[1:]
             summed = summed[:, np.lexsort(summed[:2])]
             if shard < self.shards:
                 none = np.zeros((self.order + 1, 0), np.int64)
-                held = np.hstack([none, *packets.records(rows.to_batches())])
+                held = np.hstack([none, *packets.records(rows, "grams")])
             else:
                 # An unused id keeps the back-off weight in a trie that no follower falls into.
                 context = np.searchsorted(offsets, shard, "right") - 1
@@ -197,15 +238,14 @@ class NgramModel:
             files.publish(*self._trie_file(shard), trie)
             yield {"shard": [shard], "bytes": [len(trie)]}
 
-        first, end = (F.get(F.lit(offsets), F.col("context").cast("int") + step) for step in (0, 1))
-        readers = F.array_append("shards", first + F.col("word") % (end - first))
-        dealt = bigrams.select(F.explode(readers).alias("shard"), "word", "context", "count")
+        dealt = routing.deliver(map_rows(bigrams, deal, packets.PACKETS))
         parts = (
-            gathered.select("shard", "packet")
+            gathered.select("route", "grams")
+            .dropna()
             .unionByName(dealt, allowMissingColumns=True)
-            .unionByName(spark.range(int(offsets[-1])).toDF("shard"), allowMissingColumns=True)
+            .unionByName(spark.range(int(offsets[-1])).toDF("route"), allowMissingColumns=True)
         )
-        return map_groups(parts, "shard", build, "shard bigint, bytes bigint")
+        return map_groups(parts, "route", build, "shard bigint, bytes bigint")
 
     def _unigram_scores(self, corpus: DataFrame) -> DataFrame:
         def score(row: pa.StructScalar) -> Iterator[Columns]:
@@ -254,10 +294,9 @@ class NgramModel:
     def _shared_bigram_logs(self, grams: Sequence[np.ndarray]) -> np.ndarray:
         """The log10 bigram probability of each token that follows a spread word, else NaN."""
         words, contexts = grams[:2]
-        logs, offsets = np.full(len(words), np.nan), self._bigram_offsets
+        logs = np.full(len(words), np.nan)
         shared = np.flatnonzero((contexts > 0) & (contexts <= self._spread_words))
-        first, end = offsets[contexts[shared]], offsets[contexts[shared] + 1]
-        tries = first + words[shared] % (end - first)
+        tries = self._bigram_trie_of(words[shared], contexts[shared])
         for trie in np.unique(tries[changes(tries)]):
             asked = shared[tries == trie]
             logs[asked] = self._look_up(trie, [words[asked], contexts[asked]])
@@ -278,6 +317,10 @@ class NgramModel:
         home[frequent] += mix(grams[2][frequent]).view(np.int64) % parts
         return home % self.shards
 
+    def _bigram_trie_of(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+        first, end = self._bigram_offsets[contexts], self._bigram_offsets[contexts + 1]
+        return first + words % (end - first)
+
     def _spread(self, shards: np.ndarray) -> np.ndarray:
         """Any task can map any trie, so a shard with a flood of questions is given helpers."""
         asked = np.bincount(shards)
@@ -288,26 +331,12 @@ class NgramModel:
         return f"{self.folder}/tries/{shard // 1000}", f"shard-{shard}.trie"
 
 
-def _continuations(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bigram as its context above its word, and how many different words precede it."""
+def _continuations(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bigram's word and context, and how many different words precede it."""
     bigrams, numbers = np.unique(grams[1] << ID_BITS | grams[0], return_inverse=True)
     trigrams = np.sort(numbers << ID_BITS | grams[2])
-    return bigrams, np.bincount(trigrams[changes(trigrams)] >> ID_BITS)
-
-
-def _summed_bigrams(gathered: DataFrame) -> DataFrame:
-    """``context``, ``word`` and continuation ``count`` of a bigram, and the ``shards`` with it.
-
-    A trigram lies in one shard only, so the shards' counts add up to that of the whole corpus.
-    """
-    return (
-        gathered.select("shard", F.inline(F.arrays_zip("bigrams", "counts")))
-        .groupBy("bigrams")
-        .agg(F.sum("counts").alias("count"), F.collect_list("shard").alias("shards"))
-        .withColumn("context", F.shiftright("bigrams", ID_BITS))
-        .withColumn("word", F.col("bigrams") % (1 << ID_BITS))
-        .drop("bigrams")
-    )
+    contexts, words = np.divmod(bigrams, 1 << ID_BITS)
+    return words, contexts, np.bincount(trigrams[changes(trigrams)] >> ID_BITS)
 
 
 def _add_up(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:

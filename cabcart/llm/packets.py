@@ -44,11 +44,11 @@ def decompress(packet: bytes) -> np.ndarray:
     return columns.view("<i8")[..., 0] + lowest[:, None]
 
 
-def records(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def records(batches: Iterable[pa.RecordBatch], column: str = "packet") -> Iterator[np.ndarray]:
     """The records of some packets, about a million at a time. The first column is the address."""
     pending, held = [], 0
     for batch in batches:
-        for packet in batch["packet"].drop_null():
+        for packet in batch[column].drop_null():
             pending.append(decompress(packet.as_py()))
             held += pending[-1].shape[1]
             if held >= _RECORDS_AT_ONCE:

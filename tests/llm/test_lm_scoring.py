@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from cabcart.llm import elias_fano, ngram_trie, packets
 from cabcart.llm.lm_scoring import NgramModel
-from tests.inspection import physical_plan
+from tests.inspection import physical_plan, work_done
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, folded_words, prose
 
 DISCOUNTS = (0.9, 1.3, 1.6)
@@ -163,3 +164,15 @@ def test_bigrams_find_their_tries_without_a_join(corpus, tmp_path, monkeypatch):
     model = NgramModel.train(corpus([(1, text)]), str(tmp_path), shard_tokens=40)
     assert max(model.bigram_tries) == 3
     assert "Join" not in plans[0]
+
+
+def test_frequent_words_cost_no_row_per_bigram(spark, corpus, tmp_path):
+    # A made-up text in which every word is too frequent for a small shard, and follows every other.
+    words = random.Random(0).choices([f"word{number}" for number in range(80)], k=40_000)
+    documents, bigrams = corpus([(1, " ".join(words))]), len(set(pairwise(words)))
+    with work_done(spark) as work:
+        spread = NgramModel.train(documents, str(tmp_path / "spread"), shard_tokens=400)
+    assert sum(spread.bigram_tries) == 80
+    assert work["shuffled"] < bigrams / 2 and work["wrote"] < bigrams / 2
+    whole = NgramModel.train(documents, str(tmp_path / "whole"))
+    assert spread.score(documents).collect() == whole.score(documents).collect()
