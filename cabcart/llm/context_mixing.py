@@ -7,6 +7,8 @@ All arithmetic is on integers, so every machine derives the same intervals, and
 fit a processor's cache.
 """
 
+from functools import cache
+
 import numpy as np
 
 from cabcart.llm.arrays import offsets_of
@@ -16,6 +18,10 @@ ID_BITS = 20
 
 _ID_MASK = (1 << ID_BITS) - 1
 _CONFIDENCES = 32
+# A situation is both confidences and, in the lowest bit, whether the orders name different ids.
+# Above its id, a cell holds its confidence as it counts towards the situation.
+_SITUATIONS = 2 * _CONFIDENCES**2
+_PLACE_VALUES = np.array([[2 * _CONFIDENCES], [2]])
 _REWARD = 6
 _ORDER_2_BITS = 17
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -23,71 +29,123 @@ _LONGEST_WAIT = 32
 
 
 class ContextMixture:
-    """Gives every id below ``alphabet`` an interval of ``[0, 2 ** TOTAL_BITS)`` in each lane."""
+    """Gives every id below ``alphabet`` an interval of ``[0, 2 ** TOTAL_BITS)`` in each lane.
+
+    Ids and points are ``int32``, as is nearly all arithmetic; wider types take far longer.
+    """
 
     def __init__(self, lanes: int, alphabet: int):
         self._base_bits = alphabet.bit_length() + 3
         self._id_counts = np.ones(alphabet, np.int64)
         # Order 1 has a cell per id, order 2 the hashed cells behind those: a confidence and an id.
-        self._cells = np.zeros(alphabet + (1 << _ORDER_2_BITS), np.int32)
+        self._cells = np.zeros(alphabet + (1 << _ORDER_2_BITS) + 1, np.int32)
         # Per situation, how often neither order, only order 1, or order 2 named the id.
-        self._outcomes = np.ones((3, 2 * _CONFIDENCES**2), np.int64)
-        self._last = np.zeros(lanes, np.int64)
-        self._slots = np.zeros((2, lanes), np.int64)
+        self._outcomes = np.ones((3, _SITUATIONS), np.int64)
+        self._uncounted: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self._slots = np.zeros(2 * lanes, np.int64)
+        self._last, self._hashed = self._slots.view(np.uint64).reshape(2, lanes)
+        # Before a lane's first id, order 2 has no context, and uses the spare last cell.
+        self._hashed[:] = len(self._cells) - 1
+        self._changes = _cell_changes()
         self._steps = 0
         self._refresh()
         self._predict()
 
-    def intervals(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and the size of the interval that each lane gives to its id."""
-        before, own = self._masses * (self._named < ids), self._masses * (self._named == ids)
-        starts = self._base_weight * self._starts[ids] + before[0] + before[1]
-        return starts, self._base_weight * self._sizes[ids] + own[0] + own[1]
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take in each lane's true id. Returns the start and the size that its interval had."""
+        differing = self._named ^ ids
+        hits = (differing == 0).view(np.int8)
+        intervals = self._base.take(ids, axis=1, mode="wrap")
+        before = self._masses & _if_negative(self._named - ids)
+        for row, masses in enumerate((before, self._masses * hits)):
+            bound = intervals[row]
+            bound *= self._base_weight
+            bound += masses[0]
+            bound += masses[1]
+        self._learn(ids, differing, hits)
+        self._predict()
+        return intervals[0].astype(np.uint64), intervals[1].astype(np.uint64)
 
     def locate(self, points: np.ndarray) -> np.ndarray:
         """In each lane, the id whose interval holds the point."""
-        starts = self._base_weight * self._starts[self._named]
-        first_is_lower = self._named[0] <= self._named[1]
-        starts[1] += self._masses[0] * first_is_lower
-        starts[0] += self._masses[1] * ~first_is_lower
-        passed = np.minimum(np.maximum(points - starts, 0), self._masses)
-        return self._id_at[(points - passed[0] - passed[1]) // self._base_weight].astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        """Take in each lane's true id, and predict the one after it."""
-        hits = self._named == ids
-        outcome = np.maximum(hits[0], 2 * hits[1].view(np.int8)).astype(np.int64)
-        np.add.at(self._outcomes.ravel(), outcome * self._outcomes.shape[1] + self._situation, 1)
-        np.add.at(self._id_counts, ids, (outcome == 0).astype(np.int64))
-
-        confidence = np.minimum(self._confidence - 1 + _REWARD * hits, _CONFIDENCES - 1)
-        named = self._named + (confidence < 1) * (ids - self._named)
-        self._cells.put(self._slots, np.maximum(confidence, 1) << ID_BITS | named)
-
-        pair = (self._last << ID_BITS | ids).view(np.uint64)
-        self._slots[0] = self._last = ids
-        self._slots[1] = (pair * _GOLDEN_RATIO >> 64 - _ORDER_2_BITS) + len(self._id_counts)
+        if self._id_at is None:
+            ids = np.arange(len(self._id_counts), dtype=np.min_scalar_type(len(self._id_counts)))
+            self._id_at = np.repeat(ids, self._base[1])
+        passed = self._base[0].take(self._named, mode="wrap")
+        second_is_lower = _if_negative(self._named[1] - self._named[0])
+        for order, other_is_lower in enumerate((second_is_lower, ~second_is_lower)):
+            starts = passed[order]
+            starts *= self._base_weight
+            starts += self._masses[1 - order] & other_is_lower
+            np.subtract(np.maximum(points, starts), starts, out=starts)
+        np.minimum(passed, self._masses, out=passed)
+        # For 32-bit numbers, the whole part of a quotient of doubles is exact.
+        base_points = ((points - passed[0] - passed[1]) / self._base_weight).astype(np.int64)
+        return self._id_at[base_points].astype(np.int32)
+
+    def _learn(self, ids: np.ndarray, differing: np.ndarray, hits: np.ndarray) -> None:
+        outcomes = np.maximum(hits[0], hits[1] + hits[1])
+        cases = self._situations * 3 + outcomes
+        self._uncounted.append((cases, outcomes, ids))
+
+        cells = self._changes.take(cases, axis=1, mode="wrap")
+        cells &= differing | ~_ID_MASK
+        cells ^= self._named
+        # A flat index is assigned in order: of the lanes that share a cell, the last one sets it.
+        self._cells[self._slots] = cells.ravel()
+
+        pair = np.left_shift(self._last, ID_BITS, out=self._hashed)
+        self._last[:] = ids
+        pair |= self._last
+        pair *= _GOLDEN_RATIO
+        pair >>= 64 - _ORDER_2_BITS
+        pair += len(self._id_counts)
         self._steps += 1
         if self._steps.bit_count() == 1 or self._steps % _LONGEST_WAIT == 0:
+            self._count()
             self._refresh()
-        self._predict()
 
     def _predict(self) -> None:
-        cells = self._cells[self._slots].astype(np.int64)
-        self._named, self._confidence = cells & _ID_MASK, cells >> ID_BITS
-        agree = self._named[0] == self._named[1]
-        self._situation = (self._confidence[0] * _CONFIDENCES + self._confidence[1]) * 2 + agree
-        weights = self._weights.take(self._situation, axis=1, mode="clip")
+        cells = self._cells.take(self._slots, mode="wrap").reshape(2, len(self._last))
+        # The sum carries into the situation's lowest bit exactly if the two ids differ.
+        self._situations = ((cells[0] ^ cells[1]) + _ID_MASK) >> ID_BITS
+        self._named = np.bitwise_and(cells, _ID_MASK, out=cells)
+        weights = self._weights.take(self._situations, axis=1, mode="wrap")
         self._base_weight, self._masses = weights[0], weights[1:]
 
+    def _count(self) -> None:
+        """Only a refresh reads the counts, so all steps since the last one are counted at once."""
+        cases, outcomes, ids = map(np.concatenate, zip(*self._uncounted))
+        self._uncounted.clear()
+        self._outcomes += np.bincount(cases, minlength=self._outcomes.size).reshape(-1, 3).T
+        self._id_counts += np.bincount(ids.compress(outcomes == 0), minlength=len(self._id_counts))
+
     def _refresh(self) -> None:
-        """Turn the counts into the mixer's weights and the intervals of order 0."""
-        self._weights = _shares(self._outcomes, TOTAL_BITS - self._base_bits)
+        """Turn the counts into the mixer's weights, and the starts and sizes of order 0."""
+        self._weights = _shares(self._outcomes, TOTAL_BITS - self._base_bits).astype(np.int32)
         self._weights[1:] <<= self._base_bits
-        self._sizes = _shares(self._id_counts, self._base_bits)
-        self._starts = offsets_of(self._sizes)
-        ids = np.arange(len(self._sizes), dtype=np.min_scalar_type(len(self._sizes)))
-        self._id_at = np.repeat(ids, self._sizes)
+        sizes = _shares(self._id_counts, self._base_bits)
+        self._base = np.array([offsets_of(sizes)[:-1], sizes], np.int32)
+        self._id_at = None
+
+
+@cache
+def _cell_changes() -> np.ndarray:
+    """Per order, and per situation and outcome, what becomes of a cell.
+
+    The high bits are its new confidence. Those of the id are all set if the true id replaces it.
+    """
+    situations, outcomes = np.divmod(np.arange(3 * _SITUATIONS), 3)
+    agree = situations % 2 == 0
+    hits = np.array([(outcomes == 1) | (outcomes == 2) & agree, outcomes == 2])
+    confidence = situations // _PLACE_VALUES % _CONFIDENCES - 1 + _REWARD * hits
+    high_bits = confidence.clip(1, _CONFIDENCES - 1) * _PLACE_VALUES << ID_BITS
+    return (high_bits | (confidence < 1) * _ID_MASK).astype(np.int32)
+
+
+def _if_negative(values: np.ndarray) -> np.ndarray:
+    """All 32 bits set where a value is negative, and none elsewhere."""
+    return values >> 31
 
 
 def _shares(counts: np.ndarray, bits: int) -> np.ndarray:

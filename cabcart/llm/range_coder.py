@@ -10,12 +10,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-from cabcart.llm.arrays import offsets_of, ranges
+from cabcart.llm.arrays import offsets_of
 from cabcart.llm.context_mixing import ID_BITS, TOTAL_BITS, ContextMixture
 
 _DIGIT_BITS = 32
 _DIGIT_MASK = (1 << _DIGIT_BITS) - 1
 _FULL_RANGE = np.iinfo(np.uint64).max
+_STRIP_ROWS = 64
 
 
 class Code(NamedTuple):
@@ -38,58 +39,68 @@ def encode(ids: np.ndarray) -> Code:
     occurs[ids] = occurs[0] = True
     lanes, length = _layout(len(ids))
     grid = np.zeros((lanes, length), np.int32)
-    grid.ravel()[: len(ids)] = (np.cumsum(occurs, dtype=np.int32) - 1)[ids]
+    grid.ravel()[: len(ids)] = ids
+    grid = _transposed_lookup(np.cumsum(occurs, dtype=np.int32) - 1, grid)
 
-    low, carry = np.zeros(lanes, np.uint64), np.zeros(lanes, np.uint64)
+    # Between two digits, a lane rises by less than its width, so it overflows once at most.
+    low, carry = np.zeros(lanes, np.uint64), np.zeros(lanes, bool)
     width = np.full(lanes, _FULL_RANGE, np.uint64)
-    digits, lane_sizes = np.zeros((length + 2, lanes), np.uint64), np.zeros(lanes, np.int64)
+    shifted, lane_type = [], np.min_scalar_type(lanes)
 
     def shift_out(which: np.ndarray) -> None:
-        digits[lane_sizes[which], which] = carry[which] << _DIGIT_BITS | low[which] >> _DIGIT_BITS
-        lane_sizes[which] += 1
-        carry[which] = 0
-        low[which] <<= _DIGIT_BITS
+        lows = low[which]
+        shifted.append((which.astype(lane_type), carry[which], lows >> _DIGIT_BITS))
+        carry[which] = False
+        low[which] = lows << _DIGIT_BITS
         width[which] <<= _DIGIT_BITS
 
     model = ContextMixture(lanes, int(occurs.sum()))
-    for column in grid.T:
-        symbols = column.astype(np.int64)
-        starts, sizes = model.intervals(symbols)
+    for symbols in grid:
+        starts, sizes = model.advance(symbols)
         width >>= TOTAL_BITS
-        rise = width * starts.view(np.uint64)
+        rise = np.multiply(starts, width, out=starts)
         low += rise
-        carry += low < rise
-        width *= sizes.view(np.uint64)
-        shift_out(np.flatnonzero(width <= _DIGIT_MASK))
-        model.learn(symbols)
+        carry |= low < rise
+        width *= sizes
+        shift_out((width <= _DIGIT_MASK).nonzero()[0])
     for _ in range(2):
         shift_out(np.arange(lanes))
-    by_lane = digits[ranges(0, lane_sizes), np.repeat(np.arange(lanes), lane_sizes)]
-    return Code(len(ids), occurs, lane_sizes, _carried(by_lane))
+    owners, carries, digits = map(np.concatenate, zip(*shifted))
+    shifted.clear()
+    digits |= carries.astype(np.uint64) << _DIGIT_BITS
+    by_lane = digits[np.argsort(owners, kind="stable")]
+    return Code(len(ids), occurs, np.bincount(owners), _carried(by_lane))
 
 
 def decode(code: Code) -> np.ndarray:
     """The ids that ``encode`` was given, as little-endian 32-bit numbers."""
     lanes, length = _layout(code.count)
-    grid, digits = np.empty((length, lanes), "<u4"), code.digits.astype(np.uint64)
+    grid, digits = np.empty((length, lanes), np.int32), code.digits.astype(np.uint32)
     cursors = offsets_of(code.lane_sizes)[:-1] + 1
-    above_low = digits[cursors - 1] << _DIGIT_BITS | digits[cursors]
+    above_low = digits[cursors - 1].astype(np.uint64) << _DIGIT_BITS | digits[cursors]
     width = np.full(lanes, _FULL_RANGE, np.uint64)
     alphabet = np.flatnonzero(code.occurs).astype("<u4")
     model = ContextMixture(lanes, len(alphabet))
-    for row in grid:
+    for symbols in grid:
         width >>= TOTAL_BITS
-        symbols = model.locate((above_low // width).view(np.int64))
-        starts, sizes = model.intervals(symbols)
-        above_low -= width * starts.view(np.uint64)
-        width *= sizes.view(np.uint64)
-        narrow = np.flatnonzero(width <= _DIGIT_MASK)
-        cursors[narrow] += 1
-        above_low[narrow] = above_low[narrow] << _DIGIT_BITS | digits[cursors[narrow]]
+        symbols[:] = model.locate((above_low // width).astype(np.int32))
+        starts, sizes = model.advance(symbols)
+        above_low -= np.multiply(starts, width, out=starts)
+        width *= sizes
+        narrow = (width <= _DIGIT_MASK).nonzero()[0]
+        cursors[narrow] = following = cursors[narrow] + 1
+        above_low[narrow] = above_low[narrow] << _DIGIT_BITS | digits[following]
         width[narrow] <<= _DIGIT_BITS
-        model.learn(symbols)
-        row[:] = alphabet[symbols]
-    return grid.T.ravel()[: code.count]
+    return _transposed_lookup(alphabet, grid).ravel()[: code.count]
+
+
+def _transposed_lookup(table: np.ndarray, grid: np.ndarray) -> np.ndarray:
+    """``table[grid.T]``, worked out in strips that stay within the processor's cache."""
+    result = np.empty(grid.T.shape, table.dtype)
+    for first in range(0, len(grid), _STRIP_ROWS):
+        strip = slice(first, first + _STRIP_ROWS)
+        result[:, strip] = table.take(grid[strip]).T
+    return result
 
 
 def _layout(count: int) -> tuple[int, int]:

@@ -11,12 +11,14 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import punctuation, whitespace
 from threading import Timer
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from cabcart.llm.arrays import binary_column, mix, offsets_of, ranges, run_offsets
 from cabcart.llm.texts import Texts
@@ -30,6 +32,11 @@ _CLOSING_MARKS = ".,!?;:#$%&*"
 
 # The split pattern of word-end BPE vocabularies. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END = "</w>"
+
+# Latin, Greek and Cyrillic. No normal form joins one of their letters with the next.
+_SIMPLE_SCRIPTS = range(0x530)
+_FIRST_ACCENT_BYTE = "\N{COMBINING GRAVE ACCENT}".encode()[0]
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,10 @@ class _RememberingEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _encodes_word_by_word(json.loads(definition))
+        steps = json.loads(definition)
+        self._by_word = _encodes_word_by_word(steps)
+        by_letter = self._by_word and _only_respells_letters(steps)
+        self._letter_words = _LetterWords(self._tokenizer) if by_letter else None
         self._table = np.zeros((1 << _SLOT_BITS, 4), np.uint64)
         self._pool = np.empty(_POOL_IDS, "<u4")
         self._used = 0
@@ -77,6 +87,8 @@ class _RememberingEncoder:
         if not self._by_word:
             return self._tokenize(column.fill_null("").to_pylist())
         texts = Texts(column)
+        if self._letter_words:
+            self._letter_words.unify(texts)
         cuts = _word_cuts(texts)
         places = self._places(texts, cuts).view(np.int64)
         counts = places & 0xFFFFFFFF
@@ -89,7 +101,11 @@ class _RememberingEncoder:
             self._table.fill(0)
             self._used = 0
         lengths = np.diff(cuts)
-        keys = [texts.load(cuts[:-1] + skipped, lengths - skipped) for skipped in (0, 8, 16)]
+        keys = np.zeros((3, len(lengths)), np.uint64)
+        keys[0] = texts.load(cuts[:-1], lengths)
+        for part, skipped in zip(keys[1:], (8, 16)):
+            longer = np.flatnonzero(lengths > skipped)
+            part[longer] = texts.load(cuts[longer] + skipped, lengths[longer] - skipped)
         keys[2] |= lengths.view(np.uint64) << 56
         slots = (mix(keys[0] + mix(keys[1] + keys[2])) >> (64 - _SLOT_BITS)).view(np.int64)
         *stored, places = self._table.take(slots, axis=0).T
@@ -104,10 +120,13 @@ class _RememberingEncoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
-        is_plain = np.array([word[0] == " " and word[1:].isalpha() for word in strings], bool)
-        places = np.empty(len(strings), np.int64)
-        for chosen, tokenize in ((is_plain, self._tokenize_together), (~is_plain, self._tokenize)):
-            chosen = np.flatnonzero(chosen)
+        ways = [(_is_plain, self._tokenize_together), (lambda word: True, self._tokenize)]
+        if self._letter_words:
+            ways.insert(0, (self._letter_words.pattern.fullmatch, self._tokenize_letters))
+        places, left = np.empty(len(strings), np.int64), np.arange(len(strings))
+        for suits, tokenize in ways:
+            suited = np.fromiter(map(suits, strings[left]), bool, len(left))
+            chosen, left = left[suited], left[~suited]
             for first in range(0, len(chosen), _CALL_WORDS):
                 some = chosen[first : first + _CALL_WORDS]
                 places[some] = self._keep(*tokenize(strings[some].tolist()))
@@ -134,6 +153,54 @@ class _RememberingEncoder:
             return self._tokenize(words)
         return np.array(encoding.ids, "<u4"), offsets
 
+    def _tokenize_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Twice as fast again, provided that the vocabulary has an end for each word."""
+        ids, offsets = self._letter_words.tokenize(words)
+        return (ids, offsets) if len(offsets) == len(words) + 1 else self._tokenize(words)
+
+
+class _LetterWords:
+    """Hands words that fit ``pattern`` straight to the model of a word-end tokenizer.
+
+    In such a word, the steps before the model only respell each letter, yet they take half of the
+    time. So they run once per letter instead of once per word.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, _SIMPLE_SCRIPTS)):
+            (spelt, _), *split_off = split(normalize(f"a{letter}a"))
+            if not split_off:
+                self._spelling[ord(letter)] = spelt[1:-1]
+        self.pattern = re.compile(f"[{whitespace}]*[{''.join(map(chr, self._spelling))}]+")
+        self._spelling |= dict.fromkeys(map(ord, whitespace), " ")
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = WhitespaceSplit()
+        vocabulary = self._model.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[list(vocabulary.values())] = [key.endswith(_WORD_END) for key in vocabulary]
+
+    def unify(self, texts: Texts) -> None:
+        """Respell in place what the tokenizer ignores, so that fewer words need remembering.
+
+        A line break becomes a space. If case is ignored, so is that of a capital after a space,
+        unless an accent might follow it.
+        """
+        data = texts.data
+        data[data == ord("\n")] = ord(" ")
+        if self._spelling[ord("A")] == "a":
+            capitals = np.flatnonzero(texts.is_between("A", "Z")[1:-1]) + 1
+            initial = (data[capitals - 1] == ord(" ")) & (data[capitals + 1] < _FIRST_ACCENT_BYTE)
+            data[capitals[initial]] += ord("a") - ord("A")
+
+    def tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, and an offset for each id that ends one."""
+        text = " ".join(words).translate(self._spelling)
+        ids = np.array(self._model.encode_batch_fast([text])[0].ids, "<u4")
+        return ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+
 
 _worker_encoder = lru_cache(maxsize=1)(_RememberingEncoder)
 _pending_release: list[Timer] = []
@@ -156,6 +223,10 @@ def _cancel_release() -> None:
         _pending_release.pop().cancel()
 
 
+def _is_plain(word: str) -> bool:
+    return word[0] == " " and word[1:].isalpha()
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
     """The texts' offsets, where white space begins, and where a closing mark follows a letter."""
     data = texts.data
@@ -195,5 +266,16 @@ def _encodes_word_by_word(definition: dict) -> bool:
     return by_character and splits_words and adds_nothing and plain_specials
 
 
+def _only_respells_letters(definition: dict) -> bool:
+    """Whether a run of letters reaches the model as one word, whose end the model then marks."""
+    split, *later = _steps(definition["pre_tokenizer"], "pretokenizers")
+    return (
+        definition["model"].get("end_of_word_suffix") == _WORD_END
+        and split.get("behavior") == "Removed"
+        and all(step["type"] == "ByteLevel" and not step.get("use_regex", True) for step in later)
+        and all(token["content"][0] in punctuation for token in definition["added_tokens"])
+    )
+
+
 def _steps(stage: dict | None, members: str) -> list[dict]:
     return stage.get(members, [stage]) if stage else []

@@ -2,6 +2,7 @@
 
 import json
 from itertools import pairwise
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,58 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
     agrees()
 
 
+def test_words_of_letters_skip_the_steps_before_the_model(monkeypatch):
+    encoder = TextEncoder.load(WORD_TOKENIZER)
+    tokens._worker_encoder.cache_clear()
+    worker = tokens._worker_encoder(encoder.definition)
+    whole = worker._tokenizer
+    text = prose(2000, 1).replace(".", "") + "\r\n\tΟΔΟΣ  Привет"
+    monkeypatch.setattr(worker, "_tokenizer", Mock(wraps=whole))
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert len(worker._tokenizer.method_calls) == 0
+
+
+def test_a_word_is_remembered_once_wherever_it_stands_in_a_sentence():
+    encoder = TextEncoder.load(WORD_TOKENIZER)
+    tokens._worker_encoder.cache_clear()
+    ids, _ = encoder.encode(pa.array([" badefi Badefi\nbadefi\nBadefi"]))
+    assert 4 * tokens._worker_encoder(encoder.definition)._used == len(ids)
+
+
+def _with_a_special_word(definition):
+    specials = definition["added_tokens"]
+    specials.append(specials[-1] | {"id": specials[-1]["id"] + 1, "content": "ba"})
+
+
+def _with_a_second_split(definition):
+    split = {"type": "Split", "pattern": {"String": "ba"}, "behavior": "Removed", "invert": False}
+    definition["pre_tokenizer"]["pretokenizers"].append(split)
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        lambda definition: None,
+        lambda definition: definition.update(normalizer=None),
+        lambda definition: definition.update(normalizer={"type": "NFD"}),
+        lambda definition: definition["model"].update(vocab={"b": 0, "a</w>": 1}, merges=[]),
+        _with_a_special_word,
+        _with_a_second_split,
+    ],
+    ids=["unchanged", "cased", "decomposed", "few word ends", "special word", "second split"],
+)
+def test_every_letter_gets_the_ids_of_the_whole_tokenizer(change):
+    definition = json.loads(TextEncoder.load(WORD_TOKENIZER).definition)
+    change(definition)
+    encoder = TextEncoder(json.dumps(definition))
+    batch = [prose(300, 1), *(f"{c}{c} A{c}\n{c}b {c}" for c in map(chr, range(0x1200)))]
+    batch.append("x J\u030c J\u0323\u030c\nI\u0307 Ba <|Endoftext|>\n<|endoftext|>\n\n It'S Z")
+    whole = Tokenizer.from_str(encoder.definition)
+    expected = [whole.encode(text, add_special_tokens=False).ids for text in batch]
+    assert as_lists(*encoder.encode(pa.array(batch))) == expected
+
+
 def test_ids_stay_right_when_the_memory_overflows(monkeypatch, encoder, plain_ids):
     monkeypatch.setattr(tokens, "_SLOT_BITS", 4)
     monkeypatch.setattr(tokens, "_POOL_IDS", 100)

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from cabcart.llm import range_coder
+from cabcart.llm.arrays import mix
 from cabcart.llm.token_files import Block, DamagedBlock, read_tokens, write_tokens
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, prose
 
@@ -37,6 +38,18 @@ def test_each_order_learns_what_only_it_can_predict(order):
     assert bits_per_id(ids) < 1.2
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "checksum"),
+    [(1, "f84701ad"), (300, "7fd1399e"), (50_000, "d2a728e5"), (1_048_576, "aa6b2317")],
+)
+def test_blocks_keep_their_bytes_so_that_stored_files_stay_readable(alphabet, checksum):
+    draws = mix(np.arange(100_000))
+    ids = (draws % alphabet >> (draws >> 60)).astype("<u4")
+    stored = Block(np.array([5]), np.array([len(ids)]), ids).to_bytes()
+    assert stored[-4:].hex() == checksum
+    assert np.array_equal(Block.from_bytes(stored).ids, ids)
+
+
 def test_too_large_an_id_is_refused():
     with pytest.raises(ValueError, match="does not fit"):
         range_coder.encode(np.array([2**20]))
