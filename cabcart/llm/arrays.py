@@ -4,11 +4,16 @@
 ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 # The multipliers of the SplitMix64 generator's output function.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Work on this many numbers stays within the processor's cache.
+_BLOCK = 1 << 14
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -49,6 +54,35 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def blocks(length: int) -> Iterator[slice]:
+    """Cuts so many values into pieces that fit the processor's cache."""
+    return (slice(begin, begin + _BLOCK) for begin in range(0, length, _BLOCK))
+
+
+def in_blocks(
+    work: Callable[..., np.ndarray], columns: Sequence[np.ndarray], dtype: DTypeLike = np.int64
+) -> np.ndarray:
+    """``work(*columns)`` without large temporaries, for work that treats each row alone.
+
+    The columns may be ``narrowed``; ``work`` always gets 64-bit integers.
+    """
+    result = np.empty(len(columns[0]), dtype)
+    for block in blocks(len(result)):
+        result[block] = work(*(column[block].astype(np.int64, copy=False) for column in columns))
+    return result
+
+
+def narrow_type(values: np.ndarray) -> np.dtype:
+    """The smallest unsigned type that holds these integers, or their own if one is negative."""
+    bits = np.bitwise_or.reduce(values)
+    return values.dtype if bits < 0 else np.min_scalar_type(bits)
+
+
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same integers in less memory: to be copied and compared, not to be calculated with."""
+    return values.astype(narrow_type(values), copy=False)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one, into unsigned ones that look random."""
     mixed = values.view(np.uint64)

@@ -9,21 +9,25 @@ from functools import cached_property
 
 import numpy as np
 
+from cabcart.llm.arrays import blocks
+
 _HEADER = struct.Struct("<QQ")
 
 
 def encode(values: np.ndarray) -> bytes:
     """One or more ascending numbers from 0 to ``2 ** 56``; repeats are allowed."""
-    count, index = len(values), np.arange(len(values))
-    width = max((int(values[-1]) // count).bit_length() - 1, 0)
-    lows, bit = (values & ((1 << width) - 1)).view(np.uint64), index * width
-    shifts, packed = (bit & 63).view(np.uint64), np.zeros(_low_words(count, width), "<u8")
-    np.add.at(packed, bit >> 6, lows << shifts)
-    np.add.at(packed[1:], bit >> 6, lows >> (64 - shifts))
-
-    ones = (values >> width) + index
-    unary = np.zeros(ones[-1] + 3, bool)
-    unary[ones] = True
+    count, last = len(values), int(values[-1])
+    width = max((last // count).bit_length() - 1, 0)
+    packed = np.zeros(_low_words(count, width), "<u8")
+    unary = np.zeros((last >> width) + count + 2, bool)
+    for block in blocks(count):
+        some = values[block]
+        index = np.arange(block.start, block.start + len(some))
+        lows, bit = (some & ((1 << width) - 1)).view(np.uint64), index * width
+        shifts = (bit & 63).view(np.uint64)
+        np.add.at(packed, bit >> 6, lows << shifts)
+        np.add.at(packed[1:], bit >> 6, lows >> (64 - shifts))
+        unary[(some >> width) + index] = True
     return b"".join([_HEADER.pack(count, width), packed, np.packbits(unary)])
 
 
@@ -44,20 +48,28 @@ class Sequence:
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         return (self._ones[positions] - positions) << self._width | self._low(positions)
 
-    def successor(self, values: np.ndarray) -> np.ndarray:
-        """The position of the first number that is no less than each value, or ``count``."""
+    def successor(
+        self, values: np.ndarray, within: tuple[np.ndarray, np.ndarray] | None = None
+    ) -> np.ndarray:
+        """The position of the first number that is no less than each value, or ``count``.
+
+        ``within`` clips each answer to a first and a last position, which shortens the search.
+        """
         starts = self._bucket_starts
-        buckets, lows = np.minimum(values >> self._width, len(starts) - 2), values & self._mask
-        begin, end = starts[buckets].astype(np.int64), starts[buckets + 1].astype(np.int64)
-        open_ones = np.flatnonzero(begin < end)
-        while len(open_ones):
-            left, right = begin[open_ones], end[open_ones]
-            middle = (left + right) >> 1
-            is_less = self._low(middle) < lows[open_ones]
-            left += is_less * (middle + 1 - left)
-            right = middle + is_less * (right - middle)
-            begin[open_ones], end[open_ones] = left, right
-            open_ones = open_ones[left < right]
+        buckets = np.minimum(values >> self._width, len(starts) - 2)
+        begin, end = starts[buckets].astype(np.int64), starts[1:][buckets].astype(np.int64)
+        if within is not None:
+            begin, end = begin.clip(*within), end.clip(*within)
+        # Sorted by their number of halvings, the searches still open are always the last ones.
+        sizes = end - begin
+        halvings = np.frexp(sizes)[1].astype(np.uint8)
+        order = np.argsort(halvings, kind="stable")
+        left, sizes, lows = begin[order], sizes[order], values[order] & self._mask
+        for done in np.cumsum(np.bincount(halvings))[:-1]:
+            half = sizes[done:] >> 1
+            left[done:] += (self._low(left[done:] + half) < lows[done:]) * (sizes[done:] - half)
+            sizes[done:] = half
+        begin[order] = left
         return begin
 
     def _low(self, positions: np.ndarray) -> np.ndarray:

@@ -24,7 +24,16 @@ from pyspark.sql import functions as F
 
 from cabcart import filesystem
 from cabcart.llm import files, ngram_trie, packets, vocabulary
-from cabcart.llm.arrays import changes, mix, offsets_of, ranges, run_offsets, segment_sums
+from cabcart.llm.arrays import (
+    changes,
+    in_blocks,
+    mix,
+    narrowed,
+    offsets_of,
+    ranges,
+    run_offsets,
+    segment_sums,
+)
 from cabcart.llm.documents import distinct_texts
 from cabcart.llm.ngram_trie import ID_BITS
 from cabcart.llm.tasks import Columns, map_groups, map_rows, working_tables
@@ -121,7 +130,8 @@ class NgramModel:
         spark = documents.sparkSession
         with working_tables(spark, "ngram-scoring") as scratch:
             with Scratch(spark, "words") as brief:
-                batches = brief.save(vocabulary.word_batches(distinct_texts(documents)))
+                batches = vocabulary.word_batches(distinct_texts(documents))
+                batches = brief.save(batches.drop("counts"))
                 words = spark.read.parquet(f"{self.folder}/vocabulary")
                 corpus = scratch.save(vocabulary.with_word_ids(batches, words, brief))
             scores = self._unigram_scores(corpus).join(self._trie_scores(corpus), "doc_id")
@@ -136,13 +146,13 @@ class NgramModel:
 
         def count(row: pa.StructScalar) -> Iterator[Columns]:
             _, offsets, ids = vocabulary.token_ids(row)
-            *grams, counts = _merged([*self._ngrams(ids, offsets), np.ones_like(ids)])
-            yield routing.send(self._shard_of(grams), [*grams, counts])
+            grams, _, runs = ngram_trie.grouped(self._ngrams(ids, offsets))
+            yield routing.send(self._shard_of(grams), [*grams, np.diff(runs)])
 
         def gather(shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             held, limit = np.zeros((self.order + 1, 0), np.int64), 4 * self.shard_tokens
             for arrived in packets.records(batches):
-                held = np.hstack([held, arrived[1:]])
+                held = np.hstack([held, arrived[1:]]) if held.size else arrived[1:]
                 if held.shape[1] > limit:
                     held = np.array(_merged(held))
                     limit = max(limit, 2 * held.shape[1])
@@ -250,11 +260,12 @@ class NgramModel:
     def _unigram_scores(self, corpus: DataFrame) -> DataFrame:
         def score(row: pa.StructScalar) -> Iterator[Columns]:
             doc_ids, offsets, ids = vocabulary.token_ids(row)
+            logs = in_blocks(lambda some: np.log10(self.counts.probabilities(some)), [ids], float)
             yield {
                 "doc_id": doc_ids,
                 "n_tokens": np.diff(offsets),
                 "n_known": segment_sums(ids > 0, offsets),
-                "base_score": segment_sums(np.log10(self.counts.probabilities(ids)), offsets),
+                "base_score": segment_sums(logs, offsets),
             }
 
         columns = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
@@ -268,14 +279,16 @@ class NgramModel:
             doc_ids, offsets, ids = vocabulary.token_ids(row)
             grams = self._ngrams(ids, offsets)
             shards = self._shard_of(grams)
-            askers = np.repeat(doc_ids, np.diff(offsets))
+            askers = np.repeat(narrowed(doc_ids), np.diff(offsets))
             yield routing.send(self._spread(shards), [shards, askers, *grams])
 
         def answer(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
             for _, shards, *columns in packets.records(batches):
-                for shard in np.unique(shards[changes(shards)]):
-                    askers, *grams = (column[shards == shard] for column in columns)
-                    logs = self._look_up(shard, grams, self._shared_bigram_logs(grams))
+                asked = np.unique(shards[changes(shards)])
+                for shard in asked:
+                    own = shards == shard if len(asked) > 1 else slice(None)
+                    askers, *grams = (column[own] for column in columns)
+                    logs = self._look_up(shard, grams, self._shared_bigram_logs)
                     offsets, units = run_offsets(askers), np.rint(logs / _UNIT).astype(np.int64)
                     sums = askers[offsets[:-1]], segment_sums(units, offsets)
                     yield way_back.send(mix(sums[0]).view(np.int64) % tasks, sums)
@@ -285,7 +298,7 @@ class NgramModel:
         return map_groups(answers, "route", _add_up, "doc_id bigint, score double")
 
     def _look_up(
-        self, shard: int, grams: Sequence[np.ndarray], bigrams: np.ndarray | None = None
+        self, shard: int, grams: Sequence[np.ndarray], bigrams: ngram_trie.Bigrams | None = None
     ) -> np.ndarray:
         with files.open_file(*self._trie_file(shard)) as source:
             trie = ngram_trie.Trie(source.read_buffer())
@@ -295,7 +308,7 @@ class NgramModel:
         """The log10 bigram probability of each token that follows a spread word, else NaN."""
         words, contexts = grams[:2]
         logs = np.full(len(words), np.nan)
-        shared = np.flatnonzero((contexts > 0) & (contexts <= self._spread_words))
+        shared = np.flatnonzero(self._is_spread(contexts))
         tries = self._bigram_trie_of(words[shared], contexts[shared])
         for trie in np.unique(tries[changes(tries)]):
             asked = shared[tries == trie]
@@ -304,18 +317,24 @@ class NgramModel:
 
     def _ngrams(self, ids: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """Each token, then those before it. What precedes a text counts as ends of text."""
-        grams = [ids]
+        grams = [narrowed(ids)]
         for distance in range(1, self.order):
-            grams.append(np.roll(ids, distance))
+            grams.append(np.roll(grams[0], distance))
             grams[-1][ranges(offsets[:-1], np.minimum(np.diff(offsets), distance))] = ids[-1]
         return grams
 
     def _shard_of(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        home, counts = (mix(grams[1]) >> 2).view(np.int64), self.counts.of(grams[1])
-        frequent = np.flatnonzero(counts >= self.shard_tokens)
-        parts = counts[frequent] // self.shard_tokens + 1
-        home[frequent] += mix(grams[2][frequent]).view(np.int64) % parts
-        return home % self.shards
+        def shard(last: np.ndarray, before: np.ndarray) -> np.ndarray:
+            home = (mix(last) >> 2).view(np.int64)
+            frequent = np.flatnonzero(self._is_spread(last))
+            parts = self.counts.of(last[frequent]) // self.shard_tokens + 1
+            home[frequent] += mix(before[frequent]).view(np.int64) % parts
+            return home % self.shards
+
+        return in_blocks(shard, grams[1:3], np.min_scalar_type(self.shards))
+
+    def _is_spread(self, ids: np.ndarray) -> np.ndarray:
+        return (ids > 0) & (ids <= self._spread_words)
 
     def _bigram_trie_of(self, words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         first, end = self._bigram_offsets[contexts], self._bigram_offsets[contexts + 1]
@@ -325,6 +344,8 @@ class NgramModel:
         """Any task can map any trie, so a shard with a flood of questions is given helpers."""
         asked = np.bincount(shards)
         tasks = asked // (4 * len(shards) // self.shards + 64) + 1
+        if tasks.max() == 1:
+            return shards
         return (shards + np.arange(len(shards)) * tasks[shards] // len(shards)) % self.shards
 
     def _trie_file(self, shard: int) -> tuple[str, str]:
@@ -351,12 +372,6 @@ def _add_up(_route: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]
 
 
 def _merged(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Add up the last column over equal n-grams; sorting by hashes leaves a rare few apart."""
-    *grams, counts = columns
-    key, bits = np.zeros(len(counts), np.uint64), 64 // len(grams)
-    for words in (*grams[1:], grams[0]):
-        key = key << bits | mix(words) >> (64 - bits)
-    order = np.argsort(key)
-    grams = [words[order] for words in grams]
-    firsts = np.flatnonzero(np.logical_or.reduce([changes(words) for words in grams]))
-    return [*(words[firsts] for words in grams), np.add.reduceat(counts[order], firsts)]
+    """Add up the last column over equal n-grams; sorting by hashes leaves a few apart."""
+    grams, order, runs = ngram_trie.grouped(columns[:-1])
+    return [*grams, np.diff(offsets_of(columns[-1][order])[runs])]

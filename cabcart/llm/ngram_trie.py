@@ -15,9 +15,10 @@ from typing import NamedTuple
 import numpy as np
 
 from cabcart.llm import elias_fano
-from cabcart.llm.arrays import changes, offsets_of
+from cabcart.llm.arrays import blocks, changes, in_blocks, narrowed, offsets_of, run_offsets
 
 Unigrams = Callable[[np.ndarray], np.ndarray]
+Bigrams = Callable[[Sequence[np.ndarray]], np.ndarray]
 
 ID_BITS = 36
 
@@ -25,6 +26,8 @@ _ID_MASK = (1 << ID_BITS) - 1
 # Byte b stands for the log10 value -(b / 64) ** 2: finest near 1, where back-off weights lie.
 _STEPS = 64
 _LOG10_OF = -((np.arange(256) / _STEPS) ** 2)
+# Multiples of the golden ratio keep the lowest ids, those of the commonest words, far apart.
+_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class SharedBigrams(NamedTuple):
@@ -39,6 +42,32 @@ class SharedBigrams(NamedTuple):
     back_offs: np.ndarray
 
 
+def grouped(grams: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Sort n-grams into runs of equal ones, by context; sorting by hashes leaves a few apart.
+
+    Returns one n-gram of each run, the order that sorts them all, and the runs' offsets in it.
+    """
+    count = len(grams[0])
+    index_bits = count.bit_length()
+    bits = (64 - index_bits) // len(grams)
+
+    # Keys that carry their own index are sorted several times faster than by ``argsort``.
+    order = np.arange(count)
+    for block in blocks(count):
+        hashes = np.uint64(0)
+        for words in (*grams[1:], grams[0]):
+            hashes = hashes << bits | words[block].astype(np.uint64) * _GOLDEN >> (64 - bits)
+        order[block] |= (hashes << index_bits).view(np.int64)
+    order.sort()
+    order &= (1 << index_bits) - 1
+
+    ordered, is_bound = [narrowed(words).take(order) for words in grams], np.ones(count + 1, bool)
+    is_bound[:-1] = np.logical_or.reduce([changes(words) for words in ordered])
+    offsets = np.flatnonzero(is_bound)
+    firsts = (words.take(offsets[:-1]) for words in ordered)
+    return [w.astype(given.dtype, copy=False) for w, given in zip(firsts, grams)], order, offsets
+
+
 def build(
     grams: Sequence[np.ndarray],
     counts: np.ndarray,
@@ -53,7 +82,11 @@ def build(
     """
     contexts, nodes = [], np.zeros(len(counts), np.int64)
     for earlier in grams[1:]:
-        keys, nodes = np.unique(nodes << ID_BITS | earlier, return_inverse=True)
+        # ``grouped`` n-grams share their contexts in runs, and one of each run is enough to sort.
+        keys = nodes << ID_BITS | earlier
+        runs = run_offsets(keys)
+        keys, numbers = np.unique(keys[runs[:-1]], return_inverse=True)
+        nodes = np.repeat(numbers, np.diff(runs))
         contexts.append(keys)
 
     # Going down, an n-gram counts once for each different longer one that ends with it.
@@ -93,24 +126,43 @@ class Trie:
         self._orders = list(zip(levels[::2], levels[1::2]))
 
     def log10_probabilities(
-        self, grams: Sequence[np.ndarray], unigrams: Unigrams, bigrams: np.ndarray | None = None
+        self, grams: Sequence[np.ndarray], unigrams: Unigrams, bigrams: Bigrams | None = None
     ) -> np.ndarray:
         """That of the longest stored n-gram, plus the back-off weights of all longer contexts.
 
-        ``bigrams`` are log10 probabilities that stand in for the trie's own, except where NaN.
+        ``bigrams`` gives log10 probabilities that stand in for the trie's own, except where NaN.
+        A shorter n-gram is looked up only where the longer one is not stored.
         """
-        result = np.log10(unigrams(grams[0]))
-        alive, nodes = np.arange(len(result)), np.zeros(len(result), np.int64)
-        for level, ((contexts, successors), earlier) in enumerate(zip(self._orders, grams[1:])):
-            nodes = contexts.find(nodes, earlier[alive])
-            alive, nodes = alive[nodes >= 0], nodes[nodes >= 0]
-            result[alive] += contexts.log10(nodes)
-            found = successors.find(nodes, grams[0][alive])
-            result[alive[found >= 0]] = successors.log10(found[found >= 0])
-            if level == 0 and bigrams is not None:
-                result = np.where(np.isnan(bigrams), result, bigrams)
+        grams, order, offsets = grouped(grams)
+        path = [np.zeros(len(grams[0]), np.int64)]
+        for (contexts, _), earlier in zip(self._orders, grams[1:]):
+            path.append(contexts.find(path[-1], earlier))
+        logs = self._longest_first(grams[: len(path)], path[1:], unigrams, bigrams)
+        result = np.empty(len(order))
+        result[order] = np.repeat(logs, np.diff(offsets))
         return result
 
+    def _longest_first(
+        self,
+        grams: Sequence[np.ndarray],
+        path: Sequence[np.ndarray],
+        unigrams: Unigrams,
+        bigrams: Bigrams | None,
+    ) -> np.ndarray:
+        """``path`` holds the nodes of each n-gram's contexts from short to long, -1 for none."""
+        if not path:
+            return np.log10(unigrams(grams[0]))
+        contexts, successors = self._orders[len(path) - 1]
+        found = successors.find(path[-1], grams[0])
+        logs, missing = successors.log10(found), np.flatnonzero(found < 0)
+        shorter = [words[missing] for words in grams[:-1]], [nodes[missing] for nodes in path[:-1]]
+        weights = contexts.log10(path[-1][missing])
+        logs[missing] = self._longest_first(*shorter, unigrams, bigrams) + weights
+        if len(path) == 1 and bigrams is not None:
+            shared = bigrams(grams)
+            return np.where(np.isnan(shared), logs, shared)
+        return logs
+
 
 class _Level:
     """The children of all nodes of the level above."""
@@ -132,15 +184,31 @@ class _Level:
         ]
 
     def find(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """The number of each parent's child with this id, or -1."""
-        keys, asked = np.unique(parents << ID_BITS | ids, return_inverse=True)
-        is_new = changes(keys >> ID_BITS)
-        parents, parent = keys[is_new] >> ID_BITS, np.cumsum(is_new) - 1
-        base, last = self._ids[self._pointers[parents]], self._pointers[parents + 1]
-        wanted = base[parent] + (keys & _ID_MASK) + 1
-        position = np.minimum(self._ids.successor(wanted), last[parent])
-        return (position * (self._ids[position] == wanted) - 1)[asked]
+        """The number of each parent's child with this id, or -1, which has no children either.
+
+        A run of equal questions costs one search.
+        """
+        return in_blocks(self._find, [parents, ids])
 
     def log10(self, children: np.ndarray) -> np.ndarray:
-        """The stored value of each child."""
-        return _LOG10_OF[self._codes[children]]
+        """The stored value of each child, and 0 for -1."""
+        if not len(self._codes):
+            return np.zeros(len(children))
+        return _LOG10_OF.take(self._codes.take(children) * (children >= 0))
+
+    def _find(self, parents: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        keys = parents << ID_BITS | ids
+        offsets = run_offsets(keys)
+        keys = keys[offsets[:-1]]
+        children, has_parent = np.full(len(keys), -1), keys >= 0
+        children[has_parent] = self._search(keys[has_parent])
+        return np.repeat(children, np.diff(offsets))
+
+    def _search(self, keys: np.ndarray) -> np.ndarray:
+        parents = keys >> ID_BITS
+        is_new = changes(parents)
+        parents, parent = parents[np.flatnonzero(is_new)], np.cumsum(is_new) - 1
+        before, last = self._pointers[parents], self._pointers[parents + 1]
+        wanted = self._ids[before][parent] + (keys & _ID_MASK) + 1
+        position = self._ids.successor(wanted, within=(before[parent] + 1, last[parent]))
+        return position * (self._ids[position] == wanted) - 1

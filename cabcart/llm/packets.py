@@ -11,7 +11,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from cabcart.llm.arrays import run_offsets
+from cabcart.llm.arrays import blocks, in_blocks, narrow_type, offsets_of, ranges
 from cabcart.llm.tasks import Columns, map_groups
 
 PACKETS = "route bigint, packet binary"
@@ -20,28 +20,29 @@ _RECORDS_AT_ONCE = 1 << 20
 
 
 def compress(columns: Sequence[np.ndarray]) -> bytes:
-    """Equally long, non-empty columns of 64-bit integers, one plane of bytes after the other."""
+    """Equally long, non-empty columns of integers, one plane of bytes after the other."""
     lowest = [int(column.min()) for column in columns]
     widths = [((int(c.max()) - low).bit_length() + 7) // 8 for c, low in zip(columns, lowest)]
     parts = [np.array([len(columns), len(columns[0]), *lowest, *widths], "<i8")]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(widths) * len(columns[0]))
     for column, low, width in zip(columns, lowest, widths):
-        excess = (column - low).astype("<i8", copy=False)
-        for plane in excess.view(np.uint8).reshape(-1, 8).T[:width]:
+        excess = (column - low).astype(column.dtype.newbyteorder("<"), copy=False)
+        for plane in excess.view(np.uint8).reshape(len(column), -1).T[:width]:
             parts += stream.compress(plane.copy()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
-def decompress(packet: bytes) -> np.ndarray:
-    """The columns that ``compress`` was given, as the rows of a matrix."""
-    count, length = np.frombuffer(packet, "<i8", 2)
+def decompress(packet: bytes, out: np.ndarray | None = None) -> np.ndarray:
+    """The columns that ``compress`` was given, as the rows of a matrix, which may be ``out``."""
+    count, length = _shape(packet)
     lowest, widths = np.frombuffer(packet, "<i8", 2 * count, offset=16).reshape(2, -1)
     content = np.frombuffer(zstandard.decompress(packet[16 * (count + 1) :]), np.uint8)
     planes, columns = iter(content.reshape(-1, length)), np.zeros((count, length, 8), np.uint8)
     for column, width in zip(columns, widths):
         for byte in range(width):
             column[:, byte] = next(planes)
-    return columns.view("<i8")[..., 0] + lowest[:, None]
+    excess = columns.view("<i8")[..., 0]
+    return np.add(excess, lowest[:, None], out=excess if out is None else out)
 
 
 def records(batches: Iterable[pa.RecordBatch], column: str = "packet") -> Iterator[np.ndarray]:
@@ -49,14 +50,13 @@ def records(batches: Iterable[pa.RecordBatch], column: str = "packet") -> Iterat
     pending, held = [], 0
     for batch in batches:
         for packet in batch[column].drop_null():
-            pending.append(decompress(packet.as_py()))
-            held += pending[-1].shape[1]
+            pending.append(packet.as_py())
+            held += _shape(pending[-1])[1]
             if held >= _RECORDS_AT_ONCE:
-                joined, pending, held = np.hstack(pending), [], 0
-                yield joined
+                yield _joined(pending)
+                pending, held = [], 0
     if pending:
-        joined, pending = np.hstack(pending), []
-        yield joined
+        yield _joined(pending)
 
 
 class Routing:
@@ -84,13 +84,33 @@ class Routing:
         return packets
 
 
+def _shape(packet: bytes) -> list[int]:
+    """A packet's numbers of columns and of records."""
+    return np.frombuffer(packet, "<i8", 2).tolist()
+
+
+def _joined(packets: Sequence[bytes]) -> np.ndarray:
+    counts, lengths = np.transpose([_shape(packet) for packet in packets])
+    joined = np.empty((counts[0], lengths.sum()), np.int64)
+    for packet, (begin, end) in zip(packets, pairwise(offsets_of(lengths))):
+        decompress(packet, joined[:, begin:end])
+    return joined
+
+
 def _bundle(columns: Sequence[np.ndarray], shift: int) -> Columns:
-    routes = columns[0] >> shift
     # The routes of one batch differ in their low bits only, and 16 bits are sorted by radix.
-    order = np.argsort(routes.astype(np.uint16), kind="stable")
-    offsets = run_offsets(routes[order])
-    packets = [
-        compress([column[order[begin:end]] for column in columns])
-        for begin, end in pairwise(offsets)
-    ]
-    return {"route": routes[order[offsets[:-1]]], "packet": packets}
+    routes = in_blocks(lambda addresses: addresses >> shift, columns[:1], np.uint16)
+    offsets = offsets_of(np.bincount(routes))
+    free = offsets[:-1].copy()
+    dealt = [np.empty(len(column), narrow_type(column)) for column in columns]
+    # Dealt a block at a time, each column is read from memory once, not once for every route.
+    for block in blocks(len(routes)):
+        order = np.argsort(routes[block], kind="stable")
+        sizes = np.bincount(routes[block], minlength=len(free))
+        places = ranges(free, sizes)
+        free += sizes
+        for source, target in zip(columns, dealt):
+            target[places] = source[block].astype(target.dtype).take(order)
+    offsets = np.unique(offsets)
+    packets = [compress([c[begin:end] for c in dealt]) for begin, end in pairwise(offsets)]
+    return {"route": dealt[0][offsets[:-1]].astype(np.int64) >> shift, "packet": packets}

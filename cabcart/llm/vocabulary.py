@@ -2,6 +2,7 @@
 
 A batch of documents keeps its tokens as positions in its own list of different words. Only these
 lists meet the vocabulary in a join, so even the commonest word has just one row per batch there.
+Most listed words are common ones, and find their ids in a broadcast table of fixed size instead.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabcart.functions.numbers import hash_bucket
 from cabcart.llm import packets
-from cabcart.llm.arrays import offsets_of
+from cabcart.llm.arrays import narrowed, offsets_of
 from cabcart.llm.ngram_trie import ID_BITS
 from cabcart.llm.tasks import Columns, map_rows, map_texts, text_slices
 from cabcart.llm.texts import Texts
@@ -23,6 +24,7 @@ from cabcart.workspace import Scratch
 _END_OF_TEXT = 0
 _BATCH_BYTES = 12 << 20
 _LISTED_IDS = 1 << 15
+_BROADCAST_WORDS = 1 << 19
 _BATCHES = "batch bigint, words array<bigint>, counts array<int>, documents binary, slots binary"
 
 
@@ -54,6 +56,24 @@ class WordCounts:
         return self.counts[np.searchsorted(self.first_ids, ids, "right") - 1]
 
 
+class _CommonWords:
+    """The ids of the commonest words by their hashes: 6 MB at most, whatever the corpus."""
+
+    def __init__(self, vocabulary: DataFrame):
+        rows = vocabulary.where(F.col("id") <= _BROADCAST_WORDS).toArrow().sort_by("word")
+        # One more entry, without an id, answers for the hashes beyond the highest.
+        self._words = np.append(rows["word"].to_numpy(), 0)
+        self._ids = narrowed(np.append(rows["id"].to_numpy(), 0))
+
+    def ids_of(self, words: np.ndarray) -> np.ndarray:
+        """Each word's id, or 0 if it is not among these."""
+        order, ids = np.argsort(words), np.empty_like(words)
+        ascending = words[order]
+        places = np.searchsorted(self._words[:-1], ascending)
+        ids[order] = self._ids[places] * (self._words[places] == ascending)
+        return ids
+
+
 def word_batches(texts: DataFrame) -> DataFrame:
     """One row per batch of documents. Tokens are the words, A to Z folded, and one end of text."""
 
@@ -99,19 +119,29 @@ def number_words(batches: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[
 
 def with_word_ids(batches: DataFrame, vocabulary: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per batch, for ``token_ids`` to unpack."""
-    listed = batches.select("batch", F.posexplode("words").alias("slot", "word"))
-    entry = F.shiftleft(F.col("slot").cast("bigint"), ID_BITS) + F.col("id")
+    common = batches.sparkSession.sparkContext.broadcast(_CommonWords(vocabulary))
+
+    def remaining(row: pa.StructScalar) -> Iterator[Columns]:
+        words = row["words"].values.to_numpy()
+        slots = np.flatnonzero(common.value.ids_of(words) == 0)
+        batch = np.full_like(slots, row["batch"].as_py())
+        yield {"batch": batch, "slot": slots, "word": words[slots]}
+
+    columns = "batch bigint, slot bigint, word bigint"
+    listed = map_rows(batches.select("batch", "words"), remaining, columns)
+    entry = F.shiftleft("slot", ID_BITS) + F.col("id")
     known = listed.join(vocabulary, "word").groupBy("batch").agg(F.collect_list(entry).alias("ids"))
 
     def translate(row: pa.StructScalar) -> Iterator[Columns]:
         (slots,) = packets.decompress(row["slots"].as_py())
-        ids = np.zeros(slots.max() + 1, np.int64)
+        ids = common.value.ids_of(row["words"].values.to_numpy())
         if row["ids"].is_valid:
             known_slots, known_ids = np.divmod(row["ids"].values.to_numpy(), 1 << ID_BITS)
             ids[known_slots] = known_ids
-        yield {"documents": [row["documents"].as_py()], "ids": [packets.compress([ids[slots]])]}
+        tokens = narrowed(ids).take(slots)
+        yield {"documents": [row["documents"].as_py()], "ids": [packets.compress([tokens])]}
 
-    joined = batches.drop("words", "counts").join(scratch.save(known), "batch", "left")
+    joined = batches.drop("counts").join(scratch.save(known), "batch", "left")
     return map_rows(joined, translate, "documents binary, ids binary")
 
 

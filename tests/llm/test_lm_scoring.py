@@ -6,12 +6,14 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cabcart.llm import elias_fano, ngram_trie, packets
+from cabcart.llm import elias_fano, ngram_trie, packets, vocabulary
 from cabcart.llm.lm_scoring import NgramModel
+from cabcart.workspace import Scratch
 from tests.inspection import physical_plan, work_done
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS, folded_words, prose
 
@@ -176,3 +178,87 @@ def test_frequent_words_cost_no_row_per_bigram(spark, corpus, tmp_path):
     assert work["shuffled"] < bigrams / 2 and work["wrote"] < bigrams / 2
     whole = NgramModel.train(documents, str(tmp_path / "whole"))
     assert spread.score(documents).collect() == whole.score(documents).collect()
+
+
+def test_stored_trigrams_cost_no_search_for_shorter_ones(monkeypatch):
+    grams = np.random.default_rng(0).integers(1, [[5000], [20], [20]], (3, 40_000))
+    searched, successor, backed_off = [], elias_fano.Sequence.successor, []
+
+    def counted(sequence, values, **options):
+        searched.append(len(values))
+        return successor(sequence, values, **options)
+
+    def uniform(ids):
+        backed_off.append(ids.tolist())
+        return np.full(len(ids), 1 / 5000)
+
+    trie = ngram_trie.Trie(ngram_trie.build(grams, np.ones(40_000), uniform, DISCOUNTS))
+    monkeypatch.setattr(elias_fano.Sequence, "successor", counted)
+    trie.log10_probabilities(np.hstack([grams, grams, [[0], [1], [1]]]), uniform)
+    nodes = sum(len(set(zip(*columns))) for columns in (grams[1:2], grams[1:], grams))
+    assert sum(searched) < 1.01 * nodes
+    assert backed_off[1:] == [[0]]
+
+
+@pytest.mark.parametrize("order", [3, 12])
+def test_an_answer_does_not_depend_on_the_other_questions(order):
+    draw = np.random.default_rng(0)
+    ids = np.append([0, 1, 2], draw.integers(1, 2**35, 500))
+    grams = ids[np.minimum(draw.zipf(1.6, (order, 60_000)), 502)]
+
+    def uniform(words):
+        return np.full(len(words), 1 / 503)
+
+    trie = ngram_trie.Trie(ngram_trie.build(grams[:, ::2], np.ones(30_000), uniform, DISCOUNTS))
+    together = trie.log10_probabilities(grams, uniform)
+    for index in range(0, 60_000, 301):
+        assert trie.log10_probabilities(grams[:, [index]], uniform) == together[index]
+
+
+@given(st.lists(st.integers(0, 50) | st.integers(0, 2**55), min_size=1), st.integers(0, 99))
+def test_elias_fano_clips_successors_to_the_given_positions(numbers, seed):
+    values = np.sort(numbers)
+    sequence = elias_fano.Sequence(np.frombuffer(elias_fano.encode(values), np.uint8))
+    asked = np.concatenate([values, values + 1])
+    first, last = np.sort(np.random.default_rng(seed).integers(0, len(values), (2, len(asked))), 0)
+    expected = np.searchsorted(values, asked).clip(first, last)
+    assert np.array_equal(sequence.successor(asked, within=(first, last)), expected)
+
+
+def test_packets_keep_the_order_and_values_of_many_records():
+    draw = np.random.default_rng(0)
+    addresses = draw.integers(0, 300, 50_000) * 3
+    limits = [(0, 0), (0, 255), (0, 256), (0, 2**32), (0, 2**63 - 1), (-(2**63), 2**63 - 1)]
+    columns = [draw.choice(pair, 50_000) for pair in limits]
+    columns.append(draw.choice([-(2**31), 2**31 - 1], 50_000).astype(np.int32))
+    sent = packets.Routing(900).send(addresses, columns)
+    assert np.array_equal(sent["route"], np.unique(addresses))
+    (arrived,) = packets.records([pa.record_batch(sent)])
+    expected = np.array([addresses, *columns])[:, np.argsort(addresses, kind="stable")]
+    assert np.array_equal(arrived, expected)
+    nothing = packets.Routing(900).send(addresses[:0], [columns[0][:0]])
+    assert len(nothing["route"]) == len(nothing["packet"]) == 0
+
+
+def test_common_words_get_their_ids_without_being_shuffled(spark, frame, no_broadcast, monkeypatch):
+    # Made-up texts, each a batch of its own, that hold the same words.
+    text = " ".join(f"word{number}" for number in range(1000))
+    texts = frame("doc_id bigint, text string", [(doc_id, text) for doc_id in range(20)])
+    monkeypatch.setattr(vocabulary, "_BATCH_BYTES", len(text))
+    with Scratch(spark, "words") as scratch:
+        batches = scratch.save(vocabulary.word_batches(texts))
+        words = scratch.save(vocabulary.number_words(batches, scratch)[0])
+        with work_done(spark) as work:
+            rows = vocabulary.with_word_ids(batches, words, scratch).collect()
+    assert [sorted(packets.decompress(row.ids)[0]) for row in rows] == [[*range(1, 1002)]] * 20
+    assert work["shuffled"] < 2000
+
+
+def test_words_beyond_the_broadcast_ones_are_known_too(corpus, tmp_path, monkeypatch):
+    texts, scores = [(seed, prose(150, seed)) for seed in range(12)], []
+    for limit in (16, 10**6):
+        monkeypatch.setattr(vocabulary, "_BROADCAST_WORDS", limit)
+        model = NgramModel.train(corpus(texts[:9]), str(tmp_path / str(limit)))
+        scores.append(sorted(model.score(corpus(texts)).collect()))
+    assert scores[0] == scores[1]
+    assert all(row.n_known == row.n_tokens for row in scores[0][:9])
